@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,9 +103,10 @@ class FraudScorer:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace `inputs` by `score`, the probability of fraud."""
-        predicted = self.model.transform(examples.withColumn("features", array_to_vector(F.col("inputs"))))
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        return predicted.select(*examples.columns, score).drop("inputs")
+        # Written out, the model is a few multiplications in generated code instead of a call per row.
+        terms = (f"{weight}D * inputs[{index}]" for index, weight in enumerate(self.model.coefficients.toArray()))
+        log_odds = " + ".join([f"{self.model.intercept}D", *terms])
+        return examples.selectExpr("* EXCEPT (inputs)", f"1 / (1 + exp(-({log_odds}))) AS score")
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add `score` to new transfers. It depends on the parties and the amount, never on the label."""
