@@ -13,10 +13,11 @@ from txlens.model import PAIR, SEVEN_DAYS, SIDE, STANDARD_WINDOWS, THREE_HOURS,
 from txlens.operators.anomalies import HIGH_PERCENTILE, table_threshold
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import transfer_totals
+from txlens.operators.windows import transfer_runs
 from txlens.plans.look_back import look_back
 from txlens.plans.lookup import lookup
 from txlens.plans.running import with_running
-from txlens.plans.sliding import window_runs
+from txlens.plans.sliding import to_panes, to_runs
 
 # How long after a fraud alert the receiver's payments count as passing the money on.
 ONWARD_PERIOD = timedelta(hours=3)
@@ -80,7 +81,7 @@ def outflow_after_alerts(transfers: DataFrame, period: timedelta = ONWARD_PERIOD
 def velocity_spikes(transfers: DataFrame, spec: WindowSpec = THREE_HOURS) -> DataFrame:
     """Each sender's earliest window with the greatest sum, compared with their lifetime hourly rate."""
     used = _measurable(transfers).select("send_id", "event_time", to_cents("amount").alias("cents"))
-    runs = window_runs(used, ["send_id"], None, F.unix_micros("event_time"), [spec], {"cents": F.col("cents")})
+    runs = to_runs(to_panes(used, ["send_id"], [spec], {"cents": F.col("cents")}), ["send_id"], ["cents"])
     peaks = runs.groupBy("send_id").agg(
         F.expr("max_by(struct(_start, row_count, cents), struct(cents, -_start)) AS peak")
     )
@@ -100,8 +101,7 @@ def velocity_spikes(transfers: DataFrame, spec: WindowSpec = THREE_HOURS) -> Dat
 def peak_fan(transfers: DataFrame, spec: WindowSpec = SEVEN_DAYS) -> DataFrame:
     """Per user and direction, the earliest window with the most distinct counterparties."""
     dated = transfers.where("event_time IS NOT NULL")
-    runs = window_runs(both_sides(dated), SIDE, "counterparty_id", F.unix_micros("event_time"), [spec], {})
-    peaks = runs.groupBy(*SIDE).agg(
+    peaks = transfer_runs(dated, [spec]).groupBy(*SIDE).agg(
         F.expr("max_by(struct(_start, row_count, members), struct(members, -_start)) AS peak")
     )
     partners = both_sides(dated.select(*PAIR).distinct()).groupBy(*SIDE).count()

@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txlens.functions.money import to_cents
+from txlens.functions.money import is_positive, to_cents
 from txlens.plans.lookup import lookup
 from txlens.plans.running import CHUNK, balanced_chunks
 from txlens.plans.scratch import stage
 
 _ORDER = ("ordered_at", "order_id")
 
+# Larger amounts would overflow when counted in cents. They are refused just as this one is.
+_BEYOND_ANY_BALANCE = 9e16
+
 
 def settle_orders(orders: DataFrame, accounts: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     """The `status` of each order ('accepted', 'no_funds' or 'invalid') and the payer's `prior_cents`.
@@ -38,7 +41,8 @@ def settle_orders(orders: DataFrame, accounts: DataFrame, chunk_rows: int = 50_0
 
 def _entries(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """A debit (negative `change`) and a credit for every valid order, with the account's opening balance."""
-    valid = orders.withColumn("cents", to_cents("amount")).where("cents > 0 AND send_no != receive_no")
+    cents = F.when(is_positive("amount"), to_cents(F.least("amount", F.lit(_BEYOND_ANY_BALANCE))))
+    valid = orders.withColumn("cents", cents).where("cents > 0 AND send_no != receive_no")
     opening = F.coalesce(to_cents("opening_balance"), F.lit(0))
     for role in ("send", "receive"):
         party = accounts.select(F.col("account_no").alias(f"{role}_no"), opening.alias(f"{role}_opening"))

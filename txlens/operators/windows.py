@@ -11,7 +11,16 @@ from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, WindowSpec
 from txlens.operators.legs import both_sides
 from txlens.plans.lookup import lookup
 from txlens.plans.newest import newest_per_key
-from txlens.plans.sliding import SPEC, each_window, for_each_spec, member_changes, window_runs
+from txlens.plans.sliding import (
+    SPEC,
+    each_window,
+    for_each_spec,
+    merge_panes,
+    to_panes,
+    to_runs,
+    to_steps,
+    with_presence,
+)
 
 MEASURES = ("avg_amount", "tx_count", "total_amount", "distinct_counterparties")
 WINDOW_COLUMNS = (*SIDE, *MEASURES, "window_start", "window_end")
@@ -27,26 +36,44 @@ def latest_event(transfers: DataFrame) -> Column:
     return transfers.agg(F.max("event_time")).scalar()
 
 
-def leg_runs(legs: DataFrame, specs: Sequence[WindowSpec], **sums: Column) -> DataFrame:
-    """The four measures and any further `sums` for each run of equal windows (see `window_runs`)."""
-    sums = {"_hundredths": hundredths("amount"), **sums}
-    return window_runs(legs, SIDE, "counterparty_id", F.unix_micros("event_time"), specs, sums).selectExpr(
+def _partner_panes(rows: DataFrame, parties: Sequence[str], specs: Sequence[WindowSpec], *counters: str) -> DataFrame:
+    """The panes of each pair of parties, marked where the pair enters and leaves the window."""
+    sums = {"value": hundredths("amount"), **{name: F.col(name) for name in counters}}
+    return with_presence(to_panes(rows, parties, specs, sums), parties)
+
+
+def _user_runs(partner_panes: DataFrame, *counters: str) -> DataFrame:
+    panes = merge_panes(partner_panes, SIDE, ("row_count", "value", "gained", "lost", *counters))
+    return to_runs(panes, SIDE, counters).selectExpr(
         "*",
-        "_hundredths / 100 / row_count AS avg_amount",
+        "value / 100 / row_count AS avg_amount",
         "row_count AS tx_count",
-        "_hundredths / 100 AS total_amount",
+        "value / 100 AS total_amount",
         "members AS distinct_counterparties",
     )
 
 
+def transfer_runs(transfers: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
+    """The four measures per user, direction and run of equal windows (see `txlens.plans.sliding`).
+
+    A pair's panes are the same for both parties, so they are worked out once and only then split into sides.
+    """
+    return _user_runs(both_sides(_partner_panes(transfers, PAIR, specs)))
+
+
+def _leg_runs(legs: DataFrame, specs: Sequence[WindowSpec], *counters: str) -> DataFrame:
+    """Like `transfer_runs` for a selection of legs, with the sums of their integer columns `counters`."""
+    return _user_runs(_partner_panes(legs, (*SIDE, "counterparty_id"), specs, *counters), *counters)
+
+
 def window_metrics(transfers: DataFrame, spec: WindowSpec) -> DataFrame:
     """Average, count, total and exact distinct counterparties per user, direction and non-empty window."""
-    return each_window(leg_runs(both_sides(transfers), [spec])).select(*WINDOW_COLUMNS)
+    return each_window(transfer_runs(transfers, [spec])).select(*WINDOW_COLUMNS)
 
 
 def labelled_window_metrics(legs: DataFrame, specs: Sequence[WindowSpec] = STANDARD_WINDOWS) -> DataFrame:
     """The window metrics of some legs for several specs in one pass, told apart by `window_label`."""
-    return each_window(leg_runs(legs, specs)).select("window_label", *WINDOW_COLUMNS)
+    return each_window(_leg_runs(legs, specs)).select("window_label", *WINDOW_COLUMNS)
 
 
 def revised_windows(earlier: DataFrame, arrived: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -64,10 +91,10 @@ def revised_windows(earlier: DataFrame, arrived: DataFrame, spec: WindowSpec) ->
     horizon = arrived.agg(shifted(F.min("event_time"), -spec.length)).scalar()
     old_legs = both_sides(earlier.where(F.col("event_time") > horizon).select(*columns))
     nearby = lookup(old_legs, reach, SIDE, "inner").where("event_time > _from AND event_time < _to")
-    legs = new_legs.selectExpr("*", "0 AS _old").unionByName(
-        nearby.selectExpr("* EXCEPT (_from, _to)", "1 AS _old")
+    legs = new_legs.selectExpr("*", "0 AS previous_count").unionByName(
+        nearby.selectExpr("* EXCEPT (_from, _to)", "1 AS previous_count")
     )
-    changed = leg_runs(legs, [spec], previous_count=F.col("_old")).where("tx_count > previous_count")
+    changed = _leg_runs(legs, [spec], "previous_count").where("tx_count > previous_count")
     return each_window(changed).select(*WINDOW_COLUMNS, "previous_count")
 
 
@@ -120,19 +147,17 @@ def trailing_metrics(
 
 def counterparty_deltas(transfers: DataFrame, specs: Sequence[WindowSpec] = STANDARD_WINDOWS) -> DataFrame:
     """Counterparties gained and lost against the window one slide earlier, wherever there are any."""
-    if any(spec.length % spec.slide for spec in specs):
-        raise ValueError("counterparty deltas need windows whose slide divides their length")
-    changes = member_changes(both_sides(transfers), SIDE, "counterparty_id", F.unix_micros("event_time"), specs)
-    block = ("window_label", *SIDE, "_block")
-    steps = changes.groupBy(*block, "_start").agg(
-        *(F.expr(f"count_if(_change = '{kind}') AS {kind}") for kind in ("carried", "gained", "lost"))
+    panes = _partner_panes(transfers, PAIR, specs)
+    changes = both_sides(to_steps(panes).where("if(_sign > 0, gained, lost) > 0"))
+    steps = changes.groupBy("window_label", *SIDE, "_start").agg(
+        F.expr("count_if(_sign > 0) AS gained"), F.expr("count_if(_sign < 0) AS lost")
     )
-    so_far = Window.partitionBy(*block).orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*SIDE, "window_label").orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
     return steps.select(
         "window_label",
         *SIDE,
         F.timestamp_micros("_start").alias("window_start"),
-        F.sum(F.expr("carried + gained - lost")).over(so_far).alias("distinct_counterparties"),
+        F.sum(F.expr("gained - lost")).over(so_far).alias("distinct_counterparties"),
         "gained",
         "lost",
     ).where("gained > 0 OR lost > 0")

@@ -3,13 +3,11 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.times import micros
-from txlens.model import WindowSpec
 from txlens.plans.running import with_running
-from txlens.plans.sliding import member_changes
 
 # The kinds of row on a key's timeline. Probes sort first, so they see nothing of their own instant.
 _PROBE, _MEMBER, _ENTRY, _FIRST_EXIT = range(4)
@@ -34,16 +32,10 @@ def look_back(
         "key", "at + _delay AS at", "_kind", "value AS _value"
     )
 
-    every_instant = WindowSpec("members", member_period, slide=timedelta(microseconds=1))
-    members = member_changes(events, ["key"], "member", F.col("at"), [every_instant])
-    members = members.where("_change != 'carried'").selectExpr(
-        "key", "_start + _length - 1 AS at", f"{_MEMBER} AS _kind", "if(_change = 'lost', -1L, 1L) AS _value"
-    )
-
     timeline = (
         probes.withColumn("_kind", F.lit(_PROBE))
         .unionByName(moves, allowMissingColumns=True)
-        .unionByName(members, allowMissingColumns=True)
+        .unionByName(_member_changes(events, micros(member_period)), allowMissingColumns=True)
     )
     sums = {"members": F.expr(f"if(_kind = {_MEMBER}, _value, NULL)")}
     for label, kind in exits.items():
@@ -52,3 +44,23 @@ def look_back(
     latest = {"previous_at": F.expr(f"if(_kind = {_ENTRY}, at, NULL)")}
     scanned = with_running(timeline, ["key"], ["at", "_kind"], sums=sums, maxima=latest)
     return scanned.where(f"_kind = {_PROBE}").drop("_kind", "_value")
+
+
+def _member_changes(events: DataFrame, length: int) -> DataFrame:
+    """Timeline rows of 1 where a member comes into the period, and of -1 where it drops out again.
+
+    A member cannot drop out between two events in the same block of one `length`, so only the first and last
+    event of each block are sorted.
+    """
+    blocks = events.groupBy("key", "member", F.expr(f"at - pmod(at, {length})")).agg(
+        F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at")
+    )
+    in_order = Window.partitionBy("key", "member").orderBy("first_at")
+    neighbours = {"before": F.lag("last_at").over(in_order), "after": F.lead("first_at").over(in_order)}
+    changes = blocks.withColumns(neighbours).selectExpr(
+        "key",
+        f"{_MEMBER} AS _kind",
+        f"""stack(2, if(first_at - before <= {length}, NULL, first_at), 1L,
+                     if(after - last_at <= {length}, NULL, last_at + {length}), -1L) AS (at, _value)""",
+    )
+    return changes.where("at IS NOT NULL")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.plans.sizing import fits_broadcast, shuffle_width
+from txlens.plans.scratch import stage
+from txlens.plans.sizing import fits_broadcast, shuffle_width, splits_skewed_joins
 
 SALT = "_salt"
 
@@ -13,15 +14,20 @@ SALT = "_salt"
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key. `how` must not keep unmatched dimension rows.
 
-    A small dimension is broadcast. Otherwise the rows of each hot key are dealt out over several shuffle
-    partitions and only the dimension rows of those keys are copied.
+    A dimension of checked size is broadcast. Otherwise the rows of each hot key are split over several tasks,
+    each of which gets a copy of the key's dimension row: by adaptive execution, which sees the true partition
+    sizes at no cost, or else by salting, which takes a pass over the keys first.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = hot_keys(facts, on)
-    # The input partition is a salt that splits even exact copies and is the same when a task is retried.
-    dealt = deal_out(facts, hot, on, by=F.spark_partition_id())
-    return dealt.join(copy_out(dimension, hot, on), [*on, SALT], how).drop(SALT)
+    if splits_skewed_joins(facts):
+        # Spark splits a skewed join only if its shuffles serve no other operator. One more key sees to that.
+        facts, dimension = (side.withColumn(SALT, F.xxhash64(*on)) for side in (facts, dimension))
+    else:
+        hot = hot_keys(facts, on)
+        # The input partition is a salt that splits even exact copies and is the same when a task is retried.
+        facts, dimension = deal_out(facts, hot, on, by=F.spark_partition_id()), copy_out(dimension, hot, on)
+    return facts.join(dimension, [SALT, *on], how).drop(SALT)
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -31,7 +37,7 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """
     total = facts.agg(F.count("*")).scalar()
     salts = F.ceil(F.col("count") / total * (2 * shuffle_width(facts))).cast("int")
-    return facts.groupBy(*on).count().select(*on, salts.alias("_salts")).where("_salts > 1")
+    return stage(facts.groupBy(*on).count().select(*on, salts.alias("_salts")).where("_salts > 1")).frame
 
 
 def deal_out(facts: DataFrame, hot: DataFrame, on: Sequence[str], by: Column) -> DataFrame:

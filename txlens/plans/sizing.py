@@ -1,4 +1,4 @@
-"""What the session says about the width of a shuffle and the size of a broadcast."""
+"""What the session says about shuffles, broadcasts and skewed joins."""
 
 from pyspark.sql import DataFrame
 
@@ -12,3 +12,9 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def splits_skewed_joins(frame: DataFrame) -> bool:
+    """Whether adaptive execution splits the oversized partitions of a join in the frame's session."""
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(frame.sparkSession.conf.get(name).lower() == "true" for name in settings)

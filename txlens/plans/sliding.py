@@ -1,13 +1,13 @@
 """Sliding-window aggregates whose shuffles do not grow with the overlap of the windows.
 
 Grouping by `F.window` copies every row once per window that holds it: 168 times for a week that slides by
-the hour. Here time is cut into blocks of one window length instead. Stepping through the windows that start
-in one block, rows of that block only ever *leave* and rows of the next block only ever *enter*. A window is
-therefore "all that has entered so far" plus "all that will leave later": two running sums inside one block.
+the hour. Here rows are first summed into *panes*, the stretches of time whose rows share all their windows
+(Li et al., "No pane, no gain", 2005). A pane enters the sliding window once and leaves it once, so running
+sums over those two *steps* give every window. Between steps nothing changes, and such a *run* of equal
+windows is expanded to single rows only at the very end, after the last shuffle.
 
-Nothing is subtracted, so NaN, infinite and huge values affect exactly the windows that hold them. Rows are
-aggregated per window start before they are sorted, so a hot key brings at most one row per slide to a task.
-Times are microseconds from the Unix epoch throughout.
+Only panes are ever sorted. A key has at most two of them per slide, so the calendar bounds what it brings
+to one task, however many rows it has. Times are microseconds from the Unix epoch throughout.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +19,19 @@ from txlens.functions.times import micros
 from txlens.model import WindowSpec
 
 SPEC = ("window_label", "_length", "_slide")
+_PANE = (*SPEC, "_first", "_last")
+
+# A double cannot be taken out of a running sum again if it is NaN, infinite or huge. So a pane's `value` is
+# split into parts that can: its whole part, any finite rest, and markers for what else it holds.
+_VALUE_PARTS = {
+    "_whole": "_whole",
+    "_rest": "if(abs(value) < double('inf'), value - _whole, 0)",
+    "_rests": "if(value = _whole, 0, 1)",
+    "_above": "if(value >= double('inf'), 1, 0)",
+    "_below": "if(-value >= double('inf'), 1, 0)",
+}
+_VALUE = """if(_above > 0, double('inf'), 0) + if(_below > 0, double('-inf'), 0)
+            + _whole + if(_rests > 0, _rest, 0)"""
 
 
 def for_each_spec(rows: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
@@ -37,106 +50,75 @@ def for_each_spec(rows: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*(F.struct(*columns) for columns in described))))
 
 
-def _first_start(time: str) -> str:
-    """SQL for the first window start at or after `time`."""
-    return f"({time} + pmod(-({time}), _slide))"
-
-
-def _crossings(rows: DataFrame, at: Column, specs: Sequence[WindowSpec]) -> DataFrame:
-    """Two rows per dated row and spec: the `_start` at which it `_enters`, and that at which it has left."""
-    dated = for_each_spec(rows.withColumn("_at", at).where("_at IS NOT NULL"), specs)
-    edge = "if(_enters, _at - _length, _at)"
-    return dated.selectExpr("*", "explode(array(true, false)) AS _enters").selectExpr(
-        "*", f"{edge} - pmod({edge}, _length) AS _block", f"{_first_start(f'{edge} + 1')} AS _start"
+def to_panes(
+    rows: DataFrame, keys: Sequence[str], specs: Sequence[WindowSpec], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Sum the rows per key and pane of `event_time`. Their windows start from `_first` to `_last`."""
+    at = "unix_micros(event_time)"
+    placed = for_each_spec(rows.where("event_time IS NOT NULL"), specs).selectExpr(
+        "*",
+        f"{at} - _length - pmod({at} - _length, _slide) + _slide AS _first",
+        f"{at} - pmod({at}, _slide) AS _last",
     )
+    grouped = placed.where("_length >= _slide OR _first <= _last").groupBy(*_PANE, *keys)
+    return grouped.agg(F.expr("count(1) AS row_count"), *(F.sum(value).alias(name) for name, value in sums.items()))
 
 
-def member_changes(
-    rows: DataFrame, keys: Sequence[str], member: str, at: Column, specs: Sequence[WindowSpec]
-) -> DataFrame:
-    """One row for every change to the set of distinct members that a key has in the sliding window.
+def with_presence(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `gained`, 1 where a pane brings its key into the window, and `lost`, 1 where the key leaves with it.
 
-    `_change` is 'gained' or 'lost' at the window `_start` where it happens. Each `_block` also begins with
-    one 'carried' row per member that it inherits, so the set's size can be summed within the block alone.
+    Added up over the members of a set, the two give the set's exact size without ever collecting it.
     """
-    stays = _crossings(rows, at, specs).groupBy(*SPEC, *keys, "_block", member)
-    return (
-        stays.agg(
-            F.expr("min(if(_enters, _start, NULL)) AS _entry"),
-            F.expr("max(if(_enters, NULL, _start)) AS _exit"),
-        )
-        .selectExpr("*", "explode(array('carried', 'gained', 'lost')) AS _change")
-        .selectExpr(
-            *SPEC,
-            *keys,
-            "_block",
-            "_change",
-            f"""CASE WHEN _change = 'carried' THEN if(_exit IS NULL, NULL, {_first_start("_block")})
-                     WHEN _entry <= _exit THEN NULL
-                     WHEN _change = 'gained' THEN _entry
-                     ELSE _exit END AS _start""",
-        )
-        .where("_start IS NOT NULL")
+    in_order = Window.partitionBy(*keys, "window_label").orderBy("_last", "_first")
+    neighbours = {"_before": F.lag("_last").over(in_order), "_after": F.lead("_first").over(in_order)}
+    return panes.withColumns(neighbours).selectExpr(
+        "* EXCEPT (_before, _after)",
+        "if(_before + _slide >= _first, 0, 1) AS gained",
+        "if(_last + _slide >= _after, 0, 1) AS lost",
     )
 
 
-def window_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    member: str | None,
-    at: Column,
-    specs: Sequence[WindowSpec],
-    sums: Mapping[str, Column],
-) -> DataFrame:
-    """Per spec and key, one row for each run of consecutive non-empty windows that hold the same rows.
+def merge_panes(panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Add up the columns `sums` of the panes that have the same, now coarser, `keys`."""
+    return panes.groupBy(*_PANE, *keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
 
-    A run's windows start from `_start` to `_last_start`. It has their `row_count`, their exact number of
-    distinct `members` (0 if no `member` column is named) and one column for each of `sums`.
-    """
-    block = [*SPEC, *keys, "_block"]
-    sums = {"row_count": F.lit(1), **sums}
-    enters = F.col("_enters")
-    crossings = _crossings(rows, at, specs)
-    moves = crossings.select(
-        *block,
-        "_start",
-        *(F.when(enters, value).alias(f"_in_{name}") for name, value in sums.items()),
-        *(F.when(~enters, value).alias(f"_out_{name}") for name, value in sums.items()),
-    )
-    if member is None:
-        # A block that inherits rows still needs a step at its first window.
-        changes = crossings.where(~enters).selectExpr(*block, f"{_first_start('_block')} AS _start", "0 AS _members")
-    else:
-        changes = member_changes(rows, keys, member, at, specs).selectExpr(
-            *block, "_start", "if(_change = 'lost', -1, 1) AS _members"
-        )
-    measures = ["_members", *(f"_{way}_{name}" for name in sums for way in ("in", "out"))]
-    steps = (
-        moves.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*block, "_start")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+
+def to_steps(panes: DataFrame) -> DataFrame:
+    """Two rows per pane: `_sign` 1 at the window `_start` where it enters, and -1 where it has left."""
+    return panes.selectExpr("*", "explode(array(1, -1)) AS _sign").selectExpr(
+        "*", "if(_sign > 0, _first, _last + _slide) AS _start"
     )
 
-    in_block = Window.partitionBy(*block)
-    forward = in_block.orderBy("_start")
-    entered = forward.rowsBetween(Window.unboundedPreceding, 0)
-    # Spark recomputes a frame that reaches to the end for every row; sorted backward it is one running sum.
-    not_left = in_block.orderBy(F.desc("_start")).rowsBetween(Window.unboundedPreceding, -1)
-    next_step = F.coalesce(F.lead("_start").over(forward), F.expr(_first_start("_block + _length")))
-    return steps.select(
+
+def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
+    """One row per run of equal, non-empty windows, which start from `_start` to `_last_start`.
+
+    A run has the sums of the panes' `row_count` and integer `counters`. If the panes have a double `value`,
+    it has its sum too, and if they have `gained` and `lost`, it has the number of `members`.
+    """
+    changes = {name: f"_sign * {name}" for name in ("row_count", *counters)}
+    if "gained" in panes.columns:
+        changes["members"] = "if(_sign > 0, gained, -lost)"
+    results = list(changes)
+    # Shuffling the panes before they are doubled into steps moves half the rows.
+    steps = to_steps(panes.repartition(*keys, "window_label"))
+    if "value" in panes.columns:
+        steps = steps.selectExpr("*", f"if(abs(value) < {2**53}, CAST(value AS bigint), 0) AS _whole")
+        changes |= {name: f"_sign * {part}" for name, part in _VALUE_PARTS.items()}
+        results.append(f"{_VALUE} AS value")
+
+    in_order = Window.partitionBy(*keys, "window_label").orderBy("_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    states = steps.select(
         *SPEC,
         *keys,
         "_start",
-        (next_step - F.col("_slide")).alias("_last_start"),
-        F.sum("_members").over(entered).alias("members"),
-        *(
-            (
-                F.zeroifnull(F.sum(f"_in_{name}").over(entered))
-                + F.zeroifnull(F.sum(f"_out_{name}").over(not_left))
-            ).alias(name)
-            for name in sums
-        ),
-    ).where("row_count > 0 AND _start <= _last_start")
+        F.lead("_start").over(in_order).alias("_next"),
+        *(F.expr(f"sum({change})").over(so_far).alias(name) for name, change in changes.items()),
+    )
+    return states.where("row_count > 0 AND _next > _start").selectExpr(
+        *SPEC, *keys, "_start", "_next - _slide AS _last_start", *results
+    )
 
 
 def each_window(runs: DataFrame) -> DataFrame:
