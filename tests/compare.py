@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, ignoring the order of rows."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -46,3 +47,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             f"{name} differs in {len(wrong)} rows, such as\n{actual.take(wrong[:2]).to_pylist()}\n"
             f"instead of\n{expected.take(wrong[:2]).to_pylist()}"
         )
+
+
+def assert_close_counts(
+    actual: DataFrame, expected: DataFrame | pa.Table, keys: Sequence[str], estimates: Sequence[str], share: float
+) -> None:
+    """The columns `estimates` err by at most 3 or `share` in 99% of the rows, and all others are the same."""
+    order = [(key, "ascending") for key in keys]
+    actual, expected = _canonical(actual).sort_by(order), _canonical(expected).sort_by(order)
+    assert_same_rows(actual.drop_columns(estimates), expected.drop_columns(estimates))
+    for name in estimates:
+        found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+        assert np.mean(np.abs(found - wanted) <= np.maximum(3, share * wanted)) >= 0.99, name

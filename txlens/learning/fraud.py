@@ -3,8 +3,8 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +69,7 @@ def labelled_examples(history: DataFrame, accounts: DataFrame) -> DataFrame:
 class FraudScorer:
     """A fitted model with what it needs to describe new transfers: the senders and their known payees."""
 
-    model: LogisticRegressionModel
+    model: GeneralizedLinearRegressionModel
     senders: DataFrame
     payees: DataFrame
 
@@ -81,7 +81,8 @@ class FraudScorer:
             f"array_repeat(0D, {len(FEATURES)}) AS inputs", "double(id) AS label", "0.5D AS weight"
         )
         training = examples.selectExpr("inputs", "double(is_fraud) AS label", "1D AS weight").union(prior)
-        regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=40, tol=1e-5)
+        # With so few features, Newton's method needs far fewer passes over the data than L-BFGS.
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=0.01)
         model = regression.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
         senders = sender_habits(examples).join(_profiles(accounts), "send_id", "full")
         return cls(model, senders, examples.select(*PAIR).distinct())
@@ -98,7 +99,7 @@ class FraudScorer:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudScorer":
         """Read a saved scorer."""
-        model = LogisticRegressionModel.load(f"{path}/model")
+        model = GeneralizedLinearRegressionModel.load(f"{path}/model")
         return cls(model, spark.read.parquet(f"{path}/senders"), spark.read.parquet(f"{path}/payees"))
 
     def predict(self, examples: DataFrame) -> DataFrame:

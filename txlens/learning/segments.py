@@ -37,5 +37,6 @@ def segment_users(transfers: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     # Distances do not depend on the mean, so the measures are only scaled.
     point = F.array(*(F.log1p(name) / spread for name, spread in varying.items()))
     points = users.frame.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -21,11 +21,8 @@ from txlens.plans.scratch import stage
 
 _ENDS = ("user_id", "counterparty_id")
 
-# If everybody moved in the same pass, neighbours would swap communities for ever.
-_MOVING_PERCENT = 60
 
-
-def communities(transfers: DataFrame, passes: Sequence[int] = (6, 4), resolution: float = 1.0) -> DataFrame:
+def communities(transfers: DataFrame, passes: Sequence[int] = (4, 2), resolution: float = 1.0) -> DataFrame:
     """Every user's `community_id` and `community_size`, and the `internal_share` of their transfers.
 
     Links weigh their number of transfers in both directions; self-transfers are ignored. `passes` gives the
@@ -57,7 +54,7 @@ def _move_nodes(weighted: DataFrame, passes: int, resolution: float) -> DataFram
         state = stage(strengths.selectExpr("*", "user_id AS group_id"), total=F.sum("strength"))
         penalty = resolution / (state.observed["total"] or 1)
         for number in range(passes):
-            moved = _one_pass(links, state.frame, penalty, seed=number)
+            moved = _one_pass(links, state.frame, penalty, toward_larger=number % 2 == 0)
             previous, state = state, stage(moved, restless=F.count_if("restless"))
             previous.release()
             if not state.observed["restless"]:
@@ -65,8 +62,11 @@ def _move_nodes(weighted: DataFrame, passes: int, resolution: float) -> DataFram
     return state.frame
 
 
-def _one_pass(links: Links, nodes: DataFrame, penalty: float, seed: int) -> DataFrame:
-    """The nodes after one pass. They are `restless` if a better group existed, whether or not they moved."""
+def _one_pass(links: Links, nodes: DataFrame, penalty: float, toward_larger: bool) -> DataFrame:
+    """The nodes after one pass. They are `restless` if a better group existed, whether or not they moved.
+
+    All moves of a pass go toward larger groups, or all toward smaller ones, so that neighbours cannot swap.
+    """
     volumes = nodes.groupBy("group_id").agg(F.expr("sum(strength) AS volume"))
     pulls = links.leaving(nodes.select("user_id", "group_id")).where("user_id != counterparty_id")
     options = (
@@ -78,16 +78,16 @@ def _one_pass(links: Links, nodes: DataFrame, penalty: float, seed: int) -> Data
     options = lookup(options, volumes, ["group_id"], "inner")
     options = lookup(options, nodes.selectExpr("user_id", "strength", "group_id AS home"), ["user_id"], "inner")
     gain = f"weight - {penalty}D * strength * (volume - if(group_id = home, strength, 0))"
-    best = F.expr(f"max_by(group_id, struct({gain}, group_id = home, group_id)) AS best")
-    return (
-        options.groupBy("user_id", "strength", "home")
-        .agg(best)
-        .selectExpr(
-            "user_id",
-            "strength",
-            f"if(pmod(xxhash64(user_id, {seed}), 100) < {_MOVING_PERCENT}, best, home) AS group_id",
-            "best != home AS restless",
-        )
+    choices = options.groupBy("user_id", "strength", "home").agg(
+        F.expr(f"max(struct({gain}, group_id = home, volume, group_id)) AS best"),
+        F.expr("max(if(group_id = home, volume, NULL)) AS home_volume"),
+    )
+    is_larger = "(best.volume > home_volume OR best.volume = home_volume AND best.group_id > home)"
+    return choices.selectExpr(
+        "user_id",
+        "strength",
+        f"if({is_larger} = {toward_larger}, best.group_id, home) AS group_id",
+        "best.group_id != home AS restless",
     )
 
 

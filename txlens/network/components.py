@@ -1,5 +1,7 @@
 """Groups of users that are connected by transfers."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,28 +28,28 @@ def renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Give every user of the links a `group_id` that exactly the users connected to them share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each user merges into the
-    neighbour with the least hash, and the same is done to the merged groups until no link is left. The
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each user merges into a
+    nearby user with a low hash, and the same is done to the merged groups until no link is left. The
     network shrinks by a constant factor each time, so even a long chain takes only logarithmically many steps.
     """
     merges = []
     remaining = stage(_undirected(links))
     while remaining.rows:
-        choices = both_sides(remaining.frame).selectExpr(
-            "user_id", "explode(array(user_id, counterparty_id)) AS choice"
-        )
-        chosen = F.expr(f"min_by(choice, xxhash64(choice, {len(merges)})) AS group_id")
-        merges.append(stage(choices.groupBy("user_id").agg(chosen)).frame)
+        merges.append(stage(_merge_targets(remaining.frame, seed=len(merges))).frame)
         contracted = renamed(renamed(remaining.frame, "send_id", merges[-1]), "receive_id", merges[-1])
         previous, remaining = remaining, stage(_undirected(contracted))
         previous.release()
 
     # Composed from the last step backward, all joins but the final one are between small tables.
     steps = [all_users(links).selectExpr("user_id", "user_id AS group_id"), *merges]
-    groups = steps.pop()
-    while steps:
-        groups = stage(renamed(steps.pop(), "group_id", groups)).frame
-    return groups
+    return stage(reduce(lambda later, step: renamed(step, "group_id", later), reversed(steps))).frame
+
+
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Where each user ends up after three moves to whichever neighbour, or self, has the least hash."""
+    choices = both_sides(links).selectExpr("user_id", "explode(array(user_id, counterparty_id)) AS choice")
+    move = choices.groupBy("user_id").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS group_id"))
+    return renamed(renamed(move, "group_id", move), "group_id", move)
 
 
 def named_groups(groups: DataFrame, name: str) -> DataFrame:

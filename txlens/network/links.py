@@ -31,7 +31,7 @@ class Links:
 
     @cached_property
     def _hubs(self) -> DataFrame:
-        return stage(hot_keys(self.table, _SOURCE)).frame
+        return hot_keys(self.table, _SOURCE)
 
     @cached_property
     def _partitioned(self) -> DataFrame:
