@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
+        # Small enough that even the smallest tables are cut into chunks.
+        "spark.txlens.minChunkRows": "200",
         # A zone with a half-hour offset and daylight saving time shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -60,6 +60,15 @@ def test_chunks_split_a_hot_key_and_a_mass_of_copies(skewed):
     assert total == ROWS and largest < ROWS / 8
 
 
+def test_thousands_of_cuts_on_a_wide_cluster(configure, skewed):
+    configure("spark.sql.shuffle.partitions", "2000")
+    chunked = balanced_chunks(skewed, ["key"], ["position"], min_rows=1)
+    configure("spark.sql.shuffle.partitions", "8")
+    ranges = chunked.where("key = 0").groupBy(CHUNK).agg(F.min("position").alias("low"), F.max("position").alias("high"))
+    bounds = [bound for row in rows_of(ranges.dropna(), CHUNK, "low", "high") for bound in row[1:]]
+    assert len(bounds) > 16_000 and bounds == sorted(bounds)
+
+
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.95, 1.0])
 def test_exact_percentile_equals_sparks_own(skewed, fraction):
     values = skewed.selectExpr("key", "position / 8 AS value")

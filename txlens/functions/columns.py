@@ -1,6 +1,6 @@
-"""Small conveniences for functions that accept either a column or its name."""
+"""General-purpose expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -14,3 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
 def floor_div(value: ColumnOrName, divisor: int) -> Column:
     """Exact integer division toward minus infinity; Spark's own `div` cuts toward zero."""
     return F.call_function("div", as_column(value) - F.pmod(value, divisor), F.lit(divisor))
+
+
+def per_key(*keys: str) -> WindowSpec:
+    """`Window.partitionBy(*keys)` with a faster sort.
+
+    Spark sorts by the first eight bytes of the first column and compares whole rows only on ties. Account ids
+    mostly begin alike, so a hash goes in front of them.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)

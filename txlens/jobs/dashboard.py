@@ -32,10 +32,13 @@ def load_dashboard(
     """
     tables = ResultTables(spark, output, specs)
     users = tables.recent_users.read()
-    windows = tables.labelled_windows()
+    lifetime, windows = tables.lifetime.read(), tables.labelled_windows()
+    if listed := [user.user_id for user in users.collect()]:
+        # As a literal filter, the short list of users lets the scans skip nearly all of the large tables.
+        lifetime, windows = (table.where(F.col("user_id").isin(listed)) for table in (lifetime, windows))
     return Dashboard(
         activity=live_view(tables.recent_activity.read(), [F.current_timestamp() if clock is None else clock]),
         users=users.orderBy(F.desc_nulls_last("last_seen"), "user_id"),
-        summary=user_summary(tables.lifetime.read(), last_window_rows(of_users(windows, users)), users, specs),
+        summary=user_summary(lifetime, last_window_rows(of_users(windows, users)), users, specs),
         window_detail=window_detail(windows, users),
     )

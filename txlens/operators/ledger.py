@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.columns import per_key
 from txlens.functions.money import is_finite, to_cents
 from txlens.functions.times import day_date, slot, utc_date
 from txlens.model import DAY, PAIR
@@ -85,7 +86,7 @@ def daily_balances(transfers: DataFrame, accounts: DataFrame, days: int = 90) ->
     entries = flows.unionByName(opening_balances(accounts).withColumn("day", eve - 1), allowMissingColumns=True)
 
     # A user has at most `days` + 2 entries. Quiet days are filled in last, after the only sort.
-    by_day = Window.partitionBy("user_id").orderBy("day")
+    by_day = per_key("user_id").orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     moved = F.sum(F.expr("coalesce(in_cents - out_cents, 0)")).over(so_far)
     stretches = entries.withColumns(

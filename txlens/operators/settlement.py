@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txlens.functions.money import is_positive, to_cents
 from txlens.plans.lookup import lookup
-from txlens.plans.running import CHUNK, balanced_chunks
+from txlens.plans.running import CHUNK, IS_SPLIT, balanced_chunks
 from txlens.plans.scratch import stage
 
 _ORDER = ("ordered_at", "order_id")
@@ -86,7 +86,8 @@ def _replay(entries: DataFrame, decisions: DataFrame | None) -> DataFrame:
 
     earlier_chunks = Window.partitionBy("account_no").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        presumed.groupBy("account_no", CHUNK)
+        presumed.where(IS_SPLIT)
+        .groupBy("account_no", CHUNK)
         .agg(F.expr("sum(if(presumed_refused, 0, change)) AS moved"))
         .select("account_no", CHUNK, F.sum("moved").over(earlier_chunks).alias("carried"))
         .where("carried != 0")

@@ -5,22 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.columns import per_key
 from txlens.functions.money import hundredths, money_sum
 from txlens.functions.times import shifted
 from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, WindowSpec
 from txlens.operators.legs import both_sides
 from txlens.plans.lookup import lookup
 from txlens.plans.newest import newest_per_key
-from txlens.plans.sliding import (
-    SPEC,
-    each_window,
-    for_each_spec,
-    merge_panes,
-    to_panes,
-    to_runs,
-    to_steps,
-    with_presence,
-)
+from txlens.plans.sliding import SPEC, each_window, for_each_spec, merge_panes, to_panes, to_runs, to_steps
 
 MEASURES = ("avg_amount", "tx_count", "total_amount", "distinct_counterparties")
 WINDOW_COLUMNS = (*SIDE, *MEASURES, "window_start", "window_end")
@@ -39,7 +31,7 @@ def latest_event(transfers: DataFrame) -> Column:
 def _partner_panes(rows: DataFrame, parties: Sequence[str], specs: Sequence[WindowSpec], *counters: str) -> DataFrame:
     """The panes of each pair of parties, marked where the pair enters and leaves the window."""
     sums = {"value": hundredths("amount"), **{name: F.col(name) for name in counters}}
-    return with_presence(to_panes(rows, parties, specs, sums), parties)
+    return to_panes(rows, parties, specs, sums)
 
 
 def _user_runs(partner_panes: DataFrame, *counters: str) -> DataFrame:
@@ -152,7 +144,7 @@ def counterparty_deltas(transfers: DataFrame, specs: Sequence[WindowSpec] = STAN
     steps = changes.groupBy("window_label", *SIDE, "_start").agg(
         F.expr("count_if(_sign > 0) AS gained"), F.expr("count_if(_sign < 0) AS lost")
     )
-    so_far = Window.partitionBy(*SIDE, "window_label").orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = per_key(*SIDE, "window_label").orderBy("_start").rowsBetween(Window.unboundedPreceding, 0)
     return steps.select(
         "window_label",
         *SIDE,

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.columns import per_key
 from txlens.functions.times import micros
 from txlens.plans.running import with_running
 
@@ -55,7 +56,7 @@ def _member_changes(events: DataFrame, length: int) -> DataFrame:
     blocks = events.groupBy("key", "member", F.expr(f"at - pmod(at, {length})")).agg(
         F.expr("min(at) AS first_at"), F.expr("max(at) AS last_at")
     )
-    in_order = Window.partitionBy("key", "member").orderBy("first_at")
+    in_order = per_key("key", "member").orderBy("first_at")
     neighbours = {"before": F.lag("last_at").over(in_order), "after": F.lead("first_at").over(in_order)}
     changes = blocks.withColumns(neighbours).selectExpr(
         "key",

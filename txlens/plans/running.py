@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from txlens.functions.columns import ColumnOrName, as_column
 from txlens.plans.scratch import stage
-from txlens.plans.sizing import shuffle_width
+from txlens.plans.sizing import min_chunk_rows, shuffle_width
 
 CHUNK = "_chunk"
+IS_SPLIT = "_is_split"
 
 # Chunks vary in size and are hashed to partitions, so it takes several per partition to even them out.
 _CHUNKS_PER_PARTITION = 8
@@ -42,11 +43,17 @@ def with_running(
     bounded number of rows. Without one, chunks are fitted to the data, which takes a pass over it at once.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    chunked = balanced_chunks(rows, keys, order) if chunk is None else rows.withColumn(CHUNK, chunk)
+    if chunk is None:
+        chunked = balanced_chunks(rows, keys, order)
+    else:
+        chunked = rows.withColumns({CHUNK: chunk, IS_SPLIT: F.lit(True)})
+    # The leading hash speeds up the sort, as in `per_key`. As a column it serves the join below as well.
+    chunked = chunked.withColumn("_chunk_hash", F.xxhash64(*keys, CHUNK))
+    chunk_key = ["_chunk_hash", *keys, CHUNK]
     aggregates = {name: F.sum(value) for name, value in {**sums, **totals}.items()}
     aggregates |= {name: F.max(value) for name, value in maxima.items()}
 
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    in_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
     so_far, whole = in_chunk.rowsBetween(_FIRST, 0 if inclusive else -1), in_chunk.rowsBetween(_FIRST, _LAST)
     scanned = chunked.withColumns(
         {name: value.over(whole if name in totals else so_far) for name, value in aggregates.items()}
@@ -55,19 +62,17 @@ def with_running(
     in_key = Window.partitionBy(*keys).orderBy(CHUNK)
     earlier, every = in_key.rowsBetween(_FIRST, -1), in_key.rowsBetween(_FIRST, _LAST)
     carried = (
-        chunked.groupBy(*keys, CHUNK)
+        chunked.where(IS_SPLIT)
+        .groupBy(*chunk_key)
         .agg(*(value.alias(name) for name, value in aggregates.items()))
         .select(
-            *keys,
-            CHUNK,
-            F.count("*").over(every).alias("_chunks"),
+            *chunk_key,
             *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums),
             *(F.max(name).over(earlier).alias(f"_carried_{name}") for name in maxima),
             *((F.sum(name).over(every) - F.zeroifnull(name)).alias(f"_carried_{name}") for name in totals),
         )
-        .where("_chunks > 1")
     )
-    return scanned.join(carried, [*keys, CHUNK], "left").selectExpr(
+    return scanned.join(carried, chunk_key, "left").selectExpr(
         *(f"`{name}`" for name in rows.columns),
         *(f"coalesce(`{name}`, 0) + coalesce(`_carried_{name}`, 0) AS `{name}`" for name in [*sums, *totals]),
         *(f"greatest(`{name}`, `_carried_{name}`) AS `{name}`" for name in maxima),
@@ -75,29 +80,36 @@ def with_running(
 
 
 def balanced_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], min_rows: int = 1000
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], min_rows: int | None = None
 ) -> DataFrame:
-    """Add `CHUNK`, which cuts the rows, sorted by `keys` and `order`, into ranges of similar size.
+    """Add `CHUNK`, which numbers ranges of similar size along `order`, and `IS_SPLIT` for keys with several.
 
-    The cuts fall wherever the rows are, so they split a hot key, a crowded instant and even a mass of exact
-    copies. The rows are staged first, which makes a row's chunk the same in every later pass and retry.
-    Their number follows the shuffle width, but chunks average at least `min_rows` rows.
+    Cuts are made after randomly chosen rows. They fall wherever the rows are, and so split a hot key, a
+    crowded instant and even a mass of exact copies. Their number is bounded by the shuffle width, and chunks
+    average at least `min_rows` rows. Staging the rows makes each one's chunk the same in every pass and retry.
     """
+    min_rows = min_rows or min_chunk_rows(rows)
     staged = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     cut_count = min(_CHUNKS_PER_PARTITION * shuffle_width(rows), staged.rows // min_rows) - 1
     if cut_count < 1:
-        return staged.frame.withColumn(CHUNK, F.lit(0)).drop("_row")
-
-    parts = [*keys, *order, "_row"]
-    position = F.struct(*(as_column(part).alias(f"_{index}") for index, part in enumerate(parts)))
-    cuts = staged.frame.sample(cut_count / staged.rows, seed=0).agg(F.sort_array(F.collect_list(position)))
-    cut_table = cuts.toArrow()
-    cut_list = rows.sparkSession.createDataFrame(cut_table, cuts.schema).scalar()
-
-    # A binary search for the number of cuts before each row, with one projection per step.
-    chunked = staged.frame.withColumns({"_position": position, CHUNK: F.lit(0)})
-    for power in reversed(range(len(cut_table.column(0)[0]).bit_length())):
-        further = F.col(CHUNK) + 2**power
-        passed = F.try_element_at(cut_list, further) < F.col("_position")
-        chunked = chunked.withColumn(CHUNK, F.when(passed, further).otherwise(F.col(CHUNK)))
-    return chunked.drop("_position", "_row")
+        return staged.frame.selectExpr("* EXCEPT (_row)", f"0 AS {CHUNK}", f"false AS {IS_SPLIT}")
+
+    # Any order of the keys will do, and their hash is the cheapest to compare.
+    key = F.xxhash64(F.lit(0), *keys)
+    ranks = (as_column(part).alias(f"rank{index}") for index, part in enumerate([*order, "_row"]))
+    position = F.struct(key.alias("key"), *ranks)
+    chosen = staged.frame.sample(cut_count / staged.rows, seed=0)
+    cuts = chosen.agg(F.sort_array(F.collect_list(position)).alias("cuts")).toArrow()
+    cut_keys = cuts["cuts"][0].values.field("key").to_pylist()
+    cut_list = rows.sparkSession.createDataFrame(cuts).scalar()
+
+    chunked = staged.frame.withColumn("_key", key).selectExpr(
+        "*", f"0 AS {CHUNK}", f"_key IN ({', '.join(map(str, sorted(set(cut_keys)) or [0]))}) AS {IS_SPLIT}"
+    )
+    chunked = chunked.withColumn("_position", F.when(F.col(IS_SPLIT), position))
+    # A binary search for the number of cuts before each row of a split key, with one projection per step.
+    current, own = F.col(CHUNK), F.col("_position")
+    for power in reversed(range(len(cut_keys).bit_length())):
+        further = current + 2**power
+        chunked = chunked.withColumn(CHUNK, F.when(own > F.try_element_at(cut_list, further), further).otherwise(current))
+    return chunked.drop("_key", "_position", "_row")

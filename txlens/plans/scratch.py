@@ -67,6 +67,8 @@ def stage(frame: DataFrame, **aggregates: Column) -> Staged:
     path = scratch_path(spark, "stage")
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    frame.observe(observation, F.expr("count(1) AS _rows"), *named).write.parquet(path)
+    watched = frame.observe(observation, F.expr("count(1) AS _rows"), *named)
+    # Without dictionaries the table is quicker to write, and its size says more about its size in memory.
+    watched.write.option("parquet.enable.dictionary", False).parquet(path)
     observed = dict(observation.get)
     return Staged(spark.read.schema(frame.schema).parquet(path), observed.pop("_rows"), observed, path)

@@ -8,6 +8,11 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_chunk_rows(frame: DataFrame) -> int:
+    """The average size below which cutting ordered rows into more chunks costs more than it saves."""
+    return int(frame.sparkSession.conf.get("spark.txlens.minChunkRows", "10000"))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

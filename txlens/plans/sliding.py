@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.columns import per_key
 from txlens.functions.times import micros
 from txlens.model import WindowSpec
 
@@ -50,31 +51,45 @@ def for_each_spec(rows: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*(F.struct(*columns) for columns in described))))
 
 
+def _first_start(at: str, length: str = "_length", slide: str = "_slide") -> str:
+    """SQL for the start of the first window that holds the time `at`."""
+    return f"({at} - {length} - pmod({at} - {length}, {slide}) + {slide})"
+
+
+def _last_start(at: str, slide: str = "_slide") -> str:
+    """SQL for the start of the last window that holds the time `at`."""
+    return f"({at} - pmod({at}, {slide}))"
+
+
 def to_panes(
     rows: DataFrame, keys: Sequence[str], specs: Sequence[WindowSpec], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Sum the rows per key and pane of `event_time`. Their windows start from `_first` to `_last`."""
-    at = "unix_micros(event_time)"
-    placed = for_each_spec(rows.where("event_time IS NOT NULL"), specs).selectExpr(
-        "*",
-        f"{at} - _length - pmod({at} - _length, _slide) + _slide AS _first",
-        f"{at} - pmod({at}, _slide) AS _last",
-    )
-    grouped = placed.where("_length >= _slide OR _first <= _last").groupBy(*_PANE, *keys)
-    return grouped.agg(F.expr("count(1) AS row_count"), *(F.sum(value).alias(name) for name, value in sums.items()))
-
-
-def with_presence(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `gained`, 1 where a pane brings its key into the window, and `lost`, 1 where the key leaves with it.
+    """Per key, pane of `event_time` and spec: the `row_count`, the `sums`, and the windows `_first` to `_last`.
 
-    Added up over the members of a set, the two give the set's exact size without ever collecting it.
+    `gained` is 1 where the pane brings its key into the sliding window, and `lost` where the key leaves with
+    it. Added up over the members of a set, they give the set's exact size without ever collecting it.
     """
-    in_order = Window.partitionBy(*keys, "window_label").orderBy("_last", "_first")
-    neighbours = {"_before": F.lag("_last").over(in_order), "_after": F.lead("_first").over(in_order)}
-    return panes.withColumns(neighbours).selectExpr(
-        "* EXCEPT (_before, _after)",
-        "if(_before + _slide >= _first, 0, 1) AS gained",
-        "if(_last + _slide >= _after, 0, 1) AS lost",
+    if len(specs) > 1 and any(spec.length < spec.slide for spec in specs):
+        raise ValueError("windows with gaps between them cannot share panes with other windows")
+    at = "unix_micros(event_time)"
+    covered, edges = rows.where("event_time IS NOT NULL"), []
+    for spec in specs:
+        length, slide = f"{micros(spec.length)}L", f"{micros(spec.slide)}L"
+        edges += [_last_start(at, slide), f"{_first_start(at, length, slide)} + {length} - {slide}"]
+        if spec.length < spec.slide:
+            covered = covered.where(f"pmod({at}, {slide}) < {length}")
+    # Panes begin at every window edge of every spec, so that all specs share one aggregate and one sort.
+    panes = covered.groupBy(*keys, F.expr(f"greatest({', '.join(edges)}) AS _at")).agg(
+        F.expr("count(1) AS row_count"), *(F.sum(value).alias(name) for name, value in sums.items())
+    )
+    in_order = per_key(*keys).orderBy("_at")
+    linked = panes.withColumns({"_before": F.lag("_at").over(in_order), "_after": F.lead("_at").over(in_order)})
+    return for_each_spec(linked, specs).selectExpr(
+        "* EXCEPT (_at, _before, _after)",
+        f"{_first_start('_at')} AS _first",
+        f"{_last_start('_at')} AS _last",
+        f"if({_last_start('_before')} + _slide >= {_first_start('_at')}, 0, 1) AS gained",
+        f"if({_last_start('_at')} + _slide >= {_first_start('_after')}, 0, 1) AS lost",
     )
 
 
@@ -93,21 +108,20 @@ def to_steps(panes: DataFrame) -> DataFrame:
 def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
     """One row per run of equal, non-empty windows, which start from `_start` to `_last_start`.
 
-    A run has the sums of the panes' `row_count` and integer `counters`. If the panes have a double `value`,
-    it has its sum too, and if they have `gained` and `lost`, it has the number of `members`.
+    A run has the number of `members` and the sums of the panes' `row_count`, of their integer `counters` and,
+    if they have one, of their double `value`.
     """
     changes = {name: f"_sign * {name}" for name in ("row_count", *counters)}
-    if "gained" in panes.columns:
-        changes["members"] = "if(_sign > 0, gained, -lost)"
+    changes["members"] = "if(_sign > 0, gained, -lost)"
     results = list(changes)
     # Shuffling the panes before they are doubled into steps moves half the rows.
-    steps = to_steps(panes.repartition(*keys, "window_label"))
+    steps = to_steps(panes.repartition(*keys))
     if "value" in panes.columns:
         steps = steps.selectExpr("*", f"if(abs(value) < {2**53}, CAST(value AS bigint), 0) AS _whole")
         changes |= {name: f"_sign * {part}" for name, part in _VALUE_PARTS.items()}
         results.append(f"{_VALUE} AS value")
 
-    in_order = Window.partitionBy(*keys, "window_label").orderBy("_start")
+    in_order = per_key(*keys, "window_label").orderBy("_start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     states = steps.select(
         *SPEC,

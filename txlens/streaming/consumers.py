@@ -69,7 +69,9 @@ def start_dedupe(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     # `dropDuplicates` would shuffle every copy to one task. An aggregate collapses copies where they are
     # read, and the batch's timestamp, which a replay keeps, tells first sightings from later ones.
     transfers = decode_transfers(job.records(spark)).withColumn("batch_time", F.current_timestamp())
-    sightings = transfers.groupBy(*TRANSFER_CORE, F.expr("if(tx_id IS NULL, batch_time, NULL) AS only_in")).agg(
+    # Look-alikes without an id are grouped only within one input partition, and are restored below.
+    apart = F.expr("if(tx_id IS NULL, struct(batch_time, spark_partition_id()), NULL)")
+    sightings = transfers.withColumn("apart", apart).groupBy(*TRANSFER_CORE, "apart").agg(
         F.expr("min(batch_time) = max(batch_time) AS is_new"), F.expr("count(1) AS copies")
     )
 
