@@ -13,10 +13,15 @@ def min_chunk_rows(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.txlens.minChunkRows", "10000"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of the frame's size, which for a stored table is its size on disk."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def splits_skewed_joins(frame: DataFrame) -> bool:

@@ -64,13 +64,16 @@ class _Version(NamedTuple):
 
 _VERSION_NAME = re.compile(r"v(\d{8,})-batch(-?\d+)-(full|changes)")
 
+# Counted in rows, because result tables compress so well that their size on disk says little.
+_FEW_CHANGES = 500_000
+
 
 class VersionedTable:
     """A result table that is replaced whole or revised by `keys`, one version folder per write.
 
     A version holds either the full table or only the changed rows, so a micro-batch writes no more than it
-    touches. Readers lay the later changes over the newest full version. After `max_changes` of them the next
-    write is a full one again. A version is finished once Spark has put its `_SUCCESS` marker into it.
+    touches. Readers lay the later changes over the newest full version. Once there are `max_changes` of them,
+    they are merged into a new full version. A version is finished once Spark has put its `_SUCCESS` marker into it.
 
     Versions that this object wrote are removed once two newer full versions exist, which leaves readers
     time to finish. Versions from earlier runs are never removed.
@@ -102,7 +105,7 @@ class VersionedTable:
         changes = [version for version in current if not version.is_full]
         rows = self._scan([version for version in current if version.is_full]).drop("_version")
         if changes:
-            rows = self._overlay(rows, self._scan(changes), len(changes))
+            rows = self._overlay(rows, self._scan(changes))
         if batch_column is None:
             return rows
         return rows.withColumn(batch_column, F.lit(current[-1].batch_id if current else None).cast("bigint"))
@@ -123,12 +126,10 @@ class VersionedTable:
         current = self._current()
         if not current:
             self.replace(rows, batch_id)
-        elif current[-1].batch_id >= batch_id:
-            return
-        elif len(current) > self._max_changes:
-            self.replace(self._overlay(self.read(), rows, 1), batch_id)
-        else:
+        elif current[-1].batch_id < batch_id:
             self._write(rows, batch_id, is_full=False)
+            if len(current) >= self._max_changes:
+                self.replace(self.read(), batch_id)
 
     def _versions(self) -> list[_Version]:
         found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
@@ -150,13 +151,16 @@ class VersionedTable:
         paths = (f"{self._folder.path}/{version.name}" for version in versions)
         return self._spark.read.schema(f"{self._empty.schema.toDDL()}, _version bigint").parquet(*paths)
 
-    def _overlay(self, base: DataFrame, changes: DataFrame, layers: int) -> DataFrame:
-        if self._keys:
-            base = base.join(changes.select(*self._keys), self._keys, "left_anti")
-            if layers > 1:
-                changes = newest_per_key(changes, self._keys, "_version")
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         columns = self._empty.columns
-        return base.select(*columns).union(changes.select(*columns))
+        if not self._keys:
+            return base.union(changes.select(*columns))
+        if changes.count() > _FEW_CHANGES:
+            layers = changes.unionByName(base.withColumn("_version", F.lit(0)))
+            return newest_per_key(layers, self._keys, "_version").select(*columns)
+        # The keys of a few changes can be broadcast, which spares the full version a shuffle.
+        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti").select(*columns)
+        return unchanged.union(newest_per_key(changes, self._keys, "_version").select(*columns))
 
     def _write(self, rows: DataFrame, batch_id: int, is_full: bool) -> str:
         version = _Version(max((found.number for found in self._versions()), default=0) + 1, batch_id, is_full)
