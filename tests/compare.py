@@ -59,3 +59,9 @@ def assert_close_counts(
     for name in estimates:
         found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
         assert np.mean(np.abs(found - wanted) <= np.maximum(3, share * wanted)) >= 0.99, name
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
+from tests.compare import executed_plan
 from tests.tables import frame, rows_of, transfer
 from txlens.network.communities import communities, flows_between
 from txlens.network.components import components
 from txlens.network.cycles import payment_cycles
+from txlens.network.links import Links
 from txlens.sources import datasets
 
 
@@ -33,8 +35,17 @@ def test_circles_through_a_hub_do_not_pair_up_its_partners(spark):
     spokes = spark.range(40_000).selectExpr(
         "stack(2, 'hub', concat('u', id), concat('u', id), 'hub') AS (send_id, receive_id)", "5D AS amount"
     )
-    transfers = spokes.union(spark.sql("SELECT 'u1', 'u2', 3D"))
-    assert rows_of(payment_cycles(transfers), "user_1", "user_2", "user_3", "circled_amount") == [("hub", "u1", "u2", 3.0)]
+    circles = payment_cycles(spokes.union(spark.sql("SELECT 'u1', 'u2', 3D")))
+    assert rows_of(circles, "user_1", "user_2", "user_3", "circled_amount") == [("hub", "u1", "u2", 3.0)]
+
+
+def test_iterations_split_a_hub_and_leave_the_links_in_place(spark, without_broadcast):
+    star = spark.range(9000).selectExpr("if(id % 3 < 2, 'hub', string(id)) AS user_id", "string(id) AS counterparty_id")
+    with Links(star) as links:
+        followed = links.leaving(star.select("user_id").distinct())
+        sizes = Counter(rows_of(followed.selectExpr("spark_partition_id() AS task"), "task"))
+        assert sizes.total() == 9000 and max(sizes.values()) < 3000
+        assert "Exchange" not in executed_plan(followed).partition("InMemoryTableScan")[0]
 
 
 def test_planted_communities_are_found_despite_a_hub(spark):

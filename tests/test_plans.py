@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, executed_plan
 from tests.tables import INF, NAN, at, frame, rows_of, transfer
 from txlens.model import SEVEN_DAYS, THREE_HOURS, WindowSpec
 from txlens.operators.ingest import decode_transfers
@@ -33,11 +33,6 @@ def skewed(spark):
     )
 
 
-def executed_plan(result):
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_aggregates_equal_a_plain_window(spark, skewed, inclusive):
     measures = {"sums": {"sum": "position", "number": F.lit(1)}, "totals": {"total": "position"}}
@@ -64,8 +59,8 @@ def test_thousands_of_cuts_on_a_wide_cluster(configure, skewed):
     configure("spark.sql.shuffle.partitions", "2000")
     chunked = balanced_chunks(skewed, ["key"], ["position"], min_rows=1)
     configure("spark.sql.shuffle.partitions", "8")
-    ranges = chunked.where("key = 0").groupBy(CHUNK).agg(F.min("position").alias("low"), F.max("position").alias("high"))
-    bounds = [bound for row in rows_of(ranges.dropna(), CHUNK, "low", "high") for bound in row[1:]]
+    ranges = chunked.where("key = 0").groupBy(CHUNK).agg(F.min("position"), F.max("position"))
+    bounds = [bound for row in rows_of(ranges.dropna(), *ranges.columns) for bound in row[1:]]
     assert len(bounds) > 16_000 and bounds == sorted(bounds)
 
 
@@ -96,6 +91,13 @@ def test_lookup_equals_a_plain_join_on_each_path(spark, configure, skewed, how,
     assert_same_rows(lookup(skewed, dimension, ["key"], how), skewed.join(dimension, "key", how))
 
 
+def test_a_small_batch_narrows_a_large_dimension_before_it_is_shuffled(spark):
+    dimension = spark.range(2_000_000).selectExpr("id AS key", "id * 2 AS double")
+    joined = lookup(spark.range(-1, 2).selectExpr("id AS key"), dimension, ["key"])
+    assert rows_of(joined, "key", "double") == [(-1, None), (0, 0), (1, 2)]
+    assert "LeftSemi, BuildRight" in executed_plan(joined)
+
+
 def test_lookup_lets_spark_split_the_hot_key_between_aggregates(spark, configure, without_broadcast, skewed):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")

@@ -21,7 +21,8 @@ def _cents(amount):
 def one_by_one(orders, accounts):
     balances = {number: _cents(opening) for number, opening in rows_of(accounts, "account_no", "opening_balance")}
     outcomes = []
-    for _, order_id, payer, payee, amount in rows_of(orders, "ordered_at", "order_id", "send_no", "receive_no", "amount"):
+    in_order = rows_of(orders, "ordered_at", "order_id", "send_no", "receive_no", "amount")
+    for _, order_id, payer, payee, amount in in_order:
         cents = _cents(amount)
         if payer not in balances or payee not in balances or payer == payee or cents <= 0:
             outcomes.append((order_id, "invalid", None))

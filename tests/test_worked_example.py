@@ -94,7 +94,8 @@ def test_users_without_metrics_stay_in_the_summary(spark, history):
     users = frame(spark, [{"user_id": "B"}, {"user_id": "nobody"}], "user_id string")
     wide = summary.user_summary(lifetime_metrics(history), windows.latest_windows(history), users)
     assert len(wide.columns) == 31
-    assert rows_of(wide, "user_id", "lifetime_received_avg", "3h_sent_count") == [("B", 63.33, 2), ("nobody", None, None)]
+    cells = rows_of(wide, "user_id", "lifetime_received_avg", "3h_sent_count")
+    assert cells == [("B", 63.33, 2), ("nobody", None, None)]
 
 
 def test_overdrafts_are_reported_but_still_move_money(spark, history):

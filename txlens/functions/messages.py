@@ -9,11 +9,11 @@ from txlens.model import FRAUD_ALERT, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 def parse_object(value: ColumnOrName, schema: str = MESSAGE_SCHEMA) -> Column:
     """Text or UTF-8 bytes as a struct of `schema`; null unless they are exactly one JSON object."""
-    # `from_json` ignores whatever follows the first object. Inside brackets it has to read all of it.
-    bracketed = F.concat(F.lit("["), as_column(value).cast("string"), F.lit("]"))
+    # `from_json` ignores whatever follows the first object. To reach a second array element it must read on.
+    bracketed = F.concat(F.lit("["), as_column(value).cast("string"), F.lit(",null]"))
     objects = F.from_json(bracketed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
     # The lambda names the parsed array, so that it is parsed once although it is used twice.
-    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, found[0]))[0]
+    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def message_json() -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, TRANSFER_SCHEMA, WindowSpec
 from txlens.operators.activity import ACTIVITY_SCHEMA, LAST_SEEN_SCHEMA
 from txlens.operators.legs import both_sides
-from txlens.operators.lifetime import LIFETIME_SCHEMA, lifetime_metrics, merge_lifetimes, transfer_totals
+from txlens.operators.lifetime import LIFETIME_SCHEMA, lifetime_metrics, merge_lifetimes, pair_totals
 from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, revised_windows, window_metrics
+from txlens.plans.lookup import lookup
+from txlens.plans.scratch import stage
 from txlens.sources.tables import AppendTable, VersionedTable
 
 _STAMP = "processed_at timestamp"
@@ -33,44 +35,49 @@ class MetricTable(VersionedTable, ABC):
     def _fold_in(self, earlier: DataFrame, arrived: DataFrame, applied: int, batch_id: int) -> None:
         """Revise the rows that `arrived` affects. The table reflects `earlier`, up to batch `applied`."""
 
+    def advance(self, history: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        """Take in `arrived`, the rows of the history up to `batch_id` that the table lacks, unless it has them."""
+        applied = self.last_batch()
+        if applied is None:
+            self.rebuild(history.where(f"batch_id <= {batch_id}"), batch_id)
+        elif applied < batch_id:
+            self._fold_in(history.where(f"batch_id <= {applied}"), arrived, applied, batch_id)
+
     def catch_up(self, history: DataFrame, batch_id: int) -> None:
-        """Bring the table level with the history up to `batch_id`. No batch is applied twice."""
+        """Bring the table level with the history up to `batch_id`, however far behind it is."""
         applied = self.last_batch()
-        history = history.where(f"batch_id <= {batch_id}")
         if applied is None:
-            self.rebuild(history, batch_id)
+            self.advance(history, history, batch_id)
         elif applied < batch_id:
-            earlier, arrived = history.where(f"batch_id <= {applied}"), history.where(f"batch_id > {applied}")
-            self._fold_in(earlier, arrived, applied, batch_id)
+            # As a filter on the history, the new rows would be planned for as if they were all of it.
+            arrived = stage(history.where(f"batch_id > {applied} AND batch_id <= {batch_id}"))
+            self.advance(history, arrived.frame, batch_id)
+            arrived.release()
 
 
 class LifetimeTable(MetricTable):
     """The stored lifetime metrics.
 
-    Beside them lies the list of all pairs of parties, with the batch in which each first dealt. With it, new
+    Beside them lies the list of all pairs of parties, with the batch that added each. With it, new
     batches are folded in with exact counterparty counts and without reading the earlier history.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, f"{output}/lifetime", f"{LIFETIME_SCHEMA}, {_STAMP}", SIDE)
         self._pairs = VersionedTable(
-            spark, f"{output}/lifetime_pairs", "send_id string, receive_id string, first_batch bigint"
+            spark, f"{output}/lifetime_pairs", "send_id string, receive_id string, listed_in bigint"
         )
 
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        self._pairs.replace(history.groupBy(*PAIR).agg(F.min("batch_id").alias("first_batch")), batch_id)
+        self._pairs.replace(history.selectExpr(*PAIR, f"{batch_id}L AS listed_in").distinct(), batch_id)
         self.replace(stamped(lifetime_metrics(history)), batch_id)
 
     def _fold_in(self, earlier: DataFrame, arrived: DataFrame, applied: int, batch_id: int) -> None:
-        pairs = arrived.groupBy(*PAIR).agg(*transfer_totals(), F.min("batch_id").alias("seen_in"))
-        # The stored tables are narrowed to the new keys first, so that they are scanned but not shuffled.
-        listed = self._pairs.read().join(pairs, list(PAIR), "left_semi")
-        pairs = pairs.join(listed, list(PAIR), "left")
-        unlisted = pairs.where("first_batch IS NULL").selectExpr(*PAIR, "seen_in AS first_batch")
-        self._pairs.upsert(unlisted, batch_id)
+        pairs = lookup(pair_totals(arrived), self._pairs.read(), PAIR)
+        self._pairs.upsert(pairs.where("listed_in IS NULL").selectExpr(*PAIR, f"{batch_id}L AS listed_in"), batch_id)
 
         # After a crash the list may be ahead of the metrics, so being listed does not mean being counted.
-        added = both_sides(pairs).selectExpr("*", f"if(first_batch <= {applied}, 0L, 1L) AS distinct_counterparties")
+        added = both_sides(pairs).selectExpr("*", f"if(listed_in <= {applied}, 0L, 1L) AS distinct_counterparties")
         stored = self.read().join(both_sides(arrived).select(*SIDE).distinct(), list(SIDE), "left_semi")
         self.upsert(stamped(merge_lifetimes(stored.unionByName(added, allowMissingColumns=True))), batch_id)
 

@@ -37,9 +37,7 @@ def unlisted_parties(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    # Written as an anti join, this would be pushed below the aggregate, where hot users are still whole.
-    listed = accounts.selectExpr("account_id AS user_id", "true AS _listed")
-    return per_user.join(listed, "user_id", "left").where("_listed IS NULL").drop("_listed")
+    return per_user.join(accounts.selectExpr("account_id AS user_id"), "user_id", "left_anti")
 
 
 def with_sender_profile(transfers: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from txlens.model import DAY, PAIR, SEVEN_DAYS, SIDE, WindowSpec
 from txlens.operators.anomalies import FEW_ROWS, HIGH_PERCENTILE
 from txlens.operators.legs import both_sides
 
-DAILY_SUMMARY_SCHEMA = "user_id string, direction string, event_date date, tx_count bigint, counterparties binary"
-
 # A KLL sketch of this size places a quantile within about 0.07% of its true rank.
 _KLL_SIZE = 4096
 

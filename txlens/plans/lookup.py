@@ -20,6 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    dimension = narrowed(dimension, facts, on)
     if splits_skewed_joins(facts):
         # Spark splits a skewed join only if its shuffles serve no other operator. One more key sees to that.
         facts, dimension = (side.withColumn(SALT, F.xxhash64(*on)) for side in (facts, dimension))
@@ -30,6 +31,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension, [SALT, *on], how).drop(SALT)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Prepare a large `table` for a join with `rows`. If those are few, it loses the keys that they lack.
+
+    An outer join cannot broadcast the side whose rows it keeps, so without this a micro-batch would have the
+    whole table shuffled.
+    """
+    keys = rows.select(*on).distinct()
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, with the `_salts` to split each over.
 

@@ -111,5 +111,6 @@ def balanced_chunks(
     current, own = F.col(CHUNK), F.col("_position")
     for power in reversed(range(len(cut_keys).bit_length())):
         further = current + 2**power
-        chunked = chunked.withColumn(CHUNK, F.when(own > F.try_element_at(cut_list, further), further).otherwise(current))
+        is_past = own > F.try_element_at(cut_list, further)
+        chunked = chunked.withColumn(CHUNK, F.when(is_past, further).otherwise(current))
     return chunked.drop("_key", "_position", "_row")
