@@ -125,3 +125,13 @@ def test_spending_is_estimated_even_when_no_value_is_known(spark, awkward_dir):
     estimated = estimate_spending(datasets.history(spark, awkward_dir), datasets.accounts(spark, awkward_dir).limit(0))
     values = estimated.toArrow().to_pandas().estimated_spending
     assert len(values) and (values > 0).all() and np.isfinite(values).all()
+
+
+def test_estimated_profiles_catch_fraud_by_senders_without_a_record(spark, sample_dir):
+    flagged = estimates.screen_unprofiled_senders(spark, sample_dir)
+    unprofiled = estimates.estimate_spending_profiles(spark, sample_dir).where("known_spending IS NULL")
+    screened = datasets.history(spark, sample_dir).join(unprofiled.where("sent_count >= 10"), "send_id")
+    screened = screened.selectExpr("*", "greatest(1, 2 * estimated_spending) AS normal_bound")
+    assert_same_rows(flagged, screened.where("amount > normal_bound").select(*flagged.columns))
+    assert flagged.where(is_fraud()).count() > 0.7 * screened.where(is_fraud()).count()
+    assert flagged.count() < 0.1 * screened.count()

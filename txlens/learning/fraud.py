@@ -82,7 +82,7 @@ class FraudScorer:
         )
         training = examples.selectExpr("inputs", "double(is_fraud) AS label", "1D AS weight").union(prior)
         # With so few features, Newton's method needs far fewer passes over the data than L-BFGS.
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=0.01)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.1, tol=0.01)
         model = regression.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
         senders = sender_habits(examples).join(_profiles(accounts), "send_id", "full")
         return cls(model, senders, examples.select(*PAIR).distinct())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.money import is_positive
+from txlens.operators.accounts import screen_amounts
 from txlens.plans.scratch import stage
 
 # High enough to be steady for evenly spread amounts, and low enough to ignore rare large payments.
@@ -35,3 +36,12 @@ def estimate_spending(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
         "known_spending",
         f"least(greatest(typical * coalesce(factors[fold], 1), {_SMALLEST}D), {_LARGEST}D) AS estimated_spending",
     )
+
+
+def screen_unprofiled(transfers: DataFrame, accounts: DataFrame, min_payments: int = 10) -> DataFrame:
+    """The profile screen for senders without a known spending, using estimates from enough payments."""
+    estimates = estimate_spending(transfers, accounts).where(f"known_spending IS NULL AND sent_count >= {min_payments}")
+    stand_ins = estimates.selectExpr(
+        "send_id AS account_id", "estimated_spending AS spending", "string(NULL) AS bank", "double(NULL) AS income"
+    )
+    return screen_amounts(transfers, stand_ins).select(*transfers.columns, "normal_bound")

@@ -8,6 +8,7 @@ from txlens.functions.money import is_finite, is_positive, money_sum
 from txlens.functions.times import slot, utc_hour
 from txlens.model import DAY, HOUR, MONTH
 from txlens.operators.legs import both_sides
+from txlens.operators.lifetime import transfer_totals
 from txlens.plans.lookup import lookup
 
 # Business hours in UTC, both inclusive, and how many times busier they are than the rest of the day.
@@ -40,6 +41,13 @@ def unlisted_parties(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return per_user.join(accounts.selectExpr("account_id AS user_id"), "user_id", "left_anti")
 
 
+def misstated_banks(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and `stated_bank`, the legs whose message names another bank than the account record."""
+    stated = F.expr("if(direction = 'sent', send_entity, receive_entity) AS stated_bank")
+    claims = both_sides(transfers).groupBy(F.col("user_id").alias("account_id"), stated).agg(*transfer_totals())
+    return accounts.select("account_id", "bank").join(claims, "account_id").where("stated_bank != bank")
+
+
 def with_sender_profile(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add `sender_bank`, `normal_bound` (the most the sender normally pays) and `income_ratio`.
 

@@ -18,6 +18,11 @@ def unlisted_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.unlisted_parties(history(spark, data_dir), accounts(spark, data_dir))
 
 
+def misstated_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts for which messages name the wrong bank, which misdirects interbank settlement."""
+    return profiles.misstated_banks(history(spark, data_dir), accounts(spark, data_dir))
+
+
 def screen_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers above the most that their sender normally pays, related to the sender's income."""
     screened = profiles.screen_amounts(history(spark, data_dir), accounts(spark, data_dir))

@@ -25,6 +25,16 @@ FROM legs ANTI JOIN accounts ON account_id = user_id
 GROUP BY user_id
 """
 
+MISSTATED_BANKS = f"""
+WITH {LEGS}
+SELECT account_id, bank, CASE direction WHEN 'sent' THEN send_entity ELSE receive_entity END AS stated_bank,
+       count(*) AS tx_count, sum(amount) AS total_amount,
+       min(event_time) AS first_event, max(event_time) AS last_event
+FROM legs JOIN accounts ON account_id = user_id
+WHERE stated_bank != bank
+GROUP BY ALL
+"""
+
 SCREEN_AMOUNTS = """
 SELECT tx_id, send_id, receive_id, amount, event_time, tx_type, greatest(1, 2 * spending) AS normal_bound,
        CASE WHEN income > 0 AND isfinite(income) THEN amount / income END AS income_ratio

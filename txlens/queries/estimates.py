@@ -50,3 +50,9 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_spending_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's usual spending as their transfers show it, also for those without an account."""
     return spending.estimate_spending(history(spark, data_dir), accounts(spark, data_dir))
+
+
+def screen_unprofiled_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusually large transfers of senders whom the profile screen misses for want of an account record."""
+    transfers = history(spark, data_dir).select(*TRANSFER_CORE, "tx_type")
+    return spending.screen_unprofiled(transfers, accounts(spark, data_dir))

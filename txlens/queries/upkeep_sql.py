@@ -23,6 +23,17 @@ QUALIFY tx_id IS NULL OR 1 = row_number() OVER (
     PARTITION BY tx_id ORDER BY batch_id, event_time NULLS LAST, amount, send_id, receive_id)
 """
 
+CONFLICTING_REDELIVERIES = """
+SELECT tx_id, count(*) AS copies, count(DISTINCT [send_id, receive_id]) > 1 AS parties_differ,
+       count(DISTINCT amount) > 1 AS amounts_differ, count(DISTINCT [event_time]) > 1 AS times_differ,
+       min(amount) AS least_amount, max(amount) AS greatest_amount,
+       min(batch_id) AS first_batch, max(batch_id) AS last_batch
+FROM tx_history
+WHERE tx_id IS NOT NULL
+GROUP BY tx_id
+HAVING parties_differ OR amounts_differ OR times_differ
+"""
+
 MERGE_FEED_INTO_HISTORY = f"""
 WITH {DECODED}
 SELECT tx_id, send_id, receive_id, amount, event_time, tx_type, 'history' AS origin FROM tx_history

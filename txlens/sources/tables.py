@@ -1,7 +1,7 @@
 """Parquet tables that a streaming job can write exactly once while others read them.
 
 Nothing is ever overwritten. Each write goes to a new folder, which readers take up only once it is complete.
-A table has one writer at a time.
+A table has one writer at a time, and needs a file system that renames folders atomically.
 """
 
 import re
@@ -73,7 +73,7 @@ class VersionedTable:
 
     A version holds either the full table or only the changed rows, so a micro-batch writes no more than it
     touches. Readers lay the later changes over the newest full version. Once there are `max_changes` of them,
-    they are merged into a new full version. A version is finished once Spark has put its `_SUCCESS` marker into it.
+    they are merged into a new full version. A version is finished once it has Spark's `_SUCCESS` marker.
 
     Versions that this object wrote are removed once two newer full versions exist, which leaves readers
     time to finish. Versions from earlier runs are never removed.
