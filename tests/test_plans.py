@@ -154,12 +154,11 @@ def test_legs_scan_once_and_messages_are_parsed_once(spark, awkward_dir):
 
 
 def test_staged_tables_lie_in_the_shared_folder_until_released(spark):
-    staged = stage(spark.range(5), top=F.max("id"))
-    assert (staged.rows, staged.observed) == (5, {"top": 4})
+    staged = stage(spark.range(5))
     shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     files = [name.removeprefix("file://") for name in staged.frame.inputFiles()]
     assert files and all(name.startswith(shared) for name in files)
-    staged.release()
+    assert staged.succeeded_by(staged.frame.where("id > 1")).frame.count() == 3
     assert not any(map(os.path.exists, files))
     assert scratch_path(spark, "table") != scratch_path(spark, "table")
 

@@ -27,16 +27,16 @@ def user_activity(transfers: DataFrame) -> DataFrame:
 
 def segment_users(transfers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """`user_activity` with a `segment` from k-means on the standardised logarithms of the six measures."""
-    activity = user_activity(transfers)
-    measures = activity.columns[1:]
-    users = stage(activity, **{name: F.stddev_pop(F.log1p(name)) for name in measures})
-    varying = {name: spread for name, spread in users.observed.items() if spread}
+    users = stage(user_activity(transfers)).frame
+    measures = users.columns[1:]
+    spreads = users.agg(*(F.stddev_pop(F.log1p(name)) for name in measures)).first()
+    varying = {name: spread for name, spread in zip(measures, spreads) if spread}
     if segments == 1 or not varying:
-        return users.frame.withColumn("segment", F.lit(0))
+        return users.withColumn("segment", F.lit(0))
 
     # Distances do not depend on the mean, so the measures are only scaled.
     point = F.array(*(F.log1p(name) / spread for name, spread in varying.items()))
-    points = users.frame.withColumn("features", array_to_vector(point))
+    points = users.withColumn("features", array_to_vector(point))
     # The block solver fails when there are fewer distinct points than segments.
     k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row", predictionCol="segment")
     return k_means.fit(points).transform(points).drop("features")

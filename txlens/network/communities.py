@@ -51,19 +51,15 @@ def _move_nodes(weighted: DataFrame, passes: int, resolution: float) -> DataFram
     """Start with every node alone, and let nodes move to the neighbouring group that gains most modularity."""
     with Links(weighted) as links:
         strengths = links.table.groupBy("user_id").agg(F.sum("weight").alias("strength"))
-        state = stage(strengths.selectExpr("*", "user_id AS group_id"), total=F.sum("strength"))
-        penalty = resolution / (state.observed["total"] or 1)
+        state = stage(strengths.selectExpr("*", "user_id AS group_id"))
+        penalty = resolution / (state.frame.agg(F.sum("strength")).first()[0] or 1)
         for number in range(passes):
-            moved = _one_pass(links, state.frame, penalty, toward_larger=number % 2 == 0)
-            previous, state = state, stage(moved, restless=F.count_if("restless"))
-            previous.release()
-            if not state.observed["restless"]:
-                break
+            state = state.succeeded_by(_one_pass(links, state.frame, penalty, toward_larger=number % 2 == 0))
     return state.frame
 
 
 def _one_pass(links: Links, nodes: DataFrame, penalty: float, toward_larger: bool) -> DataFrame:
-    """The nodes after one pass. They are `restless` if a better group existed, whether or not they moved.
+    """The nodes after one pass.
 
     All moves of a pass go toward larger groups, or all toward smaller ones, so that neighbours cannot swap.
     """
@@ -83,12 +79,8 @@ def _one_pass(links: Links, nodes: DataFrame, penalty: float, toward_larger: boo
         F.expr("max(if(group_id = home, volume, NULL)) AS home_volume"),
     )
     is_larger = "(best.volume > home_volume OR best.volume = home_volume AND best.group_id > home)"
-    return choices.selectExpr(
-        "user_id",
-        "strength",
-        f"if({is_larger} = {toward_larger}, best.group_id, home) AS group_id",
-        "best.group_id != home AS restless",
-    )
+    chosen = f"if({is_larger} = {toward_larger}, best.group_id, home) AS group_id"
+    return choices.selectExpr("user_id", "strength", chosen)
 
 
 def flows_between(transfers: DataFrame, members: DataFrame) -> DataFrame:

@@ -34,11 +34,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     merges = []
     remaining = stage(_undirected(links))
-    while remaining.rows:
+    while not remaining.frame.isEmpty():
         merges.append(stage(_merge_targets(remaining.frame, seed=len(merges))).frame)
         contracted = renamed(renamed(remaining.frame, "send_id", merges[-1]), "receive_id", merges[-1])
-        previous, remaining = remaining, stage(_undirected(contracted))
-        previous.release()
+        remaining = remaining.succeeded_by(_undirected(contracted))
 
     # Composed from the last step backward, all joins but the final one are between small tables.
     steps = [all_users(links).selectExpr("user_id", "user_id AS group_id"), *merges]

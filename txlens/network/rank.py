@@ -16,27 +16,14 @@ def money_flow_rank(transfers: DataFrame, damping: float = 0.85, iterations: int
     weighted = money_links(transfers).selectExpr("send_id AS user_id", "receive_id AS counterparty_id", "weight")
     with Links(weighted) as links:
         paid = links.table.groupBy("user_id").agg(F.sum("weight").alias("paid"))
-        start = all_users(transfers).join(paid, "user_id", "left").selectExpr("*", "0D AS inflow")
-
-        # A score is the user's `inflow` over links plus a `base` that is the same for all. The base needs
-        # the total score of the users who pay nobody, which is observed while each state is written.
-        dead_ends = {"count": F.expr("count_if(paid IS NULL)"), "inflow": F.expr("sum(if(paid IS NULL, inflow, 0))")}
-        state = stage(start, **dead_ends)
-        users = max(state.rows, 1)
-        base = 1 / users
-        for _ in range(iterations if state.rows else 0):
-            payers = state.frame.where("paid IS NOT NULL")
-            passed = links.leaving(payers).selectExpr(
-                "counterparty_id AS user_id", f"{damping}D * (inflow + {base}D) * (weight / paid) AS inflow"
-            )
-            received = (
-                state.frame.selectExpr("user_id", "paid", "0D AS inflow")
-                .unionByName(passed, allowMissingColumns=True)
-                .groupBy("user_id")
-                .agg(F.expr("max(paid) AS paid"), F.expr("sum(inflow) AS inflow"))
+        state = stage(all_users(transfers).join(paid, "user_id", "left").selectExpr("*", "1D AS score"))
+        # Scores average 1 until the end, so what is shared out evenly is an average too.
+        shared_out = f"{1 - damping}D + {damping}D * avg(if(paid IS NULL, score, 0))"
+        for _ in range(iterations):
+            passed = links.leaving(state.frame).selectExpr(
+                "counterparty_id AS user_id", "NULL AS paid", f"{damping}D * score * (weight / paid) AS inflow"
             )
-            stranded = state.observed["inflow"] + base * state.observed["count"]
-            base = (1 - damping + damping * stranded) / users
-            previous, state = state, stage(received, **dead_ends)
-            previous.release()
-    return state.frame.selectExpr("user_id", f"inflow + {base}D AS score")
+            received = state.frame.selectExpr("user_id", "paid", "0D AS inflow").union(passed).groupBy("user_id")
+            score = F.sum("inflow") + state.frame.selectExpr(shared_out).scalar()
+            state = state.succeeded_by(received.agg(F.expr("max(paid) AS paid"), score.alias("score")))
+    return state.frame.selectExpr("user_id", f"score / {state.frame.count()} AS score")

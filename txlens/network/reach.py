@@ -20,20 +20,15 @@ def _spread_least(links: DataFrame, seeds: DataFrame, offer: Column) -> DataFram
     """
     with Links(links) as network:
         state = stage(seeds.selectExpr("user_id", "label", "true AS improved"))
-        improved = state.rows
-        while improved:
-            offers = network.leaving(state.frame.where("improved")).select(
-                F.col("counterparty_id").alias("user_id"), offer.alias("offer")
-            )
+        while not (improved := state.frame.where("improved")).isEmpty():
+            offers = network.leaving(improved).select(F.col("counterparty_id").alias("user_id"), offer.alias("offer"))
             merged = (
                 state.frame.unionByName(offers.where("offer IS NOT NULL"), allowMissingColumns=True)
                 .groupBy("user_id")
                 .agg(F.expr("min(label) AS held"), F.expr("min(coalesce(label, offer)) AS label"))
                 .selectExpr("user_id", "label", "held IS DISTINCT FROM label AS improved")
             )
-            previous, state = state, stage(merged, improved=F.count_if("improved"))
-            previous.release()
-            improved = state.observed["improved"]
+            state = state.succeeded_by(merged)
     return state.frame.drop("improved")
 
 

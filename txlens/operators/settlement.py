@@ -58,8 +58,7 @@ def _find_refusals(entries: DataFrame) -> DataFrame:
     """`order_id` and the final `refused` of every order that was refused in some pass."""
     columns = ("order_id", "account_no", "other_no", "refused")
     decisions = stage(_replay(entries, None).where("refused").selectExpr(*columns, "true AS changed"))
-    unsettled = decisions.rows
-    while unsettled:
+    while not decisions.frame.where("changed").isEmpty():
         known = decisions.frame
         parties = known.where("changed").selectExpr("explode(array(account_no, other_no)) AS account_no")
         affected = lookup(entries, parties.distinct(), ["account_no"], "left_semi")
@@ -70,9 +69,7 @@ def _find_refusals(entries: DataFrame) -> DataFrame:
             .groupBy("order_id", "account_no", "other_no")
             .agg(F.expr("max_by(refused, changed) AS refused"), F.expr("max(changed) AS changed"))
         )
-        previous, decisions = decisions, stage(revised, changed=F.count_if("changed"))
-        previous.release()
-        unsettled = decisions.observed["changed"]
+        decisions = decisions.succeeded_by(revised)
     return decisions.frame
 
 

@@ -89,21 +89,22 @@ def balanced_chunks(
     average at least `min_rows` rows. Staging the rows makes each one's chunk the same in every pass and retry.
     """
     min_rows = min_rows or min_chunk_rows(rows)
-    staged = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
-    cut_count = min(_CHUNKS_PER_PARTITION * shuffle_width(rows), staged.rows // min_rows) - 1
+    staged = stage(rows.withColumn("_row", F.monotonically_increasing_id())).frame
+    row_count = staged.count()
+    cut_count = min(_CHUNKS_PER_PARTITION * shuffle_width(rows), row_count // min_rows) - 1
     if cut_count < 1:
-        return staged.frame.selectExpr("* EXCEPT (_row)", f"0 AS {CHUNK}", f"false AS {IS_SPLIT}")
+        return staged.selectExpr("* EXCEPT (_row)", f"0 AS {CHUNK}", f"false AS {IS_SPLIT}")
 
     # Any order of the keys will do, and their hash is the cheapest to compare.
     key = F.xxhash64(F.lit(0), *keys)
     ranks = (as_column(part).alias(f"rank{index}") for index, part in enumerate([*order, "_row"]))
     position = F.struct(key.alias("key"), *ranks)
-    chosen = staged.frame.sample(cut_count / staged.rows, seed=0)
+    chosen = staged.sample(cut_count / row_count, seed=0)
     cuts = chosen.agg(F.sort_array(F.collect_list(position)).alias("cuts")).toArrow()
     cut_keys = cuts["cuts"][0].values.field("key").to_pylist()
     cut_list = rows.sparkSession.createDataFrame(cuts).scalar()
 
-    chunked = staged.frame.withColumn("_key", key).selectExpr(
+    chunked = staged.withColumn("_key", key).selectExpr(
         "*", f"0 AS {CHUNK}", f"_key IN ({', '.join(map(str, sorted(set(cut_keys)) or [0]))}) AS {IS_SPLIT}"
     )
     chunked = chunked.withColumn("_position", F.when(F.col(IS_SPLIT), position))

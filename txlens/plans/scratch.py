@@ -5,11 +5,9 @@ import tempfile
 import uuid
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import Any
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from txlens.sources.folders import Folder
 
@@ -46,29 +44,30 @@ def release_scratch() -> None:
 
 @dataclass(frozen=True)
 class Staged:
-    """A table in scratch storage, with the aggregates that were observed while it was written."""
+    """A table in scratch storage."""
 
     frame: DataFrame
-    rows: int
-    observed: dict[str, Any]
     _path: str
 
     def release(self) -> None:
-        """Remove the table now instead of at exit, as loops do with the state that they have replaced."""
+        """Remove the table now instead of at exit."""
         Folder(self.frame.sparkSession, self._path).delete()
 
+    def succeeded_by(self, frame: DataFrame) -> "Staged":
+        """Stage the next state of a loop, which may be computed from this one, and release this one."""
+        successor = stage(frame)
+        self.release()
+        return successor
 
-def stage(frame: DataFrame, **aggregates: Column) -> Staged:
-    """Write `frame` to scratch storage and read it back, computing `aggregates` in the same pass.
 
-    Unlike a checkpointed RDD, the table keeps column pruning and tells the planner its true size.
+def stage(frame: DataFrame) -> Staged:
+    """Write `frame` to scratch storage and read it back.
+
+    Unlike a checkpointed RDD, the table keeps column pruning, tells the planner its true size, and can be
+    counted from its metadata.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "stage")
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    watched = frame.observe(observation, F.expr("count(1) AS _rows"), *named)
     # Without dictionaries the table is quicker to write, and its size says more about its size in memory.
-    watched.write.option("parquet.enable.dictionary", False).parquet(path)
-    observed = dict(observation.get)
-    return Staged(spark.read.schema(frame.schema).parquet(path), observed.pop("_rows"), observed, path)
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    return Staged(spark.read.schema(frame.schema).parquet(path), path)

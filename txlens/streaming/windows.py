@@ -59,8 +59,8 @@ class ClosingWindows:
         watermark = F.expr(f"coalesce(unix_micros(max(event_time)) - {delay}, {-(2**62)})")
         held = self.open_transfers.read()
         before = held.agg(watermark).first()[0]
-        arrived = stage(transfers, watermark=watermark)
-        after = max(before, arrived.observed["watermark"])
+        arrived = stage(transfers)
+        after = max(before, arrived.frame.agg(watermark).first()[0])
 
         changed = revised_windows(held, arrived.frame, self._spec).where(f"unix_micros(window_end) > {before}")
         # The state is written last, so a replay finds it as the previous batch left it.
