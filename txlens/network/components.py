@@ -1,6 +1,6 @@
 """Groups of users that are connected by transfers."""
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,27 +28,31 @@ def renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Give every user of the links a `group_id` that exactly the users connected to them share.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each user merges into a
-    nearby user with a low hash, and the same is done to the merged groups until no link is left. The
-    network shrinks by a constant factor each time, so even a long chain takes only logarithmically many steps.
+    This is graph contraction (Bögeholz, Brand and Todor, ICDE 2020). Each user merges into a nearby user,
+    and the same is done to the merged groups until no link is left. Well-connected users attract the others,
+    so a hub absorbs its partners at once. Among equals a hash decides, which shrinks even a plain chain by a
+    constant factor per step.
     """
-    merges = []
+    groups = all_users(links).selectExpr("user_id", "user_id AS group_id")
     remaining = stage(_undirected(links))
+    seeds = itertools.count()
     while not remaining.frame.isEmpty():
-        merges.append(stage(_merge_targets(remaining.frame, seed=len(merges))).frame)
-        contracted = renamed(renamed(remaining.frame, "send_id", merges[-1]), "receive_id", merges[-1])
+        targets = _merge_targets(remaining.frame, next(seeds))
+        groups = renamed(groups, "group_id", targets)
+        contracted = renamed(renamed(remaining.frame, "send_id", targets), "receive_id", targets)
         remaining = remaining.succeeded_by(_undirected(contracted))
-
-    # Composed from the last step backward, all joins but the final one are between small tables.
-    steps = [all_users(links).selectExpr("user_id", "user_id AS group_id"), *merges]
-    return stage(reduce(lambda later, step: renamed(step, "group_id", later), reversed(steps))).frame
+    return stage(groups).frame
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """Where each user ends up after three moves to whichever neighbour, or self, has the least hash."""
-    choices = both_sides(links).selectExpr("user_id", "explode(array(user_id, counterparty_id)) AS choice")
-    move = choices.groupBy("user_id").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS group_id"))
-    return renamed(renamed(move, "group_id", move), "group_id", move)
+    """Where each user ends up after two moves to whichever neighbour, or self, has the most links."""
+    sides = both_sides(links)
+    degrees = sides.groupBy("counterparty_id").agg(F.count("*").alias("degree"))
+    own = f"struct(count(1) AS degree, xxhash64({seed}, user_id) AS luck, user_id AS id)"
+    other = f"struct(degree, xxhash64({seed}, counterparty_id) AS luck, counterparty_id AS id)"
+    neighbours = lookup(sides, degrees, ["counterparty_id"], "inner").groupBy("user_id")
+    move = stage(neighbours.agg(F.expr(f"greatest({own}, max({other})).id AS group_id")))
+    return move.succeeded_by(renamed(move.frame, "group_id", move.frame)).frame
 
 
 def named_groups(groups: DataFrame, name: str) -> DataFrame:

@@ -40,8 +40,11 @@ class Links:
         return dealt.repartition(shuffle_width(dealt), *_SOURCE, SALT).persist()
 
     def leaving(self, users: DataFrame) -> DataFrame:
-        """The links that start at one of `users` (one row per `user_id`), with that user's columns."""
-        if fits_broadcast(users):
+        """The links that start at one of `users`, with that user's columns.
+
+        `users` has at most one narrow row per user of this network, so it is small if the links are.
+        """
+        if fits_broadcast(self.table) or fits_broadcast(users):
             return self.table.join(F.broadcast(users), _SOURCE)
         copied = copy_out(users, self._hubs, _SOURCE).hint("shuffle_hash")
         return self._partitioned.join(copied, [*_SOURCE, SALT]).drop(SALT)

@@ -3,27 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.model import PAIR
 from txlens.network.edges import all_users, money_links
 from txlens.network.links import Links
+from txlens.plans.lookup import lookup
 from txlens.plans.scratch import stage
 
+# The node that collects the score which is shared out evenly. Users are kept apart from it by a prefix.
+_POOL = "'pool'"
+_USER_PREFIX = "u"
+
+# How many iterations are chained into one plan before the scores are written out.
+_STEPS_PER_STAGE = 7
+
 
 def money_flow_rank(transfers: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Every user's PageRank `score` over links weighted by the money sent. The scores add up to 1.
 
-    Users who pay nobody pass their score on to everyone evenly.
+    Users pass the share `damping` of their score on to their payees. The rest, and the whole score of users
+    who pay nobody, goes to everyone evenly.
+    """
+    prefixed = transfers.selectExpr("amount", *(f"concat('{_USER_PREFIX}', {party}) AS {party}" for party in PAIR))
+    with Links(_transitions(prefixed, damping)) as links:
+        # The first step shares the pool out, which gives everybody the same starting score.
+        state = stage(transfers.sparkSession.sql(f"SELECT {_POOL} AS user_id, 1D AS score"))
+        for done in range(0, iterations + 1, _STEPS_PER_STAGE):
+            scores = state.frame
+            for _ in range(min(_STEPS_PER_STAGE, iterations + 1 - done)):
+                by_receiver = links.leaving(scores).groupBy(F.expr("counterparty_id AS user_id"))
+                scores = by_receiver.agg(F.expr("sum(score * share) AS score"))
+            state = state.succeeded_by(scores)
+    users = state.frame.where(f"user_id != {_POOL}")
+    return users.selectExpr(f"substring(user_id, {len(_USER_PREFIX) + 1}) AS user_id", "score")
+
+
+def _transitions(transfers: DataFrame, damping: float) -> DataFrame:
+    """Links with the `share` of its score that a node passes on, such that an iteration is one join and sum.
+
+    Whenever score reaches a user, the part that they will not pass to payees is also booked to the pool. So
+    the pool always holds what the next iteration shares out, and no iteration needs a total of the last one.
     """
-    weighted = money_links(transfers).selectExpr("send_id AS user_id", "receive_id AS counterparty_id", "weight")
-    with Links(weighted) as links:
-        paid = links.table.groupBy("user_id").agg(F.sum("weight").alias("paid"))
-        state = stage(all_users(transfers).join(paid, "user_id", "left").selectExpr("*", "1D AS score"))
-        # Scores average 1 until the end, so what is shared out evenly is an average too.
-        shared_out = f"{1 - damping}D + {damping}D * avg(if(paid IS NULL, score, 0))"
-        for _ in range(iterations):
-            passed = links.leaving(state.frame).selectExpr(
-                "counterparty_id AS user_id", "NULL AS paid", f"{damping}D * score * (weight / paid) AS inflow"
-            )
-            received = state.frame.selectExpr("user_id", "paid", "0D AS inflow").union(passed).groupBy("user_id")
-            score = F.sum("inflow") + state.frame.selectExpr(shared_out).scalar()
-            state = state.succeeded_by(received.agg(F.expr("max(paid) AS paid"), score.alias("score")))
-    return state.frame.selectExpr("user_id", f"score / {state.frame.count()} AS score")
+    weighted = money_links(transfers)
+    paid = weighted.groupBy("send_id").agg(F.sum("weight").alias("paid"))
+    users = stage(all_users(transfers).selectExpr("user_id AS send_id").join(paid, "send_id", "left")).frame
+
+    to_payees = lookup(weighted, users, ["send_id"]).selectExpr(*PAIR, f"{damping}D * (weight / paid) AS share")
+    from_pool = users.selectExpr(_POOL, "send_id", f"1 / {max(users.count(), 1)}")
+    to_users = to_payees.union(from_pool)
+
+    withheld = users.selectExpr("send_id AS receive_id", f"if(paid IS NULL, 1, 1 - {damping}D) AS withheld")
+    to_pool = lookup(to_users, withheld, ["receive_id"]).groupBy("send_id", F.expr(_POOL))
+    transitions = to_users.union(to_pool.agg(F.expr("sum(share * withheld)")))
+    return transitions.toDF("user_id", "counterparty_id", "share")

@@ -95,6 +95,8 @@ def latest_windows(transfers: DataFrame, specs: Sequence[WindowSpec] = STANDARD_
 
     That window starts in the slide of the user's latest leg, so only the legs of that slide are aggregated.
     """
+    if any(spec.length < spec.slide for spec in specs):
+        raise ValueError("the latest leg may lie in no window if there are gaps between windows")
     legs = both_sides(transfers.where("event_time IS NOT NULL").select(*PAIR, "amount", "event_time"))
     latest = legs.groupBy(*SIDE).agg(F.max(F.unix_micros("event_time")).alias("_latest"))
     in_last_slide = (
