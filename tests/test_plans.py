@@ -15,7 +15,7 @@ from txlens.operators.ingest import decode_transfers
 from txlens.operators.legs import both_sides, to_legs
 from txlens.operators.windows import WINDOW_COLUMNS, window_metrics
 from txlens.plans.concurrent import run_together
-from txlens.plans.lookup import SALT, deal_out, hot_keys, lookup
+from txlens.plans.lookup import hot_keys, lookup, salted_lookup
 from txlens.plans.quantiles import exact_percentile
 from txlens.plans.running import CHUNK, balanced_chunks, with_running
 from txlens.plans.scratch import scratch_path, stage
@@ -106,11 +106,12 @@ def test_lookup_lets_spark_split_the_hot_key_between_aggregates(spark, configure
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.sum("position"), F.max("count")))
 
 
-def test_salting_deals_out_only_the_hot_key(skewed):
-    hot = hot_keys(skewed, ["key"])
-    assert rows_of(hot, "key") == [(0,)]
-    sizes = deal_out(skewed, hot, ["key"], by=F.spark_partition_id()).groupBy("key", SALT).count()
-    assert sizes.agg(F.max("count")).first()[0] < ROWS / 8
+def test_salting_spreads_a_hot_key_and_its_copies_over_the_tasks(configure, without_broadcast, skewed):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert rows_of(hot_keys(skewed, ["key"]), "key") == [(0,)]
+    joined = salted_lookup(skewed, skewed.groupBy("key").agg(F.max("position").alias("top")), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("top")).collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
 
 
 @pytest.mark.parametrize(("length", "slide"), [(60, 60), (100, 30), (61, 60), (20, 45), (300, 7)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txlens.learning.habits import SIZE_UNIT, sender_habits, size
 from txlens.model import PAIR
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 
 # Everybody's behaviour counts for this many payments in each sender's habits.
 _POPULATION_WEIGHT = 2
@@ -23,7 +23,8 @@ def anomaly_scores(transfers: DataFrame) -> DataFrame:
     sized = transfers.select("*", size())
     mean, mean_square = sized.selectExpr("coalesce(avg(size), 0)", "coalesce(avg(size * size), 0)").first()
     dealings = transfers.groupBy(*PAIR).agg(F.count("*").alias("pair_count"))
-    described = lookup(lookup(sized, sender_habits(transfers), ["send_id"]), dealings, PAIR)
+    described = salted_lookup(sized, sender_habits(transfers), ["send_id"])
+    described = salted_lookup(described, dealings, PAIR, source=transfers)
 
     others = f"(paid_count - 1 + {_POPULATION_WEIGHT})"
     usual = f"((size_sum - size + {_POPULATION_WEIGHT * mean}D) / {others})"

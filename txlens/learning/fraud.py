@@ -15,7 +15,7 @@ from txlens.learning.habits import SIZE_UNIT, sender_habits, size, with_habits_s
 from txlens.model import PAIR, TRANSFER_CORE
 from txlens.operators.windows import latest_event
 from txlens.plans.concurrent import run_together
-from txlens.plans.lookup import lookup, narrowed
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.scratch import stage
 
 # What the model sees. `level` is ln(1 + amount) and `surprise` its distance from the sender's usual level,
@@ -61,7 +61,7 @@ def _with_inputs(described: DataFrame) -> DataFrame:
 def labelled_examples(history: DataFrame, accounts: DataFrame) -> DataFrame:
     """The dated transfers with `is_fraud` and their `inputs` as they stood just before each. Staged at once."""
     dated = history.where("event_time IS NOT NULL").select(*TRANSFER_CORE, is_fraud().alias("is_fraud"))
-    described = lookup(with_habits_so_far(dated), _profiles(accounts), ["send_id"])
+    described = salted_lookup(with_habits_so_far(dated), _profiles(accounts), ["send_id"], source=dated)
     return stage(_with_inputs(described).select(*dated.columns, "inputs")).frame
 
 
@@ -111,8 +111,9 @@ class FraudScorer:
 
     def score(self, transfers: DataFrame) -> DataFrame:
         """Add `score` to new transfers. It depends on the parties and the amount, never on the label."""
-        payees = narrowed(self.payees, transfers, PAIR).selectExpr("*", "true AS known_payee")
-        described = lookup(lookup(transfers, self.senders, ["send_id"]), payees, PAIR)
+        payees = self.payees.selectExpr("*", "true AS known_payee")
+        described = salted_lookup(transfers, self.senders, ["send_id"])
+        described = salted_lookup(described, payees, PAIR, source=transfers)
         return self.predict(_with_inputs(described).select(*transfers.columns, "inputs"))
 
 

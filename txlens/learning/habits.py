@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.model import PAIR
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.running import with_running
 
 # `size` counts in thousandths of a natural logarithm.
@@ -40,6 +40,6 @@ def with_habits_so_far(transfers: DataFrame) -> DataFrame:
     sums = {name: F.expr(value) for name, value in _MOMENTS.items()}
     before = with_running(timeline, ["send_id"], ["event_time", "size"], sums=sums).where("size IS NULL")
     first_paid = transfers.groupBy(*PAIR).agg(F.min("event_time").alias("_first_paid"))
-    return lookup(before, first_paid, PAIR).selectExpr(
+    return salted_lookup(before, first_paid, PAIR, source=transfers).selectExpr(
         "* EXCEPT (size, _first_paid)", "_first_paid < event_time AS known_payee"
     )

@@ -36,7 +36,7 @@ class Links:
     @cached_property
     def _partitioned(self) -> DataFrame:
         """The links by source, with each hub's links dealt out. A lost partition is rebuilt from the table."""
-        dealt = deal_out(self.table, self._hubs, _SOURCE, by=F.hash(*self.table.columns))
+        dealt = deal_out(self.table, self._hubs, _SOURCE, by=F.hash("counterparty_id", F.spark_partition_id()))
         return dealt.repartition(shuffle_width(dealt), *_SOURCE, SALT).persist()
 
     def leaving(self, users: DataFrame) -> DataFrame:

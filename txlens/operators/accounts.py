@@ -9,7 +9,7 @@ from txlens.functions.times import slot, utc_hour
 from txlens.model import DAY, HOUR, MONTH
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import transfer_totals
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 
 # Business hours in UTC, both inclusive, and how many times busier they are than the rest of the day.
 PEAK_HOURS = (9, 18)
@@ -22,7 +22,8 @@ def enrich_parties(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     for role, key in (("sender", "send_id"), ("receiver", "receive_id")):
         attributes = (f"{name} AS {role}_{name}" for name in ("bank", "income", "spending"))
         party = accounts.selectExpr(f"account_id AS {key}", f"true AS {role}_known", *attributes)
-        enriched = lookup(enriched, party, [key]).select(*enriched.columns, *party.columns[1:])
+        joined = salted_lookup(enriched, party, [key], source=transfers)
+        enriched = joined.select(*enriched.columns, *party.columns[1:])
     return enriched.fillna(False, ["sender_known", "receiver_known"])
 
 
@@ -48,23 +49,27 @@ def misstated_banks(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", "bank").join(claims, "account_id").where("stated_bank != bank")
 
 
-def with_sender_profile(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add `sender_bank`, `normal_bound` (the most the sender normally pays) and `income_ratio`.
+def sender_profiles(accounts: DataFrame) -> DataFrame:
+    """Per `send_id`: `sender_bank`, `income` and `normal_bound`, the most that the account normally pays.
 
-    Each is null where the account, or a usable figure in it, is missing.
+    Figures that cannot be used are null.
     """
-    profiles = accounts.select(
+    return accounts.select(
         F.col("account_id").alias("send_id"),
         F.col("bank").alias("sender_bank"),
+        F.when(is_positive("income"), F.col("income")).alias("income"),
         F.when(is_finite("spending"), F.expr("greatest(1, 2 * spending)")).alias("normal_bound"),
-        F.when(is_positive("income"), F.col("income")).alias("_income"),
     )
-    ratio = F.when(is_finite("amount"), F.expr("amount / _income"))
-    return lookup(transfers, profiles, ["send_id"]).withColumn("income_ratio", ratio).drop("_income")
+
+
+def with_sender_profile(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add `sender_bank`, `normal_bound` and `income_ratio`, the amount over the income, where they are known."""
+    profiled = salted_lookup(transfers, sender_profiles(accounts), ["send_id"])
+    return profiled.withColumn("income_ratio", F.when(is_finite("amount"), F.expr("amount / income"))).drop("income")
 
 
 def above_profile() -> Column:
-    """Whether a row of `with_sender_profile` exceeds its sender's normal bound."""
+    """Whether the `amount` exceeds the sender's `normal_bound`."""
     return is_finite("amount") & (F.col("amount") > F.col("normal_bound"))
 
 

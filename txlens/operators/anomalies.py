@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from txlens.functions.messages import is_fraud
 from txlens.functions.money import is_finite
-from txlens.operators.accounts import above_profile, with_sender_profile
-from txlens.plans.lookup import lookup
+from txlens.operators.accounts import above_profile, sender_profiles
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.quantiles import exact_percentile
 from txlens.plans.scratch import stage
 
@@ -32,12 +32,6 @@ def table_threshold(
     return F.lit(amount_thresholds(transfers, (), percentile, amount).first().threshold).cast("double")
 
 
-def with_sender_threshold(transfers: DataFrame, percentile: float = HIGH_PERCENTILE) -> DataFrame:
-    """Add the `threshold` of each transfer's sender."""
-    thresholds = stage(amount_thresholds(transfers, ["send_id"], percentile)).frame
-    return lookup(transfers, thresholds, ["send_id"])
-
-
 def _with_flag(rows: DataFrame, amount: str = "amount") -> DataFrame:
     """Add `anomaly` to rows that have a `threshold`. Rows without a `tx_type` column are never fraud."""
     fraud = is_fraud() if "tx_type" in rows.columns else F.lit(False)
@@ -57,7 +51,8 @@ def flag_anomalies(rows: DataFrame, percentile: float = HIGH_PERCENTILE, amount:
 
 def flag_anomalies_per_sender(transfers: DataFrame, percentile: float = HIGH_PERCENTILE) -> DataFrame:
     """Like `flag_anomalies`, but each sender is measured against their own amounts."""
-    return _with_flag(with_sender_threshold(transfers, percentile))
+    thresholds = stage(amount_thresholds(transfers, ["send_id"], percentile)).frame
+    return _with_flag(salted_lookup(transfers, thresholds, ["send_id"]))
 
 
 def flag_pages(shown: DataFrame, page: str, percentile: float = HIGH_PERCENTILE) -> DataFrame:
@@ -78,7 +73,8 @@ def backtest_rules(transfers: DataFrame, accounts: DataFrame, percentile: float
         "high_for_sender": F.col("amount") >= F.col("threshold"),
         "above_profile": above_profile(),
     }
-    judged = with_sender_profile(with_sender_threshold(used, percentile), accounts)
+    limits = amount_thresholds(used, ["send_id"], percentile).join(sender_profiles(accounts), "send_id", "left")
+    judged = salted_lookup(used, stage(limits).frame, ["send_id"])
     outcomes = [
         F.struct(
             F.lit(name).alias("rule_name"),

@@ -9,6 +9,7 @@ from txlens.functions.columns import floor_div
 from txlens.functions.times import micros, slot, slot_start, utc_date
 from txlens.model import SEVEN_DAYS, THREE_HOURS, THREE_MONTHS, THREE_WEEKS
 from txlens.plans.running import with_running
+from txlens.plans.sizing import min_chunk_rows
 
 # The lateness counters and the watermark delay that each stands for.
 LATENESS_LIMITS = {
@@ -18,9 +19,6 @@ LATENESS_LIMITS = {
     "over_2d": THREE_MONTHS.delay,
 }
 
-# Offsets and interval numbers do not repeat, so a chunk of this many numbers has at most as many rows.
-_NUMBERS_PER_CHUNK = 16_384
-
 
 def offset_gaps(records: DataFrame) -> DataFrame:
     """One row per range of offsets that is missing between two records of a topic partition."""
@@ -30,7 +28,8 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         ["record_offset"],
         maxima={"before": F.struct("record_offset", "appended_at")},
         inclusive=False,
-        chunk=floor_div("record_offset", _NUMBERS_PER_CHUNK),
+        # Offsets do not repeat, so a range of them has no more rows than its width.
+        chunk=floor_div("record_offset", min_chunk_rows(records)),
     )
     return neighbours.where("record_offset > before.record_offset + 1").selectExpr(
         "partition_id",
@@ -48,7 +47,7 @@ def throughput(
     """The number of records in each non-empty interval of `time`, with a running total."""
     counts = records.groupBy(slot(time, interval).alias("_slot")).count()
     running = with_running(
-        counts, [], ["_slot"], sums={"running_total": "count"}, chunk=floor_div("_slot", _NUMBERS_PER_CHUNK)
+        counts, [], ["_slot"], sums={"running_total": "count"}, chunk=floor_div("_slot", min_chunk_rows(counts))
     )
     return running.select(
         slot_start("_slot", interval).alias("interval_start"),

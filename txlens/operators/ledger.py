@@ -8,7 +8,7 @@ from txlens.functions.money import is_finite, to_cents
 from txlens.functions.times import day_date, slot, utc_date
 from txlens.model import DAY, PAIR
 from txlens.operators.legs import both_sides
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.running import with_running
 
 
@@ -46,7 +46,7 @@ def running_balance(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     Legs are ordered by time and `tx_id` (nulls last), debit before credit, and amount.
     """
     postings = _postings(transfers, "event_time", "tx_id")
-    postings = lookup(postings, opening_balances(accounts), ["user_id"], "inner")
+    postings = salted_lookup(postings, opening_balances(accounts), ["user_id"], "inner")
     order = ("event_time IS NULL", "event_time", "tx_id IS NULL", "tx_id", "direction = 'received'", "cents")
     change = "if(direction = 'sent', -cents, cents)"
     ledger = with_running(

@@ -15,7 +15,7 @@ from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import transfer_totals
 from txlens.operators.windows import transfer_runs
 from txlens.plans.look_back import look_back
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.running import with_running
 from txlens.plans.sliding import to_panes, to_runs
 
@@ -64,7 +64,7 @@ def outflow_after_alerts(transfers: DataFrame, period: timedelta = ONWARD_PERIOD
     used = _measurable(transfers).withColumn("_slot", slot("event_time", period))
     alerts = used.where(is_fraud())
     watched = alerts.selectExpr("receive_id AS send_id", "explode(array(_slot, _slot + 1)) AS _slot").distinct()
-    onward = lookup(used.where("send_id != receive_id"), watched, ["send_id", "_slot"], "left_semi")
+    onward = salted_lookup(used.where("send_id != receive_id"), watched, ["send_id", "_slot"], "left_semi")
 
     # With time running backward, the period after an alert becomes the period before it.
     at = "-unix_micros(event_time)"
@@ -119,7 +119,7 @@ def new_payee_high_amounts(transfers: DataFrame, percentile: float = HIGH_PERCEN
     used = _measurable(transfers)
     firsts = used.groupBy(*PAIR).agg(F.min("event_time").alias("event_time"))
     high = used.select(*TRANSFER_CORE, "tx_type", table_threshold(used, percentile).alias("threshold"))
-    found = lookup(high.where("amount >= threshold"), firsts, [*PAIR, "event_time"], "left_semi")
+    found = salted_lookup(high.where("amount >= threshold"), firsts, [*PAIR, "event_time"], "left_semi")
 
     # On the sender's timeline a found transfer sorts before the payees who are new at the same instant.
     timeline = found.selectExpr("*", "0 AS _payee").unionByName(
@@ -147,7 +147,7 @@ def bursts(transfers: DataFrame, gap: timedelta = timedelta(minutes=5), min_tran
         .withColumn("_size", F.sum("tx_count").over(Window.partitionBy("send_id", "burst_start")))
         .where(F.col("_size") >= min_transfers)
     )
-    in_bursts = lookup(dated, linked.select(*cell, "burst_start"), cell, "inner")
+    in_bursts = salted_lookup(dated, linked.select(*cell, "burst_start"), cell, "inner")
     return (
         in_bursts.groupBy("send_id", "burst_start")
         .agg(

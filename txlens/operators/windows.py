@@ -10,7 +10,7 @@ from txlens.functions.money import hundredths, money_sum
 from txlens.functions.times import shifted
 from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, WindowSpec
 from txlens.operators.legs import both_sides
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.newest import newest_per_key
 from txlens.plans.sliding import SPEC, each_window, for_each_spec, merge_panes, to_panes, to_runs, to_steps
 
@@ -82,7 +82,7 @@ def revised_windows(earlier: DataFrame, arrived: DataFrame, spec: WindowSpec) ->
     )
     horizon = arrived.agg(shifted(F.min("event_time"), -spec.length)).scalar()
     old_legs = both_sides(earlier.where(F.col("event_time") > horizon).select(*columns))
-    nearby = lookup(old_legs, reach, SIDE, "inner").where("event_time > _from AND event_time < _to")
+    nearby = salted_lookup(old_legs, reach, SIDE, "inner").where("event_time > _from AND event_time < _to")
     legs = new_legs.selectExpr("*", "0 AS previous_count").unionByName(
         nearby.selectExpr("* EXCEPT (_from, _to)", "1 AS previous_count")
     )
@@ -100,7 +100,7 @@ def latest_windows(transfers: DataFrame, specs: Sequence[WindowSpec] = STANDARD_
     legs = both_sides(transfers.where("event_time IS NOT NULL").select(*PAIR, "amount", "event_time"))
     latest = legs.groupBy(*SIDE).agg(F.max(F.unix_micros("event_time")).alias("_latest"))
     in_last_slide = (
-        for_each_spec(lookup(legs, latest, SIDE, "inner"), specs)
+        for_each_spec(salted_lookup(legs, latest, SIDE, "inner"), specs)
         .selectExpr("*", "_latest - pmod(_latest, _slide) AS _start")
         .where("unix_micros(event_time) >= _start")
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.plans.scratch import stage
 from txlens.plans.sizing import fits_broadcast, shuffle_width, splits_skewed_joins
 
 SALT = "_salt"
@@ -14,21 +13,34 @@ SALT = "_salt"
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key. `how` must not keep unmatched dimension rows.
 
-    A dimension of checked size is broadcast. Otherwise the rows of each hot key are split over several tasks,
-    each of which gets a copy of the key's dimension row: by adaptive execution, which sees the true partition
-    sizes at no cost, or else by salting, which takes a pass over the keys first.
+    A dimension of checked size is broadcast. Otherwise adaptive execution splits the partitions of hot keys,
+    at no further cost. It goes by compressed bytes and so overlooks masses of equal rows; for facts that may
+    hold those, such as raw transfers, use `salted_lookup`.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    dimension = narrowed(dimension, facts, on)
-    if splits_skewed_joins(facts):
-        # Spark splits a skewed join only if its shuffles serve no other operator. One more key sees to that.
-        facts, dimension = (side.withColumn(SALT, F.xxhash64(*on)) for side in (facts, dimension))
-    else:
-        hot = hot_keys(facts, on)
-        # The input partition is a salt that splits even exact copies and is the same when a task is retried.
-        facts, dimension = deal_out(facts, hot, on, by=F.spark_partition_id()), copy_out(dimension, hot, on)
-    return facts.join(dimension, [SALT, *on], how).drop(SALT)
+    if not splits_skewed_joins(facts):
+        return salted_lookup(facts, dimension, on, how)
+    # Spark splits a skewed join only if its shuffles serve no other operator. One more key sees to that.
+    left, right = (side.withColumn(SALT, F.xxhash64(*on)) for side in (facts, narrowed(dimension, facts, on)))
+    return left.join(right, [SALT, *on], how).drop(SALT)
+
+
+def salted_lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
+    """Like `lookup`, but a large dimension has the hot keys counted first and their rows dealt out evenly.
+
+    Only the dimension rows of those keys are copied. If `facts` is costly to compute, name the `source` that
+    its keys come from, and they are counted there.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(on), how)
+    source = facts if source is None else source
+    hot = hot_keys(source, on)
+    # The input partition is a salt that splits even exact copies and is the same when a task is retried.
+    dealt = deal_out(facts, hot, on, by=F.spark_partition_id())
+    return dealt.join(copy_out(narrowed(dimension, source, on), hot, on), [*on, SALT], how).drop(SALT)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,11 +58,12 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, with the `_salts` to split each over.
 
-    There are fewer of them than twice the shuffle width, so the result is always safe to broadcast.
+    There are fewer of them than twice the shuffle width, so the result is always safe to fetch and to broadcast.
     """
     total = facts.agg(F.count("*")).scalar()
     salts = F.ceil(F.col("count") / total * (2 * shuffle_width(facts))).cast("int")
-    return stage(facts.groupBy(*on).count().select(*on, salts.alias("_salts")).where("_salts > 1")).frame
+    hot = facts.groupBy(*on).count().select(*on, salts.alias("_salts")).where("_salts > 1")
+    return facts.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def deal_out(facts: DataFrame, hot: DataFrame, on: Sequence[str], by: Column) -> DataFrame:
