@@ -10,16 +10,27 @@ from tests.tables import write_awkward_tables, write_tables
 from txlens.plans.scratch import release_scratch
 from txlens.session import build_session
 
+# On small tables the fixed cost of each job is all that matters. None of these changes a plan.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.driver.memory": "6g",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # The queries are too short for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.buffer.pageSize": "2m",
-        "spark.ui.showConsoleProgress": "false",
         # Small enough that even the smallest tables are cut into chunks.
         "spark.txlens.minChunkRows": "200",
         # A zone with a half-hour offset and daylight saving time shows any result that depends on the zone.

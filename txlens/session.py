@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Results never depend on the zone; this only decides how timestamps are printed.
     "spark.sql.session.timeZone": "UTC",
+    # One micro-batch of the monitor needs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression slows jobs that build plans in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
