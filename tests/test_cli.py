@@ -30,6 +30,32 @@ def test_published_orders_reach_the_dashboard(spark, run, awkward_dir, tmp_path,
     assert all(word in printed for word in ("FRAUD", "last_seen", "3mo_received_distinct", "window_detail"))
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize(
+    ("command", "needs", "table"),
+    [
+        ("stream-history", (), "tx_history"),
+        ("stream-windows", (), "windowed_3mo"),
+        ("stream-lifetime", (), "lifetime"),
+        ("stream-dedupe", (), "unique_transfers"),
+        ("stream-onward", (), "onward_transfers"),
+        ("stream-alerts", ("accounts",), "alerts"),
+        ("stream-balances", ("accounts", "history"), "balances"),
+        ("stream-scores", ("model",), "fraud_scores"),
+    ],
+)
+def test_each_standalone_stream_stores_its_table(spark, run, awkward_dir, tmp_path, command, needs, table):
+    paths = {"accounts": f"{awkward_dir}/accounts.parquet", "history": f"{awkward_dir}/tx_history.parquet"}
+    paths["model"] = tmp_path / "model"
+    if "model" in needs:
+        run("train", **paths)
+    feed = {"folder": f"{awkward_dir}/feed_records.parquet", "format": "parquet"}
+    inputs = {name: paths[name] for name in needs}
+    run(command, "--once", output=tmp_path, checkpoint=tmp_path / "checkpoint", **feed, **inputs)
+    assert not spark.streams.active
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / table)).count() > 0
+
+
 def test_backfill_prints_control_totals(run, awkward_dir, tmp_path, capsys):
     run("backfill", history=f"{awkward_dir}/tx_history.parquet", output=tmp_path)
     assert "windowed_3mo" in capsys.readouterr().out

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tests.compare import executed_plan
 from tests.tables import frame, rows_of
 from txlens.sources.tables import AppendTable, VersionedTable
 
@@ -86,3 +87,12 @@ def test_only_own_superseded_versions_are_removed(spark, tmp_path):
     table.replace(rows(spark, a=3), 3)
     assert rows_of(slow_reader, "value") == [(2,)]
     assert [path.name.split("-")[1] for path in sorted(tmp_path.iterdir())] == ["batch0", "batch2", "batch3"]
+
+
+def test_changes_too_many_to_broadcast_are_merged_by_key(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, keys=["name"])
+    table.upsert(spark.range(-5, 5).selectExpr("string(id) AS name", "1L AS value"), 0)
+    table.upsert(spark.range(500_001).selectExpr("string(id) AS name", "2L AS value"), 1)
+    counted = table.read().groupBy("value").count()
+    assert "Broadcast" not in executed_plan(counted)
+    assert sorted(counted.collect()) == [(1, 5), (2, 500_001)]
