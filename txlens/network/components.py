@@ -10,7 +10,7 @@ from txlens.model import PAIR
 from txlens.network.edges import all_users
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import merged_totals, pair_totals
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import lookup, salted_lookup
 from txlens.plans.scratch import stage
 
 
@@ -60,7 +60,8 @@ def named_groups(groups: DataFrame, name: str) -> DataFrame:
     labels = groups.groupBy("group_id").agg(
         F.min("user_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
     )
-    return lookup(groups, labels, ["group_id"], "inner").drop("group_id")
+    # One group usually holds most of all users.
+    return salted_lookup(groups, labels, ["group_id"], "inner").drop("group_id")
 
 
 def components(transfers: DataFrame) -> DataFrame:
