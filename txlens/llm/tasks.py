@@ -1,5 +1,6 @@
 """Handing texts to NumPy code in tasks, always in portions of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable
 from typing import NamedTuple, TypeVar
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm.frames import with_fields
+from txlens.plans.scratch import Staged, stage
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a worker within a few hundred MB.
 PORTION_BYTES = 4 << 20
@@ -59,6 +61,19 @@ def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
     return fetch
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the files of shuffles that nothing refers to, which it notices only in a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def settle(frame: DataFrame) -> Staged:
+    """Stage a step of a long job and free its shuffles, so that the steps do not need their disk space all at once."""
+    staged = stage(frame)
+    free_shuffles(frame.sparkSession)
+    return staged
+
+
 class Blocks(NamedTuple):
     """Documents with a `block` number below `count`, and the bytes that they take together."""
 
