@@ -4,6 +4,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts: `doc_id`, `text`, `lang`, `source`, `n_chars`."""
