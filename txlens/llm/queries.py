@@ -1,15 +1,27 @@
 """Ready-made corpus queries. Each applies one operator to a whole table of a data folder."""
 
+from hashlib import sha256
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm import tables
 from txlens.llm.chat import rotate_perspectives
 from txlens.llm.decontamination import find_benchmark_items
+from txlens.llm.ngrams.corpus import build_vocabulary, encode_corpus
+from txlens.llm.ngrams.model import score_documents, train_model
 from txlens.llm.pii import RECOGNIZERS, find_personal_data
 from txlens.llm.quality import apply_rules, calibrate
 from txlens.llm.simhash import near_duplicate_groups
 from txlens.llm.substrings import remove_repeated_passages
+from txlens.llm.tasks import annotate
+from txlens.llm.tokens.bpe import WordDecoder, encode_texts
+from txlens.llm.tokens.counting import count_tokens
+from txlens.llm.webpages.extraction import bootstrap_extractor, extract_main_text
+
+CONTEXT_LIMIT = 4096
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +70,31 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = tables.pages(spark, data_dir)
+    extracted = extract_main_text(pages, bootstrap_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model learned from four fifths of the documents."""
+    docs = tables.documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    corpus = encode_corpus(docs, build_vocabulary(docs.where(~held_out)), held_out)
+    return score_documents(train_model(corpus), corpus)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in SentencePiece tokens, and whether it overflows a context of 4096."""
+    return count_tokens(tables.documents(spark, data_dir), tables.tokenizer_path(tables.PIECE_MODEL)).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and test item such that the document has at least 80% of the item's 5-word shingles."""
     return find_benchmark_items(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
@@ -67,3 +104,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and the first document that links of at most 4 bits connect it to."""
     groups = near_duplicate_groups(tables.documents(spark, data_dir), shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of word-level BPE tokens, with digests of their ids and of the text decoded from them."""
+    tokenizer = tables.tokenizer_path(tables.WORD_TOKENIZER)
+    encoded, decoder = encode_texts(tables.documents(spark, data_dir), tokenizer), WordDecoder(tokenizer)
+
+    def read_back(lists: pa.ListArray) -> dict[str, object]:
+        ids = lists.values.to_numpy().astype("<u4")
+        digests = [sha256(ids[start:end]).hexdigest() for start, end in pairwise(lists.offsets.to_numpy())]
+        return {"ids_sha256": digests, "decoded": decoder.decode(lists)}
+
+    decoded = annotate(encoded, "token_ids", "ids_sha256 string, decoded string", read_back)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
