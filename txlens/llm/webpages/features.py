@@ -12,6 +12,8 @@ STOCK_PHRASES = re.compile(
     r"|advertisement|sponsored|share this|related|read more|comments|reply|wrote:|says:|posted by"
 )
 _LONGEST_STOCK_TEXT = 300
+# Some pages are one large form.
+_UNTELLING_PARTS = frozenset({CONTENT, "none", "form"})
 _WRAPPERS = frozenset("blockquote dl ol table tbody thead tr ul".split())
 
 
@@ -24,12 +26,29 @@ def _container(block: Block) -> Element:
     return element
 
 
+def _headline(blocks: Sequence[Block]) -> int:
+    """The position of the likeliest headline, or -1: a top-level heading, at best in a part named as content."""
+
+    def merit(position: int) -> tuple[bool, bool, int]:
+        text, element, _ = blocks[position]
+        return CONTENT in element.parts, element.tag == "h1", len(text) * (element.tag == "h1")
+
+    titles = (
+        position
+        for position, (_, element, link_share) in enumerate(blocks)
+        if link_share < 0.5
+        and (element.tag == "h1" or element.tag == "h2" and CONTENT in element.parts)
+        and element.parts <= _UNTELLING_PARTS | {"header"}
+    )
+    return max(titles, key=merit, default=-1)
+
+
 def _core(blocks: Sequence[Block], containers: Sequence[Element], headline: int) -> Element:
     """The container with the most running text, preferring those near the headline and not named as anything else."""
     mass: Counter[Element] = Counter()
-    for block, container in zip(blocks, containers):
-        is_named_otherwise = not block.element.parts <= {CONTENT, "none", "form"}
-        weight = (0.01 if is_named_otherwise else 1) * (20 if container.holds(headline) else 1)
+    for position, (block, container) in enumerate(zip(blocks, containers)):
+        is_near = 0 <= headline <= position and containers[headline] in (container, container.parent)
+        weight = (1 if block.element.parts <= _UNTELLING_PARTS else 0.001) * (20 if is_near else 1)
         mass[container] += weight * len(block.text) * (1 - block.link_share)
     return max(mass, key=mass.get)
 
@@ -38,10 +57,11 @@ def block_features(blocks: Sequence[Block]) -> Iterator[list[str]]:
     """The names of the features of each block of one page."""
     if not blocks:
         return
-    titles = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and block.link_share < 0.5]
-    headline = max(titles, key=lambda at: (CONTENT in blocks[at].element.parts, len(blocks[at].text)), default=-1)
+    headline = _headline(blocks)
     containers = [_container(block) for block in blocks]
     core = _core(blocks, containers, headline)
+    in_core = (block for block, container in zip(blocks, containers) if container is core)
+    paragraph_tag = max(in_core, key=lambda block: len(block.text)).element.tag
     for position, (text, element, link_share) in enumerate(blocks):
         if core.holds(position):
             place = "core" if containers[position] is core else "below"
@@ -58,7 +78,11 @@ def block_features(blocks: Sequence[Block]) -> Iterator[list[str]]:
             f"place={place}",
             f"place={place},kind={kind}",
             f"place={place},part={element.part}",
+            f"place={place},container={containers[position].tag}",
+            f"part={element.part},kind={kind},in_content={CONTENT in element.parts}",
+            f"tag={element.tag},parent={element.parent and element.parent.tag}",
             f"headline={side}",
+            f"as_paragraphs={element.tag == paragraph_tag},place={place}",
             f"length={length}",
             f"links={links}",
             f"sentence={text[-1] in '.!?。'}",
