@@ -31,6 +31,9 @@ VERDICTS = {
     '{"send_id": "a", "receive_id": "b", "amount": 1} and more': "not_object",
     '{"send_id": "a", "receive_id": "b", "amount": 1}, {}': "not_object",
     '{"send_id": "a", "receive_id": "b", "amount": 1}]': "not_object",
+    '{"send_id": "a", "receive_id": "b", "amount": 1},{"send_id": "a", "receive_id": "b", "amount": 1}]': "not_object",
+    '{"send_id": "a", "receive_id": "b", "amount": 1},null]': "not_object",
+    '{"send_id": "a", "receive_id": "b", "amount": 1},{}] junk': "not_object",
     '{"heartbeat": 1}': "no_send_id",
     '{"amount": "x", "send_id": "a", "Receive_ID": "b"}': "no_receive_id",
     '{"send_id": "a", "receive_id": "b", "amount": null}': "no_amount",

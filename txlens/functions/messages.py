@@ -8,12 +8,15 @@ from txlens.model import FRAUD_ALERT, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 
 def parse_object(value: ColumnOrName, schema: str = MESSAGE_SCHEMA) -> Column:
-    """Text or UTF-8 bytes as a struct of `schema`; null unless they are exactly one JSON object."""
-    # `from_json` ignores whatever follows the first object. To reach a second array element it must read on.
-    bracketed = F.concat(F.lit("["), as_column(value).cast("string"), F.lit(",null]"))
-    objects = F.from_json(bracketed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    """Text or UTF-8 bytes as a struct of `schema`, which has `send_id`; null unless they are one JSON object."""
+    # `from_json` ignores whatever follows the first value. So the text is put in an array before a seal, which is
+    # read as the second element only if the text is one whole value. No text can hold its own hash to forge it.
+    text = as_column(value).cast("string")
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"send_id":"'), seal, F.lit('"}]'))
+    objects = F.from_json(sealed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
     # The lambda names the parsed array, so that it is parsed once although it is used twice.
-    return F.transform(F.array(objects), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    return F.transform(F.array(objects), lambda found: F.when(F.get(found, 1).send_id == seal, found[0]))[0]
 
 
 def message_json() -> Column:
