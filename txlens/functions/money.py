@@ -35,13 +35,24 @@ def money_sum(amount: ColumnOrName) -> Column:
     return F.sum(hundredths(amount)) / 100
 
 
-def to_cents(amount: ColumnOrName) -> Column:
-    """A finite amount in whole cents, with halves away from zero; null for any other amount."""
+def _rounded_cents(amount: ColumnOrName) -> Column:
     amount = as_column(amount)
     whole = F.rint(amount * 100)
     # Decimal rounding is slow, so it is left to the few amounts with more than two decimals.
-    cents = F.when(whole / 100 == amount, whole).otherwise(F.rint(F.round(amount, 2) * 100))
-    return F.when(is_finite(amount), cents.cast("bigint"))
+    return F.when(whole / 100 == amount, whole).otherwise(F.rint(F.round(amount, 2) * 100))
+
+
+def to_cents(amount: ColumnOrName) -> Column:
+    """A finite amount in whole cents, with halves away from zero; null for any other amount.
+
+    It is an error if the cents do not fit 64 bits.
+    """
+    return F.when(is_finite(amount), _rounded_cents(amount).cast("bigint"))
+
+
+def try_to_cents(amount: ColumnOrName) -> Column:
+    """Like `to_cents`, but null also where the cents do not fit."""
+    return F.when(F.abs(amount) < 2**63 / 100, _rounded_cents(amount).cast("bigint"))
 
 
 def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:

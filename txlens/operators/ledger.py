@@ -1,16 +1,23 @@
-"""Balances in whole cents. Only finite amounts and accounts with a finite opening balance take part."""
+"""Balances in whole cents. Only finite amounts and accounts with a finite opening balance take part.
+
+Cents beyond 64 bits are an error where such an account is concerned, since no right balance could be given.
+What other parties send each other never matters.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import per_key
-from txlens.functions.money import is_finite, to_cents
+from txlens.functions.money import is_finite, to_cents, try_to_cents
 from txlens.functions.times import day_date, slot, utc_date
 from txlens.model import DAY, PAIR
 from txlens.operators.legs import both_sides
 from txlens.plans.lookup import salted_lookup
 from txlens.plans.running import with_running
 
+_TOO_LARGE = "raise_error('the transfers of ' || user_id || ' are too large to be counted in cents')"
+_NET_FLOW = f"CASE WHEN is_whole THEN in_cents - out_cents WHEN NOT is_whole THEN {_TOO_LARGE} ELSE 0 END"
+
 
 def opening_balances(accounts: DataFrame) -> DataFrame:
     """`user_id` and `opening_cents` of the accounts for which a balance can be kept."""
@@ -19,24 +26,29 @@ def opening_balances(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _postings(transfers: DataFrame, *carried: str) -> DataFrame:
-    """The legs of the transfers with a finite amount, which is given in `cents`."""
-    in_cents = transfers.where(is_finite("amount")).select(*PAIR, to_cents("amount").alias("cents"), *carried)
+def postings(transfers: DataFrame, *carried: str) -> DataFrame:
+    """The legs of the transfers with a finite amount, which is given in `cents`; null if it is too large for that."""
+    in_cents = transfers.where(is_finite("amount")).select(*PAIR, try_to_cents("amount").alias("cents"), *carried)
     return both_sides(in_cents).drop("counterparty_id")
 
 
-def money_flows(transfers: DataFrame, *keys: str) -> DataFrame:
-    """What each user received (`in_cents`) and sent (`out_cents`), split by any further `keys`."""
-    return _postings(transfers, *keys).groupBy("user_id", *keys).agg(
-        F.expr("sum(if(direction = 'received', cents, 0)) AS in_cents"),
-        F.expr("sum(if(direction = 'sent', cents, 0)) AS out_cents"),
+def money_flows(legs: DataFrame, *keys: str) -> DataFrame:
+    """From `postings`, what each user received (`in_cents`) and sent (`out_cents`), split by any further `keys`.
+
+    A sum that overflows is null. `is_whole` is false then, and where a leg was too large to be counted in.
+    """
+    sums = legs.groupBy("user_id", *keys).agg(
+        F.expr("try_sum(if(direction = 'received', coalesce(cents, 0), 0)) AS in_cents"),
+        F.expr("try_sum(if(direction = 'sent', coalesce(cents, 0), 0)) AS out_cents"),
+        F.expr("every(cents IS NOT NULL) AS is_whole"),
     )
+    return sums.withColumn("is_whole", F.expr("is_whole AND in_cents IS NOT NULL AND out_cents IS NOT NULL"))
 
 
 def closing_balances(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account's `closing_cents` after all the transfers, dated or not."""
-    return opening_balances(accounts).join(money_flows(transfers), "user_id", "left").selectExpr(
-        "user_id", "opening_cents + coalesce(in_cents - out_cents, 0) AS closing_cents"
+    return opening_balances(accounts).join(money_flows(postings(transfers)), "user_id", "left").selectExpr(
+        "user_id", f"opening_cents + {_NET_FLOW} AS closing_cents"
     )
 
 
@@ -45,12 +57,12 @@ def running_balance(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
 
     Legs are ordered by time and `tx_id` (nulls last), debit before credit, and amount.
     """
-    postings = _postings(transfers, "event_time", "tx_id")
-    postings = salted_lookup(postings, opening_balances(accounts), ["user_id"], "inner")
+    legs = salted_lookup(postings(transfers, "event_time", "tx_id"), opening_balances(accounts), ["user_id"], "inner")
+    legs = legs.withColumn("cents", F.expr(f"coalesce(cents, {_TOO_LARGE})"))
     order = ("event_time IS NULL", "event_time", "tx_id IS NULL", "tx_id", "direction = 'received'", "cents")
     change = "if(direction = 'sent', -cents, cents)"
     ledger = with_running(
-        postings, ["user_id"], [*map(F.expr, order)], sums={"leg_no": F.lit(1), "moved": F.expr(change)}
+        legs, ["user_id"], [*map(F.expr, order)], sums={"leg_no": F.lit(1), "moved": F.expr(change)}
     )
     return ledger.selectExpr(
         "user_id",
@@ -82,22 +94,22 @@ def daily_balances(transfers: DataFrame, accounts: DataFrame, days: int = 90) ->
     last_day = F.lit(dated.agg(slot(F.max("event_time"), DAY)).first()[0]).cast("bigint")
     # Everything before the period is booked on its eve, where the opening balance stands too.
     eve = last_day - days
-    flows = money_flows(dated.withColumn("day", F.greatest(slot("event_time", DAY), eve)), "day")
+    flows = money_flows(postings(dated.withColumn("day", F.greatest(slot("event_time", DAY), eve)), "day"), "day")
     entries = flows.unionByName(opening_balances(accounts).withColumn("day", eve - 1), allowMissingColumns=True)
 
     # A user has at most `days` + 2 entries. Quiet days are filled in last, after the only sort.
     by_day = per_key("user_id").orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    moved = F.sum(F.expr("coalesce(in_cents - out_cents, 0)")).over(so_far)
-    stretches = entries.withColumns(
+    of_accounts = entries.withColumn("opened", F.sum("opening_cents").over(so_far)).where("opened IS NOT NULL")
+    stretches = of_accounts.withColumns(
         {
-            "closing_cents": F.sum("opening_cents").over(so_far) + moved,
+            "closing_cents": F.col("opened") + F.sum(F.expr(_NET_FLOW)).over(so_far),
             "first_day": F.greatest("day", eve + 1),
             "last_day": F.coalesce(F.lead("day").over(by_day) - 1, last_day),
         }
     )
     return (
-        stretches.where("closing_cents IS NOT NULL AND first_day <= last_day")
+        stretches.where("first_day <= last_day")
         .selectExpr("*", "explode(sequence(first_day, last_day)) AS shown_day")
         .select(
             "user_id",

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txlens.operators.ingest import decode_transfers
-from txlens.operators.ledger import closing_balances, money_flows
-from txlens.sources.tables import VersionedTable
+from txlens.operators.ledger import closing_balances, money_flows, postings
+from txlens.plans.lookup import salted_lookup
+from txlens.plans.scratch import stage
+from txlens.sources.tables import AppendTable, VersionedTable
 from txlens.streaming.job import StreamJob
 
 
@@ -15,9 +17,18 @@ def balances_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/balances", schema, ["account_id"])
 
 
+def set_aside_table(spark: SparkSession, output: str) -> AppendTable:
+    """The legs that were not booked because they, or their account's totals with them, exceed 64 bits of cents."""
+    schema = "account_id string, direction string, tx_id string, amount double, event_time timestamp"
+    return AppendTable(spark, f"{output}/legs_set_aside", schema)
+
+
 def start_balances(spark: SparkSession, job: StreamJob, accounts: DataFrame, history: DataFrame) -> StreamingQuery:
-    """Upsert the balances that each micro-batch changes. The first run starts them from the `history`."""
-    balances = balances_table(spark, job.output)
+    """Upsert the balances that each micro-batch changes. The first run starts them from the `history`.
+
+    An absurd amount must not stop the stream, which would meet it again on every restart. See `set_aside_table`.
+    """
+    balances, set_aside = balances_table(spark, job.output), set_aside_table(spark, job.output)
     if balances.last_batch() is None:
         starting = closing_balances(history, accounts).selectExpr(
             "user_id AS account_id",
@@ -29,14 +40,23 @@ def start_balances(spark: SparkSession, job: StreamJob, accounts: DataFrame, his
         balances.replace(starting, batch_id=-1)
 
     def move_money(transfers: DataFrame, batch_id: int) -> None:
-        flows = money_flows(transfers).withColumnRenamed("user_id", "account_id")
-        moved = balances.read().join(flows, "account_id").selectExpr(
-            "account_id",
+        legs = stage(postings(transfers, "tx_id", "amount", "event_time"))
+        touched = balances.read().withColumnRenamed("account_id", "user_id").join(money_flows(legs.frame), "user_id")
+        totals = touched.selectExpr(
+            "user_id AS account_id",
+            "is_whole",
             "start_cents",
-            "debit_cents + out_cents AS debit_cents",
-            "credit_cents + in_cents AS credit_cents",
-            "balance_cents + in_cents - out_cents AS balance_cents",
+            "try_add(debit_cents, out_cents) AS debit_cents",
+            "try_add(credit_cents, in_cents) AS credit_cents",
         )
-        balances.upsert(moved, batch_id)
+        balance = "try_add(start_cents, try_subtract(credit_cents, debit_cents)) AS balance_cents"
+        moved = stage(totals.selectExpr("*", balance))
+        troubled = moved.frame.where("NOT is_whole OR balance_cents IS NULL")
+        if not troubled.isEmpty():
+            own = salted_lookup(legs.frame.withColumnRenamed("user_id", "account_id"), troubled, ["account_id"], "inner")
+            set_aside.append(own.where("cents IS NULL OR balance_cents IS NULL"), batch_id)
+        balances.upsert(moved.frame.where("balance_cents IS NOT NULL"), batch_id)
+        legs.release()
+        moved.release()
 
     return job.run(decode_transfers(job.records(spark)), move_money, [balances])
