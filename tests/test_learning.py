@@ -14,7 +14,7 @@ from txlens.learning.anomaly import anomaly_scores
 from txlens.learning.fraud import FraudScorer, train_and_test, train_scorer
 from txlens.learning.habits import with_habits_so_far
 from txlens.learning.segments import segment_users
-from txlens.learning.spending import estimate_spending
+from txlens.learning.spending import estimate_spending, screen_unprofiled
 from txlens.model import RECORD_KEY
 from txlens.operators.ingest import decode_transfers
 from txlens.operators.windows import latest_event
@@ -130,8 +130,19 @@ def test_spending_is_estimated_even_when_no_value_is_known(spark, awkward_dir):
 def test_estimated_profiles_catch_fraud_by_senders_without_a_record(spark, sample_dir):
     flagged = estimates.screen_unprofiled_senders(spark, sample_dir)
     unprofiled = estimates.estimate_spending_profiles(spark, sample_dir).where("known_spending IS NULL")
-    screened = datasets.history(spark, sample_dir).join(unprofiled.where("sent_count >= 10"), "send_id")
+    screened = datasets.history(spark, sample_dir).join(unprofiled, "send_id")
     screened = screened.selectExpr("*", "greatest(1, 2 * estimated_spending) AS normal_bound")
-    assert_same_rows(flagged, screened.where("amount > normal_bound").select(*flagged.columns))
+    above_own_estimate = screened.where("amount > normal_bound").select(*flagged.columns)
+    assert_same_rows(flagged.where("sent_count > 40"), above_own_estimate.where("sent_count > 40"))
+    assert above_own_estimate.drop("normal_bound").exceptAll(flagged.drop("normal_bound")).isEmpty()
     assert flagged.where(is_fraud()).count() > 0.7 * screened.where(is_fraud()).count()
     assert flagged.count() < 0.1 * screened.count()
+
+
+def test_senders_with_few_payments_are_screened_too(spark, awkward_dir):
+    payments = {f"usual{number}": [10.0] * 12 for number in range(30)}
+    payments |= {"thin": [1.0, 1.0, 1.0, 9000.0], "once": [9000.0], "modest": [15.0], "rich": [9000.0] * 12}
+    history = frame(spark, [transfer(sender, "shop", amount) for sender, own in payments.items() for amount in own])
+    flagged = screen_unprofiled(history, datasets.accounts(spark, awkward_dir).limit(0))
+    found = rows_of(flagged, "send_id", "amount", "normal_bound", "sent_count")
+    assert found == [("once", 9000.0, 20.0, 1), ("thin", 9000.0, 8.0, 4)]

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.money import is_positive
-from txlens.operators.accounts import screen_amounts
+from txlens.operators.accounts import above_profile, normal_bound
+from txlens.plans.lookup import salted_lookup
 from txlens.plans.scratch import stage
 
 # High enough to be steady for evenly spread amounts, and low enough to ignore rare large payments.
 _TELLING_PERCENTILE = 0.8
+# Among a few payments that percentile is the largest one, so it is held to this multiple of the median.
+_MOST_MEDIANS = 4
+# A thin estimate above this percentile of all senders' is more likely a fluke than a habit.
+_BIG_SPENDER_PERCENTILE = 0.9
 _FOLDS = 5
 _SMALLEST, _LARGEST = 1e-300, 1e300
 
@@ -20,8 +25,9 @@ def estimate_spending(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     spending to that percentile. Senders are split into folds, each of which takes its factor from the others,
     so the estimate never sees the sender's own record and can be used to check it.
     """
+    amounts = F.percentile_approx("amount", [0.5, _TELLING_PERCENTILE])
     observed = transfers.where(is_positive("amount")).groupBy("send_id").agg(
-        F.count("*").alias("sent_count"), F.percentile_approx("amount", _TELLING_PERCENTILE).alias("typical")
+        F.count("*").alias("sent_count"), F.least(_MOST_MEDIANS * amounts[0], amounts[1]).alias("typical")
     )
     known = accounts.where(is_positive("spending")).selectExpr("account_id AS send_id", "spending AS known_spending")
     senders = stage(
@@ -38,10 +44,18 @@ def estimate_spending(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def screen_unprofiled(transfers: DataFrame, accounts: DataFrame, min_payments: int = 10) -> DataFrame:
-    """The profile screen for senders without a known spending, using estimates from enough payments."""
-    estimates = estimate_spending(transfers, accounts).where(f"known_spending IS NULL AND sent_count >= {min_payments}")
-    stand_ins = estimates.selectExpr(
-        "send_id AS account_id", "estimated_spending AS spending", "string(NULL) AS bank", "double(NULL) AS income"
+def screen_unprofiled(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The profile screen for all senders without a known spending: their transfers above the `normal_bound`.
+
+    The bound rests on an estimate from `sent_count` payments. One payment does not prove a big spender, so an
+    estimate above those of most senders is drawn back to them, by half as much with every further payment.
+    """
+    estimates = estimate_spending(transfers, accounts)
+    high = estimates.agg(F.percentile_approx("estimated_spending", _BIG_SPENDER_PERCENTILE)).scalar()
+    own, doubt = F.col("estimated_spending"), F.pow(0.5, F.col("sent_count") - 1)
+    spending = F.least(own, F.pow(own, 1 - doubt) * F.pow(high, doubt))
+    bounds = estimates.where("known_spending IS NULL").select(
+        "send_id", normal_bound(spending).alias("normal_bound"), "sent_count"
     )
-    return screen_amounts(transfers, stand_ins).select(*transfers.columns, "normal_bound")
+    screened = salted_lookup(transfers, bounds, ["send_id"], "inner")
+    return screened.where(above_profile()).select(*transfers.columns, "normal_bound", "sent_count")

@@ -49,6 +49,11 @@ def misstated_banks(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", "bank").join(claims, "account_id").where("stated_bank != bank")
 
 
+def normal_bound(spending: Column) -> Column:
+    """The most that someone with this typical spending normally pays at once."""
+    return F.greatest(F.lit(1), 2 * spending)
+
+
 def sender_profiles(accounts: DataFrame) -> DataFrame:
     """Per `send_id`: `sender_bank`, `income` and `normal_bound`, the most that the account normally pays.
 
@@ -58,7 +63,7 @@ def sender_profiles(accounts: DataFrame) -> DataFrame:
         F.col("account_id").alias("send_id"),
         F.col("bank").alias("sender_bank"),
         F.when(is_positive("income"), F.col("income")).alias("income"),
-        F.when(is_finite("spending"), F.expr("greatest(1, 2 * spending)")).alias("normal_bound"),
+        F.when(is_finite("spending"), normal_bound(F.col("spending"))).alias("normal_bound"),
     )
 
 
