@@ -1,16 +1,18 @@
 """Network algorithms on shapes that strain them: long chains, hubs and planted communities."""
 
+import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.compare import executed_plan
 from tests.tables import frame, rows_of, transfer
-from txlens.network.communities import communities, flows_between
+from txlens.network.communities import communities, flows_between, levels
 from txlens.network.components import components
 from txlens.network.cycles import payment_cycles
 from txlens.network.links import Links
+from txlens.operators.legs import both_sides
 from txlens.sources import datasets
 
 
@@ -46,6 +48,7 @@ def test_iterations_split_a_hub_and_leave_the_links_in_place(spark, without_broa
         sizes = Counter(rows_of(followed.selectExpr("spark_partition_id() AS task"), "task"))
         assert sizes.total() == 9000 and max(sizes.values()) < 3000
         assert "Exchange" not in executed_plan(followed).partition("InMemoryTableScan")[0]
+    assert not any(os.path.exists(name.removeprefix("file://")) for name in links.table.inputFiles())
 
 
 def test_planted_communities_are_found_despite_a_hub(spark):
@@ -53,16 +56,35 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     towns = [[f"{town}{number}" for number in range(10)] for town in "abcde"]
     links = [tuple(rng.sample(town, 2)) for town in towns for _ in range(150)]
     links += [("hub", user) for town in towns for user in town] + [("a1", "b1"), ("a1", "b1"), ("alone", "alone")]
-    transfers = network(spark, links)
+    kinds = {"a1": "fraud_alert"}
+    transfers = frame(spark, [transfer(*link, 2.5, tx_type=kinds.get(link[0], "transfer")) for link in links])
 
     found = communities(transfers)
     community_of = dict(rows_of(found, "user_id", "community_id"))
     assert all(community_of[user] == town[0] for town in towns for user in town)
     assert rows_of(found.where("user_id = 'alone'"), "community_size", "internal_share") == [(1, None)]
 
-    crossing = Counter((community_of[sender], community_of[receiver]) for sender, receiver in links)
-    flows = rows_of(flows_between(transfers, found), "from_community", "to_community", "tx_count")
-    assert flows == sorted((*pair, count) for pair, count in crossing.items() if pair[0] != pair[1])
+    crossing = defaultdict(list)
+    for link in links:
+        crossing[tuple(map(community_of.get, link))].append(link)
+    flows = flows_between(transfers, found)
+    assert rows_of(flows, *flows.columns) == sorted(
+        (*pair, len(set(own)), len(own), 2.5 * len(own), sum(sender in kinds for sender, _ in own))
+        for pair, own in crossing.items()
+        if pair[0] != pair[1]
+    )
+
+
+def test_modularity_never_falls_and_levels_go_on_until_it_stops_rising(spark):
+    ring = [(f"n{number * 37 % 61}", f"n{(number + 1) * 37 % 61}") for number in range(61)]
+    weighted = both_sides(network(spark, ring)).selectExpr("user_id", "counterparty_id", "1L AS weight")
+    community_of, courses = {user: user for user, _ in ring}, []
+    for groups, course in levels(weighted, resolution=1.0, tolerance=0.0):
+        group_of = dict(rows_of(groups, "user_id", "group_id"))
+        community_of = {user: group_of[node] for user, node in community_of.items()}
+        assert course[-1] == pytest.approx(modularity(ring, community_of))
+        courses.append(course)
+    assert len(courses) > 2 and len(courses[-1]) == 1 and sum(courses, []) == sorted(sum(courses, []))
 
 
 def test_communities_of_a_realistic_network_have_high_modularity(spark, sample_dir):

@@ -4,7 +4,7 @@ This is the Louvain method (Blondel et al., 2008) with parallel moves. It raises
 the links that hubs have to everybody; plain label propagation would merge the whole network through them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +17,23 @@ from txlens.network.edges import all_users
 from txlens.network.links import Links
 from txlens.operators.legs import both_sides
 from txlens.plans.lookup import lookup
-from txlens.plans.scratch import stage
+from txlens.plans.scratch import Staged, stage
 
 _ENDS = ("user_id", "counterparty_id")
 
 
-def communities(transfers: DataFrame, passes: Sequence[int] = (4, 2), resolution: float = 1.0) -> DataFrame:
+def communities(transfers: DataFrame, resolution: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
     """Every user's `community_id` and `community_size`, and the `internal_share` of their transfers.
 
-    Links weigh their number of transfers in both directions; self-transfers are ignored. `passes` gives the
-    number of passes on each level: first users move, then the communities that they have formed. A higher
-    `resolution` gives smaller communities. The result is the same on every run.
+    Links weigh their number of transfers in both directions; self-transfers are ignored. First users move, then
+    the communities that they have formed, and so on until a level adds no more than `tolerance` to modularity,
+    which never falls. A higher `resolution` gives smaller communities. The result is the same on every run.
     """
     dealings = both_sides(transfers.where("send_id != receive_id")).groupBy(*_ENDS).count()
     user_links = stage(dealings.withColumnRenamed("count", "weight")).frame
     members = all_users(transfers).selectExpr("user_id", "user_id AS group_id")
-    links = user_links
-    for count in passes:
-        groups = _move_nodes(links, count, resolution)
+    for groups, _ in levels(user_links, resolution, tolerance):
         members = renamed(members, "group_id", groups)
-        links = renamed(renamed(links, "user_id", groups), "counterparty_id", groups)
-        links = links.groupBy(*_ENDS).agg(F.sum("weight").alias("weight"))
     members = stage(members).frame
 
     sides = renamed(renamed(user_links.selectExpr("*", "user_id AS own"), "own", members), "counterparty_id", members)
@@ -47,40 +43,74 @@ def communities(transfers: DataFrame, passes: Sequence[int] = (4, 2), resolution
     return named_groups(members, "community").join(shares, "user_id", "left")
 
 
-def _move_nodes(weighted: DataFrame, passes: int, resolution: float) -> DataFrame:
-    """Start with every node alone, and let nodes move to the neighbouring group that gains most modularity."""
-    with Links(weighted) as links:
-        strengths = links.table.groupBy("user_id").agg(F.sum("weight").alias("strength"))
-        state = stage(strengths.selectExpr("*", "user_id AS group_id"))
-        penalty = resolution / (state.frame.agg(F.sum("strength")).first()[0] or 1)
-        for number in range(passes):
-            state = state.succeeded_by(_one_pass(links, state.frame, penalty, toward_larger=number % 2 == 0))
-    return state.frame
+def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator[tuple[DataFrame, list[float]]]:
+    """For each level, its nodes' `group_id` and the modularity at its start and after every pass that was kept."""
+    links = Links(weighted)
+    while True:
+        with links:
+            groups, modularities = _move_nodes(links, resolution, tolerance)
+            yield groups, modularities
+            if modularities[-1] - modularities[0] <= tolerance:
+                return
+            merged = renamed(renamed(links.table, "user_id", groups), "counterparty_id", groups)
+            coarser = Links(merged.groupBy(*_ENDS).agg(F.sum("weight").alias("weight")))
+        links = coarser
 
 
-def _one_pass(links: Links, nodes: DataFrame, penalty: float, toward_larger: bool) -> DataFrame:
-    """The nodes after one pass.
+def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[DataFrame, list[float]]:
+    """Start with every node alone, and let nodes move to the neighbouring group that gains most modularity.
 
-    All moves of a pass go toward larger groups, or all toward smaller ones, so that neighbours cannot swap.
+    All moves of a pass go toward larger groups, or all toward smaller ones, so that neighbours cannot swap. Moves
+    made at once can still harm each other, so a pass is kept only if it helps. Two idle passes end the level.
     """
+    total = links.table.agg(F.sum("weight")).first()[0] or 1
+
+    def assessed(nodes: DataFrame) -> tuple[Staged, float]:
+        choices = stage(_choices(links, nodes, resolution / total))
+        # Exact sums, so that the order of the rows cannot decide whether a pass is kept.
+        inside, expected = choices.frame.selectExpr("sum(inside)", "sum(CAST(strength AS decimal(19)) * volume)").first()
+        return choices, (inside or 0) / total - resolution * int(expected or 0) / total**2
+
+    strengths = links.table.groupBy("user_id").agg(F.sum("weight").alias("strength"))
+    state, modularity = assessed(strengths.selectExpr("*", "user_id AS group_id"))
+    modularities, toward_larger, idle_passes = [modularity], True, 0
+    while idle_passes < 2:
+        moves = f"best != group_id AND is_larger = {toward_larger}"
+        idle_passes, toward_larger = idle_passes + 1, not toward_larger
+        if state.frame.where(moves).isEmpty():
+            continue
+        moved = state.frame.selectExpr("user_id", "strength", f"if({moves}, best, group_id) AS group_id")
+        trial, modularity = assessed(moved)
+        if modularity > modularities[-1] + tolerance:
+            idle_passes = 0
+        if modularity > modularities[-1]:
+            state, trial = trial, state
+            modularities.append(modularity)
+        trial.release()
+    return state.frame.select("user_id", "group_id"), modularities
+
+
+def _choices(links: Links, nodes: DataFrame, penalty: float) -> DataFrame:
+    """Each node's weight `inside` its group, that group's `volume`, its `best` group and whether that `is_larger`."""
     volumes = nodes.groupBy("group_id").agg(F.expr("sum(strength) AS volume"))
-    pulls = links.leaving(nodes.select("user_id", "group_id")).where("user_id != counterparty_id")
+    pulls = links.leaving(nodes.select("user_id", "group_id"))
     options = (
-        pulls.selectExpr("counterparty_id AS user_id", "group_id", "weight")
-        .unionByName(nodes.selectExpr("user_id", "group_id", "0L AS weight"))
+        pulls.selectExpr("counterparty_id AS user_id", "group_id", "weight", "user_id = counterparty_id AS is_loop")
+        .unionByName(nodes.selectExpr("user_id", "group_id", "0L AS weight", "false AS is_loop"))
         .groupBy("user_id", "group_id")
-        .agg(F.expr("sum(weight) AS weight"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(if(is_loop, 0, weight)) AS pull"))
     )
     options = lookup(options, volumes, ["group_id"], "inner")
     options = lookup(options, nodes.selectExpr("user_id", "strength", "group_id AS home"), ["user_id"], "inner")
-    gain = f"weight - {penalty}D * strength * (volume - if(group_id = home, strength, 0))"
+    gain = f"pull - {penalty}D * strength * (volume - if(group_id = home, strength, 0))"
     choices = options.groupBy("user_id", "strength", "home").agg(
-        F.expr(f"max(struct({gain}, group_id = home, volume, group_id)) AS best"),
-        F.expr("max(if(group_id = home, volume, NULL)) AS home_volume"),
+        F.expr(f"max(struct({gain}, group_id = home, volume, group_id)) AS top"),
+        F.expr("max(if(group_id = home, volume, NULL)) AS volume"),
+        F.expr("max(if(group_id = home, weight, NULL)) AS inside"),
     )
-    is_larger = "(best.volume > home_volume OR best.volume = home_volume AND best.group_id > home)"
-    chosen = f"if({is_larger} = {toward_larger}, best.group_id, home) AS group_id"
-    return choices.selectExpr("user_id", "strength", chosen)
+    is_larger = "top.volume > volume OR top.volume = volume AND top.group_id > home AS is_larger"
+    kept = ("user_id", "strength", "inside", "volume")
+    return choices.selectExpr(*kept, "home AS group_id", "top.group_id AS best", is_larger)
 
 
 def flows_between(transfers: DataFrame, members: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ _SOURCE = ["user_id"]
 class Links:
     """Links from `user_id` to `counterparty_id`, laid out once so that iterations never shuffle them.
 
-    Use it as a context manager, which frees the cached layout at the end.
+    Use it as a context manager, which frees the table and its cached layout at the end.
     """
 
     def __init__(self, links: DataFrame) -> None:
-        self.table = stage(links).frame
+        self._staged = stage(links)
+        self.table = self._staged.frame
 
     def __enter__(self) -> Self:
         return self
@@ -28,6 +29,7 @@ class Links:
     def __exit__(self, *_: object) -> None:
         if "_partitioned" in vars(self):
             self._partitioned.unpersist()
+        self._staged.release()
 
     @cached_property
     def _hubs(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """How far fraud reaches through the network."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,29 @@ from txlens.functions.messages import is_fraud
 from txlens.functions.money import is_positive
 from txlens.network.edges import all_users
 from txlens.network.links import Links
+from txlens.plans.lookup import lookup
 from txlens.plans.scratch import stage
 
 _AS_LINK = ("send_id AS user_id", "receive_id AS counterparty_id")
 
 
-def _spread_least(links: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame:
+def _spread_least(links: DataFrame, seeds: DataFrame, offer: Column, is_spent: Column | None = None) -> DataFrame:
     """The least `label` that reaches each user from the `seeds`.
 
     `offer` is the label that a link passes on, or null for none, given its source's `label`. Only users whose
-    label has just improved make offers, until there are none.
+    label has just improved make offers, until there are none. `is_spent` tells, given its target's `label`, that
+    a link can never improve on it. Such links are dropped whenever the number of steps has doubled.
     """
-    with Links(links) as network:
-        state = stage(seeds.selectExpr("user_id", "label", "true AS improved"))
+    with ExitStack() as tables:
+        network = tables.enter_context(Links(links))
+        state, steps = stage(seeds.selectExpr("user_id", "label", "true AS improved")), 0
         while not (improved := state.frame.where("improved")).isEmpty():
+            if is_spent is not None and steps.bit_count() == 1:
+                targets = state.frame.selectExpr("user_id AS counterparty_id", "label")
+                useful = lookup(network.table, targets, ["counterparty_id"]).where(~is_spent.eqNullSafe(True))
+                with tables.pop_all():
+                    network = tables.enter_context(Links(useful.drop("label")))
+            steps += 1
             offers = network.leaving(improved).select(F.col("counterparty_id").alias("user_id"), offer.alias("offer"))
             merged = (
                 state.frame.unionByName(offers.where("offer IS NOT NULL"), allowMissingColumns=True)
@@ -55,7 +66,10 @@ def trace_flagged_funds(transfers: DataFrame) -> DataFrame:
     alerted = used.where(is_fraud()).groupBy(F.col("receive_id").alias("user_id"))
     seeds = alerted.agg(F.min("event_time").alias("label"))
     reached = _spread_least(
-        used.selectExpr(*_AS_LINK, "event_time"), seeds, offer=F.expr("if(event_time >= label, event_time, NULL)")
+        used.selectExpr(*_AS_LINK, "event_time").distinct(),
+        seeds,
+        offer=F.expr("if(event_time >= label, event_time, NULL)"),
+        is_spent=F.expr("event_time >= label"),
     )
     return reached.join(seeds.withColumnRenamed("label", "alerted_at"), "user_id", "left").selectExpr(
         "user_id", "label AS reached_at", "alerted_at <=> label AS direct"
