@@ -3,11 +3,13 @@
 import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
+from unittest.mock import patch
 
 import pytest
 
 from tests.tables import at, frame, rows_of
 from txlens.model import ACCOUNT_SCHEMA, ORDER_SCHEMA
+from txlens.operators import settlement
 from txlens.operators.settlement import settle_orders
 from txlens.sources import datasets
 
@@ -68,3 +70,12 @@ def test_a_busy_account_that_runs_dry_is_replayed_in_chunks(spark, without_broad
     payments = [(*rng.choice([(0, 1), (0, 2), (0, 3), (1, 0)]), float(rng.randint(1, 20))) for _ in range(200)]
     statuses = check(*backlog(spark, [500.0, 9000.0, 0.0, 0.0], payments), chunk_rows=40)
     assert statuses.count("no_funds") > 20
+
+
+@pytest.mark.parametrize(("chunk_rows", "most_passes"), [(50_000, 3), (1000, 9)])
+def test_passes_do_not_grow_with_a_retry_loop_or_a_chain_of_refusals(spark, chunk_rows, most_passes):
+    retries = [(number % 2, 1 - number % 2, 5.0) for number in range(2000)]
+    chain = [(number, number + 1, 5.0) for number in range(2, 30)]
+    with patch.object(settlement, "_replay", wraps=settlement._replay) as replay:
+        statuses = check(*backlog(spark, [0.0] * 31, retries + chain), chunk_rows=chunk_rows)
+    assert set(statuses) == {"no_funds"} and replay.call_count <= most_passes

@@ -1,10 +1,14 @@
 """The funds check for a backlog of payment orders.
 
-Deciding orders one by one is sequential: a refusal leaves the payee short, who may then be refused too. To
-spread the work, all orders are first presumed accepted. Every account then replays its own debits and
-credits, and accounts that are party to a changed decision replay again until nothing changes. Each pass
-puts at least the earliest wrong decision right, so the outcome is exactly the sequential one. The number of
-passes is the length of the longest chain of refusals that cause one another, not the number of orders.
+Deciding orders one by one is sequential: a refusal leaves the payee short, who may then be refused too. But an
+account whose opening balance covers all its orders passes no refusal on. The others are joined into *circles*
+by the orders among them, and a circle is replayed as one, so that any chain of refusals is followed to its end
+in a single pass. Every other account is a circle of its own.
+
+A large circle or busy account is cut into time slices that are replayed in parallel, each presuming the
+decisions of the earlier ones. Circles with a changed decision replay until nothing changes. Each pass puts at
+least one more slice right, so the outcome is exactly the sequential one, and the passes are bounded by the
+slices, not by the orders.
 """
 
 from collections.abc import Iterator
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.money import is_positive, to_cents
+from txlens.network.components import connected_groups
 from txlens.plans.lookup import lookup
 from txlens.plans.running import CHUNK, IS_SPLIT, balanced_chunks
 from txlens.plans.scratch import stage
@@ -27,10 +32,11 @@ _BEYOND_ANY_BALANCE = 9e16
 def settle_orders(orders: DataFrame, accounts: DataFrame, chunk_rows: int = 50_000) -> DataFrame:
     """The `status` of each order ('accepted', 'no_funds' or 'invalid') and the payer's `prior_cents`.
 
-    Busy accounts are replayed in parallel chunks that average at least `chunk_rows` entries. Larger chunks
-    need fewer passes when such an account keeps running out of funds.
+    Time slices average at least `chunk_rows` entries. Larger ones need fewer passes when a large circle keeps
+    running out of funds.
     """
-    entries = balanced_chunks(_entries(orders, accounts), ["account_no"], _ORDER, chunk_rows)
+    valid = stage(_valid_orders(orders, accounts))
+    entries = valid.succeeded_by(balanced_chunks(_entries(valid.frame), ["circle"], _ORDER, chunk_rows)).frame
     decided = _replay(entries, _find_refusals(entries)).select("order_id", "refused", "prior_cents")
     return orders.join(decided, "order_id", "left").selectExpr(
         "order_id",
@@ -39,34 +45,49 @@ def settle_orders(orders: DataFrame, accounts: DataFrame, chunk_rows: int = 50_0
     )
 
 
-def _entries(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A debit (negative `change`) and a credit for every valid order, with the account's opening balance."""
+def _valid_orders(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The valid orders with their `cents` and the opening balances of both parties."""
     cents = F.when(is_positive("amount"), to_cents(F.least("amount", F.lit(_BEYOND_ANY_BALANCE))))
     valid = orders.withColumn("cents", cents).where("cents > 0 AND send_no != receive_no")
     opening = F.coalesce(to_cents("opening_balance"), F.lit(0))
     for role in ("send", "receive"):
         party = accounts.select(F.col("account_no").alias(f"{role}_no"), opening.alias(f"{role}_opening"))
         valid = lookup(valid, party, [f"{role}_no"], "inner")
+    return valid.drop("amount", "tx_type")
+
+
+def _entries(valid: DataFrame) -> DataFrame:
+    """A debit (negative `change`) and a credit for every order, with the account's opening balance and circle."""
+    needs = valid.groupBy("send_no", "send_opening").agg(F.expr("sum(CAST(cents AS decimal(19))) AS needed"))
+    short = stage(needs.where("needed > send_opening").select("send_no"))
+    doubtful = lookup(valid, short.frame, ["send_no"], "left_semi")
+    links = lookup(doubtful, short.frame.toDF("receive_no"), ["receive_no"], "left_semi")
+    circles = connected_groups(links.selectExpr("send_no AS send_id", "receive_no AS receive_id"))
+    short.release()
+    for role in ("send", "receive"):
+        valid = lookup(valid, circles.selectExpr(f"user_id AS {role}_no", "group_id"), [f"{role}_no"])
+        valid = valid.withColumn(f"{role}_circle", F.coalesce("group_id", f"{role}_no")).drop("group_id")
     return valid.selectExpr(
         *_ORDER,
-        """stack(2, send_no, receive_no, send_opening, -cents, receive_no, send_no, receive_opening, cents)
-           AS (account_no, other_no, opening, change)""",
+        """stack(2, send_no, send_circle, receive_circle, send_opening, -cents,
+                    receive_no, receive_circle, send_circle, receive_opening, cents)
+           AS (account_no, circle, other_circle, opening, change)""",
     )
 
 
 def _find_refusals(entries: DataFrame) -> DataFrame:
     """`order_id` and the final `refused` of every order that was refused in some pass."""
-    columns = ("order_id", "account_no", "other_no", "refused")
+    columns = ("order_id", "circle", "other_circle", "refused")
     decisions = stage(_replay(entries, None).where("refused").selectExpr(*columns, "true AS changed"))
     while not decisions.frame.where("changed").isEmpty():
         known = decisions.frame
-        parties = known.where("changed").selectExpr("explode(array(account_no, other_no)) AS account_no")
-        affected = lookup(entries, parties.distinct(), ["account_no"], "left_semi")
+        parties = known.where("changed").selectExpr("explode(array(circle, other_circle)) AS circle")
+        affected = lookup(entries, parties.distinct(), ["circle"], "left_semi")
         flipped = _replay(affected, known).where("refused != presumed_refused")
         revised = (
             flipped.selectExpr(*columns, "true AS changed")
             .unionByName(known.selectExpr(*columns, "false AS changed"))
-            .groupBy("order_id", "account_no", "other_no")
+            .groupBy("order_id", "circle", "other_circle")
             .agg(F.expr("max_by(refused, changed) AS refused"), F.expr("max(changed) AS changed"))
         )
         decisions = decisions.succeeded_by(revised)
@@ -74,7 +95,7 @@ def _find_refusals(entries: DataFrame) -> DataFrame:
 
 
 def _replay(entries: DataFrame, decisions: DataFrame | None) -> DataFrame:
-    """Decide every debit anew, presuming `decisions` for credits and for the account's earlier chunks."""
+    """Decide every debit anew, presuming `decisions` for earlier slices and for credits from other circles."""
     if decisions is None:
         presumed = entries.withColumn("presumed_refused", F.lit(False))
     else:
@@ -92,23 +113,26 @@ def _replay(entries: DataFrame, decisions: DataFrame | None) -> DataFrame:
     statements = (
         presumed.join(carried, ["account_no", CHUNK], "left")
         .withColumn("opening", F.expr("opening + coalesce(carried, 0)"))
-        .repartition("account_no", CHUNK)
-        .sortWithinPartitions("account_no", CHUNK, *_ORDER)
-        .select("account_no", CHUNK, "opening", "change", "presumed_refused", "order_id", "other_no")
+        .repartition("circle", CHUNK)
+        .sortWithinPartitions("circle", CHUNK, *_ORDER, "change")
+        .select("circle", CHUNK, "order_id", "account_no", "opening", "change", "presumed_refused", "other_circle")
     )
 
     # Defined here so that it is pickled by value, and executors need no copy of this package.
     def with_prior_balance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        statement, balance = None, 0
+        time_slice, balances, last_debit, is_booked = None, {}, None, False
         for batch in batches:
-            priors = []
-            for account, chunk, opening, change, refused in zip(*(c.to_pylist() for c in batch.columns[:5])):
-                if (account, chunk) != statement:
-                    statement, balance = (account, chunk), opening
-                priors.append(balance)
-                is_booked = balance + change >= 0 if change < 0 else not refused
+            priors, columns = [], (column.to_pylist() for column in batch.columns[:7])
+            for circle, chunk, order, account, opening, change, refused in zip(*columns):
+                if (circle, chunk) != time_slice:
+                    time_slice, balances, last_debit = (circle, chunk), {}, None
+                priors.append(balances.setdefault(account, opening))
+                if change < 0:
+                    last_debit, is_booked = order, balances[account] + change >= 0
+                elif order != last_debit:
+                    is_booked = not refused
                 if is_booked:
-                    balance += change
+                    balances[account] += change
             yield batch.append_column("prior_cents", pa.array(priors, pa.int64()))
 
     replayed = statements.mapInArrow(with_prior_balance, f"{statements.schema.toDDL()}, prior_cents bigint")
