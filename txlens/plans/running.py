@@ -6,6 +6,7 @@ chunk is scanned alone, and a small table of chunk totals tells it what the othe
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def with_running(
     over the whole key. Each maps the new column's name to its input; sums are of integers and start at 0.
 
     `chunk` is for callers who know an expression that never falls along `order` and whose every value has a
-    bounded number of rows. Without one, chunks are fitted to the data, which takes a pass over it at once.
+    bounded number of rows. Without one, chunks are fitted to the data, which takes two light passes at once.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     if chunk is None:
@@ -84,34 +85,48 @@ def balanced_chunks(
 ) -> DataFrame:
     """Add `CHUNK`, which numbers ranges of similar size along `order`, and `IS_SPLIT` for keys with several.
 
-    Cuts are made after randomly chosen rows. They fall wherever the rows are, and so split a hot key, a
-    crowded instant and even a mass of exact copies. Their number is bounded by the shuffle width, and chunks
-    average at least `min_rows` rows. Staging the rows makes each one's chunk the same in every pass and retry.
+    Cuts are made at the values of randomly chosen rows. They fall wherever the rows are, and so split a hot key
+    or a crowded instant. Their number is bounded by the shuffle width, and chunks average at least `min_rows`
+    rows. A row's chunk follows from its values, so it is the same in every pass and retry. Only a mass of tied
+    rows, which has drawn several cuts, is dealt out by position and therefore staged.
     """
-    min_rows = min_rows or min_chunk_rows(rows)
-    staged = stage(rows.withColumn("_row", F.monotonically_increasing_id())).frame
-    row_count = staged.count()
-    cut_count = min(_CHUNKS_PER_PARTITION * shuffle_width(rows), row_count // min_rows) - 1
+    row_count = rows.count()
+    cut_count = min(_CHUNKS_PER_PARTITION * shuffle_width(rows), row_count // (min_rows or min_chunk_rows(rows))) - 1
     if cut_count < 1:
-        return staged.selectExpr("* EXCEPT (_row)", f"0 AS {CHUNK}", f"false AS {IS_SPLIT}")
+        return rows.selectExpr("*", f"0 AS {CHUNK}", f"false AS {IS_SPLIT}")
 
     # Any order of the keys will do, and their hash is the cheapest to compare.
     key = F.xxhash64(F.lit(0), *keys)
-    ranks = (as_column(part).alias(f"rank{index}") for index, part in enumerate([*order, "_row"]))
-    position = F.struct(key.alias("key"), *ranks)
-    chosen = staged.sample(cut_count / row_count, seed=0)
-    cuts = chosen.agg(F.sort_array(F.collect_list(position)).alias("cuts")).toArrow()
+    position = F.struct(key.alias("key"), *(as_column(part).alias(f"rank{index}") for index, part in enumerate(order)))
+    chosen = rows.select(position.alias("cut")).sample(cut_count / row_count, seed=0)
+    cuts = chosen.agg(F.sort_array(F.collect_list("cut")).alias("cuts")).toArrow()
     cut_keys = cuts["cuts"][0].values.field("key").to_pylist()
-    cut_list = rows.sparkSession.createDataFrame(cuts).scalar()
+    cut_table = rows.sparkSession.createDataFrame(cuts)
+    cut_list = cut_table.scalar()
 
-    chunked = staged.withColumn("_key", key).selectExpr(
+    chunked = rows.withColumn("_key", key).selectExpr(
         "*", f"0 AS {CHUNK}", f"_key IN ({', '.join(map(str, sorted(set(cut_keys)) or [0]))}) AS {IS_SPLIT}"
     )
     chunked = chunked.withColumn("_position", F.when(F.col(IS_SPLIT), position))
+    numbered = cut_table.select(F.posexplode("cuts").alias(CHUNK, "_position"))
+    masses = numbered.groupBy("_position").agg(F.min(CHUNK).alias(CHUNK), F.count("*").alias("_cuts")).where("_cuts > 1")
+    dealt = None
+    if _has_repeats(cuts["cuts"][0].values):
+        # There are fewer masses than cuts, so they can be broadcast.
+        tied = chunked.drop(CHUNK).join(F.broadcast(masses), "_position")
+        turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_cuts").cast("int")
+        dealt = stage(tied.withColumn(CHUNK, F.col(CHUNK) + turn).drop("_cuts")).frame
+        chunked = chunked.join(F.broadcast(masses), "_position", "left_anti")
+
     # A binary search for the number of cuts before each row of a split key, with one projection per step.
     current, own = F.col(CHUNK), F.col("_position")
     for power in reversed(range(len(cut_keys).bit_length())):
         further = current + 2**power
         is_past = own > F.try_element_at(cut_list, further)
         chunked = chunked.withColumn(CHUNK, F.when(is_past, further).otherwise(current))
-    return chunked.drop("_key", "_position", "_row")
+    return (chunked if dealt is None else chunked.unionByName(dealt)).drop("_key", "_position")
+
+
+def _has_repeats(cuts: pa.StructArray) -> bool:
+    table = pa.Table.from_struct_array(cuts)
+    return table.group_by(table.column_names).aggregate([]).num_rows < table.num_rows
