@@ -1,7 +1,10 @@
 """The reusable plans give the results of their naive forms, and stay balanced under skew."""
 
+import math
 import os
+import random
 import tempfile
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -13,7 +16,7 @@ from tests.tables import INF, NAN, at, frame, rows_of, transfer
 from txlens.model import SEVEN_DAYS, THREE_HOURS, WindowSpec
 from txlens.operators.ingest import decode_transfers
 from txlens.operators.legs import both_sides, to_legs
-from txlens.operators.windows import WINDOW_COLUMNS, window_metrics
+from txlens.operators.windows import WINDOW_COLUMNS, collapse_snapshots, window_metrics
 from txlens.plans.concurrent import run_together
 from txlens.plans.lookup import hot_keys, lookup, salted_lookup
 from txlens.plans.quantiles import exact_percentile
@@ -55,6 +58,13 @@ def test_chunks_split_a_hot_key_and_a_mass_of_copies(skewed):
     assert total == ROWS and largest < ROWS / 8
 
 
+def test_only_masses_of_ties_are_staged(spark, skewed):
+    distinct = spark.range(ROWS).selectExpr("0 AS key", "id AS position")
+    assert balanced_chunks(distinct, ["key"], ["position"]).inputFiles() == []
+    staged = spark.read.parquet(*balanced_chunks(skewed, ["key"], ["position"]).inputFiles())
+    assert ROWS / 3 <= staged.count() < ROWS / 3 + 100
+
+
 def test_thousands_of_cuts_on_a_wide_cluster(configure, skewed):
     configure("spark.sql.shuffle.partitions", "2000")
     chunked = balanced_chunks(skewed, ["key"], ["position"], min_rows=1)
@@ -143,6 +153,30 @@ def test_extreme_amounts_leave_no_trace_in_later_windows(spark):
     assert [totals[at(hours=hour)] for hour in (-2, 4, 4.5, 5, 7)] == [1e300, -INF, 0.1, 0.3, 0.2]
 
 
+def test_amounts_of_any_magnitude_add_up_as_in_each_window_alone(spark):
+    rng = random.Random(1)
+    rows = [transfer("a", "b", amount, at(hours=hour)) for hour, amount in ((0, 1e35), (1, 1e15), (720, 0.125))]
+    for _ in range(1500):
+        amount = rng.choice([round(rng.uniform(0, 99), 2), rng.random() * 10 ** rng.randint(-30, 60)])
+        rows.append(transfer(f"u{rng.randrange(40)}", "b", amount, at(minutes=rng.randrange(3000))))
+    expected = defaultdict(list)
+    for row in rows:
+        last = row["event_time"] - (row["event_time"] - at()) % THREE_HOURS.slide
+        for back in range(6):
+            expected[row["send_id"], last - back * THREE_HOURS.slide].append(row["amount"])
+    sent = window_metrics(frame(spark, rows), THREE_HOURS).where("direction = 'sent'")
+    totals = {(user, start): total for user, start, total in rows_of(sent, "user_id", "window_start", "total_amount")}
+    assert (totals["a", at(hours=1)], totals["a", at(hours=720)]) == (1e15, 0.125)
+    assert totals == pytest.approx({key: math.fsum(amounts) for key, amounts in expected.items()}, rel=1e-12, abs=0)
+
+
+def test_overlapping_snapshots_collapse_to_each_windows_newest_row(spark):
+    columns = ("user_id", "direction", "window_end", "processed_at", "total_amount")
+    pooled = [("a", "sent", 1, 5, 1.0), ("a", "sent", 1, 7, None), ("a", "sent", 2, 5, 3.0), ("a", "received", 1, 6, 4.0)]
+    collapsed = collapse_snapshots(spark.createDataFrame([*pooled, pooled[0]], columns).coalesce(2))
+    assert rows_of(collapsed, *columns, "versions") == [(*pooled[3], 1), (*pooled[1], 3), (*pooled[2], 1)]
+
+
 def test_windows_are_expanded_only_after_the_last_shuffle(spark, awkward_dir):
     plan = executed_plan(window_metrics(datasets.history(spark, awkward_dir), SEVEN_DAYS))
     assert plan.index("explode(sequence") < plan.index("Exchange")

@@ -22,17 +22,8 @@ from txlens.model import WindowSpec
 SPEC = ("window_label", "_length", "_slide")
 _PANE = (*SPEC, "_first", "_last")
 
-# A double cannot be taken out of a running sum again if it is NaN, infinite or huge. So a pane's `value` is
-# split into parts that can: its whole part, any finite rest, and markers for what else it holds.
-_VALUE_PARTS = {
-    "_whole": "_whole",
-    "_rest": "if(abs(value) < double('inf'), value - _whole, 0)",
-    "_rests": "if(value = _whole, 0, 1)",
-    "_above": "if(value >= double('inf'), 1, 0)",
-    "_below": "if(-value >= double('inf'), 1, 0)",
-}
-_VALUE = """if(_above > 0, double('inf'), 0) + if(_below > 0, double('-inf'), 0)
-            + _whole + if(_rests > 0, _rest, 0)"""
+# Only integers can be taken out of a running sum again without a trace. The bound keeps their sum from overflowing.
+_IS_WHOLE = f"value = rint(value) AND abs(value) < {2**44}"
 
 
 def for_each_spec(rows: DataFrame, specs: Sequence[WindowSpec]) -> DataFrame:
@@ -66,6 +57,8 @@ def to_panes(
 ) -> DataFrame:
     """Per key, pane of `event_time` and spec: the `row_count`, the `sums`, and the windows `_first` to `_last`.
 
+    Rows that stand for several each can bring their own `row_count` among the `sums`.
+
     `gained` is 1 where the pane brings its key into the sliding window, and `lost` where the key leaves with
     it. Added up over the members of a set, they give the set's exact size without ever collecting it.
     """
@@ -80,7 +73,7 @@ def to_panes(
             covered = covered.where(f"pmod({at}, {slide}) < {length}")
     # Panes begin at every window edge of every spec, so that all specs share one aggregate and one sort.
     panes = covered.groupBy(*keys, F.expr(f"greatest({', '.join(edges)}) AS _at")).agg(
-        F.expr("count(1) AS row_count"), *(F.sum(value).alias(name) for name, value in sums.items())
+        *(F.sum(value).alias(name) for name, value in {"row_count": F.lit(1), **sums}.items())
     )
     in_order = per_key(*keys).orderBy("_at")
     linked = panes.withColumns({"_before": F.lag("_at").over(in_order), "_after": F.lead("_at").over(in_order)})
@@ -108,30 +101,31 @@ def to_steps(panes: DataFrame) -> DataFrame:
 def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
     """One row per run of equal, non-empty windows, which start from `_start` to `_last_start`.
 
-    A run has the number of `members` and the sums of the panes' `row_count`, of their integer `counters` and,
-    if they have one, of their double `value`.
+    A run has the number of `members` and the sums of the panes' `row_count`, of their integer `counters` and
+    of their double `value`, if any. The rare pane whose value is fractional, huge or not finite stays out of the
+    running sum. It takes a step into each of its windows and is added there, so it cannot affect other windows.
     """
-    changes = {name: f"_sign * {name}" for name in ("row_count", *counters)}
-    changes["members"] = "if(_sign > 0, gained, -lost)"
-    results = list(changes)
-    # Shuffling the panes before they are doubled into steps moves half the rows.
-    steps = to_steps(panes.repartition(*keys))
-    if "value" in panes.columns:
-        steps = steps.selectExpr("*", f"if(abs(value) < {2**53}, CAST(value AS bigint), 0) AS _whole")
-        changes |= {name: f"_sign * {part}" for name, part in _VALUE_PARTS.items()}
-        results.append(f"{_VALUE} AS value")
+    panes = panes if "value" in panes.columns else panes.withColumn("value", F.lit(0.0))
+    starts = f"if({_IS_WHOLE}, array(_first, _last + _slide), sequence(_first, _last + _slide, _slide))"
+    # Shuffling the panes before they become steps moves half the rows at most.
+    steps = panes.repartition(*keys).selectExpr("*", f"explode({starts}) AS _start")
+    sign = "CASE WHEN _start = _first THEN 1 WHEN _start > _last THEN -1 ELSE 0 END"
+    changes = {name: f"{sign} * {name}" for name in ("row_count", *counters)}
+    changes["members"] = f"{sign} * if(_start = _first, gained, lost)"
 
     in_order = per_key(*keys, "window_label").orderBy("_start")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    so_far, here = in_order.rowsBetween(Window.unboundedPreceding, 0), in_order.rangeBetween(0, 0)
     states = steps.select(
         *SPEC,
         *keys,
         "_start",
         F.lead("_start").over(in_order).alias("_next"),
         *(F.expr(f"sum({change})").over(so_far).alias(name) for name, change in changes.items()),
+        F.expr(f"sum(if({_IS_WHOLE}, {sign} * CAST(value AS bigint), 0))").over(so_far).alias("_whole"),
+        F.expr(f"sum(if({_IS_WHOLE} OR _start > _last, 0, value))").over(here).alias("_rest"),
     )
     return states.where("row_count > 0 AND _next > _start").selectExpr(
-        *SPEC, *keys, "_start", "_next - _slide AS _last_start", *results
+        *SPEC, *keys, "_start", "_next - _slide AS _last_start", *changes, "_whole + _rest AS value"
     )
 
 
