@@ -69,14 +69,9 @@ def start_dedupe(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     # `dropDuplicates` would shuffle every copy to one task. An aggregate collapses copies where they are
     # read, and the batch's timestamp, which a replay keeps, tells first sightings from later ones.
     transfers = decode_transfers(job.records(spark)).withColumn("batch_time", F.current_timestamp())
-    # Look-alikes without an id are grouped only within one input partition, and are restored below.
-    apart = F.expr("if(tx_id IS NULL, struct(batch_time, spark_partition_id()), NULL)")
-    sightings = transfers.withColumn("apart", apart).groupBy(*TRANSFER_CORE, "apart").agg(
-        F.expr("min(batch_time) = max(batch_time) AS is_new"), F.expr("count(1) AS copies")
+    sightings = transfers.where("tx_id IS NOT NULL").groupBy(*TRANSFER_CORE).agg(
+        F.expr("min(batch_time) = max(batch_time) AS is_new")
     )
-
-    def append_new(seen: DataFrame, batch_id: int) -> None:
-        repeats = "explode(sequence(1, if(tx_id IS NULL, copies, 1)))"
-        unique.append(seen.where("is_new").selectExpr(*TRANSFER_CORE, repeats), batch_id)
-
-    return job.run(sightings, append_new, [unique], "update")
+    # Transfers without an id can never match, so they pass beside the state.
+    unidentified = transfers.where("tx_id IS NULL").select(*TRANSFER_CORE)
+    return job.run(sightings.where("is_new").drop("is_new").union(unidentified), unique.append, [unique], "update")
