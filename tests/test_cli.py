@@ -1,5 +1,7 @@
 """The command line, from publishing orders to reading the dashboard."""
 
+from unittest.mock import patch
+
 import pytest
 
 from txlens.cli import catalogue, main
@@ -56,9 +58,44 @@ def test_each_standalone_stream_stores_its_table(spark, run, awkward_dir, tmp_pa
     assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / table)).count() > 0
 
 
-def test_backfill_prints_control_totals(run, awkward_dir, tmp_path, capsys):
+def test_backfill_restate_and_export_report_on_their_tables(run, awkward_dir, tmp_path, capsys):
     run("backfill", history=f"{awkward_dir}/tx_history.parquet", output=tmp_path)
     assert "windowed_3mo" in capsys.readouterr().out
+    run("restate", output=tmp_path)
+    assert "updated" in capsys.readouterr().out
+    run("export", output=tmp_path, target=tmp_path / "export")
+    assert "windowed_3mo" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-late-windows", "windowed_3h"),
+        ("stream-stateful-windows", "windowed_3h"),
+        ("stream-recent-users", "recent_users"),
+    ],
+)
+def test_the_streams_without_inputs_store_their_table(spark, run, awkward_dir, tmp_path, command, table):
+    feed = {"folder": f"{awkward_dir}/feed_records.parquet", "format": "parquet"}
+    run(command, "--once", output=tmp_path, checkpoint=tmp_path / "checkpoint", **feed)
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / table)).count() > 0
+
+
+def test_the_upkeep_commands_leave_their_tables(spark, run, awkward_dir, tmp_path):
+    history, records = f"{awkward_dir}/tx_history.parquet", f"{awkward_dir}/feed_records.parquet"
+    run("compact", history=history, target=tmp_path / "compact")
+    run("repair", history=history, target=tmp_path / "repair")
+    run("quarantine", records=records, target=tmp_path / "quarantine")
+    run("merge", history=history, records=records, target=tmp_path)
+    run("archive", history=history, archive=tmp_path / "archive", days=5)
+    for table in ("compact", "repair", "quarantine", "merged_history", "archive/*/live", "archive/*/archived"):
+        assert spark.read.parquet(str(tmp_path / table)).count() > 0
+
+
+def test_connectors_and_settings_reach_the_session(awkward_dir):
+    with patch("txlens.cli.build_session") as build:
+        main(["--packages=a:b:1", "--conf", "x=y=z", "query", "transfer_legs", f"--data={awkward_dir}"])
+    assert build.call_args.args[2] == {"spark.jars.packages": "a:b:1", "x": "y=z"}
 
 
 def test_a_query_can_be_saved(spark, run, awkward_dir, tmp_path):

@@ -2,15 +2,19 @@
 
 from dataclasses import fields
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.tables import at, rows_of, transfer, write_tables
+from tests.tables import NAN, at, frame, rows_of, transfer, write_tables
 from txlens.jobs import upkeep
+from txlens.jobs.archive import Archive
 from txlens.jobs.backfill import backfill, control_totals
 from txlens.jobs.dashboard import load_dashboard
-from txlens.jobs.results import LifetimeTable, WindowTable
-from txlens.model import SEVEN_DAYS
+from txlens.jobs.export import export_tables
+from txlens.jobs.restate import withdraw_repeats
+from txlens.jobs.results import LifetimeTable, ResultTables, SlidingWindows
+from txlens.model import SEVEN_DAYS, THREE_HOURS
 from txlens.operators.lifetime import lifetime_metrics
 from txlens.operators.windows import window_metrics
 from txlens.sources import datasets
@@ -28,6 +32,10 @@ def test_a_second_backfill_leaves_no_stale_row_and_feeds_the_dashboard(spark, tm
     assert all(table.read().where("processed_at IS NULL").isEmpty() for table in tables.metrics)
 
     panels = load_dashboard(spark, output, clock=F.lit(at(seconds=5)))
+    # The panels outlive further triggers of the job that wrote their tables.
+    for batch_id in range(3):
+        for table in (tables.recent_activity, tables.recent_users, tables.lifetime):
+            table.replace(table.read().limit(0), batch_id)
     assert rows_of(panels.activity, "tx_id", "anomaly") == [("t", "HIGH")]
     assert rows_of(panels.users, "user_id") == [("a",), ("b",)]
     assert rows_of(panels.summary, "user_id", "7d_sent_avg") == [("a", 2.0), ("b", None)]
@@ -42,12 +50,12 @@ def test_the_dashboard_is_empty_before_the_monitor_has_written(spark, tmp_path):
 
 def test_folding_in_batches_equals_rebuilding_and_repeats_change_nothing(spark, awkward_dir, tmp_path):
     history = datasets.history(spark, awkward_dir)
-    lifetime, weekly = LifetimeTable(spark, str(tmp_path)), WindowTable(spark, str(tmp_path), SEVEN_DAYS)
+    lifetime, weekly = LifetimeTable(spark, str(tmp_path)), SlidingWindows(spark, str(tmp_path), [SEVEN_DAYS])
     for batch_id in (2, 7, 7, 20, 3, 20):
         lifetime.catch_up(history, batch_id)
         weekly.catch_up(history, batch_id)
     assert_same_rows(lifetime.read().drop("processed_at"), lifetime_metrics(history))
-    assert_same_rows(weekly.read().drop("processed_at"), window_metrics(history, SEVEN_DAYS))
+    assert_same_rows(weekly.tables[0].read().drop("processed_at"), window_metrics(history, SEVEN_DAYS))
 
 
 def test_the_lifetime_fold_needs_only_the_new_batch_and_survives_a_crash_between_its_writes(
@@ -86,3 +94,46 @@ def test_compaction_keeps_every_row_in_one_file_per_quiet_day(spark, awkward_dir
     assert_same_rows(compacted.drop("event_day"), history)
     files = {day.name: len(list(day.glob("*.parquet"))) for day in (tmp_path / "compact").glob("event_day=*")}
     assert "event_day=undated" in files and set(files.values()) == {1}
+
+
+def test_an_export_is_plain_parquet_of_one_finished_batch_and_replaces_the_last(spark, tmp_path):
+    output, target = str(tmp_path / "output"), tmp_path / "export"
+    backfill(spark, datasets.history_path(write_tables(tmp_path / "data", history=[transfer("a", "b", 2.0)])), output)
+    tables, arrived = ResultTables(spark, output), frame(spark, [transfer("a", "b", 3.0)])
+    for metrics, total in ((tables.lifetime, 2.0), (tables.sliding, 5.0)):
+        metrics.advance(arrived, 0)
+        manifest = export_tables(spark, output, str(target))
+        assert pq.read_table(target / "lifetime")["total_amount"].to_pylist() == [total] * 2
+        assert pq.read_table(target / "windowed_3h")["total_amount"].to_pylist() == [total] * 12
+        assert rows_of(manifest.where("end_day = 'all'"), "table_name", "amount_sum") == [("lifetime", 2 * total)]
+    assert pq.read_table(target / "recent_users").column_names == ["user_id", "last_seen"]
+
+
+def test_archiving_again_from_either_history_counts_nothing_twice(spark, awkward_dir, tmp_path):
+    history, archive = datasets.history(spark, awkward_dir), Archive(spark, str(tmp_path))
+    assert archive.take_from(history, kept_days=10) == archive.take_from(history, kept_days=10)
+    first = archive.archived().count()
+    late = frame(spark, [transfer("a", "b", time=at(days=-900), batch_id=99)])
+    archive.take_from(archive.live().union(late), kept_days=10)
+    assert archive.archived().count() == first + 1 > 1
+    archive.take_from(history.union(late), kept_days=0)
+    assert_same_rows(archive.archived().union(archive.live()), history.union(late))
+    metrics = archive.lifetime_metrics().drop("archived_count", "live_count")
+    assert_same_rows(metrics, lifetime_metrics(history.union(late)).select(*metrics.columns))
+
+
+def test_restated_tables_equal_those_of_the_kept_rows_and_can_be_continued(spark, tmp_path):
+    kept = [transfer("a", "b", 2.0, tx_id="t"), transfer("c", "d"), transfer("c", "d")]
+    repeats = [kept[0], transfer("a", "z", NAN, at(hours=1), tx_id="t", batch_id=1)]
+    data_dir = write_tables(tmp_path / "data", history=kept + repeats)
+    tables = backfill(spark, datasets.history_path(data_dir), str(tmp_path / "output"), specs=[THREE_HOURS])
+    changes = withdraw_repeats(tables, datasets.history(spark, data_dir))
+    assert dict(changes.groupBy("change_kind").count().collect()) == {"updated": 14, "deleted": 9}
+    assert withdraw_repeats(tables, datasets.history(spark, data_dir)).isEmpty()
+
+    later = [transfer("a", "z", 4.0, at(minutes=30))]
+    for metrics in tables.maintained:
+        metrics.advance(frame(spark, later), 0)
+    everything = frame(spark, kept + later)
+    assert_same_rows(tables.lifetime.read().drop("processed_at"), lifetime_metrics(everything))
+    assert_same_rows(tables.windows[0].read().drop("processed_at"), window_metrics(everything, THREE_HOURS))

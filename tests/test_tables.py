@@ -1,5 +1,7 @@
 """Stored tables under replays, crashes and concurrent readers."""
 
+from datetime import timedelta
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -80,7 +82,7 @@ def test_upserts_replace_by_key_once_and_survive_compaction(spark, tmp_path):
 
 def test_only_own_superseded_versions_are_removed(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, earlier_run=0), 0)
-    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, retention=timedelta(0))
     for batch_id in (1, 2):
         table.replace(rows(spark, a=batch_id), batch_id)
     slow_reader = table.read()
@@ -96,3 +98,14 @@ def test_changes_too_many_to_broadcast_are_merged_by_key(spark, tmp_path):
     counted = table.read().groupBy("value").count()
     assert "Broadcast" not in executed_plan(counted)
     assert sorted(counted.collect()) == [(1, 5), (2, 500_001)]
+
+
+def test_compaction_rewrites_only_the_partitions_with_changes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"], part="len(name)", max_changes=2, retention=timedelta(0))
+    expected = {}
+    for batch_id, changes in enumerate([{"a": 1, "b": 1, "cc": 1}, {"a": 2}, {"ddd": 3}, {"b": 4}, {}, {}, {}, {"e": 7}]):
+        table.upsert(rows(spark, **changes), batch_id, mark=-batch_id)
+        expected |= changes
+        assert content(table) == sorted(expected.items()) and table.last_mark() == -batch_id
+    kept = sorted((path.name, path.parent.name.split("-")[1]) for path in tmp_path.glob("*/part=*"))
+    assert kept == [("part=1", "batch4"), ("part=2", "batch0"), ("part=3", "batch2")]

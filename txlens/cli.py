@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txlens.jobs.archive import KEPT_DAYS, Archive
 from txlens.jobs.backfill import backfill, control_totals
 from txlens.jobs.dashboard import load_dashboard
+from txlens.jobs.export import export_tables
 from txlens.jobs.publish import publish_orders
+from txlens.jobs.restate import withdraw_repeats
+from txlens.jobs.results import MonitorHistory, ResultTables
+from txlens.jobs.upkeep import MergedHistory, compact_history, quarantine, repair_history
 from txlens.learning.fraud import train_scorer
-from txlens.model import ACCOUNT_SCHEMA, HISTORY_SCHEMA, ORDER_SCHEMA
+from txlens.model import ACCOUNT_SCHEMA, HISTORY_SCHEMA, ORDER_SCHEMA, RECORD_SCHEMA, STANDARD_WINDOWS
 from txlens.operators.ingest import REPORTING_BANK
 from txlens.queries import accounts, dashboard, estimates, feed, metrics, network, patterns, streams, upkeep
 from txlens.session import build_session
@@ -24,6 +29,7 @@ from txlens.streaming.job import DEFAULT_TRIGGER, StreamJob
 from txlens.streaming.monitor import Monitor
 
 _PRINTED_ROWS = 100
+_WINDOWS = {spec.label: spec for spec in STANDARD_WINDOWS}
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,6 +56,10 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(options.history)
 
 
+def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).parquet(options.records)
+
+
 def _start_streams(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     trigger = None if options.once else options.trigger
     job = StreamJob(_feed(options), options.output, options.checkpoint, trigger, options.start)
@@ -58,6 +68,8 @@ def _start_streams(spark: SparkSession, options: argparse.Namespace) -> list[Str
             return [Monitor(spark, job, inherited_history=options.inherited_history).start()]
         case "stream-windows":
             return windows.start_watermarked_windows(spark, job)
+        case "stream-late-windows" | "stream-stateful-windows":
+            return [options.start_query(spark, job, _WINDOWS[options.window])]
         case "stream-alerts":
             return [alerts.start_screening(spark, job, _accounts(spark, options))]
         case "stream-balances":
@@ -92,6 +104,38 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         getattr(panels, panel.name).show(_PRINTED_ROWS, truncate=False)
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    manifest = export_tables(spark, options.output, options.target)
+    manifest.groupBy("table_name").sum("row_count").orderBy("table_name").show(truncate=False)
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes = withdraw_repeats(ResultTables(spark, options.output), MonitorHistory(spark, options.output).read())
+    changes.groupBy("table_name", "change_kind").count().orderBy("table_name", "change_kind").show(truncate=False)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    print("live history:", Archive(spark, options.archive).take_from(_history(spark, options), options.days))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact_history(_history(spark, options), options.target)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    repair_history(_history(spark, options), options.target)
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    quarantine(_records(spark, options), options.target).groupBy("reason").count().orderBy("reason").show()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    merged = MergedHistory(spark, options.target)
+    merged.start_from(_history(spark, options))
+    merged.merge(_records(spark, options))
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     orders = spark.read.schema(ORDER_SCHEMA).parquet(options.orders)
     publish_orders(orders, _accounts(spark, options), _feed(options), options.bank, options.check_funds)
@@ -114,6 +158,11 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     where = command.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic", help="Kafka topic of the feed")
@@ -125,18 +174,23 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
 
 _PATH_HELP = {
     "accounts": "Parquet table of accounts",
+    "archive": "folder of the archive and of the live history that is left",
     "checkpoint": "folder in which the job keeps its progress",
     "data": "folder of the four input tables",
     "history": "Parquet table of stored transfers",
     "model": "folder of the fraud scorer",
     "orders": "Parquet table of payment orders",
     "output": "folder of the result tables",
+    "records": "Parquet table of raw records of the feed",
+    "target": "folder to write to",
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txlens", description="Monitor and analyse money transfers on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults.conf")
+    parser.add_argument("--packages", help="Maven coordinates of connectors, such as Kafka's, separated by commas")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Callable, purpose: str, *paths: str) -> argparse.ArgumentParser:
@@ -159,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--inherited-history", help="Parquet table of transfers stored before the first run")
     add_stream("stream-history", "only land the valid transfers", start=consumers.start_history)
     add_stream("stream-windows", "keep the four window tables, closing windows after their delay")
+    for name, purpose, start in (
+        ("stream-late-windows", "keep one window table that never closes", windows.start_windows_any_lateness),
+        ("stream-stateful-windows", "keep one window table in Spark's state store", windows.start_stateful_windows),
+    ):
+        add_stream(name, purpose, start=start).add_argument("--window", choices=_WINDOWS, default="3h")
+    add_stream("stream-recent-users", "keep only the list of recent users", start=consumers.start_recent_users)
     add_stream("stream-lifetime", "keep the lifetime table without a history", start=consumers.start_lifetime)
     add_stream("stream-dedupe", "store each transfer once", start=consumers.start_dedupe)
     add_stream("stream-onward", "match fraud alerts with onward payments", start=alerts.start_onward_matching)
@@ -169,6 +229,15 @@ def _parser() -> argparse.ArgumentParser:
     command = add("backfill", _backfill, "recompute the metric tables from a history", "history", "output")
     command.add_argument("--include-recent", action="store_true", help="also replace the two recent lists")
 
+    add("export", _export, "write the seven result tables as plain Parquet", "output", "target")
+    add("restate", _restate, "take transfers that were stored twice out of the metric tables", "output")
+    command = add("archive", _archive, "split a history into an archive and a live part", "history", "archive")
+    command.add_argument("--days", type=int, default=KEPT_DAYS, help="how many days stay live")
+    add("compact", _compact, "write a history as a few large files per event day", "history", "target")
+    add("repair", _repair, "write a history with each transfer once", "history", "target")
+    add("merge", _merge, "keep a history with the feed's transfers that it lacks", "history", "records", "target")
+    add("quarantine", _quarantine, "write the records that ingest rejects, with the reason", "records", "target")
+
     command = add("dashboard", _dashboard, "print the dashboard's panels", "output")
     command.add_argument("--clock", type=_instant, help="ISO time of the refresh; by default now")
 
@@ -188,4 +257,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    options.run(build_session(f"txlens {options.command}", options.master), options)
+    settings = dict(options.conf) | ({"spark.jars.packages": options.packages} if options.packages else {})
+    options.run(build_session(f"txlens {options.command}", options.master, settings), options)

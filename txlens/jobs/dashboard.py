@@ -28,12 +28,14 @@ def load_dashboard(
 ) -> Dashboard:
     """The dashboard at the time `clock` (by default now), from the newest finished tables under `output`.
 
-    A table that the monitor has not written yet counts as empty.
+    A table that the monitor has not written yet counts as empty. The panels show the tables as they were at this
+    call, and stay usable for `spark.txlens.retentionSeconds` while the monitor goes on.
     """
     tables = ResultTables(spark, output, specs)
-    users = tables.recent_users.read()
+    recent = tables.recent_users.read().toArrow()
+    users = spark.createDataFrame(recent)
     lifetime, windows = tables.lifetime.read(), tables.labelled_windows()
-    if listed := [user.user_id for user in users.collect()]:
+    if listed := recent["user_id"].to_pylist():
         # As a literal filter, the short list of users lets the scans skip nearly all of the large tables.
         lifetime, windows = (table.where(F.col("user_id").isin(listed)) for table in (lifetime, windows))
     return Dashboard(

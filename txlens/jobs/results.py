@@ -2,21 +2,32 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, TRANSFER_SCHEMA, WindowSpec
+from txlens.functions.times import micros
+from txlens.model import HISTORY_SCHEMA, PAIR, SIDE, STANDARD_WINDOWS, TRANSFER_SCHEMA, WindowSpec
 from txlens.operators.activity import ACTIVITY_SCHEMA, LAST_SEEN_SCHEMA
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import LIFETIME_SCHEMA, lifetime_metrics, merge_lifetimes, pair_totals
-from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, revised_windows, window_metrics
-from txlens.plans.lookup import lookup
+from txlens.operators.panes import PANE_SCHEMA, leg_panes, pane_width, pane_windows, panes_near, summed_panes
+from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, window_metrics
+from txlens.plans.concurrent import run_together
+from txlens.plans.lookup import among, lookup
 from txlens.plans.scratch import stage
+from txlens.sources.folders import Folder
 from txlens.sources.tables import AppendTable, VersionedTable
 
+# The monitor's own batches start at 0. Inherited ones are moved below that, in their order, and end by this id.
+INHERITED = -1
+_INHERITED_SHIFT = 2**62
+
 _STAMP = "processed_at timestamp"
+# Tables of windows and panes are partitioned by periods of this many microseconds.
+_PERIOD = micros(timedelta(days=28))
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -24,38 +35,49 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed_at", F.current_timestamp())
 
 
-class MetricTable(VersionedTable, ABC):
-    """A table of metrics over the whole history, which can be rebuilt or have new batches folded in."""
+class Metrics(ABC):
+    """Stored metrics over the whole history, which can be rebuilt or have new batches folded in."""
+
+    @abstractmethod
+    def last_batch(self) -> int | None:
+        """The micro-batch up to which the metrics are complete; None before they are first built."""
 
     @abstractmethod
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        """Replace the table by the metrics of a history that ends with `batch_id`."""
+        """Replace what is stored by the metrics of a history that ends with `batch_id`."""
 
     @abstractmethod
-    def _fold_in(self, earlier: DataFrame, arrived: DataFrame, applied: int, batch_id: int) -> None:
-        """Revise the rows that `arrived` affects. The table reflects `earlier`, up to batch `applied`."""
+    def _fold_in(self, arrived: DataFrame, applied: int, batch_id: int) -> None:
+        """Revise the rows that `arrived` affects. So far they reflect the batches up to `applied`."""
 
-    def advance(self, history: DataFrame, arrived: DataFrame, batch_id: int) -> None:
-        """Take in `arrived`, the rows of the history up to `batch_id` that the table lacks, unless it has them."""
+    def advance(self, arrived: DataFrame, batch_id: int) -> None:
+        """Take in `arrived`, all transfers up to `batch_id` that are still lacking, unless that has been done."""
         applied = self.last_batch()
         if applied is None:
-            self.rebuild(history.where(f"batch_id <= {batch_id}"), batch_id)
+            self.rebuild(arrived, batch_id)
         elif applied < batch_id:
-            self._fold_in(history.where(f"batch_id <= {applied}"), arrived, applied, batch_id)
+            self._fold_in(arrived, applied, batch_id)
 
     def catch_up(self, history: DataFrame, batch_id: int) -> None:
-        """Bring the table level with the history up to `batch_id`, however far behind it is."""
+        """Get level with the history up to `batch_id`, however far behind the metrics are."""
         applied = self.last_batch()
         if applied is None:
-            self.advance(history, history, batch_id)
+            self.rebuild(history.where(f"batch_id <= {batch_id}"), batch_id)
         elif applied < batch_id:
             # As a filter on the history, the new rows would be planned for as if they were all of it.
             arrived = stage(history.where(f"batch_id > {applied} AND batch_id <= {batch_id}"))
-            self.advance(history, arrived.frame, batch_id)
+            self.advance(arrived.frame, batch_id)
             arrived.release()
 
 
-class LifetimeTable(MetricTable):
+class MetricTable(VersionedTable):
+    """A table of metrics in which a row is deleted by storing it with a `tx_count` of 0."""
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("tx_count > 0")
+
+
+class LifetimeTable(MetricTable, Metrics):
     """The stored lifetime metrics.
 
     Beside them lies the list of all pairs of parties, with the batch that added each. With it, new
@@ -63,38 +85,96 @@ class LifetimeTable(MetricTable):
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, f"{output}/lifetime", f"{LIFETIME_SCHEMA}, {_STAMP}", SIDE)
+        super().__init__(spark, f"{output}/lifetime", f"{LIFETIME_SCHEMA}, {_STAMP}", SIDE, sorted_by=SIDE)
         self._pairs = VersionedTable(
-            spark, f"{output}/lifetime_pairs", "send_id string, receive_id string, listed_in bigint"
+            spark,
+            f"{output}/lifetime_pairs",
+            "send_id string, receive_id string, listed_in bigint",
+            part="ceil(listed_in / 1024)",
+            sorted_by=PAIR,
         )
 
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        self._pairs.replace(history.selectExpr(*PAIR, f"{batch_id}L AS listed_in").distinct(), batch_id)
+        self.list_pairs(history, batch_id)
         self.replace(stamped(lifetime_metrics(history)), batch_id)
 
-    def _fold_in(self, earlier: DataFrame, arrived: DataFrame, applied: int, batch_id: int) -> None:
-        pairs = lookup(pair_totals(arrived), self._pairs.read(), PAIR)
-        self._pairs.upsert(pairs.where("listed_in IS NULL").selectExpr(*PAIR, f"{batch_id}L AS listed_in"), batch_id)
+    def list_pairs(self, history: DataFrame, batch_id: int) -> None:
+        """Replace the list of pairs by that of a history."""
+        self._pairs.replace(history.selectExpr(*PAIR, f"{batch_id}L AS listed_in").distinct(), batch_id)
+
+    def _fold_in(self, arrived: DataFrame, applied: int, batch_id: int) -> None:
+        pairs = stage(lookup(pair_totals(arrived), self._pairs.read().where(among(arrived, "send_id")), PAIR))
+        unlisted = pairs.frame.where("listed_in IS NULL")
+        self._pairs.upsert(unlisted.selectExpr(*PAIR, f"{batch_id}L AS listed_in"), batch_id)
 
         # After a crash the list may be ahead of the metrics, so being listed does not mean being counted.
-        added = both_sides(pairs).selectExpr("*", f"if(listed_in <= {applied}, 0L, 1L) AS distinct_counterparties")
-        stored = self.read().join(both_sides(arrived).select(*SIDE).distinct(), list(SIDE), "left_semi")
+        sides = both_sides(pairs.frame)
+        added = sides.selectExpr("*", f"if(listed_in <= {applied}, 0L, 1L) AS distinct_counterparties")
+        stored = self.read().where(among(sides, "user_id")).join(sides.select(*SIDE).distinct(), [*SIDE], "left_semi")
         self.upsert(stamped(merge_lifetimes(stored.unionByName(added, allowMissingColumns=True))), batch_id)
+        pairs.release()
 
 
 class WindowTable(MetricTable):
-    """The stored metrics of one sliding window. New transfers revise their windows however late they are."""
+    """The stored metrics of one sliding window."""
 
     def __init__(self, spark: SparkSession, output: str, spec: WindowSpec) -> None:
         self.spec = spec
-        self.name = f"windowed_{spec.label}"
-        super().__init__(spark, f"{output}/{self.name}", f"{WINDOW_SCHEMA}, {_STAMP}", WINDOW_KEY)
+        part = f"unix_micros(window_start) DIV {_PERIOD}"
+        super().__init__(spark, f"{output}/windowed_{spec.label}", f"{WINDOW_SCHEMA}, {_STAMP}", WINDOW_KEY, part=part)
+
+
+class PaneTable(VersionedTable):
+    """Stored panes, partitioned by time and sorted by user. A micro-batch only adds its own share to them."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, PANE_SCHEMA, part=f"unix_micros(pane_start) DIV {_PERIOD}", sorted_by=SIDE)
+
+    def near(self, panes: DataFrame, length: timedelta) -> DataFrame:
+        """The stored `panes_near` these. Only their users' row groups in the periods around them are read."""
+        reach = (f"(unix_micros(pane_start) + {offset}) DIV {_PERIOD}" for offset in (-micros(length), micros(length)))
+        periods = panes.selectExpr(f"explode(sequence({', '.join(reach)}))").distinct().collect()
+        stored = self.read(parts={period for (period,) in periods}).where(among(panes, "user_id"))
+        return panes_near(stored, panes, length)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return summed_panes(rows)
+
+
+class SlidingWindows(Metrics):
+    """Window tables that new transfers revise however late they are, from one table of panes that they share.
+
+    The panes are written last, so a batch that is replayed after a crash finds them as they were before it.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, specs: Sequence[WindowSpec]) -> None:
+        self._spark = spark
+        self.tables = [WindowTable(spark, output, spec) for spec in specs]
+        # The same for any choice among the standard windows, so that they can be switched on and off.
+        self.width = pane_width([*STANDARD_WINDOWS, *specs])
+        self.panes = PaneTable(spark, f"{output}/window_panes_{self.width.total_seconds():g}s")
+
+    def last_batch(self) -> int | None:
+        applied = self.panes.last_batch()
+        return applied if applied is not None and all(table.has_batch(applied) for table in self.tables) else None
 
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        self.replace(stamped(window_metrics(history, self.spec)), batch_id)
+        rows = {table: stamped(window_metrics(history, table.spec)) for table in self.tables}
+        rows[self.panes] = leg_panes(history, self.width)
+        run_together(self._spark, [partial(table.replace, own, batch_id) for table, own in rows.items()])
+
+    def _fold_in(self, arrived: DataFrame, applied: int, batch_id: int) -> None:
+        new = stage(leg_panes(arrived, self.width))
+        earlier = stage(self.panes.near(new.frame, max(table.spec.length for table in self.tables)))
 
-    def _fold_in(self, earlier: DataFrame, arrived: DataFrame, applied: int, batch_id: int) -> None:
-        self.upsert(stamped(revised_windows(earlier, arrived, self.spec)), batch_id)
+        def revise(table: WindowTable) -> None:
+            near = panes_near(earlier.frame, new.frame, table.spec.length)
+            table.upsert(stamped(pane_windows(new.frame, table.spec, near)), batch_id)
+
+        run_together(self._spark, [partial(revise, table) for table in self.tables])
+        self.panes.upsert(new.frame, batch_id)
+        new.release()
+        earlier.release()
 
 
 def history_table(spark: SparkSession, output: str) -> AppendTable:
@@ -102,6 +182,42 @@ def history_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, f"{output}/tx_history", TRANSFER_SCHEMA)
 
 
+class MonitorHistory:
+    """All transfers behind the tables of an output folder: those `stored` in it, and any inherited from elsewhere.
+
+    The folder remembers what it has inherited, so that no later job can continue its tables from other transfers.
+    """
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark = spark
+        self._notes = Folder(spark, f"{output}/_inherited")
+        self.stored = history_table(spark, output)
+
+    def inherited(self) -> str | None:
+        """The address of the inherited history, if there is one."""
+        notes = [name for name in self._notes.names() if name.isdigit()]
+        return (self._notes / notes[-1]).read_text() if notes else None
+
+    def inherit(self, uri: str) -> None:
+        """Count the history at this address from now on, in place of any inherited before."""
+        if uri != self.inherited():
+            if self.stored.last_batch() is not None:
+                raise ValueError(f"a monitor has run here without {uri}; use a new output folder to start from it")
+            (self._notes / f"{len(self._notes.names()):06d}").write_text(uri)
+
+    def last_batch(self) -> int | None:
+        """The newest batch id; None if nothing is stored or inherited."""
+        last = self.stored.last_batch()
+        return INHERITED if last is None and self.inherited() else last
+
+    def read(self) -> DataFrame:
+        """All transfers so far. The inherited ones are read in place."""
+        if (uri := self.inherited()) is None:
+            return self.stored.read()
+        inherited = self._spark.read.schema(HISTORY_SCHEMA).parquet(uri)
+        return self.stored.read().unionByName(inherited.withColumn("batch_id", F.col("batch_id") - _INHERITED_SHIFT))
+
+
 def recent_users_table(spark: SparkSession, output: str) -> VersionedTable:
     """The users seen last in the newest micro-batch."""
     return VersionedTable(spark, f"{output}/recent_users", LAST_SEEN_SCHEMA)
@@ -114,8 +230,11 @@ class ResultTables:
         self.recent_activity = VersionedTable(spark, f"{output}/recent_activity", ACTIVITY_SCHEMA)
         self.recent_users = recent_users_table(spark, output)
         self.lifetime = LifetimeTable(spark, output)
-        self.windows = [WindowTable(spark, output, spec) for spec in specs]
+        self.sliding = SlidingWindows(spark, output, specs)
+        self.windows = self.sliding.tables
         self.metrics: list[MetricTable] = [*self.windows, self.lifetime]
+        self.all: list[VersionedTable] = [*self.metrics, self.recent_activity, self.recent_users]
+        self.maintained: list[Metrics] = [self.sliding, self.lifetime] if specs else [self.lifetime]
 
     def labelled_windows(self) -> DataFrame:
         """The rows of all window tables, told apart by `window_label`."""

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txlens.functions.messages import is_fraud
 from txlens.functions.times import shifted
 from txlens.operators.anomalies import flag_pages
 from txlens.operators.legs import both_sides
@@ -47,6 +48,26 @@ def recent_users(transfers: DataFrame, limit: int = RECENT_USERS) -> DataFrame:
     return last_seen(transfers).orderBy(F.desc_nulls_last("last_seen"), "user_id").limit(limit)
 
 
+def fresh_activity(
+    transfers: DataFrame, clock: Sequence[Column], horizon: timedelta = LIVE_HORIZON, fallback: int = LIVE_ROWS
+) -> DataFrame:
+    """For each `clock` reading, given in `as_of`, all transfers that are at most `horizon` old, with `is_fraud`.
+
+    A reading at which there is none gets the newest `fallback` transfers instead, marked by `is_fallback`.
+    """
+
+    def at_readings(rows: DataFrame, is_fallback: bool) -> DataFrame:
+        marks = is_fraud().alias("is_fraud"), F.lit(is_fallback).alias("is_fallback")
+        return rows.select(F.explode(F.array(*clock)).alias("as_of"), *ACTIVITY_COLUMNS, *marks)
+
+    is_fresh = F.coalesce(F.col("event_time") >= shifted("as_of", -horizon), F.lit(False))
+    recent = transfers.where(F.col("event_time") >= shifted(F.array_min(F.array(*clock)), -horizon))
+    # If any transfer is fresh, so is the first of the newest ones.
+    newest = at_readings(recent_activity(transfers, fallback), True)
+    stale = newest.withColumn("_any", F.bool_or(is_fresh).over(Window.partitionBy("as_of")))
+    return at_readings(recent, False).where(is_fresh).union(stale.where("as_of IS NOT NULL AND NOT _any").drop("_any"))
+
+
 def live_view(
     transfers: DataFrame, clock: Sequence[Column], horizon: timedelta = LIVE_HORIZON, limit: int = LIVE_ROWS
 ) -> DataFrame:

@@ -28,13 +28,13 @@ def latest_event(transfers: DataFrame) -> Column:
     return transfers.agg(F.max("event_time")).scalar()
 
 
-def _partner_panes(rows: DataFrame, parties: Sequence[str], specs: Sequence[WindowSpec], *counters: str) -> DataFrame:
+def _partner_panes(rows: DataFrame, parties: Sequence[str], specs: Sequence[WindowSpec]) -> DataFrame:
     """The panes of each pair of parties, marked where the pair enters and leaves the window."""
-    sums = {"value": hundredths("amount"), **{name: F.col(name) for name in counters}}
-    return to_panes(rows, parties, specs, sums)
+    return to_panes(rows, parties, specs, {"value": hundredths("amount")})
 
 
-def _user_runs(partner_panes: DataFrame, *counters: str) -> DataFrame:
+def user_runs(partner_panes: DataFrame, *counters: str) -> DataFrame:
+    """The four measures and the sums of `counters` per user, direction and run of equal windows."""
     panes = merge_panes(partner_panes, SIDE, ("row_count", "value", "gained", "lost", *counters))
     return to_runs(panes, SIDE, counters).selectExpr(
         "*",
@@ -50,12 +50,7 @@ def transfer_runs(transfers: DataFrame, specs: Sequence[WindowSpec]) -> DataFram
 
     A pair's panes are the same for both parties, so they are worked out once and only then split into sides.
     """
-    return _user_runs(both_sides(_partner_panes(transfers, PAIR, specs)))
-
-
-def _leg_runs(legs: DataFrame, specs: Sequence[WindowSpec], *counters: str) -> DataFrame:
-    """Like `transfer_runs` for a selection of legs, with the sums of their integer columns `counters`."""
-    return _user_runs(_partner_panes(legs, (*SIDE, "counterparty_id"), specs, *counters), *counters)
+    return user_runs(both_sides(_partner_panes(transfers, PAIR, specs)))
 
 
 def window_metrics(transfers: DataFrame, spec: WindowSpec) -> DataFrame:
@@ -65,29 +60,8 @@ def window_metrics(transfers: DataFrame, spec: WindowSpec) -> DataFrame:
 
 def labelled_window_metrics(legs: DataFrame, specs: Sequence[WindowSpec] = STANDARD_WINDOWS) -> DataFrame:
     """The window metrics of some legs for several specs in one pass, told apart by `window_label`."""
-    return each_window(_leg_runs(legs, specs)).select("window_label", *WINDOW_COLUMNS)
-
-
-def revised_windows(earlier: DataFrame, arrived: DataFrame, spec: WindowSpec) -> DataFrame:
-    """The window rows that newly `arrived` transfers add or change, given all `earlier` transfers.
-
-    The metrics cover both inputs; `previous_count` is the number of earlier legs in the window. Of the
-    earlier legs, only those within one window length of the same user's new legs are aggregated again.
-    """
-    columns = (*PAIR, "amount", "event_time")
-    new_legs = both_sides(arrived.select(*columns))
-    reach = new_legs.groupBy(*SIDE).agg(
-        shifted(F.min("event_time"), -spec.length).alias("_from"),
-        shifted(F.max("event_time"), spec.length).alias("_to"),
-    )
-    horizon = arrived.agg(shifted(F.min("event_time"), -spec.length)).scalar()
-    old_legs = both_sides(earlier.where(F.col("event_time") > horizon).select(*columns))
-    nearby = salted_lookup(old_legs, reach, SIDE, "inner").where("event_time > _from AND event_time < _to")
-    legs = new_legs.selectExpr("*", "0 AS previous_count").unionByName(
-        nearby.selectExpr("* EXCEPT (_from, _to)", "1 AS previous_count")
-    )
-    changed = _leg_runs(legs, [spec], "previous_count").where("tx_count > previous_count")
-    return each_window(changed).select(*WINDOW_COLUMNS, "previous_count")
+    runs = user_runs(_partner_panes(legs, (*SIDE, "counterparty_id"), specs))
+    return each_window(runs).select("window_label", *WINDOW_COLUMNS)
 
 
 def latest_windows(transfers: DataFrame, specs: Sequence[WindowSpec] = STANDARD_WINDOWS) -> DataFrame:

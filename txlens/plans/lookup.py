@@ -9,6 +9,8 @@ from txlens.plans.sizing import fits_broadcast, shuffle_width, splits_skewed_joi
 
 SALT = "_salt"
 
+_MOST_LITERALS = 20_000
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has one row per key. `how` must not keep unmatched dimension rows.
@@ -55,6 +57,19 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.join(F.broadcast(keys), list(on), "left_semi")
 
 
+def among(rows: DataFrame, column: str) -> Column:
+    """A filter that at least all values of the text `column` in `rows` pass, and that a Parquet scan can use.
+
+    As a list of literals it lets the scan of a table sorted by that column skip the other row groups. Beyond a
+    bounded number of values nothing would be skipped anyway, and everything passes.
+    """
+    values = rows.select(F.hex(column)).dropna().distinct().limit(_MOST_LITERALS + 1).toArrow().column(0)
+    if len(values) > _MOST_LITERALS:
+        return F.lit(True)
+    literals = ", ".join(f"string(X'{value}')" for value in values.to_pylist())
+    return F.expr(f"{column} IN ({literals or 'NULL'})")
+
+
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys that would fill more than half a shuffle partition, with the `_salts` to split each over.
 

@@ -37,6 +37,14 @@ def live_activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.live_view(transfers, [shifted(latest, timedelta(seconds=wait)) for wait in (0, 10, 60)])
 
 
+def fresh_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transfers of the last ten seconds, as seen 5 seconds before the latest one and 10 and 60 after it."""
+    transfers = history(spark, data_dir)
+    # As a literal, the time lets the scan skip everything older.
+    latest = F.timestamp_micros(F.lit(transfers.selectExpr("unix_micros(max(event_time))").first()[0]).cast("bigint"))
+    return activity.fresh_activity(transfers, [shifted(latest, timedelta(seconds=wait)) for wait in (-5, 10, 60)])
+
+
 def replay_flags_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 flagged transfers that analysts could see after each past micro-batch."""
     return activity.live_view_by_batch(history(spark, data_dir))

@@ -15,6 +15,17 @@ USER_LAST_SEEN = f"WITH {LEGS} SELECT user_id, max(event_time) AS last_seen FROM
 
 RECENT_USERS = f"{USER_LAST_SEEN} ORDER BY last_seen DESC NULLS LAST, user_id LIMIT 20"
 
+FRESH_ACTIVITY = f"""
+WITH readings AS (
+    SELECT latest + to_seconds(wait) AS as_of, wait > 10 AS is_fallback
+    FROM (SELECT max(event_time) AS latest FROM tx_history), (VALUES (-5), (10), (60)) AS waits(wait)
+    WHERE latest IS NOT NULL)
+SELECT as_of, {_SHOWN}, coalesce(tx_type = 'fraud_alert', false) AS is_fraud, is_fallback
+FROM tx_history, readings
+QUALIFY CASE WHEN is_fallback THEN row_number() OVER (PARTITION BY as_of {_NEWEST_FIRST}) <= 50
+             ELSE event_time >= as_of - INTERVAL 10 SECONDS END
+"""
+
 LIVE_ACTIVITY_FLAGS = f"""
 WITH readings AS (
     SELECT latest + to_seconds(wait) AS as_of

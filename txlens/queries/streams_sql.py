@@ -8,9 +8,27 @@ _WEEK = f"date_trunc('week', {utc('appended_at')})::DATE"
 
 MONITOR_TRANSFER_STREAM = f"WITH {_FEED_LEGS}, {LIFETIME} SELECT * FROM lifetime"
 
-RESUME_MONITOR_AFTER_STOP = f"""
-WITH {DECODED}, stored AS (FROM tx_history UNION ALL BY NAME FROM decoded), {legs_of("stored")}, {LIFETIME}
-SELECT user_id, direction, tx_count, total_amount, first_event, last_event FROM lifetime
+EXPORT_RESULT_TABLES = f"""
+WITH {DECODED}, stored AS (FROM tx_history UNION ALL BY NAME FROM decoded), {legs_of("stored")}, {SPECS}, {WINDOW_LEGS},
+last_week AS (SELECT max({_WEEK}) FROM feed_records),
+exported AS (
+    SELECT 'lifetime' AS table_name, user_id, count(*) AS tx_count, sum(amount) AS amount, 'all' AS end_day
+    FROM legs GROUP BY user_id, direction
+    UNION ALL
+    SELECT 'windowed_' || window_label, user_id, count(*), sum(amount), {utc("window_end")}::DATE::VARCHAR
+    FROM window_legs GROUP BY window_label, user_id, direction, window_end
+    UNION ALL
+    (SELECT 'recent_users', user_id, NULL, NULL, 'all' FROM legs WHERE {_WEEK} = (FROM last_week)
+     GROUP BY user_id ORDER BY max(event_time) DESC NULLS LAST, user_id LIMIT 20)
+    UNION ALL
+    (SELECT 'recent_activity', NULL, NULL, amount, 'all' FROM decoded WHERE {_WEEK} = (FROM last_week)
+     ORDER BY event_time DESC NULLS LAST, tx_id, send_id, receive_id, amount LIMIT 200))
+SELECT table_name, end_day, count(*) AS row_count, nullif(count(DISTINCT user_id), 0) AS user_count,
+       sum(tx_count)::BIGINT AS count_sum, max(tx_count) AS count_max,
+       sum(CASE WHEN NOT isfinite(amount) THEN 0 ELSE amount END) AS amount_sum,
+       sum((NOT isfinite(amount))::INTEGER)::BIGINT AS nonfinite_rows
+FROM exported
+GROUP BY ALL
 """
 
 STREAM_FEED_TO_HISTORY = f"WITH {DECODED} SELECT * EXCLUDE (partition_id, record_offset, appended_at) FROM decoded"

@@ -1,6 +1,6 @@
 """The results of `txlens.queries.upkeep` in DuckDB SQL."""
 
-from txlens.queries.shared_sql import DECODED, LEGS, LIFETIME, MEASURES, SPECS, WINDOW_LEGS, utc
+from txlens.queries.shared_sql import DECODED, LEGS, LIFETIME, MEASURES, SPECS, WINDOW_LEGS, legs_of, utc
 
 HISTORY_QUALITY_BY_BATCH = """
 SELECT batch_id, count(*) AS row_count,
@@ -85,3 +85,31 @@ FROM (SELECT user_id, direction, {MEASURES}, window_start, window_end, {_OLDER_L
       FROM window_legs WHERE window_label = '3h' GROUP BY user_id, direction, window_start, window_end)
 WHERE tx_count > previous_count
 """
+
+ARCHIVE_OLD_HISTORY = f"""
+WITH {LEGS}, newest AS (SELECT max({utc("event_time")})::DATE - 90 AS cutoff FROM tx_history)
+SELECT user_id, direction, count(*) FILTER ({utc("event_time")} < cutoff) AS archived_count,
+       count(*) - archived_count AS live_count, count(*) AS tx_count, sum(amount) AS total_amount,
+       avg(amount) AS avg_amount, min(event_time) AS first_event, max(event_time) AS last_event,
+       count(DISTINCT counterparty_id) AS distinct_counterparties
+FROM legs, newest
+GROUP BY user_id, direction
+"""
+
+RESTATE_METRICS_AFTER_REPAIR = f"""
+WITH marked AS MATERIALIZED (
+    SELECT *, tx_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY tx_id ORDER BY batch_id, event_time NULLS LAST, amount, send_id, receive_id) AS kept
+    FROM tx_history),
+{legs_of("marked")}, {SPECS}, {WINDOW_LEGS},
+counted AS (
+    SELECT 'lifetime' AS table_name, * FROM legs
+    UNION ALL BY NAME
+    SELECT 'windowed_' || window_label AS table_name, * FROM window_legs)
+SELECT table_name, user_id, direction, window_start, count(*) AS previous_count, sum(amount) AS previous_amount,
+       count(*) FILTER (kept) AS tx_count, sum(amount) FILTER (kept) AS total_amount,
+       CASE tx_count WHEN 0 THEN 'deleted' ELSE 'updated' END AS change_kind
+FROM counted
+GROUP BY table_name, user_id, direction, window_start
+HAVING tx_count < previous_count
+"""

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, through Hadoop's FileSystem API."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,18 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
+    def write_text(self, text: str) -> None:
+        """Make a small file at the path, which must be free. It appears whole or not at all."""
+        pending = Folder(self._spark, f"{self.path}.{uuid.uuid4().hex}.pending")
+        with closing(self._files.create(pending._path, False)) as stream:
+            stream.write(text.encode())
+        pending.move_to(self)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. The target must not exist."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -5,8 +5,10 @@ A table has one writer at a time, and needs a file system that renames folders a
 """
 
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Iterable, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ class AppendTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = empty_frame(spark, f"{schema}, batch_id bigint")
+        self.uri = self._folder.uri
 
     def last_batch(self) -> int | None:
         """The greatest stored batch id, if any."""
@@ -52,126 +55,217 @@ class AppendTable:
         return self._spark.read.schema(self._empty.schema).parquet(self._folder.path)
 
 
+_FULL, _PARTS, _CHANGES = "full", "parts", "changes"
+
+
 class _Version(NamedTuple):
     number: int
     batch_id: int
-    is_full: bool
+    mark: int | None
+    kind: str
 
     @property
     def name(self) -> str:
-        return f"v{self.number:08d}-batch{self.batch_id}-{'full' if self.is_full else 'changes'}"
+        mark = "" if self.mark is None else f"-mark{self.mark}"
+        return f"v{self.number:08d}-batch{self.batch_id}{mark}-{self.kind}"
 
 
-_VERSION_NAME = re.compile(r"v(\d{8,})-batch(-?\d+)-(full|changes)")
+_VERSION_NAME = re.compile(rf"v(\d{{8,}})-batch(-?\d+)(?:-mark(-?\d+))?-({_FULL}|{_PARTS}|{_CHANGES})")
 
 # Counted in rows, because result tables compress so well that their size on disk says little.
 _FEW_CHANGES = 500_000
+# Small row groups let a scan of a sorted table for a few keys skip most of it.
+_SORTED_ROW_GROUP_BYTES = 1 << 20
 
 
 class VersionedTable:
     """A result table that is replaced whole or revised by `keys`, one version folder per write.
 
-    A version holds either the full table or only the changed rows, so a micro-batch writes no more than it
-    touches. Readers lay the later changes over the newest full version. Once there are `max_changes` of them,
-    they are merged into a new full version. A version is finished once it has Spark's `_SUCCESS` marker.
+    A micro-batch writes only the rows that it changes, and readers lay these over the base. Once there are
+    `max_changes` such versions, they are merged into the base. With `part`, an integer SQL expression of few
+    values that a row never changes, the base is kept in partitions, and only those with changes are merged.
+    The base is stored in the order `sorted_by`. A version is finished once it has Spark's `_SUCCESS` marker.
 
-    Versions that this object wrote are removed once two newer full versions exist, which leaves readers
-    time to finish. Versions from earlier runs are never removed.
+    What this object wrote is removed when it has been superseded for longer than `retention` (by default
+    `spark.txlens.retentionSeconds`), which is how long a reader may take. Nothing of earlier runs is removed.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        *,
+        part: str | None = None,
+        sorted_by: Sequence[str] = (),
+        max_changes: int = 32,
+        retention: timedelta | None = None,
     ) -> None:
+        self.name = path.rpartition("/")[2]
         self._spark = spark
         self._folder = Folder(spark, path)
         self._empty = empty_frame(spark, schema)
-        self._keys = list(keys)
+        self._keys, self._part, self._sorted_by = list(keys), part, list(sorted_by)
         self._max_changes = max_changes
-        self._written: list[_Version] = []
+        configured = float(spark.conf.get("spark.txlens.retentionSeconds", "600"))
+        self._retention = configured if retention is None else retention.total_seconds()
+        # The folders that this object has written, with the time since which each is superseded.
+        self._written: dict[str, float | None] = {}
 
     def last_batch(self) -> int | None:
         """The micro-batch up to which the table is complete; None if it has no finished version."""
-        current = self._current()
-        return current[-1].batch_id if current else None
+        newest = self._newest()
+        return newest and newest.batch_id
+
+    def last_mark(self) -> int | None:
+        """The `mark`, such as a watermark, that was stored with the newest finished write."""
+        newest = self._newest()
+        return newest and newest.mark
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already reflects this micro-batch."""
         last = self.last_batch()
         return last is not None and last >= batch_id
 
-    def read(self, batch_column: str | None = None) -> DataFrame:
-        """The newest finished state, empty if there is none. `batch_column` can show which batch it is of."""
-        current = self._current()
-        changes = [version for version in current if not version.is_full]
-        rows = self._scan([version for version in current if version.is_full]).drop("_version")
-        if changes:
-            rows = self._overlay(rows, self._scan(changes))
+    def read(
+        self, batch_column: str | None = None, as_of: int | None = None, parts: Container[int] | None = None
+    ) -> DataFrame:
+        """The newest finished state, or that after the micro-batch `as_of`; empty if there is none.
+
+        `batch_column` can show which batch it is of. With `parts`, rows of other partitions may be left out.
+        """
+        current = self._current(as_of)
+        base = {part: folder for part, folder in self._base(current).items() if parts is None or part in parts}
+        changes = self._scan(version.name for version in current if version.kind == _CHANGES)
+        if not current or current[-1].kind != _CHANGES:
+            rows = self._scan(base.values())
+        elif not self._keys:
+            rows = self._scan(base.values()).union(changes)
+        else:
+            counts = self._changes_per_part(changes)
+            touched = self._scan(base.pop(part) for part in counts if part in base)
+            rows = self._scan(base.values()).union(self._overlay(touched, changes, sum(counts.values())))
+        rows = self._visible(rows.drop("_version"))
         if batch_column is None:
             return rows
         return rows.withColumn(batch_column, F.lit(current[-1].batch_id if current else None).cast("bigint"))
 
     def read_last_write(self) -> DataFrame:
-        """Only the rows that the newest finished write added or changed."""
-        return self._scan(self._current()[-1:]).drop("_version")
+        """Only the rows of the newest finished write."""
+        return self._scan(version.name for version in self._current()[-1:]).drop("_version")
 
-    def replace(self, rows: DataFrame, batch_id: int) -> str:
+    def replace(self, rows: DataFrame, batch_id: int, mark: int | None = None) -> str:
         """Make `rows` the whole table, as of a micro-batch. Returns the path of the new version."""
-        return self._write(rows, batch_id, is_full=True)
+        return self._write(rows, batch_id, mark, _FULL)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, mark: int | None = None) -> None:
         """Add `rows`, each replacing a stored row with the same keys. A batch is applied only once.
 
         In a table without keys, the rows are simply added.
         """
         current = self._current()
         if not current:
-            self.replace(rows, batch_id)
+            self.replace(rows, batch_id, mark)
         elif current[-1].batch_id < batch_id:
-            self._write(rows, batch_id, is_full=False)
-            if len(current) >= self._max_changes:
-                self.replace(self.read(), batch_id)
+            self._write(rows, batch_id, mark, _CHANGES)
+            if sum(version.kind == _CHANGES for version in current) + 1 >= self._max_changes:
+                self._compact()
+
+    def amend(self, rows: DataFrame) -> None:
+        """Correct rows of a table that has been written, without moving on to another micro-batch."""
+        self._write(rows, self.last_batch(), self.last_mark(), _CHANGES)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        """For subclasses in which a stored row can stand for a deleted one."""
+        return rows
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """For subclasses without keys whose rows can be added up when the table is compacted."""
+        return rows
 
     def _versions(self) -> list[_Version]:
-        found = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        return sorted(_Version(int(name[1]), int(name[2]), name[3] == "full") for name in found)
-
-    def _current(self) -> list[_Version]:
-        """The newest finished full version and the finished changes after it, oldest first."""
-        current = []
-        for version in reversed(self._versions()):
-            if self._folder.holds(f"{version.name}/_SUCCESS"):
+        """Newest first, finished or not."""
+        found = (name.groups() for name in map(_VERSION_NAME.fullmatch, self._folder.names()) if name)
+        versions = (_Version(int(number), int(batch), mark and int(mark), kind) for number, batch, mark, kind in found)
+        return sorted(versions, reverse=True)
+
+    def _is_finished(self, version: _Version) -> bool:
+        return self._folder.holds(f"{version.name}/_SUCCESS")
+
+    def _newest(self) -> _Version | None:
+        return next(filter(self._is_finished, self._versions()), None)
+
+    def _current(self, as_of: int | None = None) -> list[_Version]:
+        """The newest full version, the merged partitions after it and the changes after those, oldest first."""
+        current: list[_Version] = []
+        for version in self._versions():
+            is_merged = version.kind == _CHANGES and current and current[0].kind != _CHANGES
+            if not is_merged and (as_of is None or version.batch_id <= as_of) and self._is_finished(version):
                 current.insert(0, version)
-                if version.is_full:
+                if version.kind == _FULL:
                     break
         return current
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
-            return self._empty
-        paths = (f"{self._folder.path}/{version.name}" for version in versions)
-        return self._spark.read.schema(f"{self._empty.schema.toDDL()}, _version bigint").parquet(*paths)
+    def _base(self, current: Sequence[_Version]) -> dict[int, str]:
+        """The newest folder of each partition. A table without `part` has the one partition 0."""
+        merged = [version.name for version in current if version.kind != _CHANGES]
+        if self._part is None:
+            return {0: name for name in merged}
+        folders = (f"{name}/{entry}" for name in merged for entry in (self._folder / name).names() if "=" in entry)
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = self._empty.columns
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self._folder.path}/{folder}" for folder in folders]:
+            return self._spark.read.schema(f"{self._empty.schema.toDDL()}, _version bigint").parquet(*paths)
+        return self._empty.selectExpr("*", "0L AS _version")
+
+    def _changes_per_part(self, changes: DataFrame) -> dict[int, int]:
+        return dict(changes.groupBy(F.expr(self._part)).count().collect()) if self._part else {0: changes.count()}
+
+    def _overlay(self, base: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
         if not self._keys:
-            return base.union(changes.select(*columns))
-        if changes.count() > _FEW_CHANGES:
-            layers = changes.unionByName(base.withColumn("_version", F.lit(0)))
-            return newest_per_key(layers, self._keys, "_version").select(*columns)
-        # The keys of a few changes can be broadcast, which spares the full version a shuffle.
-        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti").select(*columns)
-        return unchanged.union(newest_per_key(changes, self._keys, "_version").select(*columns))
-
-    def _write(self, rows: DataFrame, batch_id: int, is_full: bool) -> str:
-        version = _Version(max((found.number for found in self._versions()), default=0) + 1, batch_id, is_full)
-        path = f"{self._folder.path}/{version.name}"
+            return self._combined(base.union(changes))
+        if change_count > _FEW_CHANGES:
+            layers = changes.union(base.withColumn("_version", F.lit(0)))
+            return newest_per_key(layers, self._keys, "_version").select(*base.columns)
+        # The keys of a few changes can be broadcast, which spares the base a shuffle.
+        unchanged = base.join(changes.select(*self._keys), self._keys, "left_anti").select(*base.columns)
+        return unchanged.union(newest_per_key(changes, self._keys, "_version").select(*base.columns))
+
+    def _compact(self) -> None:
+        current = self._current()
+        changes = self._scan(version.name for version in current if version.kind == _CHANGES)
+        counts = self._changes_per_part(changes)
+        touched = self._scan(folder for part, folder in self._base(current).items() if part in counts)
+        merged = self._overlay(touched, changes, sum(counts.values()))
+        self._write(merged, current[-1].batch_id, current[-1].mark, _PARTS if self._part else _FULL)
+
+    def _write(self, rows: DataFrame, batch_id: int, mark: int | None, kind: str) -> str:
+        version = _Version(max((found.number for found in self._versions()), default=0) + 1, batch_id, mark, kind)
+        path, by = f"{self._folder.path}/{version.name}", []
         rows = rows.select(*self._empty.columns)
-        (rows if is_full else rows.selectExpr("*", f"{version.number}L AS _version")).write.parquet(path)
-        self._written.append(version)
+        if kind == _CHANGES:
+            rows = rows.selectExpr("*", f"{version.number}L AS _version")
+        elif self._part:
+            rows, by = rows.selectExpr("*", f"{self._part} AS part"), ["part"]
+        writer = rows.write
+        if kind != _CHANGES and self._sorted_by:
+            clustered = rows.hint("rebalance", *by, self._sorted_by[0]).sortWithinPartitions(*by, *self._sorted_by)
+            writer = clustered.write.option("parquet.block.size", _SORTED_ROW_GROUP_BYTES)
+        writer.partitionBy(*by).parquet(path)
+        self._written |= dict.fromkeys([version.name, *self._base([version]).values()])
         self._expire()
         return path
 
     def _expire(self) -> None:
-        full = [version for version in self._written if version.is_full]
-        while len(full) > 1 and self._written[0] != full[-2]:
-            (self._folder / self._written.pop(0).name).delete()
+        current, now = self._current(), time.monotonic()
+        needed = {version.name for version in current if version.kind != _PARTS or version == current[-1]}
+        for folder in self._base(current).values():
+            needed |= {folder, folder.partition("/")[0]}
+        for folder, since in list(self._written.items()):
+            if since is None and folder not in needed:
+                self._written[folder] = now
+            elif since is not None and now - since >= self._retention:
+                (self._folder / folder).delete()
+                del self._written[folder]

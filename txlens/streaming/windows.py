@@ -8,18 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txlens.functions.money import money_sum
 from txlens.functions.times import micros
-from txlens.jobs.results import WindowTable, stamped
+from txlens.jobs.results import PaneTable, SlidingWindows, WindowTable, stamped
 from txlens.model import PAIR, SIDE, STANDARD_WINDOWS, THREE_HOURS, WindowSpec
 from txlens.operators.ingest import decode_transfers
 from txlens.operators.legs import both_sides
-from txlens.operators.windows import WINDOW_COLUMNS, revised_windows
+from txlens.operators.panes import leg_panes, pane_width, pane_windows, summed_panes
+from txlens.operators.windows import WINDOW_COLUMNS
 from txlens.plans.scratch import stage
-from txlens.sources.tables import AppendTable, VersionedTable
 from txlens.streaming.job import StreamJob
 
-# All that a window needs to know about a transfer.
-_WINDOW_INPUT = "send_id string, receive_id string, amount double, event_time timestamp"
-
 
 def _dated_transfers(records: DataFrame) -> DataFrame:
     return decode_transfers(records).select(*PAIR, "amount", "event_time").where("event_time IS NOT NULL")
@@ -28,50 +25,50 @@ def _dated_transfers(records: DataFrame) -> DataFrame:
 def start_windows_any_lateness(
     spark: SparkSession, job: StreamJob, spec: WindowSpec = THREE_HOURS
 ) -> StreamingQuery:
-    """Keep a window table in which no window ever closes. The price is that all transfers are kept."""
-    seen = AppendTable(spark, f"{job.output}/window_input_{spec.label}", _WINDOW_INPUT)
-    windows = WindowTable(spark, job.output, spec)
+    """Keep a window table in which no window ever closes. The price is that all panes are kept."""
+    sliding = SlidingWindows(spark, job.output, [spec])
 
     def revise(transfers: DataFrame, batch_id: int) -> None:
-        seen.append(transfers, batch_id)
-        windows.catch_up(seen.read(), batch_id)
+        arrived = stage(transfers)
+        sliding.advance(arrived.frame, batch_id)
+        arrived.release()
 
-    return job.run(_dated_transfers(job.records(spark)), revise, [seen, windows])
+    return job.run(_dated_transfers(job.records(spark)), revise, [*sliding.tables, sliding.panes])
 
 
 class ClosingWindows:
     """A window table whose windows close once a transfer dated `spec.delay` after their end has been seen.
 
-    The state is the transfers that still lie in an open window, each kept once. An aggregate in Spark's state
-    store would keep up to 168 rows with a sketch for each of their legs (see `start_stateful_windows`).
+    The state is the panes that still lie in an open window, stored together with the watermark. An aggregate in
+    Spark's state store would keep up to 168 rows with a sketch for each of them (see `start_stateful_windows`).
     """
 
     def __init__(self, spark: SparkSession, output: str, spec: WindowSpec) -> None:
         self._spec = spec
         self.windows = WindowTable(spark, output, spec)
-        self.open_transfers = VersionedTable(spark, f"{output}/open_transfers_{spec.label}", _WINDOW_INPUT)
+        self.open_panes = PaneTable(spark, f"{output}/open_panes_{spec.label}")
 
     def process(self, transfers: DataFrame, batch_id: int) -> None:
         """Upsert the open windows that a micro-batch changes, then move the watermark on."""
-        if self.open_transfers.has_batch(batch_id):
+        if self.open_panes.has_batch(batch_id):
             return
         length, delay = micros(self._spec.length), micros(self._spec.delay)
-        watermark = F.expr(f"coalesce(unix_micros(max(event_time)) - {delay}, {-(2**62)})")
-        held = self.open_transfers.read()
-        before = held.agg(watermark).first()[0]
+        before = -(2**62) if (mark := self.open_panes.last_mark()) is None else mark
         arrived = stage(transfers)
-        after = max(before, arrived.frame.agg(watermark).first()[0])
+        after = arrived.frame.selectExpr(f"greatest(unix_micros(max(event_time)) - {delay}, {before})").first()[0]
+        new = arrived.succeeded_by(leg_panes(arrived.frame, pane_width([self._spec])))
+        counting = new.frame.where(f"unix_micros(pane_start) > {before - length}")
 
-        changed = revised_windows(held, arrived.frame, self._spec).where(f"unix_micros(window_end) > {before}")
+        changed = pane_windows(counting, self._spec, self.open_panes.near(counting, self._spec.length))
         # The state is written last, so a replay finds it as the previous batch left it.
-        self.windows.upsert(stamped(changed), batch_id)
+        self.windows.upsert(stamped(changed.where(f"unix_micros(window_end) > {before}")), batch_id)
         if after // length > before // length:
-            # Dropping closed transfers once per window length rewrites each of them only once or twice.
-            kept = held.unionByName(arrived.frame).where(f"unix_micros(event_time) > {after - length}")
-            self.open_transfers.replace(kept, batch_id)
+            # Dropping closed panes once per window length rewrites each of them only once or twice.
+            kept = self.open_panes.read().unionByName(counting).where(f"unix_micros(pane_start) > {after - length}")
+            self.open_panes.replace(summed_panes(kept), batch_id, mark=after)
         else:
-            self.open_transfers.upsert(arrived.frame, batch_id)
-        arrived.release()
+            self.open_panes.upsert(counting, batch_id, mark=after)
+        new.release()
 
 
 def start_watermarked_windows(
@@ -81,7 +78,7 @@ def start_watermarked_windows(
     queries = []
     for spec in specs:
         part, table = job.part(spec.label), ClosingWindows(spark, job.output, spec)
-        written = [table.windows, table.open_transfers]
+        written = [table.windows, table.open_panes]
         queries.append(part.run(_dated_transfers(part.records(spark)), table.process, written))
     return queries
 
