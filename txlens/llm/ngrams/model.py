@@ -19,7 +19,7 @@ from txlens.llm.arrays import distinct_rows, run_starts, scrambled
 from txlens.llm.messages import MESSAGE_SCHEMA, Routing, merged, pack, replies
 from txlens.llm.ngrams.corpus import Block, EncodedCorpus
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, Trie
-from txlens.llm.tasks import free_shuffles, limit_batches, settle
+from txlens.llm.tasks import dropping_shuffles, limit_batches, settle
 from txlens.plans.scratch import scratch_path
 from txlens.sources.folders import Folder
 
@@ -130,7 +130,9 @@ def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
     # Even an empty shard gets its file, so that a missing one is always an error.
     nothing = F.lit(pack(*np.zeros((order + 1, 0), np.int64))).alias("payload")
     every_shard = totals.sparkSession.range(model.shards).select(F.col("id").cast("int").alias("shard"), nothing)
-    totals.select("shard", "payload").union(every_shard).groupBy("shard").applyInArrow(write, "shard int").count()
+    written = totals.select("shard", "payload").union(every_shard).groupBy("shard").applyInArrow(write, "shard int")
+    with dropping_shuffles(totals.sparkSession):
+        written.count()
 
 
 def train_model(
@@ -157,7 +159,6 @@ def train_model(
     totals = settle(_totals(model, _raw_counts(model, corpus)))
     for length in range(order, 1, -1):
         _write_tries(model, length, totals.frame)
-        free_shuffles(spark)
         finished = totals
         if length > 2:
             totals = settle(_totals(model, _continuation_counts(model, finished.frame)))

@@ -1,8 +1,8 @@
 """Handing texts to NumPy code in tasks, always in portions of bounded size."""
 
-import gc
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from txlens.plans.scratch import Staged, stage
 PORTION_BYTES = 4 << 20
 _ROW_BYTES = 32
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
 
@@ -61,17 +62,21 @@ def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
     return fetch
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the files of shuffles that nothing refers to, which it notices only in a garbage collection."""
-    gc.collect()
-    spark._jvm.System.gc()
+@contextmanager
+def dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action drop its shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
 
 
 def settle(frame: DataFrame) -> Staged:
-    """Stage a step of a long job and free its shuffles, so that the steps do not need their disk space all at once."""
-    staged = stage(frame)
-    free_shuffles(frame.sparkSession)
-    return staged
+    """Stage a step of a long job and drop its shuffles, so that the steps do not need their disk space all at once."""
+    with dropping_shuffles(frame.sparkSession):
+        return stage(frame)
 
 
 class Blocks(NamedTuple):
