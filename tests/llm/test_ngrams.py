@@ -80,7 +80,9 @@ def test_probabilities_add_up_to_one_and_nearly_so_when_quantised(context):
         assert sum(model.probability((*context, word)) for word in [*model.words, "?"]) == pytest.approx(1, abs=error)
 
 
-def test_a_stored_model_in_many_shards_scores_odd_rows_like_the_plain_one(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", ["1024", "2"])
+def test_a_stored_model_in_many_shards_scores_odd_rows_like_the_plain_one(spark, configure, tmp_path, fan_out):
+    configure("spark.txlens.messageFanOut", fan_out)
     rows = [(n, prose(n % 25, 80, vocabulary=30)) for n in range(30)] + [(31, prose(50, 30_000, vocabulary=200))]
     rows += [rows[1], (None, "WA wa unseen"), *enumerate(ODD_TEXTS, 40), *enumerate(ODD_TEXTS, 41)]
     docs, held_out = docs_frame(spark, [(*row, 1) for row in rows], "held_out int"), F.col("doc_id") % 3 == 0

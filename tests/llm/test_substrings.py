@@ -11,9 +11,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, bag, docs_frame, prose, stored, words_of
-from txlens.llm.messages import pack, unpack
+from txlens.llm.messages import Post, pack, unpack
 from txlens.llm.queries import substring_dedup
 from txlens.llm.substrings import CountMin, remove_repeated_passages
+from txlens.llm.tasks import in_blocks
 
 
 def brute_force(rows, width=13):
@@ -42,6 +43,20 @@ def test_odd_rows_match_brute_force_even_with_a_full_sketch(spark, settings):
     assert bag(remove_repeated_passages(docs, **settings)) == bag(brute_force(rows))
 
 
+def test_relays_and_a_mass_of_one_row_change_nothing(spark, configure):
+    configure("spark.txlens.messageFanOut", "2")
+    rows = [(n, f"{prose(n % 70, 40)} {prose(n + 100, n % 30)}") for n in range(150)] + [(80, prose(3, 13))] * 600
+    docs = docs_frame(spark, rows)
+    assert max(count for _, count in in_blocks(docs, 3000).rows.groupBy("block").count().collect()) < 60
+    assert bag(remove_repeated_passages(docs, block_bytes=3000)) == bag(brute_force(rows))
+
+
+def test_messages_stay_large_with_a_million_shards():
+    shards = np.append(np.random.default_rng(0).integers(0, 10**6, 500_000), [7] * 9000)
+    addresses = Post(shards=10**6, fan_out=1024).routing(shards).send(0, shards)["shard"].to_pylist()
+    assert len(addresses) <= 1001 and [address for address in addresses if address >= 0] == [7]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_corpora_without_any_window(spark, rows):
     assert bag(remove_repeated_passages(docs_frame(spark, rows))) == bag(brute_force(rows))
@@ -54,7 +69,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
 
 
 def test_merged_sketches_lose_no_repeat_and_pass_few_single_windows():
-    random, sketch = np.random.default_rng(0), CountMin(depth=2, width=60_001, shard_cells=50_000)
+    random, sketch = np.random.default_rng(0), CountMin(depth=2, width=60_001, post=Post(shards=3, fan_out=3))
     pool = random.integers(0, 2**64, (2, 40_000), np.uint64)
     blocks = [pool[:, random.integers(0, 40_000, 3000)] for _ in range(3)]
     partials = pa.concat_tables(sketch.partial(number, digests) for number, digests in enumerate(blocks))

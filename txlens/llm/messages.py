@@ -6,11 +6,15 @@ The shard answers in the order of the request, so a reply need not repeat the ke
 """
 
 import io
+import math
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from txlens.llm.arrays import run_starts
 
@@ -19,13 +23,21 @@ MESSAGE_SCHEMA = "block int, shard int, payload binary"
 # Rows and columns; whether a column is sorted and its width in bytes; the length of a compressed byte position.
 _HEADER, _COLUMN, _PLANE = "<IB", "<?B", "<I"
 _LEAST_COMPRESSED = 64
+_WIDTH_OF_WORDS = 255
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns of one length. Sorted ones become gaps, and each byte position is compressed on its own."""
+    """Columns of one length, either of integers or of words as `bytes` objects.
+
+    Sorted integers become gaps, and each of their byte positions is compressed on its own.
+    """
     size = len(columns[0])
     parts = [struct.pack(_HEADER, size, len(columns))]
     for column in columns:
+        if column.dtype == object:
+            words = zstandard.compress(b" ".join(column))
+            parts += [struct.pack(_COLUMN, False, _WIDTH_OF_WORDS), struct.pack(_PLANE, len(words)), words]
+            continue
         values = column.astype("<u8")
         is_sorted = bool((values[1:] >= values[:-1]).all())
         if is_sorted:
@@ -42,7 +54,7 @@ def pack(*columns: np.ndarray) -> bytes:
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
-    """The columns given to `pack`, as signed 64-bit integers."""
+    """The columns given to `pack`, integers as signed ones of 64 bits."""
     source = io.BytesIO(payload)
 
     def read(layout: str) -> tuple[int, ...]:
@@ -52,6 +64,9 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     columns = []
     for _ in range(count):
         is_sorted, width = read(_COLUMN)
+        if width == _WIDTH_OF_WORDS:
+            columns.append(np.array(zstandard.decompress(source.read(*read(_PLANE))).split(b" ")[:size], object))
+            continue
         values = np.zeros(size, "<i8")
         for position in range(width):
             if size >= _LEAST_COMPRESSED:
@@ -81,27 +96,28 @@ def replies(requests: pa.Table | pa.RecordBatch, payloads: Iterable[bytes]) -> p
 
 
 class Routing:
-    """Sends entries to the shards named for them, and puts the answers back in the entries' order."""
+    """Sends entries to the addresses named for them, and puts the answers back in the entries' order.
+
+    The `enclosed` columns are added to those of every message.
+    """
 
-    def __init__(self, shards: np.ndarray) -> None:
-        ordered = np.sort(shards.astype(np.int64) << 32 | np.arange(len(shards)))
+    def __init__(self, addresses: np.ndarray, *enclosed: np.ndarray) -> None:
+        ordered = np.sort(addresses.astype(np.int64) << 32 | np.arange(len(addresses)))
         self._order = ordered & 0xFFFFFFFF
         self._starts = np.flatnonzero(run_starts(ordered >> 32))
-        self._shards = ordered[self._starts] >> 32
+        self._addresses = ordered[self._starts] >> 32
+        self._enclosed = enclosed
 
-    def messages(self, block: int, payload: Callable[[np.ndarray], bytes]) -> pa.Table:
-        """One message per shard with entries. `payload` makes it from the indices of these entries."""
-        payloads = [payload(entries) for entries in np.split(self._order, self._starts)[1:]]
+    def send(self, block: int, *columns: np.ndarray) -> pa.Table:
+        """One message per address with entries, holding their values in these columns."""
+        groups = np.split(self._order, self._starts)[1:]
+        payloads = [pack(*(column[entries] for column in (*columns, *self._enclosed))) for entries in groups]
         return pa.table({
             "block": np.full(len(payloads), block, np.int32),
-            "shard": self._shards.astype(np.int32),
+            "shard": self._addresses.astype(np.int32),
             "payload": pa.array(payloads, pa.binary()),
         })
 
-    def send(self, block: int, *columns: np.ndarray) -> pa.Table:
-        """Messages that hold the entries' integer columns."""
-        return self.messages(block, lambda entries: pack(*(column[entries] for column in columns)))
-
     def receive(self, answers: pa.Table, width: int = 1) -> np.ndarray:
         """The `width` columns of the shards' replies, each with one value per entry."""
         columns = np.empty((width, len(self._order)), np.int64)
@@ -109,3 +125,63 @@ class Routing:
             for column, values in zip(columns, merged(answers.sort_by("shard"))[0], strict=True):
                 column[self._order] = values
         return columns
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries messages between blocks and a number of shards.
+
+    With very many shards, a block would have only a few entries for each. So beyond `fan_out` shards they are
+    grouped into lanes of about the root of their number, and the blocks likewise. A block then writes one message
+    per lane, and a relay for each group of blocks and lane regroups these by shard. Messages thus keep hundreds
+    of entries even with millions of shards. A shard that takes a lane's share by itself is still addressed
+    directly, so that no relay is overloaded. Lanes and relays have negative numbers.
+    """
+
+    shards: int
+    fan_out: int
+
+    @property
+    def _lane(self) -> int:
+        return 1 if self.shards <= self.fan_out else math.isqrt(self.shards) + 1
+
+    def routing(self, shards: np.ndarray) -> Routing:
+        """The way of entries to these shards. What is sent along it must pass through `delivered`."""
+        if self._lane == 1:
+            return Routing(shards)
+        shards = shards.astype(np.int64)
+        _, places, counts = np.unique(shards, return_inverse=True, return_counts=True)
+        return Routing(np.where(counts[places] * self._lane > len(shards), shards, ~(shards // self._lane)), shards)
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """The messages as their shards get them."""
+
+        def forward(messages: pa.Table) -> pa.Table:
+            *columns, shards = merged(messages.sort_by("block"))[0]
+            return Routing(shards).send(messages["relay"][0].as_py(), *columns)
+
+        return sent if self._lane == 1 else self._by_relay(sent).applyInArrow(forward, MESSAGE_SCHEMA)
+
+    def returned(self, sent: DataFrame, answers: DataFrame) -> DataFrame:
+        """The shards' `answers` to what was delivered, as replies to what was `sent`."""
+
+        def backward(messages: pa.Table, answered: pa.Table) -> pa.Table:
+            messages = messages.sort_by("block")
+            (*_, shards), cuts = merged(messages)
+            columns = Routing(shards).receive(answered, width=len(next(contents(answered))))
+            return replies(messages, (pack(*own) for own in np.split(columns, cuts, axis=1)))
+
+        if self._lane == 1:
+            return answers
+        address = f"int(if(block < 0, ~(shard DIV {self._lane}), shard)) AS address"
+        by_relay = answers.selectExpr("*", address).groupBy("address", "block")
+        return self._by_relay(sent).cogroup(by_relay).applyInArrow(backward, MESSAGE_SCHEMA)
+
+    def _by_relay(self, sent: DataFrame) -> GroupedData:
+        relay = f"int(if(shard < 0, ~(block DIV {self._lane}), block)) AS relay"
+        return sent.selectExpr("block", "shard", "payload", relay).groupBy("shard", "relay")
+
+
+def post_to(frame: DataFrame, shards: int) -> Post:
+    """The post for so many shards, with the fan-out that `spark.txlens.messageFanOut` sets for the frame's session."""
+    return Post(shards, int(frame.sparkSession.conf.get("spark.txlens.messageFanOut", "1024")))

@@ -6,13 +6,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from txlens.llm.arrays import bounds_of
-from txlens.llm.messages import MESSAGE_SCHEMA, Routing, pack, replies, unpack
+from txlens.llm.messages import MESSAGE_SCHEMA, Routing, merged, pack, post_to, replies, unpack
 from txlens.llm.tasks import PORTION_BYTES, in_blocks, limit_batches, settle
 from txlens.llm.words import as_bytes, plain_texts, split_words
 from txlens.plans.sizing import shuffle_width
@@ -73,22 +72,23 @@ def encode_corpus(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), "text", is_held_out.alias("held_out")), block_bytes)
     shards = max(blocks.count // _BLOCKS_PER_SHARD, vocabulary.count() // _WORDS_PER_SHARD) + 1
+    post = post_to(docs, shards)
 
     def routing(words: list[bytes]) -> Routing:
         hashes = np.fromiter((xxh64_intdigest(word, _SPARK_HASH_SEED) for word in words), np.uint64, len(words))
-        return Routing(hashes.view(np.int64) % shards)
+        return post.routing(hashes.view(np.int64) % shards)
 
     def ask(rows: pa.Table) -> pa.Table:
         words = as_bytes(_tokens(rows["text"])[0])
-        listed = np.array(words, object)
-        return routing(words).messages(rows["block"][0].as_py(), lambda at: zstandard.compress(b" ".join(listed[at])))
+        return routing(words).send(rows["block"][0].as_py(), np.array(words, object))
 
     def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-        lists = pa.array([zstandard.decompress(payload.as_py()) for payload in requests["payload"]], pa.string())
-        asked = pc.split_pattern(lists, " ")
-        places = pc.index_in(asked.values, entries["word"].cast(pa.string())).fill_null(-1).to_numpy()
+        if not len(requests):
+            return requests
+        (asked,), cuts = merged(requests)
+        places = pc.index_in(pa.array(asked), entries["word"].cast(pa.binary())).fill_null(-1).to_numpy()
         ids, counts = np.append(entries["id"], UNKNOWN_ID), np.append(entries["count"], 0)
-        return replies(requests, (pack(ids[at], counts[at]) for at in np.split(places, asked.offsets.to_numpy())[1:-1]))
+        return replies(requests, (pack(ids[own], counts[own]) for own in np.split(places, cuts)))
 
     def encode(rows: pa.Table, answers: pa.Table) -> pa.Table:
         distinct, codes, lengths = _tokens(rows["text"])
@@ -105,9 +105,10 @@ def encode_corpus(
         })
 
     by_block = blocks.rows.groupBy("block")
-    requests = by_block.applyInArrow(ask, MESSAGE_SCHEMA).groupBy("shard")
+    requests = by_block.applyInArrow(ask, MESSAGE_SCHEMA)
     entries = vocabulary.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)).cast("int")).groupBy("shard")
-    answers = requests.cogroup(entries).applyInArrow(answer, MESSAGE_SCHEMA).groupBy("block")
+    answers = post.delivered(requests).groupBy("shard").cogroup(entries).applyInArrow(answer, MESSAGE_SCHEMA)
+    answers = post.returned(requests, answers).groupBy("block")
     return EncodedCorpus(settle(by_block.cogroup(answers).applyInArrow(encode, _BLOCK_SCHEMA)).frame, vocabulary)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm.arrays import distinct_rows, run_starts, scrambled
-from txlens.llm.messages import MESSAGE_SCHEMA, Routing, merged, pack, replies
+from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, merged, pack, post_to, replies
 from txlens.llm.ngrams.corpus import Block, EncodedCorpus
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, Trie
 from txlens.llm.tasks import dropping_shuffles, limit_batches, settle
@@ -46,10 +46,11 @@ class NgramModel:
         """The file of one trie."""
         return f"{self.uri}/tries/{order}-grams-{shard}.arrow"
 
-    def routing(self, words: Sequence[np.ndarray]) -> Routing:
-        """Sends rows to shards by a hash of these columns of word ids."""
-        hashes = reduce(lambda so_far, column: scrambled(so_far + column.view(np.uint64)), words, np.uint64(1))
-        return Routing(hashes % self.shards)
+
+def _routing(post: Post, words: Sequence[np.ndarray]) -> Routing:
+    """Sends rows to shards by a hash of these columns of word ids."""
+    hashes = reduce(lambda so_far, column: scrambled(so_far + column.view(np.uint64)), words, np.uint64(1))
+    return post.routing(hashes % post.shards)
 
 
 def load_model(spark: SparkSession, path: str) -> NgramModel:
@@ -69,32 +70,32 @@ def _summed(words: Sequence[np.ndarray], counts: np.ndarray | None = None) -> tu
     return distinct, np.bincount(places, counts).astype(np.int64)
 
 
-def _raw_counts(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
+def _raw_counts(post: Post, corpus: EncodedCorpus, order: int) -> DataFrame:
     """Every block's counts of its longest n-grams, addressed by the whole n-gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch, index) for batch in batches for index in range(len(batch))):
             is_learned = np.repeat(block.held_out == 0, block.lengths)
-            codes, counts = _summed([column[is_learned] for column in block.ngrams(model.order)])
+            codes, counts = _summed([column[is_learned] for column in block.ngrams(order)])
             words = [block.ids[column] for column in codes]
-            yield from model.routing(words).send(block.number, *words, counts).to_batches()
+            yield from _routing(post, words).send(block.number, *words, counts).to_batches()
 
     return corpus.blocks.mapInArrow(count, MESSAGE_SCHEMA)
 
 
-def _continuation_counts(model: NgramModel, totals: DataFrame) -> DataFrame:
+def _continuation_counts(post: Post, totals: DataFrame, order: int) -> DataFrame:
     """The counts of the next lower order: after how many different words each shorter n-gram occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = _summed(merged(batch)[0][1:-1])
-            yield from model.routing(words).send(0, *words, counts).to_batches()
+            words, counts = _summed(merged(batch)[0][1:order])
+            yield from _routing(post, words).send(batch["block"][0].as_py(), *words, counts).to_batches()
 
-    return totals.select("payload").mapInArrow(count, MESSAGE_SCHEMA)
+    return totals.select("block", "payload").mapInArrow(count, MESSAGE_SCHEMA)
 
 
-def _totals(model: NgramModel, partial_counts: DataFrame) -> DataFrame:
-    """Each n-gram once, addressed by its context, with the `spectrum` of each message's counts.
+def _totals(post: Post, partial_counts: DataFrame) -> DataFrame:
+    """Each n-gram once, addressed by its context, and in `spectrum` how many were seen one to four times.
 
     Summing by the whole n-gram first spreads a frequent context over all tasks. Its shard then gets one entry
     per word that follows it, however often that happens.
@@ -103,16 +104,12 @@ def _totals(model: NgramModel, partial_counts: DataFrame) -> DataFrame:
     def add_up(messages: pa.Table) -> pa.Table:
         *words, counts = merged(messages)[0]
         words, counts = _summed(words, counts)
-        spectra = []
-
-        def payload(entries: np.ndarray) -> bytes:
-            spectra.append(np.bincount(np.minimum(counts[entries], 5), minlength=6)[1:5])
-            return pack(*(column[entries] for column in (*words, counts)))
-
-        sent = model.routing(words[:-1]).messages(0, payload)
-        return sent.append_column("spectrum", pa.array(spectra))
+        sent = _routing(post, words[:-1]).send(messages["shard"][0].as_py(), *words, counts)
+        spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+        return sent.append_column("spectrum", pa.array([spectrum] + [None] * (len(sent) - 1)))
 
-    return partial_counts.groupBy("shard").applyInArrow(add_up, f"{MESSAGE_SCHEMA}, spectrum array<long>")
+    by_shard = post.delivered(partial_counts).groupBy("shard")
+    return by_shard.applyInArrow(add_up, f"{MESSAGE_SCHEMA}, spectrum array<long>")
 
 
 def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
@@ -130,9 +127,9 @@ def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
     # Even an empty shard gets its file, so that a missing one is always an error.
     nothing = F.lit(pack(*np.zeros((order + 1, 0), np.int64))).alias("payload")
     every_shard = totals.sparkSession.range(model.shards).select(F.col("id").cast("int").alias("shard"), nothing)
-    written = totals.select("shard", "payload").union(every_shard).groupBy("shard").applyInArrow(write, "shard int")
+    delivered = post_to(totals, model.shards).delivered(totals).select("shard", "payload")
     with dropping_shuffles(totals.sparkSession):
-        written.count()
+        delivered.union(every_shard).groupBy("shard").applyInArrow(write, "shard int").count()
 
 
 def train_model(
@@ -156,12 +153,13 @@ def train_model(
     shape = {"order": order, "shards": shards, "train_tokens": tokens, "vocabulary_size": size}
     model = NgramModel(folder.uri, **shape)
 
-    totals = settle(_totals(model, _raw_counts(model, corpus)))
+    post = post_to(corpus.blocks, shards)
+    totals = settle(_totals(post, _raw_counts(post, corpus, order)))
     for length in range(order, 1, -1):
         _write_tries(model, length, totals.frame)
         finished = totals
         if length > 2:
-            totals = settle(_totals(model, _continuation_counts(model, finished.frame)))
+            totals = settle(_totals(post, _continuation_counts(post, finished.frame, length)))
         finished.release()
     # Written last: a folder without it holds no finished model.
     description = spark.range(1).select(*(F.lit(value).alias(name) for name, value in shape.items()))
@@ -169,19 +167,20 @@ def train_model(
     return model
 
 
-def _questions(model: NgramModel, block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray, Routing]:
+def _questions(post: Post, block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray, Routing]:
     """A block's distinct n-grams, each token's place among them, and the way to their shards."""
     codes, places = distinct_rows(block.ngrams(order))
     words = [block.ids[column] for column in codes]
-    return words, places, model.routing(words[:-1])
+    return words, places, _routing(post, words[:-1])
 
 
 def _looked_up(model: NgramModel, corpus: EncodedCorpus, order: int) -> DataFrame:
     """The shards' replies to all blocks for one order."""
+    post = post_to(corpus.blocks, model.shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch, index) for batch in batches for index in range(len(batch))):
-            words, _, routing = _questions(model, block, order)
+            words, _, routing = _questions(post, block, order)
             yield from routing.send(block.number, *words).to_batches()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,9 +194,10 @@ def _looked_up(model: NgramModel, corpus: EncodedCorpus, order: int) -> DataFram
                 answers = (np.split(codes, cuts) for codes in trie.look_up(words))
                 yield from replies(requests, map(pack, *answers)).to_batches()
 
+    requests = corpus.blocks.mapInArrow(ask, MESSAGE_SCHEMA)
     # Any task can open any trie, so Spark is free to split the requests of a busy shard.
-    requests = corpus.blocks.mapInArrow(ask, MESSAGE_SCHEMA).hint("rebalance", "shard").sortWithinPartitions("shard")
-    return requests.mapInArrow(answer, MESSAGE_SCHEMA).withColumn("order", F.lit(order))
+    by_shard = post.delivered(requests).hint("rebalance", "shard").sortWithinPartitions("shard")
+    return post.returned(requests, by_shard.mapInArrow(answer, MESSAGE_SCHEMA)).withColumn("order", F.lit(order))
 
 
 def score_documents(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
@@ -207,13 +207,14 @@ def score_documents(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
     (those in the vocabulary), the model's `train_tokens`, `base_score` (from single words alone) and `score`.
     A null or empty text is scored as its end token.
     """
+    post = post_to(corpus.blocks, model.shards)
 
     def combine(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)
         counts = block.counts[block.codes]
         probabilities = base = (counts + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
         for order in range(2, model.order + 1):
-            _, places, routing = _questions(model, block, order)
+            _, places, routing = _questions(post, block, order)
             own, backoff = PROBABILITY_OF_CODE[routing.receive(answers.filter(pc.field("order") == order), width=2)]
             probabilities = own[places] + backoff[places] * probabilities
         return pa.table({

@@ -19,11 +19,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from txlens.llm.arrays import bounds_of, run_starts, scrambled
-from txlens.llm.messages import MESSAGE_SCHEMA, Routing, contents, merged, pack, replies
+from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, contents, merged, pack, post_to, replies
 from txlens.llm.tasks import PORTION_BYTES, in_blocks
 from txlens.llm.words import Words, as_bytes, split_words
 
@@ -38,7 +37,12 @@ class CountMin:
 
     depth: int
     width: int
-    shard_cells: int
+    post: Post
+
+    @property
+    def shard_cells(self) -> int:
+        """The number of counters in one shard."""
+        return -(-self.depth * self.width // self.post.shards)
 
     def cells(self, digests: np.ndarray) -> np.ndarray:
         """Each digest's counter in every row, chosen by double hashing."""
@@ -50,19 +54,22 @@ class CountMin:
         """One block's sketch, as messages to the shards."""
         cells, counts = np.unique(self.cells(digests), return_counts=True)
         shards, offsets = np.divmod(cells, self.shard_cells)
-        return Routing(shards).send(block, offsets, np.minimum(counts, _REPEATED))
+        return self.post.routing(shards).send(block, offsets, np.minimum(counts, _REPEATED))
 
     def merge(self, partials: pa.Table) -> pa.Table:
         """Add up one shard of all sketches, and tell each block the sums of the counters that it has used."""
         counters = np.zeros(self.shard_cells, np.uint8)
         for offsets, counts in contents(partials):
             counters[offsets] = np.minimum(counters[offsets] + counts, _REPEATED)
+            # A relayed message can name a counter once for each of several blocks.
+            ordered = np.sort(offsets)
+            counters[ordered[~run_starts(ordered)]] = _REPEATED
         return replies(partials, (pack(counters[offsets]) for offsets, _ in contents(partials)))
 
     def estimates(self, digests: np.ndarray, sums: pa.Table) -> np.ndarray:
         """The least merged counter of each of a block's digests, given the replies to its `partial`."""
         cells, places = np.unique(self.cells(digests), return_inverse=True)
-        (counters,) = Routing(cells // self.shard_cells).receive(sums)
+        (counters,) = self.post.routing(cells // self.shard_cells).receive(sums)
         return counters[places].reshape(self.depth, -1).min(axis=0)
 
 
@@ -135,10 +142,9 @@ def remove_repeated_passages(
     The sketch's `depth` and its width in `counters_per_byte` of text change the cost, never the result.
     """
     blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
-    shards = -(-blocks.count // _BLOCKS_PER_SHARD)
     width = int(blocks.total_bytes * counters_per_byte) | 1
-    sketch = CountMin(depth, width, shard_cells=-(-depth * width // shards))
-    group_shards = blocks.count
+    sketch = CountMin(depth, width, post_to(docs, -(-blocks.count // _BLOCKS_PER_SHARD)))
+    post = post_to(docs, blocks.count)
 
     def count(rows: pa.Table) -> pa.Table:
         windows = _Windows(rows, window)
@@ -150,7 +156,7 @@ def remove_repeated_passages(
     def suspects(windows: _Windows, sums: pa.Table) -> tuple[np.ndarray, _Groups, Routing]:
         chosen = np.flatnonzero(sketch.estimates(windows.digests, sums) >= _REPEATED)
         groups = _Groups(*windows.digests.take(chosen, axis=1), windows.doc_ids[chosen])
-        return chosen, groups, Routing(groups.digests[0] % group_shards)
+        return chosen, groups, post.routing(groups.digests[0] % post.shards)
 
     def claim(rows: pa.Table, sums: pa.Table) -> pa.Table:
         windows = _Windows(rows, window)
@@ -168,9 +174,11 @@ def remove_repeated_passages(
         )
 
     by_block = blocks.rows.groupBy("block")
-    sums = by_block.applyInArrow(count, MESSAGE_SCHEMA).groupBy("shard").applyInArrow(add_up, MESSAGE_SCHEMA)
+    partials = by_block.applyInArrow(count, MESSAGE_SCHEMA)
+    sums = sketch.post.delivered(partials).groupBy("shard").applyInArrow(add_up, MESSAGE_SCHEMA)
+    sums = sketch.post.returned(partials, sums)
     claims = by_block.cogroup(sums.groupBy("block")).applyInArrow(claim, MESSAGE_SCHEMA)
-    verdicts = claims.groupBy("shard").applyInArrow(_overtaken, MESSAGE_SCHEMA)
+    verdicts = post.returned(claims, post.delivered(claims).groupBy("shard").applyInArrow(_overtaken, MESSAGE_SCHEMA))
     mail = sums.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
-    schema = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    schema = "doc_id long, text string, n_words long, n_removed long"
     return by_block.cogroup(mail.groupBy("block")).applyInArrow(cut, schema)

@@ -91,8 +91,16 @@ def in_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """Deal documents into blocks of about `block_bytes`.
 
     A hash of id and text decides, so copies and large sources are spread out, and a retried task deals alike.
+    Only if repeats of one row would overfill a block are rows dealt by position, which has to be staged to last.
     """
-    total = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
+    row_hash, size = F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = docs.groupBy(row_hash).agg(F.sum(size).alias("bytes"), F.max(size).alias("bytes_of_one"))
+    total, repeated = alike.selectExpr("coalesce(sum(bytes), 1)", "coalesce(max(bytes - bytes_of_one), 0)").first()
     count = -(-total // block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    return Blocks(docs.withColumn("block", block), count, total)
+
+    def dealt(by: Column) -> DataFrame:
+        return docs.withColumn("block", F.pmod(by, F.lit(count)).cast("int"))
+
+    if repeated > block_bytes:
+        return Blocks(stage(dealt(F.xxhash64(F.monotonically_increasing_id()))).frame, count, total)
+    return Blocks(dealt(row_hash), count, total)
