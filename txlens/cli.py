@@ -163,6 +163,19 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def add_session_options(parser: argparse.ArgumentParser) -> None:
+    """Add the options that `session_from` reads."""
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults.conf")
+    parser.add_argument("--packages", help="Maven coordinates of connectors, such as Kafka's, separated by commas")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+
+
+def session_from(options: argparse.Namespace, app_name: str) -> SparkSession:
+    """The session that the command line asks for."""
+    settings = dict(options.conf) | ({"spark.jars.packages": options.packages} if options.packages else {})
+    return build_session(app_name, options.master, settings)
+
+
 def _add_feed_options(command: argparse.ArgumentParser) -> None:
     where = command.add_mutually_exclusive_group(required=True)
     where.add_argument("--topic", help="Kafka topic of the feed")
@@ -188,9 +201,7 @@ _PATH_HELP = {
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txlens", description="Monitor and analyse money transfers on Spark.")
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults.conf")
-    parser.add_argument("--packages", help="Maven coordinates of connectors, such as Kafka's, separated by commas")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    add_session_options(parser)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, run: Callable, purpose: str, *paths: str) -> argparse.ArgumentParser:
@@ -257,5 +268,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    settings = dict(options.conf) | ({"spark.jars.packages": options.packages} if options.packages else {})
-    options.run(build_session(f"txlens {options.command}", options.master, settings), options)
+    options.run(session_from(options, f"txlens {options.command}"), options)
