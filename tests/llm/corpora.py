@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "naïve ÉTÉ   日本語 😀\x1c\x85 \x00", "a " * 40]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "naïve\u00a0ÉTÉ   日本語 😀\x1c\x85 \x00", "a " * 40]
 
 
 def words_of(text: str | None) -> list[str]:

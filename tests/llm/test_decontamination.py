@@ -39,7 +39,8 @@ def test_every_pair_at_the_threshold_is_found(spark, without_broadcast):
         for part in (words[:least], words[-least:], words[: least - 1], edited):
             docs.append((len(docs), f"{prose(len(docs) + 600, 30)} {', '.join(part)}.\n{prose(len(docs) + 700, 9)}"))
     docs += [docs[20], (20, prose(800, 50)), *enumerate(ODD_TEXTS, 910)]
-    frame, benchmark = docs_frame(spark, [(*row, 1, 2) for row in docs], "doc_key int, _salt int"), items_frame(spark, items)
+    frame = docs_frame(spark, [(*row, 1, 2) for row in docs], "doc_key int, _salt int")
+    benchmark = items_frame(spark, items)
     assert bag(find_benchmark_items(frame, benchmark)) == bag(brute_force(docs, items))
     clean = [(*row, 1, 2) for row in docs if not any(brute_force([row], items))]
     assert bag(drop_contaminated(frame, benchmark)) == bag(clean)

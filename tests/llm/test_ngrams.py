@@ -54,7 +54,8 @@ class PlainModel:
         trigrams = self.trigrams(text)
         known = sum(trigram[-1] in self.words for trigram in trigrams)
         base = sum(log10(self.base(trigram[-1])) for trigram in trigrams)
-        return doc_id, held_out, len(trigrams), known, self.total, base, sum(map(log10, map(self.probability, trigrams)))
+        score = sum(map(log10, map(self.probability, trigrams)))
+        return doc_id, held_out, len(trigrams), known, self.total, base, score
 
 
 def assert_same_scores(frame, expected):

@@ -52,6 +52,8 @@ def test_checksums_and_context_decide_about_further_kinds(spark):
         "pay to GB82 WEST 1234 5698 7654 32 today": ["iban"],
         "BE68 5390 0754 7034 EUR or DE89370400440532013000": ["iban", "iban"],
         "pay to GB82 WEST 1234 5698 7654 33 today": [],
+        "4111111111111111 5500000000000004 4111111111111112": ["listed_card", "listed_card"],
+        "+1 (555) 010-9999 10.20.30.40": ["ip", "listed_phone"],
         "SSN: 123-45-6789": ["us_ssn"],
         "SSN: 000-45-6789": [],
         "part 123-45-6789": [],
@@ -68,12 +70,13 @@ def test_checksums_and_context_decide_about_further_kinds(spark):
 
 def test_masking_odd_and_very_long_texts(spark):
     changed = {
-        "😀 a@b.org﻿ and 1.2.3.4": "😀 [EMAIL]﻿ and [IP]",
-        "﻿1.2.3.4@b.org!": "﻿[EMAIL]!",
+        "😀 a@b.org\ufeff and 1.2.3.4": "😀 [EMAIL]\ufeff and [IP]",
+        "\ufeff1.2.3.4@b.org!": "\ufeff[EMAIL]!",
         "a@b.org+1 555 010 9999.": "[EMAIL][PHONE].",
         "é 1.2.3.4 x 7 " * 20_000: "é [IP] x 7 " * 20_000,
     }
-    changed |= {text: text for text in [*ODD_TEXTS, "1" * 300_000, "a" * 300_000 + " @", "1-" * 100_000, "+1" + " " * 99]}
+    harmless = [*ODD_TEXTS, "1" * 300_000, "a" * 300_000 + " @", "1-" * 100_000, "+1" + " " * 99]
+    changed |= {text: text for text in harmless}
     rows = [(None, text, "mine") for text in changed] + [(None, "x", "mine")]
     masked = mask_personal_data(docs_frame(spark, rows, "spans string"))
     assert bag(masked) == bag([(None, changed[text], "mine") for _, text, _ in rows])

@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, bag, docs_frame, prose
+from txlens.llm.__main__ import main
 from txlens.llm.tables import WORD_TOKENIZER, tokenizer_path
 
 COLUMNS = "lang string, source string, n_chars long, kept string, row string, `doc.key` string"
@@ -32,6 +33,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert result.columns == [*columns, "token_ids", "n_tokens", "decoded"] and bag(result) == bag(expected)
 
 
-def test_an_empty_corpus_stays_empty(spark, tmp_path):
+def test_an_empty_corpus_stays_empty(spark, configure, tmp_path):
     write_corpus(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([f"--data={tmp_path}", f"--save={tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").select("doc_id", "token_ids").collect() == []
+
+
+def test_a_single_query_runs_from_the_command_line(spark, configure, tmp_path):
+    write_corpus(spark, tmp_path, [(1, "a@b.org")], [])
+    main(["personal_data", f"--data={tmp_path}", f"--save={tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").first().spans == "email:0:7"

@@ -50,7 +50,8 @@ def test_each_stratum_gets_a_cutoff_that_its_own_labels_certify(spark):
     good += [document(700 + n, "rare", 0) for n in range(20)]
     bad = [document(800 + n, lang, 900) for n, lang in enumerate([None, "code", "rare"] * 5)]
     bad += [document(900, None, 50)] + [document(1000 + n, "code", 60) for n in range(600)]
-    docs = docs_frame(spark, good + bad + bad[:1] + [(None, None, None, "", "")], "lang string, kept string, row string")
+    rows = good + bad + bad[:1] + [(None, None, None, "", "")]
+    docs = docs_frame(spark, rows, "lang string, kept string, row string")
     judged = [(row[0], 1) for row in good] + [(row[0], 0) for row in bad] + [(0, 0), (1, None), (None, 1)]
     cutoffs = calibrate(docs, labels_frame(spark, judged))
     found = {row.stratum.lang: row for row in cutoffs.collect()}

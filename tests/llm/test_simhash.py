@@ -31,7 +31,8 @@ def close_groups(prints):
 def brute_force(rows):
     hashed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     groups = close_groups({value for _, value in hashed})
-    least = {groups[value]: doc_id for doc_id, value in sorted((row for row in hashed if row[0] is not None), reverse=True)}
+    descending = sorted((row for row in hashed if row[0] is not None), reverse=True)
+    least = {groups[value]: doc_id for doc_id, value in descending}
     return [(doc_id, value, least.get(groups[value])) for doc_id, value in hashed]
 
 

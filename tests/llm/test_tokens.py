@@ -20,7 +20,7 @@ from txlens.llm.tokens.counting import PieceCounter, count_tokens
 
 def hard_texts():
     random = Random(0)
-    texts = [*ODD_TEXTS, "It's <|endoftext|>x<|ENDOFTEXT|> <s> <0x0A> İ ΑΣ é ́", "ab" * 900, "=" * 777]
+    texts = [*ODD_TEXTS, "It's <|endoftext|>x<|ENDOFTEXT|> <s> <0x0A> İ ΑΣ e\u0301 \u0301", "ab" * 900, "=" * 777]
     texts += [" " * count + ending for count in range(50) for ending in ("the", "\n")]
     texts += ["".join(random.choices(" aabe▁.=-\n!'sé1", k=random.randrange(200))) for _ in range(300)]
     return texts + ["".join(map(chr, range(start, start + 256))) for start in (*range(0, 0x3100, 256), 0x1F600)]
@@ -45,7 +45,8 @@ def test_the_automaton_accepts_just_what_the_merges_produce(seed):
 
 def test_counts_do_not_depend_on_where_chunks_are_cut():
     counter, texts = PieceCounter(tokenizer_path(PIECE_MODEL)), hard_texts()
-    expected = list(map(len, SentencePieceProcessor(tokenizer_path(PIECE_MODEL)).encode([text or "" for text in texts])))
+    library = SentencePieceProcessor(tokenizer_path(PIECE_MODEL))
+    expected = [len(library.encode(text or "")) for text in texts]
     for chunk_chars in (1, 7, 256):
         assert counter.count(pa.array(texts), chunk_chars).tolist() == expected
 
@@ -81,7 +82,8 @@ def test_a_tokenizer_of_another_kind_is_refused():
 
 def test_the_queries_match_the_libraries(spark, sample_dir):
     rows = stored(sample_dir, "documents", "doc_id", "text")
-    pieces, words = SentencePieceProcessor(tokenizer_path(PIECE_MODEL)), Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    pieces = SentencePieceProcessor(tokenizer_path(PIECE_MODEL))
+    words = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     counts, digests = [], []
     for doc_id, text in rows:
         count, ids = len(pieces.encode(text)), words.encode(text, add_special_tokens=False).ids

@@ -53,7 +53,7 @@ def extract(spark, sample_dir):
         ("<p>a<br>b&nbsp;&#x1F600;<i>c</i><p>d &amp e &lt", ["a b 😀c", "d & e <"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><![odd]>a<svg><p>x</svg>b", ["ab"]),
         ("</div></p>a<div hidden>x</div><div style='display: none'>y</div>b<a href='cut", ["a", "b"]),
-        ("<div>" * 20_000 + "deep&#" + "9" * 5000 + ";" + "<a " * 20_000, ["deep�"]),
+        ("<div>" * 20_000 + "deep&#" + "9" * 5000 + ";" + "<a " * 20_000, ["deep\ufffd"]),
     ],
     ids=["references", "unseen", "broken", "huge"],
 )

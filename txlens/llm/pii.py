@@ -18,6 +18,8 @@ CONTEXT_WEIGHT = 0.35
 # Words near which a number is more likely a product's or a document's than a person's.
 IMPERSONAL_CONTEXT = "version|build|release|isbn|sku|serial|invoice|order|tracking|commit|checksum"
 
+_CARD_CONTEXT = "card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta"
+_PHONE_CONTEXT = "phone|tel|call|mobile|fax|telefon|téléphone|teléfono"
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
@@ -89,7 +91,7 @@ RECOGNIZERS = (
         "card",
         r"[0-9](?:[\x20-]?[0-9])++",
         score=0.7,
-        context="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+        context=_CARD_CONTEXT,
         valid=lambda match: _passes_luhn(match, 13, 19),
         certain=True,
     ),
@@ -97,10 +99,24 @@ RECOGNIZERS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         score=0.6,
-        context="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        context=_PHONE_CONTEXT,
         valid=lambda match: F.length(_digits(match)).between(9, 15),
         certain=True,
     ),
+    # Next to another number, a card or phone number becomes part of a longer match above, which then fails.
+    Recognizer(
+        "listed_card",
+        r"(?<=[0-9][ -])[0-9]{13,19}(?![0-9])|(?<![0-9])[0-9]{13,19}(?=[ -][0-9])",
+        score=0.6,
+        context=_CARD_CONTEXT,
+        valid=lambda match: _passes_luhn(match, 13, 19),
+    ),
+    Recognizer(
+        "listed_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?=\.? [0-9])",
+        score=0.5,
+        context=_PHONE_CONTEXT,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: (?![A-Z]{3})[A-Z0-9]{1,3})?)\b",
@@ -126,7 +142,7 @@ RECOGNIZERS = (
         "local_phone",
         r"(?<![0-9+][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         score=0.3,
-        context="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        context=_PHONE_CONTEXT,
     ),
     Recognizer(
         "secret",

@@ -24,7 +24,7 @@ from txlens.llm.arrays import bounds_of, distinct_rows, run_sums
 from txlens.llm.frames import unwrapped
 from txlens.llm.tasks import annotate
 from txlens.llm.words import Words, as_bytes, plain_texts, split_words
-from txlens.plans.lookup import salted_lookup
+from txlens.plans.lookup import narrowed, salted_lookup
 from txlens.plans.scratch import stage
 
 
@@ -133,8 +133,9 @@ def calibrate(
     says so, and with the worst of its texts.
     """
     judged = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS is_good"))
+    texts = narrowed(docs.select("doc_id", "text", F.struct(*strata).alias("stratum")), labels, ["doc_id"])
     measured = (
-        with_signals(docs.select("doc_id", "text", F.struct(*strata).alias("stratum")))
+        with_signals(texts)
         .where("NOT base_failed")
         .groupBy("doc_id", "stratum")
         .agg(F.max(F.array_max(F.array(*map(_rung, rules)))).alias("rung"))

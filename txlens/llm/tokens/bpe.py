@@ -59,7 +59,10 @@ class _PathFinder:
         """The tokens of each word `symbols[bounds[i]:bounds[i + 1]]`."""
         longest = self._longest_tokens(symbols)
         leaving, arriving = np.full((2, len(symbols)), NO_ARC, np.int32)
-        positions, ends = bounds[:-1].copy(), bounds[1:]
+        # Where no token spans a gap, the path starts afresh. That is between words, and also inside long ones.
+        places = np.arange(len(symbols))
+        ends = np.flatnonzero(np.maximum.accumulate(places + self._lengths[longest]) == places + 1) + 1
+        positions = np.append(0, ends)[:-1]
         trying = longest[positions]
         while len(positions):
             last = arriving[positions]
@@ -95,8 +98,8 @@ def _read_definition(path: str) -> dict:
         *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")),
         *(token[option] for token in definition["added_tokens"] for option in ("normalized", "single_word")),
     ]
-    is_complete = suffix and all(symbol + end in model["vocab"] for symbol in ByteLevel.alphabet() for end in ("", suffix))
-    if not is_complete or any(unsupported):
+    symbols = (symbol + end for symbol in ByteLevel.alphabet() for end in ("", suffix))
+    if not suffix or any(unsupported) or not all(symbol in model["vocab"] for symbol in symbols):
         raise ValueError(f"{path} is not a word-level byte-pair tokenizer")
     return definition
 

@@ -142,8 +142,8 @@ class PieceCounter:
             self._machine.forget()
         marked = [text and f" {text}" for text in plain_texts(texts).to_pylist()]
         padding = _PADDING.to_bytes(4, "little")
-        stream = b"".join(text.encode("utf-32-le") + padding * (chunk_chars - len(text) % chunk_chars) for text in marked)
-        chunks = self._symbols[np.frombuffer(stream, "<u4")].reshape(-1, chunk_chars)
+        padded = (text.encode("utf-32-le") + padding * (chunk_chars - len(text) % chunk_chars) for text in marked)
+        chunks = self._symbols[np.frombuffer(b"".join(padded), "<u4")].reshape(-1, chunk_chars)
         before = state_maps(self._machine, chunks).prefix_counts(len(chunks))
         return np.diff(before[bounds_of(np.array([len(text) // chunk_chars + 1 for text in marked]))])
 

@@ -148,6 +148,6 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks of visible text, in page order. A tag or comment that is cut off at the end is dropped."""
     reader = _BlockReader()
     # The parser holds back text that might end inside a character reference; the line break releases it.
-    reader.feed(_ABSURD_REFERENCE.sub("�", html or "").removeprefix("﻿") + "\n")
+    reader.feed(_ABSURD_REFERENCE.sub("\ufffd", html or "").removeprefix("\ufeff") + "\n")
     reader.end_block()
     return reader.blocks

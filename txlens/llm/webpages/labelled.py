@@ -143,7 +143,8 @@ class MadeUpPage:
         top = self._line(self._random.choices(["h1", "h2"], [9, 1])[0], 2, 10) if self._chance(0.9) else ""
         if self._style != "bare" and self._chance(0.2):
             top = self._marked("header", top + f"<div>{self._words(2, 6)}</div>" * self._chance(0.5))
-        layout, count = self._random.choices([("{}", 1), ("<div>{}</div>", 1), ("<section>{}</section>", 3)], [6, 2, 1])[0]
+        layouts = [("{}", 1), ("<div>{}</div>", 1), ("<section>{}</section>", 3)]
+        layout, count = self._random.choices(layouts, [6, 2, 1])[0]
         body = "".join(layout.format(self._body(self._random.choice([1, 2, 4, 8, 12]))) for _ in range(count))
         ending = "" if self._style == "bare" else self._some("menu", "footer", "sidebar", "comment", chance=0.12)
         return self._marked(CONTENT, top + body + ending)
