@@ -5,9 +5,13 @@ tables, and works on all that the stage before it kept. All but the last return
 included. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.cli import add_session_options, session_from
 from txlens.llm import tables
 from txlens.llm.decontamination import drop_contaminated
 from txlens.llm.pii import mask_personal_data
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         written = written.succeeded_by(result) if written else stage(result)
         docs = written.frame
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into clean, tokenized training data.")
+    add_session_options(parser)
+    parser.add_argument("--data", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the result")
+    options = parser.parse_args(arguments)
+    run(session_from(options, "corpus pipeline"), options.data).write.parquet(options.save)
+
+
+if __name__ == "__main__":
+    main()
