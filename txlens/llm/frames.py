@@ -25,7 +25,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def doc_key() -> Column:
     """A join key that tells documents apart even where their `doc_id` is null or used for several texts."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")
+    # Nullable, like all that is read from Parquet. A cast between the two would cost a join a shuffle of its own.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from txlens.llm.arrays import bounds_of, ranges
 from txlens.llm.frames import doc_key, keyed_rows, with_piece
-from txlens.llm.tasks import annotate
+from txlens.llm.tasks import annotate, dropping_shuffles
 from txlens.llm.words import Words, as_bytes, plain_texts, split_words
 from txlens.network.components import connected_groups
 from txlens.plans.lookup import lookup, salted_lookup
@@ -122,7 +122,8 @@ def spanning_links(prints: DataFrame, max_distance: int = 4, piece_size: int = 1
 
     postings = stage(_postings(prints, max_distance, piece_size).withColumn("id", F.monotonically_increasing_id()))
     links = _piece_pairs(postings.frame, max_distance).mapInArrow(verify, "fingerprint long, other long")
-    return postings.succeeded_by(links).frame
+    with dropping_shuffles(prints.sparkSession):
+        return postings.succeeded_by(links).frame
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
