@@ -172,7 +172,8 @@ def test_amounts_of_any_magnitude_add_up_as_in_each_window_alone(spark):
 
 def test_overlapping_snapshots_collapse_to_each_windows_newest_row(spark):
     columns = ("user_id", "direction", "window_end", "processed_at", "total_amount")
-    pooled = [("a", "sent", 1, 5, 1.0), ("a", "sent", 1, 7, None), ("a", "sent", 2, 5, 3.0), ("a", "received", 1, 6, 4.0)]
+    pooled = [("a", "sent", 1, 5, 1.0), ("a", "sent", 1, 7, None), ("a", "sent", 2, 5, 3.0)]
+    pooled.append(("a", "received", 1, 6, 4.0))
     collapsed = collapse_snapshots(spark.createDataFrame([*pooled, pooled[0]], columns).coalesce(2))
     assert rows_of(collapsed, *columns, "versions") == [(*pooled[3], 1), (*pooled[1], 3), (*pooled[2], 1)]
 

@@ -101,9 +101,11 @@ def test_changes_too_many_to_broadcast_are_merged_by_key(spark, tmp_path):
 
 
 def test_compaction_rewrites_only_the_partitions_with_changes(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"], part="len(name)", max_changes=2, retention=timedelta(0))
+    settings = {"part": "len(name)", "max_changes": 2, "retention": timedelta(0)}
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"], **settings)
     expected = {}
-    for batch_id, changes in enumerate([{"a": 1, "b": 1, "cc": 1}, {"a": 2}, {"ddd": 3}, {"b": 4}, {}, {}, {}, {"e": 7}]):
+    batches = [{"a": 1, "b": 1, "cc": 1}, {"a": 2}, {"ddd": 3}, {"b": 4}, {}, {}, {}, {"e": 7}]
+    for batch_id, changes in enumerate(batches):
         table.upsert(rows(spark, **changes), batch_id, mark=-batch_id)
         expected |= changes
         assert content(table) == sorted(expected.items()) and table.last_mark() == -batch_id

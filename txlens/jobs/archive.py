@@ -51,7 +51,7 @@ class Archive:
         self._no_transfers = empty_frame(spark, HISTORY_SCHEMA)
 
     def take_from(self, history: DataFrame, kept_days: int = KEPT_DAYS) -> str:
-        """Archive what is dated over `kept_days` before the day of the newest transfer. Returns the live history's path.
+        """Archive what is dated over `kept_days` before the newest transfer's day, and return the live path.
 
         `history` is left as it is. It may be an earlier run's live history or still hold what was archived; either
         way, with or without newer batches, no transfer is archived or counted twice.

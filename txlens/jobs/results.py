@@ -165,10 +165,12 @@ class SlidingWindows(Metrics):
 
     def _fold_in(self, arrived: DataFrame, applied: int, batch_id: int) -> None:
         new = stage(leg_panes(arrived, self.width))
-        earlier = stage(self.panes.near(new.frame, max(table.spec.length for table in self.tables)))
+        longest = max(table.spec.length for table in self.tables)
+        # In this order, the shorter windows skip most of the rows.
+        earlier = stage(self.panes.near(new.frame, longest).sortWithinPartitions("distance"))
 
         def revise(table: WindowTable) -> None:
-            near = panes_near(earlier.frame, new.frame, table.spec.length)
+            near = earlier.frame.where(f"distance < {micros(table.spec.length)}")
             table.upsert(stamped(pane_windows(new.frame, table.spec, near)), batch_id)
 
         run_together(self._spark, [partial(revise, table) for table in self.tables])

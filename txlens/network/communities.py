@@ -68,7 +68,8 @@ def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[Data
     def assessed(nodes: DataFrame) -> tuple[Staged, float]:
         choices = stage(_choices(links, nodes, resolution / total))
         # Exact sums, so that the order of the rows cannot decide whether a pass is kept.
-        inside, expected = choices.frame.selectExpr("sum(inside)", "sum(CAST(strength AS decimal(19)) * volume)").first()
+        sums = choices.frame.selectExpr("sum(inside)", "sum(CAST(strength AS decimal(19)) * volume)")
+        inside, expected = sums.first()
         return choices, (inside or 0) / total - resolution * int(expected or 0) / total**2
 
     strengths = links.table.groupBy("user_id").agg(F.sum("weight").alias("strength"))

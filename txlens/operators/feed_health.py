@@ -28,8 +28,6 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         ["record_offset"],
         maxima={"before": F.struct("record_offset", "appended_at")},
         inclusive=False,
-        # Offsets do not repeat, so a range of them has no more rows than its width.
-        chunk=floor_div("record_offset", min_chunk_rows(records)),
     )
     return neighbours.where("record_offset > before.record_offset + 1").selectExpr(
         "partition_id",

@@ -108,10 +108,10 @@ def balanced_chunks(
         "*", f"0 AS {CHUNK}", f"_key IN ({', '.join(map(str, sorted(set(cut_keys)) or [0]))}) AS {IS_SPLIT}"
     )
     chunked = chunked.withColumn("_position", F.when(F.col(IS_SPLIT), position))
-    numbered = cut_table.select(F.posexplode("cuts").alias(CHUNK, "_position"))
-    masses = numbered.groupBy("_position").agg(F.min(CHUNK).alias(CHUNK), F.count("*").alias("_cuts")).where("_cuts > 1")
     dealt = None
     if _has_repeats(cuts["cuts"][0].values):
+        alike = cut_table.select(F.posexplode("cuts").alias(CHUNK, "_position")).groupBy("_position")
+        masses = alike.agg(F.min(CHUNK).alias(CHUNK), F.count("*").alias("_cuts")).where("_cuts > 1")
         # There are fewer masses than cuts, so they can be broadcast.
         tied = chunked.drop(CHUNK).join(F.broadcast(masses), "_position")
         turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_cuts").cast("int")

@@ -75,7 +75,7 @@ _VERSION_NAME = re.compile(rf"v(\d{{8,}})-batch(-?\d+)(?:-mark(-?\d+))?-({_FULL}
 # Counted in rows, because result tables compress so well that their size on disk says little.
 _FEW_CHANGES = 500_000
 # Small row groups let a scan of a sorted table for a few keys skip most of it.
-_SORTED_ROW_GROUP_BYTES = 1 << 20
+_SORTED_ROW_GROUP_BYTES = 256 << 10
 
 
 class VersionedTable:

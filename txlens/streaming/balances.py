@@ -53,7 +53,7 @@ def start_balances(spark: SparkSession, job: StreamJob, accounts: DataFrame, his
         moved = stage(totals.selectExpr("*", balance))
         troubled = moved.frame.where("NOT is_whole OR balance_cents IS NULL")
         if not troubled.isEmpty():
-            own = salted_lookup(legs.frame.withColumnRenamed("user_id", "account_id"), troubled, ["account_id"], "inner")
+            own = salted_lookup(legs.frame, troubled.selectExpr("*", "account_id AS user_id"), ["user_id"], "inner")
             set_aside.append(own.where("cents IS NULL OR balance_cents IS NULL"), batch_id)
         balances.upsert(moved.frame.where("balance_cents IS NOT NULL"), batch_id)
         legs.release()
