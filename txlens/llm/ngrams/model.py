@@ -19,7 +19,7 @@ from txlens.llm.arrays import distinct_rows, run_starts, scrambled
 from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, merged, pack, post_to, replies
 from txlens.llm.ngrams.corpus import Block, EncodedCorpus
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, Trie
-from txlens.llm.tasks import dropping_shuffles, limit_batches, settle
+from txlens.llm.tasks import limit_batches, settle
 from txlens.plans.scratch import scratch_path
 from txlens.sources.folders import Folder
 
@@ -128,8 +128,7 @@ def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
     nothing = F.lit(pack(*np.zeros((order + 1, 0), np.int64))).alias("payload")
     every_shard = totals.sparkSession.range(model.shards).select(F.col("id").cast("int").alias("shard"), nothing)
     delivered = post_to(totals, model.shards).delivered(totals).select("shard", "payload")
-    with dropping_shuffles(totals.sparkSession):
-        delivered.union(every_shard).groupBy("shard").applyInArrow(write, "shard int").count()
+    settle(delivered.union(every_shard).groupBy("shard").applyInArrow(write, "shard int")).release()
 
 
 def train_model(
