@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, docs_frame, prose, stored, words_of
-from txlens.llm.ngrams.corpus import build_vocabulary, encode_corpus
+from txlens.llm.arrays import sort_order
+from txlens.llm.ngrams.corpus import encode_corpus
 from txlens.llm.ngrams.elias_fano import EliasFano
 from txlens.llm.ngrams.model import discounts_from, load_model, score_documents, train_model
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, quantised
@@ -74,6 +75,12 @@ def test_elias_fano_gives_values_and_successors(gaps):
     assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1) | st.just(1), st.integers(0, 2**57))))
+def test_rows_are_sorted_stably_as_unsigned_numbers(rows):
+    expected = sorted(range(len(rows)), key=lambda place: [value % 2**64 for value in rows[place]])
+    assert sort_order(np.array(rows, np.int64).reshape(-1, 3).T).tolist() == expected
+
+
 @pytest.mark.parametrize("context", [("", ""), ("wa", "we"), ("unseen", "wi")])
 def test_probabilities_add_up_to_one_and_nearly_so_when_quantised(context):
     texts = [prose(seed, 200, vocabulary=12) for seed in range(9)]
@@ -87,21 +94,21 @@ def test_a_stored_model_in_many_shards_scores_odd_rows_like_the_plain_one(spark,
     rows = [(n, prose(n % 25, 80, vocabulary=30)) for n in range(30)] + [(31, prose(50, 30_000, vocabulary=200))]
     rows += [rows[1], (None, "WA wa unseen"), *enumerate(ODD_TEXTS, 40), *enumerate(ODD_TEXTS, 41)]
     docs, held_out = docs_frame(spark, [(*row, 1) for row in rows], "held_out int"), F.col("doc_id") % 3 == 0
-    vocabulary = build_vocabulary(docs.where(~held_out.eqNullSafe(True)))
-    corpus = encode_corpus(docs, vocabulary, held_out, block_bytes=20_000)
+    corpus = encode_corpus(docs, held_out=held_out, block_bytes=20_000)
     train_model(corpus, str(tmp_path / "a model"), shard_tokens=4000)
     model = load_model(spark, str(tmp_path / "a model"))
 
     is_held = {doc_id: doc_id is not None and doc_id % 3 == 0 for doc_id, _ in rows}
     plain = PlainModel(text for doc_id, text in rows if not is_held[doc_id])
     assert model.shards > 5 and model.vocabulary(spark).count() == len(plain.words)
+    corpus = encode_corpus(docs, model.vocabulary(spark), held_out, block_bytes=15_000)
     assert_same_scores(score_documents(model, corpus), [plain.row(n, is_held[n], text) for n, text in rows])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "all is unknown")]])
 def test_a_model_without_training_texts(spark, rows):
     docs = docs_frame(spark, rows)
-    corpus = encode_corpus(docs, build_vocabulary(docs.limit(0)), held_out=F.lit(True))
+    corpus = encode_corpus(docs, held_out=F.lit(True))
     assert_same_scores(score_documents(train_model(corpus), corpus), [PlainModel([]).row(n, True, t) for n, t in rows])
 
 

@@ -32,18 +32,54 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of the rows of integer columns, which count as unsigned.
+
+    NumPy sorts plain values several times faster than it finds an order. So the rows are cut into digits, least
+    significant first, and each digit is sorted with its row's position in the low bits.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    position_bits = len(positions).bit_length()
+    room, digits, used = 64 - position_bits, [np.uint64(0)], 0
+    for column in reversed(columns):
+        rest = column.astype(np.uint64)
+        digits[-1] = digits[-1] | rest << used
+        used_before, used = used, used + int(rest.max(initial=0)).bit_length()
+        while used > room:
+            rest = rest >> (room - used_before)
+            digits.append(rest)
+            used_before, used = 0, used - room
+    order = None
+    for digit in digits:
+        keys = (digit if order is None else digit[order]) << position_bits | positions
+        keys.sort()
+        moves = (keys & (1 << position_bits) - 1).view(np.int64)
+        order = moves if order is None else order[moves]
+    return order
+
+
+def _grouped(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The distinct rows, the `sort_order`, and where in that order each distinct row begins."""
+    order = sort_order(columns)
+    ordered = [column[order] for column in columns]
+    starts = np.flatnonzero(run_starts(*ordered))
+    return [column[starts] for column in ordered], order, starts
+
+
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of non-negative integer columns in ascending order, and each row's place among them."""
-    key = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        base = int(column.max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * base >= 2**63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * base + column
-    distinct, places = np.unique(key, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[places] = np.arange(len(places))
-    return [column[example] for column in columns], places
+    """The distinct rows of integer columns in their `sort_order`, and each row's place among them."""
+    distinct, order, starts = _grouped(columns)
+    places = np.zeros(len(order), np.int64)
+    places[starts[1:]] = 1
+    places[order] = np.cumsum(places)
+    return distinct, places
+
+
+def counted_rows(columns: Sequence[np.ndarray], times: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """The `distinct_rows` and how often each occurs, where a row may stand for several `times`."""
+    distinct, order, starts = _grouped(columns)
+    bounds = np.append(starts, len(order))
+    return distinct, np.diff(bounds) if times is None else run_sums(times[order], bounds)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

@@ -20,10 +20,59 @@ from txlens.llm.arrays import run_starts
 
 MESSAGE_SCHEMA = "block int, shard int, payload binary"
 
-# Rows and columns; whether a column is sorted and its width in bytes; the length of a compressed byte position.
-_HEADER, _COLUMN, _PLANE = "<IB", "<?B", "<I"
+# Rows and columns; a column's kind and its number of byte positions; the stored length of one byte position.
+_HEADER, _COLUMN, _PLANE = "<IB", "<BB", "<I"
+_VALUES, _GAPS, _WORDS = range(3)
 _LEAST_COMPRESSED = 64
-_WIDTH_OF_WORDS = 255
+
+
+class _Coder:
+    """Packs and unpacks payloads. One of them serves many, since setting up a compressor costs more than a payload."""
+
+    def __init__(self) -> None:
+        # Single bytes of integers hardly repeat in runs, so the search for matches is kept to its minimum.
+        entropy_only = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
+        self._compress = zstandard.ZstdCompressor(compression_params=entropy_only).compress
+        self._decompress = zstandard.ZstdDecompressor().decompress
+
+    def pack(self, *columns: np.ndarray) -> bytes:
+        size = len(columns[0])
+        parts = [struct.pack(_HEADER, size, len(columns))]
+        for column in columns:
+            if column.dtype == object:
+                kind, planes = _WORDS, [b" ".join(column)]
+            else:
+                values = column.astype("<u8")
+                kind = _GAPS if (values[1:] >= values[:-1]).all() else _VALUES
+                if kind == _GAPS:
+                    values[1:] = values[1:] - values[:-1]
+                width = (int(values.max(initial=0)).bit_length() + 7) // 8
+                planes = [values.view(np.uint8)[position::8].copy() for position in range(width)]
+            parts.append(struct.pack(_COLUMN, kind, len(planes)))
+            for plane in map(self._compress, planes) if size >= _LEAST_COMPRESSED else planes:
+                parts += struct.pack(_PLANE, len(plane)), plane
+        return b"".join(parts)
+
+    def unpack(self, payload: bytes) -> list[np.ndarray]:
+        source = io.BytesIO(payload)
+
+        def read(layout: str) -> tuple[int, ...]:
+            return struct.unpack(layout, source.read(struct.calcsize(layout)))
+
+        size, count = read(_HEADER)
+        columns = []
+        for _ in range(count):
+            kind, width = read(_COLUMN)
+            planes = [source.read(*read(_PLANE)) for _ in range(width)]
+            planes = list(map(self._decompress, planes)) if size >= _LEAST_COMPRESSED else planes
+            if kind == _WORDS:
+                columns.append(np.array(planes[0].split(b" ")[:size], object))
+                continue
+            values = np.zeros(size, "<i8")
+            for position, plane in enumerate(planes):
+                values.view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
+            columns.append(np.cumsum(values) if kind == _GAPS else values)
+        return columns
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -31,56 +80,17 @@ def pack(*columns: np.ndarray) -> bytes:
 
     Sorted integers become gaps, and each of their byte positions is compressed on its own.
     """
-    size = len(columns[0])
-    parts = [struct.pack(_HEADER, size, len(columns))]
-    for column in columns:
-        if column.dtype == object:
-            words = zstandard.compress(b" ".join(column))
-            parts += [struct.pack(_COLUMN, False, _WIDTH_OF_WORDS), struct.pack(_PLANE, len(words)), words]
-            continue
-        values = column.astype("<u8")
-        is_sorted = bool((values[1:] >= values[:-1]).all())
-        if is_sorted:
-            values[1:] = np.diff(values)
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        parts.append(struct.pack(_COLUMN, is_sorted, width))
-        for position in range(width):
-            plane = values.view(np.uint8)[position::8].tobytes()
-            if size >= _LEAST_COMPRESSED:
-                plane = pa.compress(plane, "zstd", asbytes=True)
-                parts.append(struct.pack(_PLANE, len(plane)))
-            parts.append(plane)
-    return b"".join(parts)
+    return _Coder().pack(*columns)
 
 
 def unpack(payload: bytes) -> list[np.ndarray]:
     """The columns given to `pack`, integers as signed ones of 64 bits."""
-    source = io.BytesIO(payload)
-
-    def read(layout: str) -> tuple[int, ...]:
-        return struct.unpack(layout, source.read(struct.calcsize(layout)))
-
-    size, count = read(_HEADER)
-    columns = []
-    for _ in range(count):
-        is_sorted, width = read(_COLUMN)
-        if width == _WIDTH_OF_WORDS:
-            columns.append(np.array(zstandard.decompress(source.read(*read(_PLANE))).split(b" ")[:size], object))
-            continue
-        values = np.zeros(size, "<i8")
-        for position in range(width):
-            if size >= _LEAST_COMPRESSED:
-                plane = pa.decompress(source.read(*read(_PLANE)), size, "zstd")
-            else:
-                plane = source.read(size)
-            values.view(np.uint8)[position::8] = np.frombuffer(plane, np.uint8)
-        columns.append(np.cumsum(values) if is_sorted else values)
-    return columns
+    return _Coder().unpack(payload)
 
 
 def contents(messages: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     """The columns of each message."""
-    return (unpack(payload.as_py()) for payload in messages["payload"])
+    return map(_Coder().unpack, (payload.as_py() for payload in messages["payload"]))
 
 
 def merged(messages: pa.Table | pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
@@ -110,8 +120,8 @@ class Routing:
 
     def send(self, block: int, *columns: np.ndarray) -> pa.Table:
         """One message per address with entries, holding their values in these columns."""
-        groups = np.split(self._order, self._starts)[1:]
-        payloads = [pack(*(column[entries] for column in (*columns, *self._enclosed))) for entries in groups]
+        groups = (np.split(column[self._order], self._starts)[1:] for column in (*columns, *self._enclosed))
+        payloads = list(map(_Coder().pack, *groups))
         return pa.table({
             "block": np.full(len(payloads), block, np.int32),
             "shard": self._addresses.astype(np.int32),

@@ -1,115 +1,127 @@
 """Turning texts into word ids. The vocabulary is a table like any other: it is never collected or broadcast."""
 
-from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from txlens.llm.arrays import bounds_of
-from txlens.llm.messages import MESSAGE_SCHEMA, Routing, merged, pack, post_to, replies, unpack
-from txlens.llm.tasks import PORTION_BYTES, in_blocks, limit_batches, settle
+from txlens.llm.arrays import bounds_of, distinct_rows
+from txlens.llm.messages import MESSAGE_SCHEMA, Post, merged, pack, post_to, replies, unpack
+from txlens.llm.tasks import PORTION_BYTES, in_blocks, settle
 from txlens.llm.words import as_bytes, plain_texts, split_words
-from txlens.plans.sizing import shuffle_width
 
 # The token that ends a text and stands before its start. No word is empty.
-END = ""
+END = b""
 UNKNOWN_ID = 0
 
 _SPARK_HASH_SEED = 42
 _BLOCKS_PER_SHARD = 4
 _WORDS_PER_SHARD = 500_000
-_BLOCK_SCHEMA = "block int, train_tokens long, doc_ids array<long>, texts binary, codes binary, lexicon binary"
+_BLOCK_SCHEMA = "block int, train_tokens long, doc_ids array<long>, texts binary, codes binary"
 
 
-def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, every token's place among them, and each text's number of tokens."""
-    words = split_words(pc.ascii_lower(plain_texts(texts)))
-    distinct, codes = words.coded()
-    with_ends = np.insert(codes, words.bounds[1:], len(distinct))
-    return pa.concat_arrays([distinct, pa.array([END])]), with_ends, words.counts + 1
+class EncodedCorpus(NamedTuple):
+    """Documents as ids of a `vocabulary`. `blocks` has one compact row per block, which `Block` unpacks.
 
+    The vocabulary has each training token as `word`, its `count`, and an `id` that is small for frequent ones.
+    """
 
-def build_vocabulary(docs: DataFrame) -> DataFrame:
-    """Every token of the texts as `word`, with its `count` and an `id` from 1 that is small for frequent ones.
+    blocks: DataFrame
+    vocabulary: DataFrame
 
-    Tokens are the words, with A to Z in lower case, and one END per row. A null text is empty.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct, codes, _ = _tokens(batch["text"])
-            yield pa.record_batch({"word": distinct, "count": np.bincount(codes, minlength=len(distinct))})
+def _tokenized(rows: DataFrame, post: Post) -> DataFrame:
+    """One row per block: its tokens as `codes` of its own distinct words, and the `requests` that name these."""
 
-    limit_batches(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count, "word string, count long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    # Ranking within lanes and interleaving them is nearly an order by frequency, and needs no global sort.
-    lanes = shuffle_width(docs)
-    lane = F.pmod(F.xxhash64("word"), F.lit(lanes))
-    rank = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("count"), "word")).cast("long")
-    return settle(counts.withColumn("id", (rank - 1) * lanes + lane + 1)).frame
+    def tokenize(docs: pa.Table) -> pa.Table:
+        words, held_out = split_words(pc.ascii_lower(plain_texts(docs["text"]))), docs["held_out"].to_numpy()
+        distinct, codes = words.coded()
+        codes, lengths = np.insert(codes, words.bounds[1:], len(distinct)), words.counts + 1
+        spellings = [*as_bytes(distinct), END]
+        counts = np.bincount(codes[np.repeat(~held_out, lengths)], minlength=len(spellings))
+        hashes = np.fromiter(map(xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED)), np.uint64, len(spellings))
+        shards = hashes.view(np.int64) % post.shards
+        requests = post.routing(shards).send(docs["block"][0].as_py(), np.array(spellings, object), counts)
+        return pa.table({
+            "block": docs["block"][:1],
+            "train_tokens": [counts.sum()],
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"].combine_chunks()),
+            "texts": [pack(lengths, held_out)],
+            "codes": [pack(codes)],
+            "shards": [pack(shards)],
+            "requests": pa.ListArray.from_arrays([0, len(requests)], requests.to_struct_array().combine_chunks()),
+        })
 
+    schema = f"{_BLOCK_SCHEMA}, shards binary, requests array<struct<{MESSAGE_SCHEMA}>>"
+    return rows.groupBy("block").applyInArrow(tokenize, schema)
 
-class EncodedCorpus(NamedTuple):
-    """Documents as ids of a `vocabulary`. `blocks` has one compact row per block, which `Block` unpacks."""
 
-    blocks: DataFrame
-    vocabulary: DataFrame
+def _counted_words(requests: DataFrame, post: Post) -> DataFrame:
+    """The vocabulary. Interleaving the shards' rankings is nearly an order by frequency, and needs no global sort."""
+
+    def count(messages: pa.Table) -> pa.Table:
+        (spellings, counts), _ = merged(messages)
+        words = pa.array(spellings, pa.binary()).dictionary_encode()
+        totals = np.bincount(words.indices.to_numpy(), counts).astype(np.int64)
+        ranked = pa.table({"word": words.dictionary.cast(pa.string()), "count": totals}).filter(totals > 0)
+        ids = np.arange(len(ranked)) * post.shards + messages["shard"][0].as_py() + UNKNOWN_ID + 1
+        return ranked.sort_by([("count", "descending")]).append_column("id", [ids])
+
+    return post.delivered(requests).groupBy("shard").applyInArrow(count, "word string, count long, id long")
+
+
+def _looked_up(requests: DataFrame, vocabulary: DataFrame, post: Post) -> DataFrame:
+    """The replies with each requested word's id and count."""
+
+    def answer(messages: pa.Table, entries: pa.Table) -> pa.Table:
+        if not len(messages):
+            return messages
+        (spellings, _), cuts = merged(messages)
+        places = pc.index_in(pa.array(spellings, pa.binary()), entries["word"].cast(pa.binary())).fill_null(-1)
+        ids, counts = np.append(entries["id"], UNKNOWN_ID), np.append(entries["count"], 0)
+        return replies(messages, (pack(ids[own], counts[own]) for own in np.split(places.to_numpy(), cuts)))
+
+    entries = vocabulary.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(post.shards)).cast("int"))
+    shards = post.delivered(requests).groupBy("shard").cogroup(entries.groupBy("shard"))
+    return post.returned(requests, shards.applyInArrow(answer, MESSAGE_SCHEMA))
 
 
 def encode_corpus(
-    docs: DataFrame, vocabulary: DataFrame, held_out: Column | None = None, block_bytes: int = PORTION_BYTES
+    docs: DataFrame,
+    vocabulary: DataFrame | None = None,
+    held_out: Column | None = None,
+    block_bytes: int = PORTION_BYTES,
 ) -> EncodedCorpus:
-    """Encode `doc_id` and `text` of every row. Rows where `held_out` is true are scored but never learned from.
+    """Encode `doc_id` and `text` of every row, with a model's `vocabulary` or else with their own.
 
-    Every block asks the vocabulary once for each of its distinct words, so frequent words are no hot keys.
+    Tokens are the words, with A to Z in lower case, and one END per row. A null text is empty, and other columns
+    are ignored. Rows where `held_out` is true are scored but never learned from. Every block asks the vocabulary
+    once for each of its distinct words, so frequent words are no hot keys.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), "text", is_held_out.alias("held_out")), block_bytes)
-    shards = max(blocks.count // _BLOCKS_PER_SHARD, vocabulary.count() // _WORDS_PER_SHARD) + 1
-    post = post_to(docs, shards)
-
-    def routing(words: list[bytes]) -> Routing:
-        hashes = np.fromiter((xxh64_intdigest(word, _SPARK_HASH_SEED) for word in words), np.uint64, len(words))
-        return post.routing(hashes.view(np.int64) % shards)
-
-    def ask(rows: pa.Table) -> pa.Table:
-        words = as_bytes(_tokens(rows["text"])[0])
-        return routing(words).send(rows["block"][0].as_py(), np.array(words, object))
-
-    def answer(requests: pa.Table, entries: pa.Table) -> pa.Table:
-        if not len(requests):
-            return requests
-        (asked,), cuts = merged(requests)
-        places = pc.index_in(pa.array(asked), entries["word"].cast(pa.binary())).fill_null(-1).to_numpy()
-        ids, counts = np.append(entries["id"], UNKNOWN_ID), np.append(entries["count"], 0)
-        return replies(requests, (pack(ids[own], counts[own]) for own in np.split(places, cuts)))
-
-    def encode(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        distinct, codes, lengths = _tokens(rows["text"])
-        ids, counts = routing(as_bytes(distinct)).receive(answers, width=2)
-        lexicon, examples, places = np.unique(ids, return_index=True, return_inverse=True)
-        held = rows["held_out"].to_numpy()
-        return pa.table({
-            "block": rows["block"][:1],
-            "train_tokens": [lengths[~held].sum()],
-            "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"].combine_chunks()),
-            "texts": [pack(lengths, held)],
-            "codes": [pack(places[codes])],
-            "lexicon": [pack(lexicon, counts[examples])],
-        })
-
-    by_block = blocks.rows.groupBy("block")
-    requests = by_block.applyInArrow(ask, MESSAGE_SCHEMA)
-    entries = vocabulary.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)).cast("int")).groupBy("shard")
-    answers = post.delivered(requests).groupBy("shard").cogroup(entries).applyInArrow(answer, MESSAGE_SCHEMA)
-    answers = post.returned(requests, answers).groupBy("block")
-    return EncodedCorpus(settle(by_block.cogroup(answers).applyInArrow(encode, _BLOCK_SCHEMA)).frame, vocabulary)
+    known_words = 0 if vocabulary is None else vocabulary.count()
+    post = post_to(docs, max(blocks.count // _BLOCKS_PER_SHARD, known_words // _WORDS_PER_SHARD) + 1)
+
+    def encode(row: pa.Table, answers: pa.Table) -> pa.Table:
+        (codes,), (shards,) = (unpack(row[name][0].as_py()) for name in ("codes", "shards"))
+        lexicon, places = distinct_rows(post.routing(shards).receive(answers, width=2))
+        recoded = row.drop_columns(["codes", "shards"]).append_column("codes", [[pack(places[codes])]])
+        return recoded.append_column("lexicon", [[pack(*lexicon)]])
+
+    tokens = settle(_tokenized(blocks.rows, post))
+    requests = tokens.frame.select(F.inline("requests"))
+    vocabulary = settle(_counted_words(requests, post)).frame if vocabulary is None else vocabulary
+    answers = _looked_up(requests, vocabulary, post).groupBy("block")
+    answered = tokens.frame.drop("requests").groupBy("block").cogroup(answers)
+    encoded = settle(answered.applyInArrow(encode, f"{_BLOCK_SCHEMA}, lexicon binary"))
+    tokens.release()
+    return EncodedCorpus(encoded.frame, vocabulary)
 
 
 class Block:

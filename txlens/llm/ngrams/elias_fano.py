@@ -6,20 +6,17 @@ import numpy as np
 
 from txlens.llm.arrays import bounds_of
 
-# Entry 8 * byte + k is the position of that byte's set bit number k.
-_SET_BIT_IN_BYTE = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, axis=1, kind="stable").ravel()
 
+def _select(words: np.ndarray, before: np.ndarray, numbers: np.ndarray, bit: int) -> np.ndarray:
+    """The positions of the ones or zeros with these numbers, given how many of them come `before` each word.
 
-def _set_bit(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The position of set bit number `rank`, counted from 0, in each 64-bit word."""
-    ranks, positions = ranks.astype(np.uint8), np.zeros(len(words), np.uint8)
-    for width in (32, 16, 8):
-        below = np.bitwise_count(words & (1 << width) - 1)
-        is_above = ranks >= below
-        ranks -= below * is_above
-        shifts = is_above * np.uint8(width)
-        words, positions = words >> shifts, positions + shifts
-    return positions + _SET_BIT_IN_BYTE[(words & 255).view(np.int64) * 8 + ranks]
+    Only the words from the first to the last of them are read, so numbers that lie close together are cheap.
+    """
+    if not len(numbers):
+        return numbers
+    first, last = np.searchsorted(before, [numbers.min(), numbers.max()], "right") - 1
+    bits = np.unpackbits(words[first : last + 1].view(np.uint8), bitorder="little")
+    return np.flatnonzero(bits == bit).take(numbers - before[first]) + 64 * first
 
 
 class EliasFano(NamedTuple):
@@ -48,33 +45,27 @@ class EliasFano(NamedTuple):
 
     def get(self, indices: np.ndarray) -> np.ndarray:
         """The values at these indices."""
-        words = np.searchsorted(self.ranks, indices.astype(np.uint32), "right") - 1
-        positions = 64 * words + _set_bit(self.high[words], indices - self.ranks[words])
-        return (positions - indices) << self.low_width | self._low_bits(indices)
+        return (_select(self.high, self.ranks, indices, 1) - indices) << self.low_width | self._low_bits(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is not below each target, and whether it equals the target."""
         zeros = 64 * np.arange(len(self.ranks)) - self.ranks
-
-        def bucket_end(buckets: np.ndarray) -> np.ndarray:
-            words = np.searchsorted(zeros, buckets, "right") - 1
-            return 64 * words + _set_bit(~self.high[words], buckets - zeros[words]) - buckets
-
         # The last bucket lies in the padding and is empty.
         buckets = np.minimum(targets >> self.low_width, zeros[-1] - 1)
         wanted = targets & (1 << self.low_width) - 1
-        first, last = bucket_end(np.maximum(buckets - 1, 0)) * (buckets > 0), bucket_end(buckets)
-        is_equal = np.zeros(len(targets), bool)
-        active = np.flatnonzero(first < last)
-        while len(active):
-            lower, upper = first[active], last[active]
-            middle = (lower + upper) >> 1
-            excess = self._low_bits(middle) - wanted[active]
-            is_equal[active[excess == 0]] = True
-            first[active] = lower = np.where(excess < 0, middle + 1, lower)
-            last[active] = upper = np.where(excess < 0, upper, middle)
-            active = active[lower < upper]
-        return first, is_equal
+        edges = np.append(np.maximum(buckets - 1, 0), buckets)
+        first, last = (_select(self.high, zeros, edges, 0) - edges).reshape(2, -1)
+        first *= buckets > 0
+        # A binary search within the buckets. Large ones go first, so those still searching are always a prefix.
+        steps = np.frexp(last - first)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        below, ends, sought = first[order] - 1, last[order] - 1, wanted[order]
+        searching = np.cumsum(np.bincount(steps)[:0:-1])
+        for power, count in zip(reversed(range(len(searching))), searching):
+            probes = np.minimum(below[:count] + (1 << power), ends[:count])
+            below[:count] += (probes - below[:count]) * (self._low_bits(probes) < sought[:count])
+        first[order] = below + 1
+        return first, (first < last) & (self._low_bits(first) == wanted)
 
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         words_at_every_byte = np.ndarray(len(self.low) - 7, "<i8", self.low, strides=(1,))

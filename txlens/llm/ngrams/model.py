@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm.arrays import distinct_rows, run_starts, scrambled
+from txlens.llm.arrays import counted_rows, distinct_rows, run_starts, scrambled
 from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, merged, pack, post_to, replies
 from txlens.llm.ngrams.corpus import Block, EncodedCorpus
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, Trie
@@ -65,18 +65,13 @@ def discounts_from(spectrum: Sequence[int]) -> np.ndarray:
     return np.clip(estimates, 0.1 * times, 0.99 * times)
 
 
-def _summed(words: Sequence[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-    distinct, places = distinct_rows(words)
-    return distinct, np.bincount(places, counts).astype(np.int64)
-
-
 def _raw_counts(post: Post, corpus: EncodedCorpus, order: int) -> DataFrame:
     """Every block's counts of its longest n-grams, addressed by the whole n-gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch, index) for batch in batches for index in range(len(batch))):
             is_learned = np.repeat(block.held_out == 0, block.lengths)
-            codes, counts = _summed([column[is_learned] for column in block.ngrams(order)])
+            codes, counts = counted_rows([column[is_learned] for column in block.ngrams(order)])
             words = [block.ids[column] for column in codes]
             yield from _routing(post, words).send(block.number, *words, counts).to_batches()
 
@@ -88,7 +83,7 @@ def _continuation_counts(post: Post, totals: DataFrame, order: int) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = _summed(merged(batch)[0][1:order])
+            words, counts = counted_rows(merged(batch)[0][1:order])
             yield from _routing(post, words).send(batch["block"][0].as_py(), *words, counts).to_batches()
 
     return totals.select("block", "payload").mapInArrow(count, MESSAGE_SCHEMA)
@@ -103,7 +98,7 @@ def _totals(post: Post, partial_counts: DataFrame) -> DataFrame:
 
     def add_up(messages: pa.Table) -> pa.Table:
         *words, counts = merged(messages)[0]
-        words, counts = _summed(words, counts)
+        words, counts = counted_rows(words, counts)
         sent = _routing(post, words[:-1]).send(messages["shard"][0].as_py(), *words, counts)
         spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         return sent.append_column("spectrum", pa.array([spectrum] + [None] * (len(sent) - 1)))
@@ -117,7 +112,7 @@ def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
 
     def write(messages: pa.Table) -> pa.Table:
         *words, counts = merged(messages)[0]
-        words, counts = _summed(words, counts)
+        words, counts = counted_rows(words, counts)
         contexts = np.cumsum(run_starts(*words[:-1])) - 1
         given_up, mass = discounts[np.minimum(counts, 3) - 1], np.bincount(contexts, counts)
         trie = Trie.build(words, (counts - given_up) / mass[contexts], np.bincount(contexts, given_up) / mass)

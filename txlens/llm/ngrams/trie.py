@@ -2,7 +2,7 @@
 
 Level k holds the k-th words of all n-grams, siblings side by side. A word is stored on top of the value that
 precedes its siblings, which makes the whole level ascend, so finding a child is one successor search from the
-base of its context. The file has one Arrow row per level and is searched through a memory map, never decoded.
+base of its context. The file has one Arrow row per level and is searched in place, through a memory map.
 """
 
 import mmap
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from txlens.llm.arrays import bounds_of, run_starts
+from txlens.llm.arrays import bounds_of, distinct_rows, run_starts
 from txlens.llm.ngrams.elias_fano import EliasFano
 
 # A probability p is stored in one byte as sqrt(-log10 p) times this, which is finest where the mass is.
@@ -24,6 +24,8 @@ ABSENT = 255
 CERTAIN = 0
 PROBABILITY_OF_CODE = np.append(10.0 ** -((np.arange(ABSENT) / _CODES_PER_ROOT) ** 2), 0.0)
 
+_STRETCH = 1 << 15
+
 
 def quantised(probabilities: np.ndarray) -> np.ndarray:
     """The nearest code of each positive probability."""
@@ -44,7 +46,7 @@ class Level(NamedTuple):
         distinct, shared = parents[is_new], np.cumsum(is_new) - 1
         bases, ends = self.words.get(self.pointers.get(distinct)), self.pointers.get(distinct + 1)
         after, is_there = self.words.successor(bases[shared] + words + 1)
-        return np.where(is_there & (after <= ends[shared]), after - 1, -1)
+        return after * (is_there & (after <= ends[shared])) - 1
 
 
 class Trie(NamedTuple):
@@ -69,11 +71,23 @@ class Trie(NamedTuple):
 
     def look_up(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The codes of each n-gram's probability (or ABSENT) and of its context's back-off (or CERTAIN)."""
+        # Sorted n-grams share their first steps, and a short stretch of them works within the processor's cache.
+        distinct, places = distinct_rows(ngrams)
+        stretches = range(0, len(distinct[0]), _STRETCH)
+        codes = [self._walk([column[first : first + _STRETCH] for column in distinct]) for first in stretches]
+        probabilities, backoffs = (np.concatenate(column)[places] for column in zip(*codes))
+        return probabilities, backoffs
+
+    def _walk(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         size = len(ngrams[0])
         rows, nodes, found = np.arange(size), np.zeros(size, np.int64), []
         for level, column in zip(self.levels, ngrams, strict=True):
-            nodes = level.children(nodes, column[rows])
-            rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
+            words = column[rows]
+            is_new = run_starts(nodes, words)
+            asking = np.flatnonzero(is_new)
+            nodes = level.children(nodes[asking], words[asking])[np.cumsum(is_new) - 1]
+            reached = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows[reached], nodes[reached]
             found.append((rows, nodes))
         backoffs, probabilities = np.full(size, CERTAIN, np.uint8), np.full(size, ABSENT, np.uint8)
         for codes, level, (rows, nodes) in zip((backoffs, probabilities), self.levels[-2:], found[-2:]):

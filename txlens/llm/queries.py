@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txlens.llm import tables
 from txlens.llm.chat import rotate_perspectives
 from txlens.llm.decontamination import find_benchmark_items
-from txlens.llm.ngrams.corpus import build_vocabulary, encode_corpus
+from txlens.llm.ngrams.corpus import encode_corpus
 from txlens.llm.ngrams.model import score_documents, train_model
 from txlens.llm.pii import RECOGNIZERS, find_personal_data
 from txlens.llm.quality import apply_rules, calibrate
@@ -79,9 +79,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model learned from four fifths of the documents."""
-    docs = tables.documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
-    corpus = encode_corpus(docs, build_vocabulary(docs.where(~held_out)), held_out)
+    corpus = encode_corpus(tables.documents(spark, data_dir), held_out=held_out)
     return score_documents(train_model(corpus), corpus)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from txlens.llm.arrays import bounds_of, run_starts, scrambled
+from txlens.llm.arrays import bounds_of, distinct_rows, run_starts, scrambled
 from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, contents, merged, pack, post_to, replies
 from txlens.llm.tasks import PORTION_BYTES, in_blocks
 from txlens.llm.words import Words, as_bytes, split_words
@@ -68,7 +68,7 @@ class CountMin:
 
     def estimates(self, digests: np.ndarray, sums: pa.Table) -> np.ndarray:
         """The least merged counter of each of a block's digests, given the replies to its `partial`."""
-        cells, places = np.unique(self.cells(digests), return_inverse=True)
+        (cells,), places = distinct_rows([self.cells(digests)])
         (counters,) = self.post.routing(cells // self.shard_cells).receive(sums)
         return counters[places].reshape(self.depth, -1).min(axis=0)
 
@@ -112,12 +112,9 @@ class _Groups:
     """Equal digests put together: the distinct `digests`, each one's `first_ids`, and every entry's group."""
 
     def __init__(self, high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> None:
-        order = np.lexsort((low, high))
-        is_start = run_starts(high[order], low[order])
-        self.digests = high[order[is_start]], low[order[is_start]]
-        self.first_ids = np.minimum.reduceat(doc_ids[order], np.flatnonzero(is_start))
-        self.of_entry = np.empty(len(order), np.int64)
-        self.of_entry[order] = np.cumsum(is_start) - 1
+        self.digests, self.of_entry = distinct_rows([high, low])
+        self.first_ids = np.full(len(self.digests[0]), np.iinfo(np.int64).max)
+        np.minimum.at(self.first_ids, self.of_entry, doc_ids)
 
 
 def _overtaken(claims: pa.Table) -> pa.Table:
