@@ -3,6 +3,7 @@
 from dataclasses import fields
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -13,7 +14,7 @@ from txlens.jobs.backfill import backfill, control_totals
 from txlens.jobs.dashboard import load_dashboard
 from txlens.jobs.export import export_tables
 from txlens.jobs.restate import withdraw_repeats
-from txlens.jobs.results import LifetimeTable, ResultTables, SlidingWindows
+from txlens.jobs.results import LifetimeTable, MonitorHistory, ResultTables, SlidingWindows
 from txlens.model import SEVEN_DAYS, THREE_HOURS
 from txlens.operators.lifetime import lifetime_metrics
 from txlens.operators.windows import window_metrics
@@ -137,3 +138,16 @@ def test_restated_tables_equal_those_of_the_kept_rows_and_can_be_continued(spark
     everything = frame(spark, kept + later)
     assert_same_rows(tables.lifetime.read().drop("processed_at"), lifetime_metrics(everything))
     assert_same_rows(tables.windows[0].read().drop("processed_at"), window_metrics(everything, THREE_HOURS))
+
+
+def test_a_consolidated_history_stands_in_for_the_inherited_and_the_stored_one(spark, awkward_dir, tmp_path):
+    history = MonitorHistory(spark, str(tmp_path))
+    history.inherit(datasets.history_path(awkward_dir))
+    for batch_id in range(2):
+        history.stored.append(frame(spark, [transfer("a", "b")]), batch_id)
+        before = history.read().toArrow()
+        upkeep.consolidate_history(spark, str(tmp_path), str(tmp_path / f"days{batch_id}"))
+        assert_same_rows(history.read(), before)
+    assert before.num_rows == datasets.history(spark, awkward_dir).count() + 2 and history.last_batch() == 1
+    with pytest.raises(ValueError, match="new output folder"):
+        backfill(spark, datasets.history_path(awkward_dir), str(tmp_path))

@@ -17,7 +17,7 @@ from txlens.jobs.export import export_tables
 from txlens.jobs.publish import publish_orders
 from txlens.jobs.restate import withdraw_repeats
 from txlens.jobs.results import MonitorHistory, ResultTables
-from txlens.jobs.upkeep import MergedHistory, compact_history, quarantine, repair_history
+from txlens.jobs.upkeep import MergedHistory, compact_history, consolidate_history, quarantine, repair_history
 from txlens.learning.fraud import train_scorer
 from txlens.model import ACCOUNT_SCHEMA, HISTORY_SCHEMA, ORDER_SCHEMA, RECORD_SCHEMA, STANDARD_WINDOWS
 from txlens.operators.ingest import REPORTING_BANK
@@ -122,6 +122,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact_history(_history(spark, options), options.target)
 
 
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    consolidate_history(spark, options.output, options.target)
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     repair_history(_history(spark, options), options.target)
 
@@ -245,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("archive", _archive, "split a history into an archive and a live part", "history", "archive")
     command.add_argument("--days", type=int, default=KEPT_DAYS, help="how many days stay live")
     add("compact", _compact, "write a history as a few large files per event day", "history", "target")
+    add("consolidate", _consolidate, "compact a monitor's history and let it go on from that", "output", "target")
     add("repair", _repair, "write a history with each transfer once", "history", "target")
     add("merge", _merge, "keep a history with the feed's transfers that it lacks", "history", "records", "target")
     add("quarantine", _quarantine, "write the records that ingest rejects, with the reason", "records", "target")

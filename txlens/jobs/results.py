@@ -1,5 +1,6 @@
 """The monitor's output folder: the history and the seven result tables, and how each is kept up to date."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
@@ -145,14 +146,15 @@ class SlidingWindows(Metrics):
     """Window tables that new transfers revise however late they are, from one table of panes that they share.
 
     The panes are written last, so a batch that is replayed after a crash finds them as they were before it.
+    Jobs that keep different windows in one output folder need a `name` each for their panes.
     """
 
-    def __init__(self, spark: SparkSession, output: str, specs: Sequence[WindowSpec]) -> None:
+    def __init__(self, spark: SparkSession, output: str, specs: Sequence[WindowSpec], name: str = "window") -> None:
         self._spark = spark
         self.tables = [WindowTable(spark, output, spec) for spec in specs]
         # The same for any choice among the standard windows, so that they can be switched on and off.
         self.width = pane_width([*STANDARD_WINDOWS, *specs])
-        self.panes = PaneTable(spark, f"{output}/window_panes_{self.width.total_seconds():g}s")
+        self.panes = PaneTable(spark, f"{output}/{name}_panes_{self.width.total_seconds():g}s")
 
     def last_batch(self) -> int | None:
         applied = self.panes.last_batch()
@@ -197,27 +199,37 @@ class MonitorHistory:
 
     def inherited(self) -> str | None:
         """The address of the inherited history, if there is one."""
-        notes = [name for name in self._notes.names() if name.isdigit()]
-        return (self._notes / notes[-1]).read_text() if notes else None
+        return self._note().get("uri")
+
+    def inherit(self, uri: str, up_to: int | None = None) -> None:
+        """Count the history at this address from now on, in place of any inherited before.
 
-    def inherit(self, uri: str) -> None:
-        """Count the history at this address from now on, in place of any inherited before."""
+        With `up_to`, it is a copy of `read()` as far as that micro-batch, and stands in for the stored ones too.
+        """
         if uri != self.inherited():
-            if self.stored.last_batch() is not None:
+            if up_to is None and self.last_batch() not in (None, INHERITED):
                 raise ValueError(f"a monitor has run here without {uri}; use a new output folder to start from it")
-            (self._notes / f"{len(self._notes.names()):06d}").write_text(uri)
+            (self._notes / f"{len(self._notes.names()):06d}").write_text(json.dumps({"uri": uri, "up_to": up_to}))
 
     def last_batch(self) -> int | None:
         """The newest batch id; None if nothing is stored or inherited."""
-        last = self.stored.last_batch()
-        return INHERITED if last is None and self.inherited() else last
+        note = self._note()
+        known = (self.stored.last_batch(), note.get("up_to"), INHERITED if note else None)
+        return max((batch_id for batch_id in known if batch_id is not None), default=None)
 
     def read(self) -> DataFrame:
         """All transfers so far. The inherited ones are read in place."""
-        if (uri := self.inherited()) is None:
-            return self.stored.read()
-        inherited = self._spark.read.schema(HISTORY_SCHEMA).parquet(uri)
-        return self.stored.read().unionByName(inherited.withColumn("batch_id", F.col("batch_id") - _INHERITED_SHIFT))
+        stored, note = self.stored.read(), self._note()
+        if not note:
+            return stored
+        inherited = self._spark.read.schema(HISTORY_SCHEMA).parquet(note["uri"]).select(*stored.columns)
+        if note["up_to"] is None:
+            return stored.union(inherited.withColumn("batch_id", F.col("batch_id") - _INHERITED_SHIFT))
+        return stored.where(F.col("batch_id") > note["up_to"]).union(inherited)
+
+    def _note(self) -> dict:
+        notes = [name for name in self._notes.names() if name.isdigit()]
+        return json.loads((self._notes / notes[-1]).read_text()) if notes else {}
 
 
 def recent_users_table(spark: SparkSession, output: str) -> VersionedTable:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.jobs.results import MonitorHistory
 from txlens.model import RECORD_KEY, RECORD_KEY_SCHEMA, TRANSFER_SCHEMA
 from txlens.operators.history import drop_repeats, event_day, unseen_transfers
 from txlens.operators.ingest import decode_transfers, rejected_records
 from txlens.operators.sketches import daily_summaries
 from txlens.plans.scratch import stage
+from txlens.sources.folders import Folder
 from txlens.sources.tables import AppendTable
 
 
@@ -34,6 +36,18 @@ def compact_history(history: DataFrame, path: str) -> DataFrame:
     return _store(by_day.sortWithinPartitions("event_day", "event_time"), path, "event_day")
 
 
+def consolidate_history(spark: SparkSession, output: str, path: str) -> None:
+    """Compact all transfers of a monitor into the new folder `path`, and have its output folder inherit that.
+
+    The monitor may keep running. The folders of its micro-batches so far are never read again, so the operator
+    can remove them.
+    """
+    history = MonitorHistory(spark, output)
+    if (last := history.last_batch()) is not None:
+        compact_history(history.read().where(F.col("batch_id") <= last), path)
+        history.inherit(Folder(spark, path).uri, up_to=last)
+
+
 def summarise_days(history: DataFrame, path: str) -> DataFrame:
     """Store the daily counterparty summaries in one folder per `month_start`."""
     summaries = daily_summaries(history).withColumn("month_start", F.trunc("event_date", "month"))

@@ -26,7 +26,7 @@ def start_windows_any_lateness(
     spark: SparkSession, job: StreamJob, spec: WindowSpec = THREE_HOURS
 ) -> StreamingQuery:
     """Keep a window table in which no window ever closes. The price is that all panes are kept."""
-    sliding = SlidingWindows(spark, job.output, [spec])
+    sliding = SlidingWindows(spark, job.output, [spec], name=f"window_{spec.label}")
 
     def revise(transfers: DataFrame, batch_id: int) -> None:
         arrived = stage(transfers)
