@@ -49,14 +49,14 @@ def _without(gaps: tuple[int, ...], start: int, end: int) -> tuple[int, ...]:
 
 
 def compile_merges(
-    token_count: int, symbols: Sequence[int], rounds: Sequence[Sequence[Merge]]
+    token_count: int, symbols: Sequence[int], tiers: Sequence[Sequence[Merge]]
 ) -> tuple[TokenAutomaton, dict[int, tuple[int, ...]]]:
     """The automaton, and the symbols of each token that labels an arc.
 
-    `rounds` lists the merges by priority. Those of one round are tied, so that the leftmost match goes first.
+    `tiers` lists the merges by priority. Those of one tier are tied, so that the leftmost match goes first.
     Every token must be made by one merge only, which comes before all merges that use the token.
     """
-    merges = list(chain.from_iterable(rounds))
+    merges = list(chain.from_iterable(tiers))
     made = set(symbols)
     for left, right, merged in merges:
         if left not in made or right not in made or merged in made:
@@ -72,7 +72,7 @@ def compile_merges(
         end[symbol] = taken = taken + family[symbol]
     target = dict.fromkeys(symbols, ())
     spellings = {symbol: (symbol,) for symbol in symbols}
-    for tied in rounds:
+    for tied in tiers:
         earlier_end, redirections = {}, []
         for left, right, merged in tied:
             # A merge whose parts never meet has no effect.

@@ -116,9 +116,9 @@ class WordEncoder:
         for symbol in alphabet:
             self._symbols[:, ord(symbol)] = ids[symbol], ids[symbol + model["end_of_word_suffix"]]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        rounds = [[Merge(ids[left], ids[right], ids[left + right])] for left, right in pairs]
+        tiers = [[Merge(ids[left], ids[right], ids[left + right])] for left, right in pairs]
         symbols = self._symbols[:, sorted(map(ord, alphabet))].ravel().tolist()
-        self._finder = _PathFinder(*compile_merges(max(ids.values()) + 1, symbols, rounds))
+        self._finder = _PathFinder(*compile_merges(max(ids.values()) + 1, symbols, tiers))
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         without_model = {**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         self._splitter = Tokenizer.from_str(json.dumps(without_model))

@@ -58,7 +58,7 @@ class StateMaps(NamedTuple):
     def prefix_counts(self, chunk_count: int) -> np.ndarray:
         """The tokens emitted before each chunk and after the last, starting in the first row.
 
-        In round r every map spans 2^r chunks. It carries the known prefixes that far, and is composed with itself.
+        In step r every map spans 2^r chunks. It carries the known prefixes that far, and is composed with itself.
         """
         following = np.append(np.searchsorted(self.entries, self.exits), len(self.entries))
         counts = np.append(self.counts, 0)
@@ -82,7 +82,7 @@ def state_maps(machine: CountingTransducer, chunks: np.ndarray) -> StateMaps:
 
     The machine forgets quickly, so the last characters of the previous chunk nearly always give the entry state.
     Where they do not, the missing state is added. It is also tried on ever more of the following chunks, which
-    settles a long run of one repeated pattern in a few rounds.
+    settles a long run of one repeated pattern in a few passes.
     """
 
     def mapped(entries: np.ndarray) -> StateMaps:
@@ -127,9 +127,9 @@ class PieceCounter:
         scores = {piece: model.pieces[token].score for piece, token in ids.items()}
         parts = {piece: pair for piece in ids if len(piece) > 1 and (pair := _last_merge(piece, scores))}
         by_priority = groupby(sorted(parts, key=lambda piece: (-scores[piece], len(piece))), scores.get)
-        rounds = [[Merge(*map(ids.get, parts[piece]), ids[piece]) for piece in tied] for _, tied in by_priority]
+        tiers = [[Merge(*map(ids.get, parts[piece]), ids[piece]) for piece in tied] for _, tied in by_priority]
         characters = {ord(piece): token for piece, token in ids.items() if len(piece) == 1}
-        self._machine = CountingTransducer(*compile_merges(len(model.pieces), list(characters.values()), rounds))
+        self._machine = CountingTransducer(*compile_merges(len(model.pieces), list(characters.values()), tiers))
 
         byte_lengths = np.searchsorted(_WIDER_FROM, np.arange(_PADDING), "right") + 1
         self._symbols = (self._machine.end + np.append(byte_lengths, 0)).astype(np.int32)
