@@ -14,6 +14,7 @@ from txlens.llm.arrays import bounds_of, distinct_rows
 from txlens.llm.messages import MESSAGE_SCHEMA, Post, merged, pack, post_to, replies, unpack
 from txlens.llm.tasks import PORTION_BYTES, in_blocks, settle
 from txlens.llm.words import as_bytes, plain_texts, split_words
+from txlens.plans.sizing import shuffle_width
 
 # The token that ends a text and stands before its start. No word is empty.
 END = b""
@@ -106,7 +107,7 @@ def encode_corpus(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     blocks = in_blocks(docs.select(F.col("doc_id").cast("long"), "text", is_held_out.alias("held_out")), block_bytes)
     known_words = 0 if vocabulary is None else vocabulary.count()
-    post = post_to(docs, max(blocks.count // _BLOCKS_PER_SHARD, known_words // _WORDS_PER_SHARD) + 1)
+    post = post_to(docs, max(blocks.count // _BLOCKS_PER_SHARD, known_words // _WORDS_PER_SHARD, shuffle_width(docs)))
 
     def encode(row: pa.Table, answers: pa.Table) -> pa.Table:
         (codes,), (shards,) = (unpack(row[name][0].as_py()) for name in ("codes", "shards"))
