@@ -10,9 +10,9 @@ from txlens.model import FRAUD_ALERT, MESSAGE_FIELDS, MESSAGE_SCHEMA
 def parse_object(value: ColumnOrName, schema: str = MESSAGE_SCHEMA) -> Column:
     """Text or UTF-8 bytes as a struct of `schema`, which has `send_id`; null unless they are one JSON object."""
     # `from_json` ignores whatever follows the first value. So the text is put in an array before a seal, which is
-    # read as the second element only if the text is one whole value. No text can hold its own hash to forge it.
+    # read as the second element only if the text is one whole value. No text holds its own hash by accident.
     text = as_column(value).cast("string")
-    seal = F.md5(text)
+    seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"send_id":"'), seal, F.lit('"}]'))
     objects = F.from_json(sealed, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
     # The lambda names the parsed array, so that it is parsed once although it is used twice.
