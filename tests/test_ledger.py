@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.tables import frame, rows_of, transfer
 from txlens.model import ACCOUNT_SCHEMA
-from txlens.operators.ledger import closing_balances, daily_balances, overdrafts, running_balance
+from txlens.operators.ledger import closing_balances, daily_balances, interbank_flows, overdrafts, running_balance
 
 
 @pytest.fixture
@@ -26,3 +26,17 @@ def test_what_strangers_send_each_other_does_not_matter(spark, accounts):
 def test_a_balance_that_cannot_be_counted_is_an_error_that_names_the_account(spark, accounts, report):
     with pytest.raises(PySparkException, match="transfers of a are too large"):
         report(frame(spark, [transfer("x", "a", 1e18)]), accounts).collect()
+
+
+def test_a_flow_between_banks_that_cannot_be_counted_is_null_and_spares_the_others(spark):
+    flows = [("p", "q", 1e18), ("q", "p", 2.0), ("p", "r", 9e16), ("p", "r", 9e16), ("r", "p", 9e16)]
+    flows += [("q", "r", 1e30), ("q", "r", -1e300), ("q", "s", 1e30), ("s", "q", 1e40), ("r", "s", 0.125)]
+    rows = [transfer("x", "y", amount, send_entity=origin, receive_entity=target) for origin, target, amount in flows]
+    columns = ("first_bank", "second_bank", "forward_cents", "backward_cents", "net_cents")
+    assert rows_of(interbank_flows(frame(spark, rows)), *columns) == [
+        ("p", "q", None, 200, None),
+        ("p", "r", None, 9 * 10**18, None),
+        ("q", "r", None, 0, None),
+        ("q", "s", None, None, None),
+        ("r", "s", 13, 0, 13),
+    ]

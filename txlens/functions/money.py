@@ -1,6 +1,7 @@
 """Arithmetic on amounts, which arrive as doubles and may be NaN or infinite."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def money_sum(amount: ColumnOrName) -> Column:
     return F.sum(hundredths(amount)) / 100
 
 
-def _rounded_cents(amount: ColumnOrName) -> Column:
+def rounded_cents(amount: ColumnOrName) -> Column:
+    """The amount in whole cents, with halves away from zero, as a double."""
     amount = as_column(amount)
     whole = F.rint(amount * 100)
     # Decimal rounding is slow, so it is left to the few amounts with more than two decimals.
@@ -47,12 +49,22 @@ def to_cents(amount: ColumnOrName) -> Column:
 
     It is an error if the cents do not fit 64 bits.
     """
-    return F.when(is_finite(amount), _rounded_cents(amount).cast("bigint"))
+    return F.when(is_finite(amount), rounded_cents(amount).cast("bigint"))
 
 
 def try_to_cents(amount: ColumnOrName) -> Column:
     """Like `to_cents`, but null also where the cents do not fit."""
-    return F.when(F.abs(amount) < 2**63 / 100, _rounded_cents(amount).cast("bigint"))
+    return F.when(F.abs(amount) < 2**63 / 100, rounded_cents(amount).cast("bigint"))
+
+
+def wide_cents(amount: ColumnOrName) -> Column:
+    """Like `to_cents`, but as a decimal with room for any sum. `try_cast` such a sum to bigint.
+
+    An amount of 1e20 or more, with either sign, counts as 1e27 cents. No sum that it is part of then fits a bigint,
+    and it can still be taken out of a running sum without a trace.
+    """
+    beyond_counting = F.when(is_finite(amount), F.lit(Decimal(10**27)))
+    return F.coalesce(try_to_cents(amount), rounded_cents(amount).try_cast("decimal(22, 0)"), beyond_counting)
 
 
 def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import per_key
-from txlens.functions.money import is_finite, to_cents, try_to_cents
+from txlens.functions.money import is_finite, to_cents, try_to_cents, wide_cents
 from txlens.functions.times import day_date, slot, utc_date
 from txlens.model import DAY, PAIR
 from txlens.operators.legs import both_sides
@@ -122,7 +122,10 @@ def daily_balances(transfers: DataFrame, accounts: DataFrame, days: int = 90) ->
 
 
 def interbank_flows(transfers: DataFrame) -> DataFrame:
-    """Daily gross and net flows for each pair of banks. 'forward' is from the bank whose name sorts first."""
+    """Daily gross and net flows for each pair of banks. 'forward' is from the bank whose name sorts first.
+
+    A sum is null if its cents do not fit 64 bits.
+    """
     between_banks = transfers.where(is_finite("amount")).where(
         "event_time IS NOT NULL AND send_entity != receive_entity"
     )
@@ -131,12 +134,12 @@ def interbank_flows(transfers: DataFrame) -> DataFrame:
         F.least("send_entity", "receive_entity").alias("first_bank"),
         F.greatest("send_entity", "receive_entity").alias("second_bank"),
         F.expr("send_entity < receive_entity AS forward"),
-        to_cents("amount").alias("cents"),
+        wide_cents("amount").alias("cents"),
     )
     gross = flows.groupBy("event_date", "first_bank", "second_bank").agg(
         F.expr("count_if(forward) AS forward_count"),
-        F.expr("sum(if(forward, cents, 0)) AS forward_cents"),
+        F.expr("try_cast(sum(if(forward, cents, 0)) AS bigint) AS forward_cents"),
         F.expr("count_if(NOT forward) AS backward_count"),
-        F.expr("sum(if(forward, 0, cents)) AS backward_cents"),
+        F.expr("try_cast(sum(if(forward, 0, cents)) AS bigint) AS backward_cents"),
     )
-    return gross.selectExpr("*", "forward_cents - backward_cents AS net_cents")
+    return gross.selectExpr("*", "try_subtract(forward_cents, backward_cents) AS net_cents")

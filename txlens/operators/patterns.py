@@ -1,4 +1,7 @@
-"""Behaviour over time that points to fraud: spikes, bursts, fanning, new payees and quick pass-through."""
+"""Behaviour over time that points to fraud: spikes, bursts, fanning, new payees and quick pass-through.
+
+A sum of cents that does not fit 64 bits is null, so an absurd amount spoils only the figures that it is part of.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.messages import is_fraud
-from txlens.functions.money import is_finite, to_cents
+from txlens.functions.money import is_finite, rounded_cents, wide_cents
 from txlens.functions.times import micros, slot, whole_seconds_between
 from txlens.model import PAIR, SEVEN_DAYS, SIDE, STANDARD_WINDOWS, THREE_HOURS, TRANSFER_CORE, WindowSpec
 from txlens.operators.anomalies import HIGH_PERCENTILE, table_threshold
@@ -30,7 +33,7 @@ def _measurable(transfers: DataFrame) -> DataFrame:
 
 def _payments(transfers: DataFrame, at: str) -> DataFrame:
     """Transfers as `look_back` events on their sender's timeline."""
-    in_cents = transfers.withColumn("value", to_cents("amount"))
+    in_cents = transfers.withColumn("value", wide_cents("amount"))
     return in_cents.selectExpr("send_id AS key", f"{at} AS at", "receive_id AS member", "value")
 
 
@@ -53,7 +56,7 @@ def sender_history(
         "amount",
         "timestamp_micros(at) AS event_time",
         *(f"`count_{label}`" for label in periods),
-        *(f"`sum_{label}` AS `cents_{label}`" for label in periods),
+        *(f"try_cast(`sum_{label}` AS bigint) AS `cents_{label}`" for label in periods),
         f"members AS `receivers_{receivers.label}`",
         "timestamp_micros(previous_at) AS previous_at",
     )
@@ -72,7 +75,7 @@ def outflow_after_alerts(transfers: DataFrame, period: timedelta = ONWARD_PERIOD
     return look_back(probes, _payments(onward, at), {"onward": period}, period).selectExpr(
         *TRANSFER_CORE,
         "count_onward AS onward_count",
-        "sum_onward AS onward_cents",
+        "try_cast(sum_onward AS bigint) AS onward_cents",
         "members AS onward_receivers",
         "if(count_onward > 0, timestamp_micros(-previous_at), NULL) AS first_onward_at",
     )
@@ -80,21 +83,22 @@ def outflow_after_alerts(transfers: DataFrame, period: timedelta = ONWARD_PERIOD
 
 def velocity_spikes(transfers: DataFrame, spec: WindowSpec = THREE_HOURS) -> DataFrame:
     """Each sender's earliest window with the greatest sum, compared with their lifetime hourly rate."""
-    used = _measurable(transfers).select("send_id", "event_time", to_cents("amount").alias("cents"))
-    runs = to_runs(to_panes(used, ["send_id"], [spec], {"cents": F.col("cents")}), ["send_id"], ["cents"])
-    peaks = runs.groupBy("send_id").agg(
+    used = _measurable(transfers)
+    panes = to_panes(used, ["send_id"], [spec], {"cents": wide_cents("amount")})
+    peaks = to_runs(panes, ["send_id"], ["cents"]).groupBy("send_id").agg(
         F.expr("max_by(struct(_start, row_count, cents), struct(cents, -_start)) AS peak")
     )
     hours = whole_seconds_between(F.min("event_time"), F.max("event_time")) / 3600
-    rates = used.groupBy("send_id").agg((F.sum("cents") / F.greatest(F.lit(1.0), hours)).alias("hourly_cents"))
+    hourly_cents = F.sum(rounded_cents("amount")) / F.greatest(F.lit(1.0), hours)
+    rates = used.groupBy("send_id").agg(hourly_cents.alias("hourly_cents"))
     window_hours = spec.length / timedelta(hours=1)
     return peaks.join(rates, "send_id").selectExpr(
         "send_id",
         "timestamp_micros(peak._start) AS window_start",
         "peak.row_count AS tx_count",
-        "peak.cents AS window_cents",
+        "try_cast(peak.cents AS bigint) AS window_cents",
         "hourly_cents",
-        f"if(hourly_cents > 0, peak.cents / ({window_hours}D * hourly_cents), NULL) AS spike_ratio",
+        f"if(hourly_cents > 0, window_cents / ({window_hours}D * hourly_cents), NULL) AS spike_ratio",
     )
 
 

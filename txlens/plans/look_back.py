@@ -19,7 +19,7 @@ def look_back(
 ) -> DataFrame:
     """Describe, for each probe, the events of its `key` with `at - length <= event's at < at`.
 
-    Both frames have `key` and `at` (microseconds); events also have `member` and the integer `value`. Probes
+    Both frames have `key` and `at` (microseconds); events also have `member` and a whole `value`. Probes
     gain `count_<label>` and `sum_<label>` for each of `periods`, the exact number of distinct `members` over
     `member_period`, and `previous_at`, the time of the latest earlier event, however old.
 
@@ -40,8 +40,8 @@ def look_back(
     )
     sums = {"members": F.expr(f"if(_kind = {_MEMBER}, _value, NULL)")}
     for label, kind in exits.items():
-        sign = f"CASE _kind WHEN {_ENTRY} THEN 1 WHEN {kind} THEN -1 END"
-        sums |= {f"count_{label}": F.expr(sign), f"sum_{label}": F.expr(f"{sign} * _value")}
+        for name, value in (("count", "1"), ("sum", "_value")):
+            sums[f"{name}_{label}"] = F.expr(f"CASE _kind WHEN {_ENTRY} THEN {value} WHEN {kind} THEN -{value} END")
     latest = {"previous_at": F.expr(f"if(_kind = {_ENTRY}, at, NULL)")}
     scanned = with_running(timeline, ["key"], ["at", "_kind"], sums=sums, maxima=latest)
     return scanned.where(f"_kind = {_PROBE}").drop("_kind", "_value")
