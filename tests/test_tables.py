@@ -111,3 +111,28 @@ def test_compaction_rewrites_only_the_partitions_with_changes(spark, tmp_path):
         assert content(table) == sorted(expected.items()) and table.last_mark() == -batch_id
     kept = sorted((path.name, path.parent.name.split("-")[1]) for path in tmp_path.glob("*/part=*"))
     assert kept == [("part=1", "batch4"), ("part=2", "batch0"), ("part=3", "batch2")]
+
+
+@pytest.mark.parametrize("part", [None, "ascii(name) % 2"])
+def test_a_large_base_is_rewritten_only_once_enough_changes_have_gathered(spark, tmp_path, part):
+    settings = {"part": part, "sorted_by": ["name"], "max_changes": 2, "retention": timedelta(0)}
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["name"], **settings)
+    batches = [dict.fromkeys(map(str, range(1000)), 0), {"1": 1, "new": 1}, {"1": 2}, {"1": 3}, {"2": 4}]
+    batches += [dict.fromkeys(map(str, range(2, 300)), 5), {"3": 6}]
+    expected, newest_kinds = {}, []
+    for batch_id, changes in enumerate(batches):
+        table.upsert(rows(spark, **changes), batch_id)
+        expected |= changes
+        assert content(table) == sorted(expected.items())
+        newest_kinds.append(max(tmp_path.iterdir()).name.rpartition("-")[2])
+    assert newest_kinds[::2] == ["full", "gathered", "gathered", "parts" if part else "full"]
+
+
+def test_gathered_rows_of_a_table_without_keys_count_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, max_changes=2)
+    table.upsert(spark.range(1000).selectExpr("string(id) AS name", "0L AS value"), 0)
+    for batch_id in range(1, 6):
+        table.upsert(rows(spark, a=batch_id), batch_id)
+    assert len(list(tmp_path.glob("*-gathered"))) == 2
+    for as_of in (1, 3, 5):
+        assert rows_of(table.read(as_of=as_of).where("name = 'a'"), "value") == [(n,) for n in range(1, as_of + 1)]

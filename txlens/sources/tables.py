@@ -55,7 +55,8 @@ class AppendTable:
         return self._spark.read.schema(self._empty.schema).parquet(self._folder.path)
 
 
-_FULL, _PARTS, _CHANGES = "full", "parts", "changes"
+# A version holds the whole base, some of its partitions, all changes since the base, or those of one write.
+_KINDS = _FULL, _PARTS, _GATHERED, _CHANGES = "full", "parts", "gathered", "changes"
 
 
 class _Version(NamedTuple):
@@ -69,11 +70,17 @@ class _Version(NamedTuple):
         mark = "" if self.mark is None else f"-mark{self.mark}"
         return f"v{self.number:08d}-batch{self.batch_id}{mark}-{self.kind}"
 
+    @property
+    def is_base(self) -> bool:
+        return self.kind in (_FULL, _PARTS)
+
 
-_VERSION_NAME = re.compile(rf"v(\d{{8,}})-batch(-?\d+)(?:-mark(-?\d+))?-({_FULL}|{_PARTS}|{_CHANGES})")
+_VERSION_NAME = re.compile(rf"v(\d{{8,}})-batch(-?\d+)(?:-mark(-?\d+))?-({'|'.join(_KINDS)})")
 
 # Counted in rows, because result tables compress so well that their size on disk says little.
 _FEW_CHANGES = 500_000
+# A base of up to this many times the rows of its latest changes is simply rewritten with them.
+_CHEAP_REWRITE = 8
 # Small row groups let a scan of a sorted table for a few keys skip most of it.
 _SORTED_ROW_GROUP_BYTES = 256 << 10
 
@@ -82,9 +89,10 @@ class VersionedTable:
     """A result table that is replaced whole or revised by `keys`, one version folder per write.
 
     A micro-batch writes only the rows that it changes, and readers lay these over the base. Once there are
-    `max_changes` such versions, they are merged into the base. With `part`, an integer SQL expression of few
-    values that a row never changes, the base is kept in partitions, and only those with changes are merged.
-    The base is stored in the order `sorted_by`. A version is finished once it has Spark's `_SUCCESS` marker.
+    `max_changes` such versions, they are gathered into one, or merged into the base if they are many for its size.
+    With `part`, an integer SQL expression of few values that a row never changes, the base is kept in partitions,
+    and only those with changes are merged. The base and the gathered changes are stored in the order `sorted_by`.
+    A version is finished once it has Spark's `_SUCCESS` marker.
 
     What this object wrote is removed when it has been superseded for longer than `retention` (by default
     `spark.txlens.retentionSeconds`), which is how long a reader may take. Nothing of earlier runs is removed.
@@ -137,8 +145,8 @@ class VersionedTable:
         """
         current = self._current(as_of)
         base = {part: folder for part, folder in self._base(current).items() if parts is None or part in parts}
-        changes = self._scan(version.name for version in current if version.kind == _CHANGES)
-        if not current or current[-1].kind != _CHANGES:
+        changes = self._scan(version.name for version in current if not version.is_base)
+        if not current or current[-1].is_base:
             rows = self._scan(base.values())
         elif not self._keys:
             rows = self._scan(base.values()).union(changes)
@@ -200,7 +208,7 @@ class VersionedTable:
         """The newest full version, the merged partitions after it and the changes after those, oldest first."""
         current: list[_Version] = []
         for version in self._versions():
-            is_merged = version.kind == _CHANGES and current and current[0].kind != _CHANGES
+            is_merged = not version.is_base and current and current[0].kind != _CHANGES
             if not is_merged and (as_of is None or version.batch_id <= as_of) and self._is_finished(version):
                 current.insert(0, version)
                 if version.kind == _FULL:
@@ -209,7 +217,7 @@ class VersionedTable:
 
     def _base(self, current: Sequence[_Version]) -> dict[int, str]:
         """The newest folder of each partition. A table without `part` has the one partition 0."""
-        merged = [version.name for version in current if version.kind != _CHANGES]
+        merged = [version.name for version in current if version.is_base]
         if self._part is None:
             return {0: name for name in merged}
         folders = (f"{name}/{entry}" for name in merged for entry in (self._folder / name).names() if "=" in entry)
@@ -234,18 +242,27 @@ class VersionedTable:
         return unchanged.union(newest_per_key(changes, self._keys, "_version").select(*base.columns))
 
     def _compact(self) -> None:
+        """Gather the changes, unless doing so again and again has cost as much as rewriting their base is worth.
+
+        The rows written per compaction then grow with the root of the base's size, on average.
+        """
         current = self._current()
-        changes = self._scan(version.name for version in current if version.kind == _CHANGES)
+        changes = self._scan(version.name for version in current if not version.is_base)
         counts = self._changes_per_part(changes)
+        waiting = sum(counts.values())
+        latest = self._scan(version.name for version in current if version.kind == _CHANGES).count()
         touched = self._scan(folder for part, folder in self._base(current).items() if part in counts)
-        merged = self._overlay(touched, changes, sum(counts.values()))
-        self._write(merged, current[-1].batch_id, current[-1].mark, _PARTS if self._part else _FULL)
+        if _CHEAP_REWRITE * waiting**2 < latest * touched.count():
+            under, kind = self._scan([]), _GATHERED
+        else:
+            under, kind = touched, _PARTS if self._part else _FULL
+        self._write(self._overlay(under, changes, waiting), current[-1].batch_id, current[-1].mark, kind)
 
     def _write(self, rows: DataFrame, batch_id: int, mark: int | None, kind: str) -> str:
         version = _Version(max((found.number for found in self._versions()), default=0) + 1, batch_id, mark, kind)
         path, by = f"{self._folder.path}/{version.name}", []
         rows = rows.select(*self._empty.columns)
-        if kind == _CHANGES:
+        if not version.is_base:
             rows = rows.selectExpr("*", f"{version.number}L AS _version")
         elif self._part:
             rows, by = rows.selectExpr("*", f"{self._part} AS part"), ["part"]
