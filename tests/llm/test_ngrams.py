@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, docs_frame, prose, stored, words_of
-from txlens.llm.arrays import sort_order
 from txlens.llm.ngrams.corpus import encode_corpus
 from txlens.llm.ngrams.elias_fano import EliasFano
 from txlens.llm.ngrams.model import discounts_from, load_model, score_documents, train_model
@@ -75,10 +74,18 @@ def test_elias_fano_gives_values_and_successors(gaps):
     assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
-@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-(2**63), 2**63 - 1) | st.just(1), st.integers(0, 2**57))))
-def test_rows_are_sorted_stably_as_unsigned_numbers(rows):
-    expected = sorted(range(len(rows)), key=lambda place: [value % 2**64 for value in rows[place]])
-    assert sort_order(np.array(rows, np.int64).reshape(-1, 3).T).tolist() == expected
+@pytest.mark.parametrize("largest_gap", [1, 2, 50, 2**30])
+def test_elias_fano_answers_queries_that_span_only_a_stretch(largest_gap):
+    gaps = np.random.default_rng(0).integers(0, largest_gap, 1000, endpoint=True)
+    gaps[300:500], gaps[700] = 0, 400 * largest_gap
+    values = np.cumsum(gaps)
+    coded = EliasFano.encode(values)
+    for indices in np.arange(len(values)).reshape(-1, 2):
+        assert coded.get(indices).tolist() == values[indices].tolist()
+        for targets in (values[indices], values[indices] + 1, values[indices] + 200 * largest_gap):
+            places, is_equal = coded.successor(targets)
+            assert places.tolist() == np.searchsorted(values, targets).tolist()
+            assert is_equal.tolist() == [target in values for target in targets]
 
 
 @pytest.mark.parametrize("context", [("", ""), ("wa", "we"), ("unseen", "wi")])

@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
+# 2**64 divided by the golden ratio, the factor of Fibonacci hashing.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
@@ -23,6 +26,11 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def is_ascending(values: np.ndarray) -> bool:
+    """Whether no value is less than the one before it."""
+    return bool((values[1:] >= values[:-1]).all())
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Marks the rows that differ from the row before them."""
     starts = np.zeros(len(columns[0]), bool)
@@ -42,7 +50,7 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     position_bits = len(positions).bit_length()
     room, digits, used = 64 - position_bits, [np.uint64(0)], 0
     for column in reversed(columns):
-        rest = column.astype(np.uint64)
+        rest = column.astype(np.uint64, copy=False)
         digits[-1] = digits[-1] | rest << used
         used_before, used = used, used + int(rest.max(initial=0)).bit_length()
         while used > room:
@@ -51,35 +59,73 @@ def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
             used_before, used = 0, used - room
     order = None
     for digit in digits:
-        keys = (digit if order is None else digit[order]) << position_bits | positions
+        keys = digit if order is None else digit.take(order)
+        keys <<= position_bits
+        keys |= positions
         keys.sort()
-        moves = (keys & (1 << position_bits) - 1).view(np.int64)
-        order = moves if order is None else order[moves]
+        keys &= (1 << position_bits) - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
     return order
 
 
-def _grouped(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct rows, the `sort_order`, and where in that order each distinct row begins."""
-    order = sort_order(columns)
-    ordered = [column[order] for column in columns]
-    starts = np.flatnonzero(run_starts(*ordered))
-    return [column[starts] for column in ordered], order, starts
+class _PackedRows:
+    """Integer columns side by side in as few 64-bit `words` as hold them, which sort as the columns do.
+
+    Moving rows costs a cache miss per array, so it pays to have fewer arrays.
+    """
+
+    def __init__(self, columns: Sequence[np.ndarray]) -> None:
+        self.words, self._fields, used = [], [], 0
+        for column in reversed(columns):
+            bits = column.astype(np.uint64)
+            width = int(bits.max(initial=0)).bit_length()
+            if self.words and used + width <= 64:
+                bits <<= used
+                self.words[0] |= bits
+            else:
+                self.words.insert(0, bits)
+                used = 0
+            self._fields.insert(0, (-len(self.words), used, (1 << width) - 1, column.dtype))
+            used += width
+
+    def columns_of(self, words: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The columns of some of the rows, given their words."""
+        return [
+            (words[index] >> shift & mask).view(np.int64).astype(dtype, copy=False)
+            for index, shift, mask, dtype in self._fields
+        ]
+
+
+def sorted_rows(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Integer columns with their rows in `sort_order`."""
+    rows = _PackedRows(columns)
+    if len(rows.words) == 1:
+        rows.words[0].sort()
+        return rows.columns_of(rows.words)
+    order = sort_order(rows.words)
+    return rows.columns_of([word.take(order) for word in rows.words])
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows of integer columns in their `sort_order`, and each row's place among them."""
-    distinct, order, starts = _grouped(columns)
-    places = np.zeros(len(order), np.int64)
-    places[starts[1:]] = 1
-    places[order] = np.cumsum(places)
-    return distinct, places
+    rows = _PackedRows(columns)
+    order = sort_order(rows.words)
+    ordered = [word.take(order) for word in rows.words]
+    is_first = run_starts(*ordered)
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(is_first.astype(np.int64)) - 1
+    return rows.columns_of([word.compress(is_first) for word in ordered]), places
 
 
 def counted_rows(columns: Sequence[np.ndarray], times: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """The `distinct_rows` and how often each occurs, where a row may stand for several `times`."""
-    distinct, order, starts = _grouped(columns)
-    bounds = np.append(starts, len(order))
-    return distinct, np.diff(bounds) if times is None else run_sums(times[order], bounds)
+    if times is None:
+        ordered = sorted_rows(columns)
+    else:
+        *ordered, times = sorted_rows([*columns, times])
+    starts = np.flatnonzero(run_starts(*ordered))
+    bounds = np.append(starts, len(ordered[0]))
+    return [column.take(starts) for column in ordered], np.diff(bounds) if times is None else run_sums(times, bounds)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

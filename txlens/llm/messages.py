@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from txlens.llm.arrays import run_starts
+from txlens.llm.arrays import is_ascending, run_starts
 
 MESSAGE_SCHEMA = "block int, shard int, payload binary"
 
@@ -43,7 +43,7 @@ class _Coder:
                 kind, planes = _WORDS, [b" ".join(column)]
             else:
                 values = column.astype("<u8")
-                kind = _GAPS if (values[1:] >= values[:-1]).all() else _VALUES
+                kind = _GAPS if is_ascending(values) else _VALUES
                 if kind == _GAPS:
                     values[1:] = values[1:] - values[:-1]
                 width = (int(values.max(initial=0)).bit_length() + 7) // 8
@@ -108,14 +108,17 @@ def replies(requests: pa.Table | pa.RecordBatch, payloads: Iterable[bytes]) -> p
 class Routing:
     """Sends entries to the addresses named for them, and puts the answers back in the entries' order.
 
-    The `enclosed` columns are added to those of every message.
+    The `enclosed` columns are added to those of every message. Entries that come sorted by address are not moved.
     """
 
     def __init__(self, addresses: np.ndarray, *enclosed: np.ndarray) -> None:
-        ordered = np.sort(addresses.astype(np.int64) << 32 | np.arange(len(addresses)))
-        self._order = ordered & 0xFFFFFFFF
-        self._starts = np.flatnonzero(run_starts(ordered >> 32))
-        self._addresses = ordered[self._starts] >> 32
+        addresses, self._order = addresses.astype(np.int64, copy=False), slice(None)
+        if not is_ascending(addresses):
+            ordered = np.sort(addresses << 32 | np.arange(len(addresses)))
+            addresses, self._order = ordered >> 32, ordered & 0xFFFFFFFF
+        self._size = len(addresses)
+        self._starts = np.flatnonzero(run_starts(addresses))
+        self._addresses = addresses[self._starts]
         self._enclosed = enclosed
 
     def send(self, block: int, *columns: np.ndarray) -> pa.Table:
@@ -130,8 +133,8 @@ class Routing:
 
     def receive(self, answers: pa.Table, width: int = 1) -> np.ndarray:
         """The `width` columns of the shards' replies, each with one value per entry."""
-        columns = np.empty((width, len(self._order)), np.int64)
-        if len(self._order):
+        columns = np.empty((width, self._size), np.int64)
+        if self._size:
             for column, values in zip(columns, merged(answers.sort_by("shard"))[0], strict=True):
                 column[self._order] = values
         return columns

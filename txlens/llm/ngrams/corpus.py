@@ -1,5 +1,6 @@
 """Turning texts into word ids. The vocabulary is a table like any other: it is never collected or broadcast."""
 
+from collections.abc import Sequence
 from itertools import repeat
 from typing import NamedTuple
 
@@ -143,3 +144,7 @@ class Block:
             earlier[self.starts] = self.codes[-1]
             columns.insert(0, earlier)
         return columns
+
+    def words(self, codes: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The word ids for columns of codes."""
+        return [self.ids.take(column) for column in codes]

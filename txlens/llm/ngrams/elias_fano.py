@@ -7,23 +7,14 @@ import numpy as np
 from txlens.llm.arrays import bounds_of
 
 
-def _select(words: np.ndarray, before: np.ndarray, numbers: np.ndarray, bit: int) -> np.ndarray:
-    """The positions of the ones or zeros with these numbers, given how many of them come `before` each word.
-
-    Only the words from the first to the last of them are read, so numbers that lie close together are cheap.
-    """
-    if not len(numbers):
-        return numbers
-    first, last = np.searchsorted(before, [numbers.min(), numbers.max()], "right") - 1
-    bits = np.unpackbits(words[first : last + 1].view(np.uint8), bitorder="little")
-    return np.flatnonzero(bits == bit).take(numbers - before[first]) + 64 * first
-
-
 class EliasFano(NamedTuple):
     """About 2 + log2(mean gap) bits per value.
 
     The `low_width` last bits of all values are packed in `low`. The rest of value i, plus i, is the position of a
     set bit in `high`. `ranks` counts the set bits before each word of `high`. The arrays may be views of a file.
+
+    Queries skip by the ranks to the stretch of words that they span and read no other, so those that lie close
+    together are cheap.
     """
 
     low_width: int
@@ -45,29 +36,33 @@ class EliasFano(NamedTuple):
 
     def get(self, indices: np.ndarray) -> np.ndarray:
         """The values at these indices."""
-        return (_select(self.high, self.ranks, indices, 1) - indices) << self.low_width | self._low_bits(indices)
+        if not len(indices):
+            return indices
+        first, last = np.searchsorted(self.ranks, np.uint32([indices.min(), indices.max()]), "right") - 1
+        positions = self._set_bits(first, last + 1).take(indices - self.ranks[first])
+        return (positions - indices) << self.low_width | self._low_bits(indices)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is not below each target, and whether it equals the target."""
-        zeros = 64 * np.arange(len(self.ranks)) - self.ranks
-        # The last bucket lies in the padding and is empty.
-        buckets = np.minimum(targets >> self.low_width, zeros[-1] - 1)
-        wanted = targets & (1 << self.low_width) - 1
-        edges = np.append(np.maximum(buckets - 1, 0), buckets)
-        first, last = (_select(self.high, zeros, edges, 0) - edges).reshape(2, -1)
-        first *= buckets > 0
-        # A binary search within the buckets. Large ones go first, so those still searching are always a prefix.
-        steps = np.frexp(last - first)[1].astype(np.int8)
-        order = np.argsort(-steps, kind="stable")
-        below, ends, sought = first[order] - 1, last[order] - 1, wanted[order]
-        searching = np.cumsum(np.bincount(steps)[:0:-1])
-        for power, count in zip(reversed(range(len(searching))), searching):
-            probes = np.minimum(below[:count] + (1 << power), ends[:count])
-            below[:count] += (probes - below[:count]) * (self._low_bits(probes) < sought[:count])
-        first[order] = below + 1
-        return first, (first < last) & (self._low_bits(first) == wanted)
+        if not len(targets):
+            return targets, np.zeros(0, bool)
+        # A value's high part is the number of zeros before its bit.
+        zeros = 64 * np.arange(len(self.high)) - self.ranks[:-1]
+        first = max(np.searchsorted(zeros, targets.min() >> self.low_width) - 1, 0)
+        end = np.searchsorted(zeros, targets.max() >> self.low_width, "right")
+        indices = np.arange(self.ranks[first], self.ranks[end], dtype=np.int64)
+        stretch = (self._set_bits(first, end) - indices) << self.low_width | self._low_bits(indices)
+        places = np.searchsorted(stretch, targets)
+        return places + self.ranks[first], np.append(stretch, -1).take(places) == targets
+
+    def _set_bits(self, first: int, end: int) -> np.ndarray:
+        """The positions of the ones in a range of the words of `high`."""
+        bits = np.unpackbits(self.high[first:end].view(np.uint8), bitorder="little")
+        return np.flatnonzero(bits.view(bool)) + 64 * first
 
-    def _low_bits(self, indices: np.ndarray) -> np.ndarray:
+    def _low_bits(self, indices: np.ndarray) -> np.ndarray | int:
+        if not self.low_width:
+            return 0
         words_at_every_byte = np.ndarray(len(self.low) - 7, "<i8", self.low, strides=(1,))
         offsets = indices * self.low_width
         return words_at_every_byte[offsets >> 3] >> (offsets & 7) & (1 << self.low_width) - 1

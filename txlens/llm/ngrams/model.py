@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm.arrays import counted_rows, distinct_rows, run_starts, scrambled
+from txlens.llm.arrays import GOLDEN_RATIO, counted_rows, distinct_rows, run_starts, sorted_rows
 from txlens.llm.messages import MESSAGE_SCHEMA, Post, Routing, merged, pack, post_to, replies
 from txlens.llm.ngrams.corpus import Block, EncodedCorpus
 from txlens.llm.ngrams.trie import PROBABILITY_OF_CODE, Trie
@@ -47,10 +47,16 @@ class NgramModel:
         return f"{self.uri}/tries/{order}-grams-{shard}.arrow"
 
 
-def _routing(post: Post, words: Sequence[np.ndarray]) -> Routing:
-    """Sends rows to shards by a hash of these columns of word ids."""
-    hashes = reduce(lambda so_far, column: scrambled(so_far + column.view(np.uint64)), words, np.uint64(1))
-    return post.routing(hashes % post.shards)
+def _shards(post: Post, words: Sequence[np.ndarray]) -> np.ndarray:
+    """Each row's shard, by a hash of these columns of word ids.
+
+    Rows are grouped with this as their first column, so that one sort also lines them up for their messages.
+    """
+    hashes = np.zeros(len(words[0]), np.uint64)
+    for column in words:
+        hashes += column.view(np.uint64)
+        hashes *= GOLDEN_RATIO
+    return ((hashes >> 32) * post.shards >> 32).view(np.int64)
 
 
 def load_model(spark: SparkSession, path: str) -> NgramModel:
@@ -71,9 +77,9 @@ def _raw_counts(post: Post, corpus: EncodedCorpus, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch, index) for batch in batches for index in range(len(batch))):
             is_learned = np.repeat(block.held_out == 0, block.lengths)
-            codes, counts = counted_rows([column[is_learned] for column in block.ngrams(order)])
-            words = [block.ids[column] for column in codes]
-            yield from _routing(post, words).send(block.number, *words, counts).to_batches()
+            codes = [column[is_learned] for column in block.ngrams(order)]
+            (shards, *codes), counts = counted_rows([_shards(post, block.words(codes)), *codes])
+            yield from post.routing(shards).send(block.number, *block.words(codes), counts).to_batches()
 
     return corpus.blocks.mapInArrow(count, MESSAGE_SCHEMA)
 
@@ -83,8 +89,9 @@ def _continuation_counts(post: Post, totals: DataFrame, order: int) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = counted_rows(merged(batch)[0][1:order])
-            yield from _routing(post, words).send(batch["block"][0].as_py(), *words, counts).to_batches()
+            words = merged(batch)[0][1:order]
+            (shards, *words), counts = counted_rows([_shards(post, words), *words])
+            yield from post.routing(shards).send(batch["block"][0].as_py(), *words, counts).to_batches()
 
     return totals.select("block", "payload").mapInArrow(count, MESSAGE_SCHEMA)
 
@@ -98,8 +105,8 @@ def _totals(post: Post, partial_counts: DataFrame) -> DataFrame:
 
     def add_up(messages: pa.Table) -> pa.Table:
         *words, counts = merged(messages)[0]
-        words, counts = counted_rows(words, counts)
-        sent = _routing(post, words[:-1]).send(messages["shard"][0].as_py(), *words, counts)
+        (shards, *words), counts = counted_rows([_shards(post, words[:-1]), *words], counts)
+        sent = post.routing(shards).send(messages["shard"][0].as_py(), *words, counts)
         spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
         return sent.append_column("spectrum", pa.array([spectrum] + [None] * (len(sent) - 1)))
 
@@ -111,8 +118,7 @@ def _write_tries(model: NgramModel, order: int, totals: DataFrame) -> None:
     discounts = discounts_from(totals.agg(*(F.zeroifnull(F.sum(F.col("spectrum")[i])) for i in range(4))).first())
 
     def write(messages: pa.Table) -> pa.Table:
-        *words, counts = merged(messages)[0]
-        words, counts = counted_rows(words, counts)
+        *words, counts = sorted_rows(merged(messages)[0])
         contexts = np.cumsum(run_starts(*words[:-1])) - 1
         given_up, mass = discounts[np.minimum(counts, 3) - 1], np.bincount(contexts, counts)
         trie = Trie.build(words, (counts - given_up) / mass[contexts], np.bincount(contexts, given_up) / mass)
@@ -162,10 +168,10 @@ def train_model(
 
 
 def _questions(post: Post, block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray, Routing]:
-    """A block's distinct n-grams, each token's place among them, and the way to their shards."""
-    codes, places = distinct_rows(block.ngrams(order))
-    words = [block.ids[column] for column in codes]
-    return words, places, _routing(post, words[:-1])
+    """The codes of a block's distinct n-grams, each token's place among them, and the way to their shards."""
+    codes = block.ngrams(order)
+    (shards, *codes), places = distinct_rows([_shards(post, block.words(codes[:-1])), *codes])
+    return codes, places, post.routing(shards)
 
 
 def _looked_up(model: NgramModel, corpus: EncodedCorpus, order: int) -> DataFrame:
@@ -174,8 +180,8 @@ def _looked_up(model: NgramModel, corpus: EncodedCorpus, order: int) -> DataFram
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (Block(batch, index) for batch in batches for index in range(len(batch))):
-            words, _, routing = _questions(post, block, order)
-            yield from routing.send(block.number, *words).to_batches()
+            codes, _, routing = _questions(post, block, order)
+            yield from routing.send(block.number, *block.words(codes)).to_batches()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, trie = None, None
@@ -209,8 +215,9 @@ def score_documents(model: NgramModel, corpus: EncodedCorpus) -> DataFrame:
         probabilities = base = (counts + 0.5) / (model.train_tokens + 0.5 * (model.vocabulary_size + 1))
         for order in range(2, model.order + 1):
             _, places, routing = _questions(post, block, order)
-            own, backoff = PROBABILITY_OF_CODE[routing.receive(answers.filter(pc.field("order") == order), width=2)]
-            probabilities = own[places] + backoff[places] * probabilities
+            codes = routing.receive(answers.filter(pc.field("order") == order), width=2).astype(np.uint8)
+            own, backoff = (PROBABILITY_OF_CODE.take(column.take(places)) for column in codes)
+            probabilities = own + backoff * probabilities
         return pa.table({
             "doc_id": rows["doc_ids"][0].values,
             "held_out": block.held_out == 1,

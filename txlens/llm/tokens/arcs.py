@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 import numpy as np
 
+from txlens.llm.arrays import GOLDEN_RATIO
+
 NO_ARC = -1
 
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS_PER_ARC = 3
 
 
@@ -44,7 +45,7 @@ class ArcTable:
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """Where each key is, or the free slot where it would go."""
-        slots = (keys.view(np.uint64) * _GOLDEN_RATIO >> (64 - self._bits)).view(np.int64)
+        slots = (keys.view(np.uint64) * GOLDEN_RATIO >> (64 - self._bits)).view(np.int64)
         probing = np.flatnonzero(self._keys[slots] != keys)
         while len(probing := probing[self._keys[slots[probing]] != NO_ARC]):
             slots[probing] = (slots[probing] + 1) & (len(self._keys) - 1)
