@@ -38,17 +38,17 @@ def look_back(
         .unionByName(moves, allowMissingColumns=True)
         .unionByName(_member_changes(events, micros(member_period)), allowMissingColumns=True)
     )
-    sums = {"members": F.expr(f"if(_kind = {_MEMBER}, _value, NULL)")}
+    sums = {"members": F.col("_joined")}
     for label, kind in exits.items():
         for name, value in (("count", "1"), ("sum", "_value")):
             sums[f"{name}_{label}"] = F.expr(f"CASE _kind WHEN {_ENTRY} THEN {value} WHEN {kind} THEN -{value} END")
     latest = {"previous_at": F.expr(f"if(_kind = {_ENTRY}, at, NULL)")}
     scanned = with_running(timeline, ["key"], ["at", "_kind"], sums=sums, maxima=latest)
-    return scanned.where(f"_kind = {_PROBE}").drop("_kind", "_value")
+    return scanned.where(f"_kind = {_PROBE}").drop("_kind", "_value", "_joined")
 
 
 def _member_changes(events: DataFrame, length: int) -> DataFrame:
-    """Timeline rows of 1 where a member comes into the period, and of -1 where it drops out again.
+    """Timeline rows with `_joined` 1 where a member comes into the period, and -1 where it drops out again.
 
     A member cannot drop out between two events in the same block of one `length`, so only the first and last
     event of each block are sorted.
@@ -62,6 +62,6 @@ def _member_changes(events: DataFrame, length: int) -> DataFrame:
         "key",
         f"{_MEMBER} AS _kind",
         f"""stack(2, if(first_at - before <= {length}, NULL, first_at), 1L,
-                     if(after - last_at <= {length}, NULL, last_at + {length}), -1L) AS (at, _value)""",
+                     if(after - last_at <= {length}, NULL, last_at + {length}), -1L) AS (at, _joined)""",
     )
     return changes.where("at IS NOT NULL")
