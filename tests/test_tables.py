@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.compare import executed_plan
 from tests.tables import frame, rows_of
+from txlens.plans.lookup import among
 from txlens.sources.tables import AppendTable, VersionedTable
 
 SCHEMA = "name string, value bigint"
@@ -136,3 +137,26 @@ def test_gathered_rows_of_a_table_without_keys_count_once(spark, tmp_path):
     assert len(list(tmp_path.glob("*-gathered"))) == 2
     for as_of in (1, 3, 5):
         assert rows_of(table.read(as_of=as_of).where("name = 'a'"), "value") == [(n,) for n in range(1, as_of + 1)]
+
+
+@pytest.mark.parametrize("size", [100_000, 400_000])
+def test_a_scan_for_scattered_keys_reads_no_more_of_a_larger_table(spark, tmp_path, size):
+    def named(numbers):
+        return numbers.selectExpr("format_string('user %06d', id) AS name", "id AS value")
+
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], sorted_by=["name"])
+    table.replace(named(spark.range(size)), 0)
+    wanted = range(0, size, size // 200)
+    found = table.read().where(among(named(spark.range(0, size, wanted.step)), "name"))
+    assert sorted(row.value for row in found.collect()) == list(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 128 * len(wanted)
+
+
+@pytest.mark.parametrize("count", [0, 1, 20_000, 20_001])
+def test_any_number_of_keys_is_found(spark, tmp_path, count):
+    names = spark.range(25_000).selectExpr("concat('it\\'s ü', id) AS name", "id AS value")
+    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["name"], sorted_by=["name"])
+    table.replace(names, 0)
+    wanted = f"value < {count}"
+    assert table.read().where(among(names.where(wanted), "name")).where(wanted).count() == count

@@ -129,10 +129,11 @@ class PaneTable(VersionedTable):
     """Stored panes, partitioned by time and sorted by user. A micro-batch only adds its own share to them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, PANE_SCHEMA, part=f"unix_micros(pane_start) DIV {_PERIOD}", sorted_by=SIDE)
+        order = (*SIDE, "pane_start", "counterparty_id")
+        super().__init__(spark, path, PANE_SCHEMA, part=f"unix_micros(pane_start) DIV {_PERIOD}", sorted_by=order)
 
     def near(self, panes: DataFrame, length: timedelta) -> DataFrame:
-        """The stored `panes_near` these. Only their users' row groups in the periods around them are read."""
+        """The stored `panes_near` these. Only their users' pages in the periods around them are read."""
         reach = (f"(unix_micros(pane_start) + {offset}) DIV {_PERIOD}" for offset in (-micros(length), micros(length)))
         periods = panes.selectExpr(f"explode(sequence({', '.join(reach)}))").distinct().collect()
         stored = self.read(parts={period for (period,) in periods}).where(among(panes, "user_id"))

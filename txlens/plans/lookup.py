@@ -10,6 +10,10 @@ from txlens.plans.sizing import fits_broadcast, shuffle_width, splits_skewed_joi
 SALT = "_salt"
 
 _MOST_LITERALS = 20_000
+# Parquet looks each value up in its page index only for lists up to the length in this setting, and goes by the
+# range of longer ones. It recurses once per value of a list, so the lists cannot be made arbitrarily long.
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+_LIST_LENGTH = 128
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -60,14 +64,17 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
 def among(rows: DataFrame, column: str) -> Column:
     """A filter that at least all values of the text `column` in `rows` pass, and that a Parquet scan can use.
 
-    As a list of literals it lets the scan of a table sorted by that column skip the other row groups. Beyond a
-    bounded number of values nothing would be skipped anyway, and everything passes.
+    As lists of literals it lets the scan of a table sorted by that column skip the pages of all other values.
+    Beyond a bounded number of values the filter would cost more than it saves, and everything passes.
     """
     values = rows.select(F.hex(column)).dropna().distinct().limit(_MOST_LITERALS + 1).toArrow().column(0)
     if len(values) > _MOST_LITERALS:
         return F.lit(True)
-    literals = ", ".join(f"string(X'{value}')" for value in values.to_pylist())
-    return F.expr(f"{column} IN ({literals or 'NULL'})")
+    if rows.sparkSession.conf.get(_LIST_SETTING, None) is None:
+        rows.sparkSession.conf.set(_LIST_SETTING, _LIST_LENGTH)
+    literals = [f"string(X'{value}')" for value in sorted(values.to_pylist())]
+    lists = (", ".join(literals[first : first + _LIST_LENGTH]) for first in range(0, len(literals), _LIST_LENGTH))
+    return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
 
 
 def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -81,8 +81,8 @@ _VERSION_NAME = re.compile(rf"v(\d{{8,}})-batch(-?\d+)(?:-mark(-?\d+))?-({'|'.jo
 _FEW_CHANGES = 500_000
 # A base of up to this many times the rows of its latest changes is simply rewritten with them.
 _CHEAP_REWRITE = 8
-# Small row groups let a scan of a sorted table for a few keys skip most of it.
-_SORTED_ROW_GROUP_BYTES = 256 << 10
+# A scan of a sorted table for some keys reads their rows and at most two pages more for each.
+_SORTED_LAYOUT = {"parquet.page.row.count.limit": 128, "parquet.block.size": 4 << 20}
 
 
 class VersionedTable:
@@ -91,8 +91,8 @@ class VersionedTable:
     A micro-batch writes only the rows that it changes, and readers lay these over the base. Once there are
     `max_changes` such versions, they are gathered into one, or merged into the base if they are many for its size.
     With `part`, an integer SQL expression of few values that a row never changes, the base is kept in partitions,
-    and only those with changes are merged. The base and the gathered changes are stored in the order `sorted_by`.
-    A version is finished once it has Spark's `_SUCCESS` marker.
+    and only those with changes are merged. The base and the gathered changes are stored in the order `sorted_by`,
+    in which few rows may be equal. A version is finished once it has Spark's `_SUCCESS` marker.
 
     What this object wrote is removed when it has been superseded for longer than `retention` (by default
     `spark.txlens.retentionSeconds`), which is how long a reader may take. Nothing of earlier runs is removed.
@@ -268,8 +268,9 @@ class VersionedTable:
             rows, by = rows.selectExpr("*", f"{self._part} AS part"), ["part"]
         writer = rows.write
         if kind != _CHANGES and self._sorted_by:
-            clustered = rows.hint("rebalance", *by, self._sorted_by[0]).sortWithinPartitions(*by, *self._sorted_by)
-            writer = clustered.write.option("parquet.block.size", _SORTED_ROW_GROUP_BYTES)
+            # Dealt by hash, every file would span all keys, and a scan would read a page of each for every key.
+            order = [*by, *self._sorted_by]
+            writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**_SORTED_LAYOUT)
         writer.partitionBy(*by).parquet(path)
         self._written |= dict.fromkeys([version.name, *self._base([version]).values()])
         self._expire()
