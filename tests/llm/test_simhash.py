@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, bag, docs_frame, prose, stored, words_of
@@ -24,8 +25,8 @@ def connected(nodes, links):
     return groups
 
 
-def close_groups(prints):
-    return connected(prints, ((a, b) for a in prints for b in prints if ((a ^ b) % 2**64).bit_count() <= 4))
+def close_groups(prints, distance=4):
+    return connected(prints, ((a, b) for a in prints for b in prints if ((a ^ b) % 2**64).bit_count() <= distance))
 
 
 def brute_force(rows):
@@ -47,6 +48,16 @@ def test_links_survive_every_spread_of_differing_bits_and_split_postings(spark,
     assert connected(prints, spanning_links(frame, piece_size=8).collect()) == close_groups(prints)
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3, 4, 6])
+def test_links_end_exactly_at_the_chosen_distance(spark, distance):
+    random, prints = Random(distance), set()
+    for flipped in [distance, distance, distance + 1] * 200:
+        start = random.getrandbits(64)
+        prints |= {start - 2**63, (start ^ sum(1 << bit for bit in random.sample(range(64), flipped))) - 2**63}
+    frame = docs_frame(spark, [(value, None) for value in prints]).selectExpr("doc_id AS fingerprint")
+    assert connected(prints, spanning_links(frame, distance).collect()) == close_groups(prints, distance)
+
+
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     long, other = prose(1, 20_000), prose(2, 300)
     rows = [(5, long), (3, f"{long} more"), (9, long.upper()), (None, long), (7, other), (7, other), (7, prose(3, 9))]

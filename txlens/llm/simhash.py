@@ -3,7 +3,8 @@
 Fingerprints within d bits of each other, cut into d // 2 + 1 segments, have a segment that differs in at most
 one bit. With that bit made a wildcard the two segments are equal, so an equality join on all one-wildcard
 variants finds every link. The segments are much longer, and so more selective, than the d + 1 that an exact
-match would need.
+match would need. For an even d the last segment can do without a wildcard: if all others differ in two bits or
+more, they have used up the distance and it is equal.
 
 Copies share a fingerprint and enter the index once. Fingerprints with an equal segment form a posting list,
 which is cut into pieces of bounded length. The join pairs pieces, not fingerprints, and the verification of a
@@ -55,17 +56,26 @@ def simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return prints.view(np.int64)
 
 
+def _segments(max_distance: int) -> list[tuple[int, int, int]]:
+    """Each segment's first bit, its width, and how many of its bits are made a wildcard in turn: all or none."""
+    count = max(max_distance // 2 + 1, 2)
+    tolerant = max(max_distance + 1 - count, 0)
+    # A wildcard matches about as many more values as the segment has bits. This many further bits make up for that.
+    extra = (BITS // count).bit_length()
+    cuts = ((BITS - extra * tolerant) * index // count + extra * min(index, tolerant) for index in range(count + 1))
+    return [(low, high - low, (high - low) * (index < tolerant)) for index, (low, high) in enumerate(pairwise(cuts))]
+
+
 def _postings(prints: DataFrame, max_distance: int, piece_size: int) -> DataFrame:
     """The pieces of all posting lists, with the bits that are set in `every` and in `some` of their `prints`."""
-    count = max(max_distance // 2 + 1, 2)
     segments = (
-        f"named_struct('shift', {low}, 'width', {high - low}, "
-        f"'value', shiftrightunsigned(fingerprint, {low}) & {(1 << high - low) - 1})"
-        for low, high in pairwise(BITS * index // count for index in range(count + 1))
+        f"named_struct('shift', {shift}, 'wildcards', {wildcards}, "
+        f"'value', shiftrightunsigned(fingerprint, {shift}) & {(1 << width) - 1})"
+        for shift, width, wildcards in _segments(max_distance)
     )
     entries = prints.selectExpr("fingerprint", f"inline(array({', '.join(segments)}))")
     pieces = with_piece(entries, ["shift", "value"], piece_size, by=F.xxhash64("fingerprint"))
-    return pieces.groupBy("shift", "width", "value", "piece").agg(
+    return pieces.groupBy("shift", "wildcards", "value", "piece").agg(
         F.collect_list("fingerprint").alias("prints"),
         F.bit_and("fingerprint").alias("every"),
         F.bit_or("fingerprint").alias("some"),
@@ -74,9 +84,9 @@ def _postings(prints: DataFrame, max_distance: int, piece_size: int) -> DataFram
 
 def _piece_pairs(postings: DataFrame, max_distance: int) -> DataFrame:
     """The fingerprints of every two pieces, `ours` and `theirs`, that share a variant and may hold a link."""
-    variants = postings.selectExpr("* EXCEPT (prints)", "explode(sequence(0, width - 1)) AS bit").selectExpr(
-        "shift + bit AS wildcard", "value | shiftleft(1L, bit) AS variant", "bit", "id", "value", "every", "some"
-    )
+    variant = "if(bit < wildcards, value | shiftleft(1L, bit), value) AS variant"
+    bits = postings.withColumn("bit", F.expr("explode(sequence(0, greatest(wildcards - 1, 0)))"))
+    variants = bits.selectExpr("shift + bit AS wildcard", variant, "bit", "id", "value", "every", "some")
     # Equal segments share all their variants, and are paired under the first only. A bit that is set in all of
     # one piece and in none of the other differs in every pair; for single fingerprints that is the whole test.
     pairs = variants.alias("a").join(variants.alias("b"), ["wildcard", "variant"]).where(
@@ -109,6 +119,8 @@ def spanning_links(prints: DataFrame, max_distance: int = 4, piece_size: int = 1
 
     `prints` has distinct fingerprints. `piece_size` bounds the work on one pair of pieces, not the result.
     """
+    if not 0 <= max_distance < BITS:
+        raise ValueError(f"the distance must be at least 0 and below {BITS} bits")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
