@@ -48,6 +48,18 @@ def test_huge_dialogues_are_cut_and_lose_no_turn(spark):
     assert all(sample.n_loss_chars == len("".join(learned(sample))) for sample in samples)
 
 
+def test_repeated_rows_do_not_cut_a_dialogue(spark):
+    rows = [(1, 0, "system", "Be brief.")] + [(1, turn, "ab"[turn % 2], f"t{turn}") for turn in range(1, 8)]
+    samples = summarised(rotate_perspectives(spark.createDataFrame(rows + rows[3:4] * 40_000, SCHEMA).coalesce(2)))
+    assert len(samples) == 2 and samples == bag(brute_force(rows))
+
+
+def test_turns_with_one_number_are_cut_in_their_order(spark):
+    rows = [(1, 7, "a", f"t{n:03d}") for n in range(500)]
+    samples = rotate_perspectives(spark.createDataFrame(rows, SCHEMA).coalesce(2), max_turns=10).collect()
+    assert [text for run in sorted(map(learned, samples)) for text in run] == [row[3] + END for row in rows]
+
+
 def test_no_turns_give_no_samples(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA).limit(0)).collect() == []
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.llm.frames import crowded_keys, with_piece
+from txlens.llm.frames import crowded_keys
 from txlens.plans.lookup import lookup
+from txlens.plans.running import with_running
 
 UNKNOWN_SPEAKER = "unknown"
 # A part is left whole until its turn numbers are used this many times on average.
@@ -42,9 +43,9 @@ def rotate_perspectives(
     Turns are ordered by number, nulls last, then by speaker and text. Repeated rows count once. A null text is
     empty, a null speaker is 'unknown', and rows without a `conv_id` form one dialogue.
 
-    `part` and `piece` are 0 for a dialogue of up to `max_turns` rows. A longer one is cut into parts of that
-    many turn numbers, and a part crowded by repeated or missing numbers into pieces. Each is rotated through
-    those who speak in it, so every participant's turn is under the mask exactly once.
+    `part` and `piece` are 0 for a dialogue of up to `max_turns` distinct rows. A longer one is cut into parts of that
+    many turn numbers, and a part crowded by repeated or missing numbers into consecutive pieces. Each is rotated
+    through those who speak in it, so every participant's turn is under the mask exactly once.
     """
     dialogues = _dialogues(turns, speaker, max_turns)
     participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), system)
@@ -91,10 +92,12 @@ def _dialogues(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     # Keys are structs, in which a null matches a null.
-    rows = turns.select(F.struct("conv_id").alias("dialogue"), message.alias("message"))
+    rows = turns.select(F.struct("conv_id").alias("dialogue"), message.alias("message")).distinct()
     sized = lookup(rows, crowded_keys(rows, ["dialogue"], max_turns), ["dialogue"])
     part = F.when(F.col("row_count").isNull(), 0).otherwise(F.floor(F.col("message.turn") / max_turns))
     parts = sized.select(F.struct("dialogue.conv_id", part.alias("part")).alias("section"), "message")
-    pieces = with_piece(parts, ["section"], _ROWS_PER_TURN * max_turns, by=F.xxhash64("message"))
+    order = [f"message.{name}" for name in parts.schema["message"].dataType.names]
+    ranked = with_running(parts, ["section"], order, sums={"rank": F.lit(1)}, inclusive=False)
+    pieces = ranked.withColumn("piece", F.floor(F.col("rank") / (_ROWS_PER_TURN * max_turns)))
     gathered = pieces.groupBy("section", "piece").agg(F.sort_array(F.collect_set("message")).alias("messages"))
     return gathered.select("section.*", "piece", "messages")
