@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.corpora import bag, runs_no_python, stored
 from txlens.llm.chat import rotate_perspectives
 from txlens.llm.queries import chat_perspectives
@@ -60,6 +62,31 @@ def test_turns_with_one_number_are_cut_in_their_order(spark):
     assert [text for run in sorted(map(learned, samples)) for text in run] == [row[3] + END for row in rows]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_parts_join_into_the_whole_rendering_and_mask(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(1, 0, "system", "Be brief."), (1, 1, "early", "Hi 😀"), (1, None, None, None)]
+    rows += [(1, 2 + n // 3, ["ann", "bo"][n % 2], f"é{n}{END}") for n in range(900)]
+    rows += [(None, -n, "system", "rule") for n in range(120)] + [(None, 1, "late", "Yes."), (2, 0, "ann", "short")]
+    samples = rotate_perspectives(spark.createDataFrame(rows * 2, SCHEMA).coalesce(2), max_turns=50).collect()
+    texts, masks = defaultdict(str), defaultdict(list)
+    for sample in sorted(samples, key=lambda sample: sample.part or 0):
+        texts[sample.conv_id, sample.speaker] += sample.text
+    assert texts == {(conv_id, speaker): text for conv_id, speaker, text, _ in brute_force(rows)}
+    for sample in sorted(samples, key=lambda sample: sample.part):
+        rest = texts[sample.conv_id, sample.speaker][sample.char_offset :]
+        assert rest.startswith(sample.text) and sample.n_turns <= 50
+        masks[sample.conv_id, sample.speaker] += [rest[start:end] for start, end in sample.loss_spans]
+    assert masks == {(conv_id, speaker): mask for conv_id, speaker, _, mask in brute_force(rows)}
+
+
+def test_gaps_between_turn_numbers_make_no_further_parts(spark):
+    rows = [(1, 1000 * n, "ab"[n % 2], f"t{n}") for n in range(1001)]
+    samples = rotate_perspectives(spark.createDataFrame(rows, SCHEMA).coalesce(2))
+    sizes = bag(samples.select("speaker", "part", "n_turns"))
+    assert len(sizes) == 4 and sizes == [("a", 0, 1000), ("a", 1, 1), ("b", 0, 1000), ("b", 1, 1)]
+
+
 def test_no_turns_give_no_samples(spark):
     assert rotate_perspectives(spark.createDataFrame([], SCHEMA).limit(0)).collect() == []
 

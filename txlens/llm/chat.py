@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from txlens.llm.frames import crowded_keys
 from txlens.plans.lookup import lookup
 from txlens.plans.running import with_running
+from txlens.plans.scratch import stage
 
 UNKNOWN_SPEAKER = "unknown"
-# A part is left whole until its turn numbers are used this many times on average.
-_ROWS_PER_TURN = 4
+# The lengths of a rendering's parts are added up in groups of this many.
+_PARTS_PER_CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -36,32 +37,23 @@ def rotate_perspectives(
 
     `turns` has `conv_id`, `turn`, `text` and the column named by `speaker`; others are ignored. Everyone but
     `system` is a participant, so a dialogue of system messages alone gives no row. The result has `conv_id`,
-    `part`, `piece`, `speaker`, `n_turns`, `text`, `loss_spans` and `n_loss_chars`. The spans are the mask: the
-    code points, end exclusive, of the speaker's own words and their end markers. They follow from lengths, so
-    markers quoted inside a message do not move them.
+    `part`, `char_offset`, `speaker`, `n_turns`, `text`, `loss_spans` and `n_loss_chars`. The spans are the mask:
+    the code points in `text`, end exclusive, of the speaker's own words and their end markers. They follow from
+    lengths, so markers quoted inside a message do not move them.
 
     Turns are ordered by number, nulls last, then by speaker and text. Repeated rows count once. A null text is
     empty, a null speaker is 'unknown', and rows without a `conv_id` form one dialogue.
 
-    `part` and `piece` are 0 for a dialogue of up to `max_turns` distinct rows. A longer one is cut into parts of that
-    many turn numbers, and a part crowded by repeated or missing numbers into consecutive pieces. Each is rotated
-    through those who speak in it, so every participant's turn is under the mask exactly once.
+    `max_turns` bounds the size of a row and changes no rendering. A dialogue with more distinct turns comes in
+    consecutive parts of that many, numbered from 0, each for every participant of the whole dialogue, even one
+    who is silent in it. A speaker's texts, joined in the order of `part`, are the whole rendering. `char_offset`
+    is where a text starts in it, so adding that to the spans gives the whole mask.
     """
-    dialogues = _dialogues(turns, speaker, max_turns)
-    participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), system)
-    views = dialogues.withColumn("speaker", F.explode(participants))
 
     def rendered(message: Column) -> Column:
         is_own = message.speaker == F.col("speaker")
-        name = F.regexp_replace(message.speaker, r"[\s<>|]", "_")
-        header = (
-            F.when(is_own, template.assistant)
-            .when(message.speaker == system, template.system)
-            .otherwise(F.format_string(template.user, name))
-        )
-        text = F.concat(header, message.text, F.lit(template.end + template.separator))
         learned = F.when(is_own, F.length(message.text) + len(template.end))
-        return F.struct(text.alias("text"), learned.alias("learned"))
+        return F.struct(_line(message, is_own, system, template).alias("text"), learned.alias("learned"))
 
     def advance(mask: Column, message: Column) -> Column:
         position = mask.position + F.length(message.text)
@@ -70,11 +62,12 @@ def rotate_perspectives(
         spans = F.when(message.learned.isNull(), mask.spans).otherwise(F.concat(mask.spans, F.array(span)))
         return F.struct(position.alias("position"), spans.alias("spans"))
 
+    views = _views(_messages(turns, speaker), system, template, max_turns)
     no_mask = F.expr("named_struct('position', 0L, 'spans', CAST(array() AS array<struct<start: long, end: long>>))")
     samples = views.withColumn("messages", F.transform("messages", rendered)).select(
         "conv_id",
         "part",
-        "piece",
+        "char_offset",
         "speaker",
         F.size("messages").cast("long").alias("n_turns"),
         F.array_join("messages.text", "").alias("text"),
@@ -83,8 +76,19 @@ def rotate_perspectives(
     return samples.withColumn("n_loss_chars", F.expr("aggregate(loss_spans, 0L, (n, s) -> n + s.end - s.start)"))
 
 
-def _dialogues(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
-    """The ordered `messages` of every `conv_id`, `part` and `piece`. No group is unbounded."""
+def _line(message: Column, is_own: Column, system: str, template: ChatTemplate) -> Column:
+    """A message with its markers, as its own speaker or anyone else sees it."""
+    name = F.regexp_replace(message.speaker, r"[\s<>|]", "_")
+    header = (
+        F.when(is_own, template.assistant)
+        .when(message.speaker == system, template.system)
+        .otherwise(F.format_string(template.user, name))
+    )
+    return F.concat(header, message.text, F.lit(template.end + template.separator))
+
+
+def _messages(turns: DataFrame, speaker: str) -> DataFrame:
+    """Every row's `dialogue` and its `message`, a struct that sorts in the order of the turns."""
     message = F.struct(
         F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
@@ -92,12 +96,46 @@ def _dialogues(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
     )
     # Keys are structs, in which a null matches a null.
-    rows = turns.select(F.struct("conv_id").alias("dialogue"), message.alias("message")).distinct()
-    sized = lookup(rows, crowded_keys(rows, ["dialogue"], max_turns), ["dialogue"])
-    part = F.when(F.col("row_count").isNull(), 0).otherwise(F.floor(F.col("message.turn") / max_turns))
-    parts = sized.select(F.struct("dialogue.conv_id", part.alias("part")).alias("section"), "message")
-    order = [f"message.{name}" for name in parts.schema["message"].dataType.names]
-    ranked = with_running(parts, ["section"], order, sums={"rank": F.lit(1)}, inclusive=False)
-    pieces = ranked.withColumn("piece", F.floor(F.col("rank") / (_ROWS_PER_TURN * max_turns)))
-    gathered = pieces.groupBy("section", "piece").agg(F.sort_array(F.collect_set("message")).alias("messages"))
-    return gathered.select("section.*", "piece", "messages")
+    return turns.select(F.struct("conv_id").alias("dialogue"), message.alias("message"))
+
+
+def _views(rows: DataFrame, system: str, template: ChatTemplate, max_turns: int) -> DataFrame:
+    """The ordered `messages` and the `char_offset` of every `conv_id`, `part` and `speaker`. No group is unbounded."""
+    messages = F.sort_array(F.collect_set("message")).alias("messages")
+    # Counting copies too only decides which dialogues need ranks. Where they are cut follows from distinct turns.
+    crowded = crowded_keys(rows, ["dialogue"], max_turns)
+    sized = lookup(rows, crowded, ["dialogue"])
+    short = sized.where("row_count IS NULL").groupBy("dialogue").agg(messages)
+    participants = F.array_remove(F.array_distinct(F.col("messages.speaker")), system)
+    views = short.withColumn("speaker", F.explode(participants)).selectExpr("*", "0L AS part", "0L AS char_offset")
+    if not crowded.isEmpty():
+        parts = _with_part(sized.where("row_count IS NOT NULL").drop("row_count"), max_turns)
+        gathered = parts.groupBy("dialogue", "part").agg(messages)
+        views = views.unionByName(gathered.join(_offsets(parts, system, template), ["dialogue", "part"]))
+    return views.select("dialogue.conv_id", "part", "char_offset", "speaker", "messages")
+
+
+def _with_part(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The distinct rows with their `part`, which numbers the runs of `max_turns` messages of a dialogue."""
+    distinct = stage(rows.distinct())
+    order = [f"message.{name}" for name in rows.schema["message"].dataType.names]
+    ranked = with_running(distinct.frame, ["dialogue"], order, sums={"rank": F.lit(1)}, inclusive=False)
+    return distinct.succeeded_by(ranked.selectExpr("dialogue", "message", f"rank DIV {max_turns} AS part")).frame
+
+
+def _offsets(parts: DataFrame, system: str, template: ChatTemplate) -> DataFrame:
+    """The `char_offset` of every `part` for every `speaker` who takes part anywhere in its `dialogue`."""
+    own, heard = (F.length(_line(F.col("message"), F.lit(is_own), system, template)) for is_own in (True, False))
+    lengths = F.sum(heard).alias("heard"), F.sum(own - heard).alias("own_extra")
+    spoken = stage(parts.groupBy("dialogue", "part", "message.speaker").agg(*lengths))
+    participants = spoken.frame.where(F.col("speaker") != system).select("dialogue", "speaker").distinct()
+    views = (
+        spoken.frame.groupBy("dialogue", "part")
+        .agg(F.sum("heard").alias("heard"))
+        .join(participants, "dialogue")
+        .join(spoken.frame.drop("heard"), ["dialogue", "part", "speaker"], "left")
+    )
+    sums = {"char_offset": F.col("heard") + F.zeroifnull("own_extra")}
+    chunk = F.floor(F.col("part") / _PARTS_PER_CHUNK)
+    placed = with_running(views, ["dialogue", "speaker"], ["part"], sums=sums, inclusive=False, chunk=chunk)
+    return spoken.succeeded_by(placed.select("dialogue", "part", "speaker", "char_offset")).frame
