@@ -65,6 +65,26 @@ def test_each_stratum_gets_a_cutoff_that_its_own_labels_certify(spark):
     assert bag(keep_good_documents(docs, cutoffs)) == bag([row for row in good + bad if verdicts[row[0]].kept])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_strata_with_too_few_labels_share_one_certified_cutoff(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # The texts and their runs of symbols are made up for this test.
+    good = [(n, prose(n, 100), ["de", "fr", None][n % 3]) for n in range(120)]
+    good += [(200 + n, prose(200 + n, 100) + "#" * 39, "code") for n in range(100)]
+    bad = [(400 + n, prose(400 + n, 100) + "#" * 30, lang) for n, lang in enumerate(["de", "fr", None])]
+    unlabelled = [(500, prose(500, 100) + "#" * 30, "it"), (501, prose(501, 100), "it")]
+    docs = docs_frame(spark, good + bad + unlabelled, "lang string")
+    cutoffs = calibrate(docs, labels_frame(spark, [(row[0], int(row in good)) for row in good + bad]))
+    rejected = apply_rules(docs, cutoffs).where("NOT kept").select("doc_id", "tolerance", "failed_rules")
+    assert bag(rejected) == [(doc_id, 1.0, ["symbols"]) for doc_id in (400, 401, 402, 500)]
+    assert bag(keep_good_documents(docs, cutoffs)) == bag(good + unlabelled[1:])
+
+    pool, code = cutoffs.orderBy("stratum").collect()
+    assert (pool.stratum, pool.n_good, pool.n_bad, code.n_good, code.tolerance) == (None, 120, 3, 100, 4.0)
+    assert pool.allowed == allowed_rejections(120, 0.05, 0.05 * 3 / 4)
+    assert code.allowed == allowed_rejections(100, 0.05, 0.05 / 4)
+
+
 def test_the_query_counts_rightly_and_rejects_only_bad_documents(spark, sample_dir):
     rows = quality_verdicts(spark, sample_dir).collect()
     expected = [brute_force(*row) for row in stored(sample_dir, "documents", "doc_id", "text")]

@@ -8,6 +8,9 @@ certified if an exact binomial test refutes that it rejects more than a share `r
 Two corrections keep the chance of any false certificate within `1 - confidence`: the ladder is tested in a fixed
 sequence, from lenient to strict, and the error is divided among the strata (Bonferroni). All certified
 candidates then hold at once, so the one that misjudges the fewest labelled documents may be taken.
+
+Strata with too few good labels for any certificate are tested as one pool, with the shares of the error that they
+cannot use alone. The guarantee then holds for the pool, mixed as its labels are, and not for each stratum in it.
 """
 
 import math
@@ -111,6 +114,14 @@ def allowed_rejections(trials: int, risk: float, error: float) -> int:
     return int(counts[0] + np.searchsorted(tail, error, side="right") - 1)
 
 
+def _fewest_trials(risk: float, error: float) -> int:
+    """The least number of good labels with which anything can be certified."""
+    trials = math.floor(math.log(error) / math.log1p(-risk))
+    while allowed_rejections(trials, risk, error) < 0:
+        trials += 1
+    return trials
+
+
 def _rung(rule: Rule) -> Column:
     """The first rung of the ladder of tolerances at which a document passes the rule. Rung 0 is the nominal limit."""
     return F.ceil(F.log2(F.greatest(F.expr(rule.share) / rule.limit, F.lit(1.0))) * _RUNGS_PER_DOUBLING)
@@ -128,9 +139,11 @@ def calibrate(
 
     With probability `confidence`, no stratum then loses more than a share `risk` of such good documents. There
     is one row per `stratum` (a struct; null is a value like any other) with `rung`, `tolerance`, `n_good`,
-    `n_bad`, `good_rejected`, `bad_kept` and the `allowed` rejections. A stratum with too few good labels for any
-    certificate has no row. Labels with a null are ignored, and a `doc_id` counts once: as good if any label
-    says so, and with the worst of its texts.
+    `n_bad`, `good_rejected`, `bad_kept` and the `allowed` rejections. Labels with a null are ignored, and a
+    `doc_id` counts once: as good if any label says so, and with the worst of its texts.
+
+    Strata with too few good labels for any certificate are pooled in one row whose `stratum` itself is null, and
+    the guarantee holds for them together. That row is missing if even the pool has too few.
     """
     judged = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS is_good"))
     texts = narrowed(docs.select("doc_id", "text", F.struct(*strata).alias("stratum")), labels, ["doc_id"])
@@ -144,13 +157,21 @@ def calibrate(
     histogram = stage(measured.join(judged, "doc_id").groupBy("stratum", "rung").agg(*tallies))
     error = (1 - confidence) / max(1, histogram.frame.select("stratum").distinct().count())
 
-    def allowance(trials: pa.Array) -> dict[str, pa.Array]:
-        return {"allowed": pa.array([allowed_rejections(n, risk, error) for n in trials.to_pylist()], pa.int64())}
+    def allowance(sizes: pa.Array) -> dict[str, pa.Array]:
+        allowed = [allowed_rejections(size["n_good"], risk, error * size["n_strata"]) for size in sizes.to_pylist()]
+        return {"allowed": pa.array(allowed, pa.int64())}
 
-    sizes = histogram.frame.groupBy("stratum").agg(F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
     # The rungs are logarithmic, so a stratum has a few hundred at most.
-    up_to_rung = Window.partitionBy("stratum").orderBy("rung")
-    candidates = histogram.frame.join(annotate(sizes, "n_good", "allowed long", allowance), "stratum").withColumns({
+    in_stratum = Window.partitionBy("stratum")
+    up_to_rung = in_stratum.orderBy("rung")
+    # The pool follows from the numbers of labels alone. Going by their rungs would spoil the test.
+    has_enough = F.sum("good").over(in_stratum) >= _fewest_trials(risk, error)
+    pooled = histogram.frame.withColumns({"member": F.col("stratum"), "stratum": F.when(has_enough, F.col("stratum"))})
+    totals = F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"), F.count_distinct("member").alias("n_strata")
+    sizes = pooled.groupBy(F.col("stratum").alias("tested")).agg(F.struct(*totals).alias("size"))
+    allowances = annotate(sizes, "size", "allowed long", allowance).select("tested", "size.*", "allowed")
+    rungs = pooled.groupBy("stratum", "rung").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    candidates = rungs.join(allowances, F.expr("stratum <=> tested")).withColumns({
         "tolerance": F.pow(2.0, F.col("rung") / _RUNGS_PER_DOUBLING),
         "good_rejected": F.col("n_good") - F.sum("good").over(up_to_rung),
         "bad_kept": F.sum("bad").over(up_to_rung),
@@ -165,8 +186,9 @@ def calibrate(
 def apply_rules(docs: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add the columns of `with_signals`, the stratum's `tolerance`, `failed_rules` and the verdict `kept`.
 
-    `cutoffs` comes from `calibrate` with the same rules. A stratum that it lacks has a null tolerance and is held
-    to the base test only. Every row, repeated or not, gives one row. New columns replace those of the same name.
+    `cutoffs` comes from `calibrate` with the same rules. A stratum that it lacks, even one without any labels,
+    gets the pool's tolerance. If no pool is certified, it has a null tolerance and is held to the base test only.
+    Every row, repeated or not, gives one row. New columns replace those of the same name.
     """
     return unwrapped(_judged(docs, cutoffs, rules))
 
@@ -181,6 +203,8 @@ def _judged(docs: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataF
     rows = docs.select(F.struct("*").alias("row"), "text", stratum)
     limits = cutoffs.select("stratum", "rung", "tolerance")
     measured = salted_lookup(with_signals(rows).drop("text"), limits, ["stratum"], source=rows)
+    if pool := limits.where("stratum IS NULL").first():
+        measured = measured.withColumns({name: F.coalesce(name, F.lit(pool[name])) for name in ("rung", "tolerance")})
     failed = F.array_compact(F.array(*(F.when(_rung(rule) > F.col("rung"), rule.name) for rule in rules)))
     kept = F.expr("NOT base_failed AND size(failed_rules) = 0")
     return measured.withColumn("failed_rules", failed).withColumn("kept", kept).drop("stratum", "rung")
