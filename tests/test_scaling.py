@@ -1,14 +1,15 @@
 """What keeps memory, shuffles and disk in bounds, also in a session without the recommended settings."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import frame, transfer
+from tests.tables import NAN, at, frame, rows_of, transfer
 from tests.test_streaming import Inbox
 from txlens.jobs import results
-from txlens.model import THREE_HOURS
+from txlens.model import SEVEN_DAYS, THREE_HOURS, WindowSpec
 from txlens.operators.windows import window_metrics
 from txlens.plans.settings import by_default
 from txlens.streaming import windows
@@ -46,3 +47,52 @@ def test_open_windows_are_kept_off_the_heap(spark, plain_session, tmp_path):
     assert spark.conf.get(STATE_STORE, None) is None
     stored = results.WindowTable(spark, inbox.job.output, THREE_HOURS).read().drop("processed_at")
     assert_same_rows(stored, window_metrics(frame(spark, rows), THREE_HOURS))
+
+
+def shuffled_rows(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def per_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    known = per_stage().next().stageId()
+    action()
+    total, newest_first = 0, per_stage()
+    while (stage := newest_first.next()).stageId() > known:
+        total += stage.shuffleWriteRecords()
+    return total
+
+
+def test_revised_windows_are_merged_without_shuffling_each_of_them(spark, tmp_path):
+    rows = [transfer("a", "b", 1.0), transfer("a", "b", 2.0, at(days=2))]
+    sliding = results.SlidingWindows(spark, str(tmp_path), [SEVEN_DAYS])
+    for batch_id, row in enumerate(rows):
+        sliding.advance(frame(spark, [row]), batch_id)
+    stored = sliding.tables[0].read().drop("processed_at")
+    assert shuffled_rows(spark, stored.toArrow) < 50
+    assert_same_rows(stored, window_metrics(frame(spark, rows), SEVEN_DAYS))
+
+
+def test_runs_survive_compaction_across_periods_and_before_the_epoch(spark, tmp_path):
+    spec = WindowSpec("odd", timedelta(days=40), timedelta(hours=7), timedelta(0))
+    table, expected = results.WindowTable(spark, str(tmp_path), spec), {}
+    table._max_changes = 2
+    for batch_id, days in enumerate([(0, -30_000), (9, -30_011), (4,), (50, -29_990), (-20,)]):
+        arrived = frame(spark, [transfer("a", "b", batch_id or NAN, at(days=day)) for day in days])
+        rows = results.pane_windows(results.leg_panes(arrived, timedelta(hours=1)), spec)
+        table.upsert(results.stamped(rows), batch_id)
+        computed = window_metrics(arrived, spec).toArrow()
+        expected |= {(row["user_id"], row["window_start"]): row for row in computed.to_pylist()}
+        wanted = computed.from_pylist(list(expected.values()), computed.schema)
+        assert_same_rows(table.read().drop("processed_at"), wanted)
+
+
+def test_the_open_end_of_a_partly_closed_run_is_stored(spark, tmp_path):
+    closing, rows = windows.ClosingWindows(spark, str(tmp_path), THREE_HOURS), [transfer("x", "y", time=at(hours=2))]
+    closing.process(frame(spark, rows), 0)
+    closing.process(frame(spark, [transfer("a", "b")]), 1)
+    ends = rows_of(closing.windows.read().where("user_id = 'a'"), "window_end")
+    assert ends == [(at(hours=hours),) for hours in (2, 2.5, 3)]
