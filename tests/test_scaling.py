@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from tests.tables import NAN, at, frame, rows_of, transfer
 from tests.test_streaming import Inbox
 from txlens.jobs import results
+from txlens.jobs.restate import withdraw_repeats
 from txlens.model import SEVEN_DAYS, THREE_HOURS, WindowSpec
 from txlens.operators.windows import window_metrics
 from txlens.plans.settings import by_default
@@ -96,3 +97,15 @@ def test_the_open_end_of_a_partly_closed_run_is_stored(spark, tmp_path):
     closing.process(frame(spark, [transfer("a", "b")]), 1)
     ends = rows_of(closing.windows.read().where("user_id = 'a'"), "window_end")
     assert ends == [(at(hours=hours),) for hours in (2, 2.5, 3)]
+
+
+def test_a_repair_shuffles_fewer_rows_than_it_corrects(spark, without_broadcast, tmp_path):
+    spec = WindowSpec("long", timedelta(days=50), timedelta(hours=1), timedelta(0))
+    kept = [transfer("a", "b", 2.0, tx_id="t"), transfer("a", "c", 0.5, at(days=3))]
+    history = frame(spark, [*kept, transfer("a", "z", 7.0, at(days=9), tx_id="t", batch_id=1)])
+    tables, reports = results.ResultTables(spark, str(tmp_path), [spec]), []
+    for metrics in tables.maintained:
+        metrics.rebuild(history, 1)
+    assert shuffled_rows(spark, lambda: reports.append(withdraw_repeats(tables, history))) < 600
+    assert reports[0].count() == 2 * 1200 + 2
+    assert_same_rows(tables.windows[0].read().drop("processed_at"), window_metrics(frame(spark, kept), spec))
