@@ -109,3 +109,17 @@ def test_a_repair_shuffles_fewer_rows_than_it_corrects(spark, without_broadcast,
     assert shuffled_rows(spark, lambda: reports.append(withdraw_repeats(tables, history))) < 600
     assert reports[0].count() == 2 * 1200 + 2
     assert_same_rows(tables.windows[0].read().drop("processed_at"), window_metrics(frame(spark, kept), spec))
+
+
+def last_plan(spark):
+    """The physical plan of the newest action."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
+def test_windows_are_not_sorted_on_their_way_into_partitions(spark, plain_session, tmp_path):
+    rows = spark.createDataFrame(window_metrics(frame(spark, [transfer("a", "b")]), SEVEN_DAYS).toArrow())
+    before = spark.conf.getAll
+    results.WindowTable(spark, str(tmp_path), SEVEN_DAYS).replace(results.stamped(rows), 0)
+    assert "InsertIntoHadoopFsRelation" in last_plan(spark) and "Sort " not in last_plan(spark)
+    assert spark.conf.getAll == before
