@@ -123,3 +123,9 @@ def test_windows_are_not_sorted_on_their_way_into_partitions(spark, plain_sessio
     results.WindowTable(spark, str(tmp_path), SEVEN_DAYS).replace(results.stamped(rows), 0)
     assert "InsertIntoHadoopFsRelation" in last_plan(spark) and "Sort " not in last_plan(spark)
     assert spark.conf.getAll == before
+
+
+def test_stored_panes_become_windows_in_three_shuffles(spark):
+    transfers = frame(spark, [transfer("a", "b", time=at(days=day)) for day in range(10)])
+    panes = spark.createDataFrame(results.leg_panes(transfers, SEVEN_DAYS.slide).toArrow())
+    assert shuffled_rows(spark, results.pane_windows(panes, SEVEN_DAYS).toArrow) == 3 * 20
