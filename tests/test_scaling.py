@@ -10,7 +10,7 @@ from tests.tables import NAN, at, frame, rows_of, transfer
 from tests.test_streaming import Inbox
 from txlens.jobs import results
 from txlens.jobs.restate import withdraw_repeats
-from txlens.model import SEVEN_DAYS, THREE_HOURS, WindowSpec
+from txlens.model import SEVEN_DAYS, STANDARD_WINDOWS, THREE_HOURS, WindowSpec
 from txlens.operators.windows import window_metrics
 from txlens.plans.settings import by_default
 from txlens.streaming import windows
@@ -129,3 +129,14 @@ def test_stored_panes_become_windows_in_three_shuffles(spark):
     transfers = frame(spark, [transfer("a", "b", time=at(days=day)) for day in range(10)])
     panes = spark.createDataFrame(results.leg_panes(transfers, SEVEN_DAYS.slide).toArrow())
     assert shuffled_rows(spark, results.pane_windows(panes, SEVEN_DAYS).toArrow) == 3 * 20
+
+
+def test_rebuilding_four_window_tables_shuffles_little_more_than_one(spark, tmp_path):
+    history = frame(spark, [transfer(f"a{n % 7}", f"b{n % 5}", n / 8, at(hours=5 * n)) for n in range(200)])
+    history.count()
+    one = results.SlidingWindows(spark, str(tmp_path / "one"), [THREE_HOURS])
+    four = results.SlidingWindows(spark, str(tmp_path / "four"), STANDARD_WINDOWS)
+    alone = shuffled_rows(spark, lambda: one.rebuild(history, 0))
+    assert shuffled_rows(spark, lambda: four.rebuild(history, 0)) < 1.2 * alone
+    for table in four.tables:
+        assert_same_rows(table.read().drop("processed_at"), window_metrics(history, table.spec))

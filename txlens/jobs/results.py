@@ -16,7 +16,7 @@ from txlens.operators.activity import ACTIVITY_SCHEMA, LAST_SEEN_SCHEMA
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import LIFETIME_SCHEMA, lifetime_metrics, merge_lifetimes, pair_totals
 from txlens.operators.panes import PANE_SCHEMA, leg_panes, pane_width, pane_windows, panes_near, summed_panes
-from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, window_metrics
+from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, window_metrics_of_each
 from txlens.plans.concurrent import run_together
 from txlens.plans.lookup import among, lookup
 from txlens.plans.scratch import stage
@@ -250,9 +250,10 @@ class SlidingWindows(Metrics):
         return applied if applied is not None and all(table.has_batch(applied) for table in self.tables) else None
 
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        rows = {table: stamped(window_metrics(history, table.spec)) for table in self.tables}
-        rows[self.panes] = leg_panes(history, self.width)
-        run_together(self._spark, [partial(table.replace, own, batch_id) for table, own in rows.items()])
+        with window_metrics_of_each(history, [table.spec for table in self.tables]) as metrics:
+            rows = dict(zip(self.tables, map(stamped, metrics), strict=True))
+            rows[self.panes] = leg_panes(history, self.width)
+            run_together(self._spark, [partial(table.replace, own, batch_id) for table, own in rows.items()])
 
     def _fold_in(self, arrived: DataFrame, applied: int, batch_id: int) -> None:
         new = stage(leg_panes(arrived, self.width))

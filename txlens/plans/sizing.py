@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+# Stored rows take some twenty times their size once they are unpacked, split into sides and sorted.
+_STORED_BYTES_PER_TASK = 8 * 2**20
+_MOST_TASKS = 20_000
+
 
 def shuffle_width(frame: DataFrame) -> int:
     """The number of partitions into which the frame's session shuffles."""
@@ -18,6 +22,20 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def task_count(frame: DataFrame) -> int:
+    """Enough tasks for each to get a fixed share of the tables behind the frame, in whole waves over the cores.
+
+    If the size of one of these tables is unknown, it is the shuffle width.
+    """
+    spark, leaves = frame.sparkSession, frame._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(leaves.apply(number).computeStats().sizeInBytes() for number in range(leaves.size()))
+    if stored >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return shuffle_width(frame)
+    cores = spark.sparkContext.defaultParallelism
+    per_task = int(spark.conf.get("spark.txlens.storedBytesPerTask", str(_STORED_BYTES_PER_TASK)))
+    return min((stored // (per_task * cores) + 1) * cores, _MOST_TASKS)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,6 +11,7 @@ to one task, however many rows it has. Times are microseconds from the Unix epoc
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +63,40 @@ def to_panes(
     `gained` is 1 where the pane brings its key into the sliding window, and `lost` where the key leaves with
     it. Added up over the members of a set, they give the set's exact size without ever collecting it.
     """
+    return for_each_spec(_linked_panes(rows, keys, specs, sums), specs).selectExpr(
+        "* EXCEPT (_at, _before, _after)", *_reach(), *_marks()
+    )
+
+
+def shared_panes(
+    rows: DataFrame, keys: Sequence[str], specs: Sequence[WindowSpec], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Like `to_panes`, but each pane comes once, from `_at`, with `gained_<n>` and `lost_<n>` for the n-th spec."""
+    marks = (_marks(f"{micros(spec.length)}L", f"{micros(spec.slide)}L", f"_{n}") for n, spec in enumerate(specs))
+    return _linked_panes(rows, keys, specs, sums).selectExpr("* EXCEPT (_before, _after)", *chain(*marks))
+
+
+def panes_of(shared: DataFrame, specs: Sequence[WindowSpec], number: int) -> DataFrame:
+    """The `shared_panes` of these specs, or sums of them, as the panes of one spec."""
+    own = (f"{mark}_{number} AS {mark}" for mark in ("gained", "lost"))
+    return for_each_spec(shared, [specs[number]]).selectExpr("*", *_reach(), *own)
+
+
+def _reach() -> tuple[str, str]:
+    return f"{_first_start('_at')} AS _first", f"{_last_start('_at')} AS _last"
+
+
+def _marks(length: str = "_length", slide: str = "_slide", suffix: str = "") -> list[str]:
+    return [
+        f"if({_last_start(earlier, slide)} + {slide} >= {_first_start(later, length, slide)}, 0, 1) AS {name}{suffix}"
+        for name, earlier, later in (("gained", "_before", "_at"), ("lost", "_at", "_after"))
+    ]
+
+
+def _linked_panes(
+    rows: DataFrame, keys: Sequence[str], specs: Sequence[WindowSpec], sums: Mapping[str, Column]
+) -> DataFrame:
+    """The sums per key and pane, which begins `_at`, and where the key's panes `_before` and `_after` it begin."""
     if len(specs) > 1 and any(spec.length < spec.slide for spec in specs):
         raise ValueError("windows with gaps between them cannot share panes with other windows")
     at = "unix_micros(event_time)"
@@ -76,14 +111,7 @@ def to_panes(
         *(F.sum(value).alias(name) for name, value in {"row_count": F.lit(1), **sums}.items())
     )
     in_order = per_key(*keys).orderBy("_at")
-    linked = panes.withColumns({"_before": F.lag("_at").over(in_order), "_after": F.lead("_at").over(in_order)})
-    return for_each_spec(linked, specs).selectExpr(
-        "* EXCEPT (_at, _before, _after)",
-        f"{_first_start('_at')} AS _first",
-        f"{_last_start('_at')} AS _last",
-        f"if({_last_start('_before')} + _slide >= {_first_start('_at')}, 0, 1) AS gained",
-        f"if({_last_start('_at')} + _slide >= {_first_start('_after')}, 0, 1) AS lost",
-    )
+    return panes.withColumns({"_before": F.lag("_at").over(in_order), "_after": F.lead("_at").over(in_order)})
 
 
 def merge_panes(panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
@@ -98,17 +126,19 @@ def to_steps(panes: DataFrame) -> DataFrame:
     )
 
 
-def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
+def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = (), dealt: bool = False) -> DataFrame:
     """One row per run of equal, non-empty windows, which start from `_start` to `_last_start`.
 
     A run has the number of `members` and the sums of the panes' `row_count`, of their integer `counters` and
     of their double `value`, if any. The rare pane whose value is fractional, huge or not finite stays out of the
     running sum. It takes a step into each of its windows and is added there, so it cannot affect other windows.
+
+    Panes that are already `dealt` to their partitions by the keys are not shuffled again.
     """
     panes = panes if "value" in panes.columns else panes.withColumn("value", F.lit(0.0))
     starts = f"if({_IS_WHOLE}, array(_first, _last + _slide), sequence(_first, _last + _slide, _slide))"
     # Shuffling the panes before they become steps moves half the rows at most.
-    steps = panes.repartition(*keys).selectExpr("*", f"explode({starts}) AS _start")
+    steps = (panes if dealt else panes.repartition(*keys)).selectExpr("*", f"explode({starts}) AS _start")
     sign = "CASE WHEN _start = _first THEN 1 WHEN _start > _last THEN -1 ELSE 0 END"
     changes = {name: f"{sign} * {name}" for name in ("row_count", *counters)}
     changes["members"] = f"{sign} * if(_start = _first, gained, lost)"
