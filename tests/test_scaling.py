@@ -140,3 +140,13 @@ def test_rebuilding_four_window_tables_shuffles_little_more_than_one(spark, tmp_
     assert shuffled_rows(spark, lambda: four.rebuild(history, 0)) < 1.2 * alone
     for table in four.tables:
         assert_same_rows(table.read().drop("processed_at"), window_metrics(history, table.spec))
+
+
+def test_looking_up_a_few_windows_leaves_the_others_out(spark, tmp_path):
+    sliding = results.SlidingWindows(spark, str(tmp_path), [THREE_HOURS])
+    sliding.advance(frame(spark, [transfer("a", "b", time=at(days=3 * n)) for n in range(100)]), 0)
+    sliding.advance(frame(spark, [transfer("a", "b")]), 1)
+    (table,) = sliding.tables
+    before = table.read_around(table.read_last_write(), as_of=0).drop("processed_at")
+    assert shuffled_rows(spark, before.toArrow) < 50
+    assert_same_rows(before, window_metrics(frame(spark, [transfer("a", "b")]), THREE_HOURS))
