@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, executed_plan
 from tests.tables import NAN, at, frame, rows_of, transfer
 from tests.test_streaming import Inbox
 from txlens.jobs import results
 from txlens.jobs.restate import withdraw_repeats
 from txlens.model import SEVEN_DAYS, STANDARD_WINDOWS, THREE_HOURS, WindowSpec
+from txlens.network import communities
 from txlens.operators.windows import window_metrics
 from txlens.plans.settings import by_default
 from txlens.streaming import windows
@@ -150,3 +151,15 @@ def test_looking_up_a_few_windows_leaves_the_others_out(spark, tmp_path):
     before = table.read_around(table.read_last_write(), as_of=0).drop("processed_at")
     assert shuffled_rows(spark, before.toArrow) < 50
     assert_same_rows(before, window_metrics(frame(spark, [transfer("a", "b")]), THREE_HOURS))
+
+
+def test_a_pass_over_a_large_network_broadcasts_no_table_of_its_nodes(spark):
+    ring = spark.range(20_000).selectExpr("id", "explode(array(1, -1)) AS step")
+    ends = ("md5(string(id)) AS user_id", "md5(string(pmod(id + step, 20000))) AS counterparty_id")
+    nodes = spark.range(20_000).selectExpr(ends[0], "2L AS strength", "md5(string(id)) AS group_id")
+    with communities._with_strengths(ring.selectExpr(*ends, "1L AS weight")) as links:
+        choices = communities._choices(links, nodes, 1 / 40_000)
+        joins = [line for line in executed_plan(choices).splitlines() if "Join" in line and "Inner" in line]
+        assert joins and not any("Broadcast" in line for line in joins)
+        assert choices.where("best != group_id AND volume = 2 AND inside = 0").count() == 20_000
+        assert shuffled_rows(spark, links.leaving_often(nodes.select("user_id", "group_id")).toArrow) == 20_000

@@ -45,7 +45,7 @@ def communities(transfers: DataFrame, resolution: float = 1.0, tolerance: float
 
 def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator[tuple[DataFrame, list[float]]]:
     """For each level, its nodes' `group_id` and the modularity at its start and after every pass that was kept."""
-    links = Links(weighted)
+    links = _with_strengths(weighted)
     while True:
         with links:
             groups, modularities = _move_nodes(links, resolution, tolerance)
@@ -53,10 +53,16 @@ def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator
             if modularities[-1] - modularities[0] <= tolerance:
                 return
             merged = renamed(renamed(links.table, "user_id", groups), "counterparty_id", groups)
-            coarser = Links(merged.groupBy(*_ENDS).agg(F.sum("weight").alias("weight")))
+            coarser = _with_strengths(merged.groupBy(*_ENDS).agg(F.sum("weight").alias("weight")))
         links = coarser
 
 
+def _with_strengths(weighted: DataFrame) -> Links:
+    """The links, each with the `strength` of the node that it leads to, which no pass then has to look up."""
+    strengths = weighted.groupBy(F.col("user_id").alias("counterparty_id")).agg(F.sum("weight").alias("strength"))
+    return Links(lookup(weighted, strengths, ["counterparty_id"]))
+
+
 def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[DataFrame, list[float]]:
     """Start with every node alone, and let nodes move to the neighbouring group that gains most modularity.
 
@@ -94,20 +100,23 @@ def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[Data
 def _choices(links: Links, nodes: DataFrame, penalty: float) -> DataFrame:
     """Each node's weight `inside` its group, that group's `volume`, its `best` group and whether that `is_larger`."""
     volumes = nodes.groupBy("group_id").agg(F.expr("sum(strength) AS volume"))
-    pulls = links.leaving(nodes.select("user_id", "group_id"))
+    # All that an option needs travels along its link. The hint keeps the volumes from being broadcast in every pass.
+    nodes = nodes.join(volumes.hint("shuffle_hash"), "group_id")
+    pulls = links.leaving_often(nodes.select("user_id", "group_id", "volume"))
+    known = ("group_id", "volume", "strength")
+    pull = "if(user_id = counterparty_id, 0, weight) AS pull"
     options = (
-        pulls.selectExpr("counterparty_id AS user_id", "group_id", "weight", "user_id = counterparty_id AS is_loop")
-        .unionByName(nodes.selectExpr("user_id", "group_id", "0L AS weight", "false AS is_loop"))
-        .groupBy("user_id", "group_id")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(if(is_loop, 0, weight)) AS pull"))
+        pulls.selectExpr("counterparty_id AS user_id", *known, "weight", pull, "false AS is_home")
+        .unionByName(nodes.selectExpr("user_id", *known, "0L AS weight", "0L AS pull", "true AS is_home"))
+        .groupBy("user_id", *known)
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(pull) AS pull"), F.expr("bool_or(is_home) AS is_home"))
     )
-    options = lookup(options, volumes, ["group_id"], "inner")
-    options = lookup(options, nodes.selectExpr("user_id", "strength", "group_id AS home"), ["user_id"], "inner")
-    gain = f"pull - {penalty}D * strength * (volume - if(group_id = home, strength, 0))"
-    choices = options.groupBy("user_id", "strength", "home").agg(
-        F.expr(f"max(struct({gain}, group_id = home, volume, group_id)) AS top"),
-        F.expr("max(if(group_id = home, volume, NULL)) AS volume"),
-        F.expr("max(if(group_id = home, weight, NULL)) AS inside"),
+    gain = f"pull - {penalty}D * strength * (volume - if(is_home, strength, 0))"
+    choices = options.groupBy("user_id", "strength").agg(
+        F.expr(f"max(struct({gain}, is_home, volume, group_id)) AS top"),
+        F.expr("max(if(is_home, group_id, NULL)) AS home"),
+        F.expr("max(if(is_home, volume, NULL)) AS volume"),
+        F.expr("max(if(is_home, weight, NULL)) AS inside"),
     )
     is_larger = "top.volume > volume OR top.volume = volume AND top.group_id > home AS is_larger"
     kept = ("user_id", "strength", "inside", "volume")

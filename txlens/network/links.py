@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from txlens.plans.lookup import SALT, copy_out, deal_out, hot_keys
 from txlens.plans.scratch import stage
-from txlens.plans.sizing import fits_broadcast, shuffle_width
+from txlens.plans.sizing import estimated_bytes, fits_broadcast, shuffle_width
 
 _SOURCE = ["user_id"]
+_TINY_BYTES = 256 * 2**10
 
 
 class Links:
@@ -48,5 +49,12 @@ class Links:
         """
         if fits_broadcast(self.table) or fits_broadcast(users):
             return self.table.join(F.broadcast(users), _SOURCE)
+        return self._joined(users)
+
+    def leaving_often(self, users: DataFrame) -> DataFrame:
+        """Like `leaving`, for loops of many passes over all users, whose broadcasts would add up."""
+        return self.leaving(users) if estimated_bytes(self.table) <= _TINY_BYTES else self._joined(users)
+
+    def _joined(self, users: DataFrame) -> DataFrame:
         copied = copy_out(users, self._hubs, _SOURCE).hint("shuffle_hash")
         return self._partitioned.join(copied, [*_SOURCE, SALT]).drop(SALT)

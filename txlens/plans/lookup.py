@@ -91,7 +91,8 @@ def hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
 def deal_out(facts: DataFrame, hot: DataFrame, on: Sequence[str], by: Column) -> DataFrame:
     """Give each row one of its key's salts, chosen by the integer `by`."""
     marked = facts.join(F.broadcast(hot), list(on), "left")
-    return marked.withColumn(SALT, F.coalesce(F.pmod(by, "_salts"), F.lit(0))).drop("_salts")
+    # In this form the salt is never folded into a constant, which would hide how a table is partitioned by it.
+    return marked.withColumn(SALT, F.pmod(by, F.coalesce("_salts", F.lit(1)))).drop("_salts")
 
 
 def copy_out(dimension: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
