@@ -163,3 +163,18 @@ def test_a_pass_over_a_large_network_broadcasts_no_table_of_its_nodes(spark):
         assert joins and not any("Broadcast" in line for line in joins)
         assert choices.where("best != group_id AND volume = 2 AND inside = 0").count() == 20_000
         assert shuffled_rows(spark, links.leaving_often(nodes.select("user_id", "group_id")).toArrow) == 20_000
+
+
+def stored_transfers(spark, path, count):
+    ends = ("md5(string(id % 999)) AS send_id", "md5(string(id)) AS receive_id")
+    spark.range(count).selectExpr(*ends, "1D AS amount", "timestamp_seconds(id) AS event_time").write.parquet(str(path))
+    return spark.read.parquet(str(path))
+
+
+def test_more_transfers_are_expanded_to_windows_by_more_tasks(spark, configure, tmp_path):
+    configure("spark.txlens.storedBytesPerTask", str(100_000 // spark.sparkContext.defaultParallelism))
+    few, many = (
+        window_metrics(stored_transfers(spark, tmp_path / str(count), count), SEVEN_DAYS).rdd.getNumPartitions()
+        for count in (2_000, 12_000)
+    )
+    assert many >= 3 * few

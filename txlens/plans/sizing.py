@@ -36,6 +36,16 @@ def task_count(frame: DataFrame) -> int:
     return min((stored // (per_task * cores) + 1) * cores, _MOST_TASKS)
 
 
+def dealt_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` for a step that multiplies or sorts the rows, in tasks that do not grow with the tables.
+
+    Adaptive execution sizes tasks by their compressed input alone, so it is left only the small tables.
+    """
+    tasks = task_count(frame)
+    is_small = tasks <= frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(*keys) if is_small else frame.repartition(tasks, *keys)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from txlens.functions.columns import per_key
 from txlens.functions.times import micros
 from txlens.model import WindowSpec
+from txlens.plans.sizing import dealt_by
 
 SPEC = ("window_label", "_length", "_slide")
 _PANE = (*SPEC, "_first", "_last")
@@ -138,7 +139,7 @@ def to_runs(panes: DataFrame, keys: Sequence[str], counters: Sequence[str] = (),
     panes = panes if "value" in panes.columns else panes.withColumn("value", F.lit(0.0))
     starts = f"if({_IS_WHOLE}, array(_first, _last + _slide), sequence(_first, _last + _slide, _slide))"
     # Shuffling the panes before they become steps moves half the rows at most.
-    steps = (panes if dealt else panes.repartition(*keys)).selectExpr("*", f"explode({starts}) AS _start")
+    steps = (panes if dealt else dealt_by(panes, *keys)).selectExpr("*", f"explode({starts}) AS _start")
     sign = "CASE WHEN _start = _first THEN 1 WHEN _start > _last THEN -1 ELSE 0 END"
     changes = {name: f"{sign} * {name}" for name in ("row_count", *counters)}
     changes["members"] = f"{sign} * if(_start = _first, gained, lost)"
