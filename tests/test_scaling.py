@@ -14,6 +14,7 @@ from txlens.model import SEVEN_DAYS, STANDARD_WINDOWS, THREE_HOURS, WindowSpec
 from txlens.network import communities
 from txlens.operators.windows import window_metrics
 from txlens.plans.settings import by_default
+from txlens.plans.sliding import to_panes
 from txlens.streaming import windows
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -178,3 +179,10 @@ def test_more_transfers_are_expanded_to_windows_by_more_tasks(spark, configure,
         for count in (2_000, 12_000)
     )
     assert many >= 3 * few
+
+
+def test_the_panes_of_more_pairs_are_sorted_by_more_tasks(spark, configure, tmp_path):
+    configure("spark.txlens.storedBytesPerTask", str(100_000 // spark.sparkContext.defaultParallelism))
+    tables = (stored_transfers(spark, tmp_path / str(count), count) for count in (2_000, 12_000))
+    few, many = (to_panes(rows, ["send_id", "receive_id"], [THREE_HOURS], {}).rdd.getNumPartitions() for rows in tables)
+    assert many >= 3 * few
