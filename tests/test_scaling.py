@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -144,6 +145,30 @@ def test_rebuilding_four_window_tables_shuffles_little_more_than_one(spark, tmp_
         assert_same_rows(table.read().drop("processed_at"), window_metrics(history, table.spec))
 
 
+def test_a_rebuild_deals_each_leg_out_once_for_its_windows_and_panes(spark, tmp_path):
+    history = frame(spark, [transfer(f"a{n % 7}", f"b{n % 5}", n / 8, at(hours=2 * n)) for n in range(500)])
+    history.count()
+    sliding = results.SlidingWindows(spark, str(tmp_path), [THREE_HOURS, SEVEN_DAYS])
+    assert shuffled_rows(spark, lambda: sliding.rebuild(history, 0)) < 4 * 500
+    panes = sliding.panes.read()
+    assert_same_rows(panes, results.leg_panes(history, sliding.width).select(*panes.columns))
+
+
+def test_a_rebuild_splits_a_busy_user_and_still_gets_their_windows_right(spark, tmp_path):
+    gapped = WindowSpec("gapped", timedelta(minutes=20), timedelta(hours=1))
+    rows = [transfer("hub", f"b{n % 40}", n / 8, at(minutes=37 * n)) for n in range(600)]
+    history = frame(spark, [*rows, transfer("hub", "hub", NAN, at(days=30)), transfer("b1", "hub", time=None)])
+    sliding = results.SlidingWindows(spark, str(tmp_path), [THREE_HOURS, gapped, SEVEN_DAYS])
+    with patch("txlens.operators.panes.task_count", return_value=8):
+        sliding.rebuild(history, 0)
+    for table in sliding.tables:
+        assert_same_rows(table.read().drop("processed_at"), window_metrics(history, table.spec))
+    panes = sliding.panes.read()
+    assert_same_rows(panes, results.leg_panes(history, sliding.width).select(*panes.columns))
+    sent = panes.where("user_id = 'hub' AND counterparty_id != 'hub'")
+    assert sent.selectExpr("input_file_name()").distinct().count() > 1
+
+
 def test_looking_up_a_few_windows_leaves_the_others_out(spark, tmp_path):
     sliding = results.SlidingWindows(spark, str(tmp_path), [THREE_HOURS])
     sliding.advance(frame(spark, [transfer("a", "b", time=at(days=3 * n)) for n in range(100)]), 0)
