@@ -13,7 +13,9 @@ from txlens.jobs import results
 from txlens.jobs.restate import withdraw_repeats
 from txlens.model import SEVEN_DAYS, STANDARD_WINDOWS, THREE_HOURS, WindowSpec
 from txlens.network import communities
+from txlens.network.links import Links
 from txlens.operators.windows import window_metrics
+from txlens.plans import scratch
 from txlens.plans.settings import by_default
 from txlens.plans.sliding import to_panes
 from txlens.streaming import windows
@@ -53,8 +55,8 @@ def test_open_windows_are_kept_off_the_heap(spark, plain_session, tmp_path):
     assert_same_rows(stored, window_metrics(frame(spark, rows), THREE_HOURS))
 
 
-def shuffled_rows(spark, action):
-    """How many rows the jobs of an action write to shuffles."""
+def stages_of(spark, action):
+    """The stages of the jobs that an action runs."""
     context = spark.sparkContext._jsc.sc()
 
     def per_stage():
@@ -64,10 +66,15 @@ def shuffled_rows(spark, action):
 
     known = per_stage().next().stageId()
     action()
-    total, newest_first = 0, per_stage()
+    stages, newest_first = [], per_stage()
     while (stage := newest_first.next()).stageId() > known:
-        total += stage.shuffleWriteRecords()
-    return total
+        stages.append(stage)
+    return stages
+
+
+def shuffled_rows(spark, action):
+    """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
 
 
 def test_revised_windows_are_merged_without_shuffling_each_of_them(spark, tmp_path):
@@ -191,6 +198,31 @@ def test_a_pass_over_a_large_network_broadcasts_no_table_of_its_nodes(spark):
         assert shuffled_rows(spark, links.leaving_often(nodes.select("user_id", "group_id")).toArrow) == 20_000
 
 
+def couples(spark, count):
+    ends = ("md5(string(id)) AS user_id", "md5(string(id ^ 1)) AS counterparty_id")
+    return scratch.stage(spark.range(2 * count).selectExpr(*ends, "3L AS weight")).frame
+
+
+@pytest.mark.parametrize("splits_skew", ["true", "false"])
+def test_the_strengths_of_a_large_network_do_not_pass_through_the_driver(spark, configure, splits_skew):
+    configure("spark.sql.adaptive.skewJoin.enabled", splits_skew)
+    weighted, built = couples(spark, 40_000), []
+    stages = stages_of(spark, lambda: built.append(communities._with_strengths(weighted)))
+    with built[0] as links:
+        assert links.table.where("strength = 3").count() == 80_000
+    assert max(stage.resultSize() for stage in stages) < 1_000_000
+
+
+def test_the_tasks_of_a_pass_follow_the_network_and_not_the_shuffle_width(spark, configure):
+    configure("spark.sql.shuffle.partitions", "300")
+    weighted = couples(spark, 10_000)
+    with Links(weighted) as links:
+        links.leaving_often(weighted.select("user_id")).count()
+        stages = stages_of(spark, links.leaving_often(weighted.select("user_id")).toArrow)
+    assert max(stage.numCompleteTasks() for stage in stages) <= spark.sparkContext.defaultParallelism
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 20_000
+
+
 def stored_transfers(spark, path, count):
     ends = ("md5(string(id % 999)) AS send_id", "md5(string(id)) AS receive_id")
     spark.range(count).selectExpr(*ends, "1D AS amount", "timestamp_seconds(id) AS event_time").write.parquet(str(path))

@@ -16,7 +16,7 @@ from txlens.network.components import named_groups, renamed
 from txlens.network.edges import all_users
 from txlens.network.links import Links
 from txlens.operators.legs import both_sides
-from txlens.plans.lookup import lookup
+from txlens.plans.lookup import lookup_often
 from txlens.plans.scratch import Staged, stage
 
 _ENDS = ("user_id", "counterparty_id")
@@ -33,14 +33,21 @@ def communities(transfers: DataFrame, resolution: float = 1.0, tolerance: float
     user_links = stage(dealings.withColumnRenamed("count", "weight")).frame
     members = all_users(transfers).selectExpr("user_id", "user_id AS group_id")
     for groups, _ in levels(user_links, resolution, tolerance):
-        members = renamed(members, "group_id", groups)
+        members = _regrouped(members, groups, "group_id")
     members = stage(members).frame
 
-    sides = renamed(renamed(user_links.selectExpr("*", "user_id AS own"), "own", members), "counterparty_id", members)
+    sides = _regrouped(user_links.selectExpr("*", "user_id AS own"), members, "counterparty_id", "own")
     shares = sides.groupBy("user_id").agg(
         F.expr("sum(if(own = counterparty_id, weight, 0)) / sum(weight) AS internal_share")
     )
-    return named_groups(members, "community").join(shares, "user_id", "left")
+    return named_groups(members, "community").join(shares.hint("merge"), "user_id", "left")
+
+
+def _regrouped(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their groups, without sending a table of the nodes through the driver."""
+    for column in columns:
+        rows = renamed(rows, column, groups, often=True)
+    return rows
 
 
 def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator[tuple[DataFrame, list[float]]]:
@@ -52,7 +59,7 @@ def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator
             yield groups, modularities
             if modularities[-1] - modularities[0] <= tolerance:
                 return
-            merged = renamed(renamed(links.table, "user_id", groups), "counterparty_id", groups)
+            merged = _regrouped(links.table, groups, *_ENDS)
             coarser = _with_strengths(merged.groupBy(*_ENDS).agg(F.sum("weight").alias("weight")))
         links = coarser
 
@@ -60,7 +67,7 @@ def levels(weighted: DataFrame, resolution: float, tolerance: float) -> Iterator
 def _with_strengths(weighted: DataFrame) -> Links:
     """The links, each with the `strength` of the node that it leads to, which no pass then has to look up."""
     strengths = weighted.groupBy(F.col("user_id").alias("counterparty_id")).agg(F.sum("weight").alias("strength"))
-    return Links(lookup(weighted, strengths, ["counterparty_id"]))
+    return Links(lookup_often(weighted, strengths, ["counterparty_id"]))
 
 
 def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[DataFrame, list[float]]:
@@ -70,28 +77,30 @@ def _move_nodes(links: Links, resolution: float, tolerance: float) -> tuple[Data
     made at once can still harm each other, so a pass is kept only if it helps. Two idle passes end the level.
     """
     total = links.table.agg(F.sum("weight")).first()[0] or 1
+    moves = {toward_larger: f"best != group_id AND is_larger = {toward_larger}" for toward_larger in (True, False)}
 
-    def assessed(nodes: DataFrame) -> tuple[Staged, float]:
+    def assessed(nodes: DataFrame) -> tuple[Staged, float, dict[bool, bool]]:
         choices = stage(_choices(links, nodes, resolution / total))
         # Exact sums, so that the order of the rows cannot decide whether a pass is kept.
-        sums = choices.frame.selectExpr("sum(inside)", "sum(CAST(strength AS decimal(19)) * volume)")
-        inside, expected = sums.first()
-        return choices, (inside or 0) / total - resolution * int(expected or 0) / total**2
+        sums = ("sum(inside)", "sum(CAST(strength AS decimal(19)) * volume)")
+        totals = choices.frame.selectExpr(*sums, *(f"bool_or({move})" for move in moves.values()))
+        inside, expected, *wanted = totals.first()
+        modularity = (inside or 0) / total - resolution * int(expected or 0) / total**2
+        return choices, modularity, dict(zip(moves, wanted, strict=True))
 
     strengths = links.table.groupBy("user_id").agg(F.sum("weight").alias("strength"))
-    state, modularity = assessed(strengths.selectExpr("*", "user_id AS group_id"))
-    modularities, toward_larger, idle_passes = [modularity], True, 0
+    state, modularity, can_move = assessed(strengths.selectExpr("*", "user_id AS group_id"))
+    modularities, toward_larger, idle_passes = [modularity], False, 0
     while idle_passes < 2:
-        moves = f"best != group_id AND is_larger = {toward_larger}"
         idle_passes, toward_larger = idle_passes + 1, not toward_larger
-        if state.frame.where(moves).isEmpty():
+        if not can_move[toward_larger]:
             continue
-        moved = state.frame.selectExpr("user_id", "strength", f"if({moves}, best, group_id) AS group_id")
-        trial, modularity = assessed(moved)
+        moved = state.frame.selectExpr("user_id", "strength", f"if({moves[toward_larger]}, best, group_id) AS group_id")
+        trial, modularity, trial_can_move = assessed(moved)
         if modularity > modularities[-1] + tolerance:
             idle_passes = 0
         if modularity > modularities[-1]:
-            state, trial = trial, state
+            state, trial, can_move = trial, state, trial_can_move
             modularities.append(modularity)
         trial.release()
     return state.frame.select("user_id", "group_id"), modularities
@@ -131,7 +140,7 @@ def flows_between(transfers: DataFrame, members: DataFrame) -> DataFrame:
         money_sum("amount").alias("total_amount"),
         F.count_if(is_fraud()).alias("fraud_count"),
     )
-    crossing = renamed(renamed(pairs, "send_id", groups), "receive_id", groups).where("send_id != receive_id")
+    crossing = _regrouped(pairs, groups, *PAIR).where("send_id != receive_id")
     return crossing.groupBy(F.col("send_id").alias("from_community"), F.col("receive_id").alias("to_community")).agg(
         F.count("*").alias("link_count"),
         F.sum("tx_count").alias("tx_count"),

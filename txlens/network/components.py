@@ -10,7 +10,7 @@ from txlens.model import PAIR
 from txlens.network.edges import all_users
 from txlens.operators.legs import both_sides
 from txlens.operators.lifetime import merged_totals, pair_totals
-from txlens.plans.lookup import lookup, salted_lookup
+from txlens.plans.lookup import lookup, lookup_often, salted_lookup
 from txlens.plans.scratch import stage
 
 
@@ -19,10 +19,14 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where("send_id != receive_id").selectExpr(*ordered).distinct()
 
 
-def renamed(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the ids in `column` by their `group_id`, where `groups` lists them under `user_id`."""
+def renamed(rows: DataFrame, column: str, groups: DataFrame, often: bool = False) -> DataFrame:
+    """Replace the ids in `column` by their `group_id`, where `groups` lists them under `user_id`.
+
+    A job that does so `often` has only tiny tables of groups broadcast.
+    """
     names = groups.selectExpr(f"user_id AS {column}", "group_id AS _name")
-    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = (lookup_often if often else lookup)(rows, names, [column])
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

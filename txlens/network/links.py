@@ -1,6 +1,5 @@
 """The link table of an iterative algorithm."""
 
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,10 +7,9 @@ from pyspark.sql import functions as F
 
 from txlens.plans.lookup import SALT, copy_out, deal_out, hot_keys
 from txlens.plans.scratch import stage
-from txlens.plans.sizing import estimated_bytes, fits_broadcast, shuffle_width
+from txlens.plans.sizing import fits_broadcast, is_tiny, shuffle_width, task_count
 
 _SOURCE = ["user_id"]
-_TINY_BYTES = 256 * 2**10
 
 
 class Links:
@@ -23,24 +21,23 @@ class Links:
     def __init__(self, links: DataFrame) -> None:
         self._staged = stage(links)
         self.table = self._staged.frame
+        self._layouts: dict[int, tuple[DataFrame, DataFrame]] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if "_partitioned" in vars(self):
-            self._partitioned.unpersist()
+        for _hubs, partitioned in self._layouts.values():
+            partitioned.unpersist()
         self._staged.release()
 
-    @cached_property
-    def _hubs(self) -> DataFrame:
-        return hot_keys(self.table, _SOURCE)
-
-    @cached_property
-    def _partitioned(self) -> DataFrame:
-        """The links by source, with each hub's links dealt out. A lost partition is rebuilt from the table."""
-        dealt = deal_out(self.table, self._hubs, _SOURCE, by=F.hash("counterparty_id", F.spark_partition_id()))
-        return dealt.repartition(shuffle_width(dealt), *_SOURCE, SALT).persist()
+    def _layout(self, tasks: int) -> tuple[DataFrame, DataFrame]:
+        """The hubs, and the links by source with each hub's dealt out. A lost partition is rebuilt from the table."""
+        if tasks not in self._layouts:
+            hubs = hot_keys(self.table, _SOURCE, tasks)
+            dealt = deal_out(self.table, hubs, _SOURCE, by=F.hash("counterparty_id", F.spark_partition_id()))
+            self._layouts[tasks] = hubs, dealt.repartition(tasks, *_SOURCE, SALT).persist()
+        return self._layouts[tasks]
 
     def leaving(self, users: DataFrame) -> DataFrame:
         """The links that start at one of `users`, with that user's columns.
@@ -49,12 +46,16 @@ class Links:
         """
         if fits_broadcast(self.table) or fits_broadcast(users):
             return self.table.join(F.broadcast(users), _SOURCE)
-        return self._joined(users)
+        return self._joined(users, shuffle_width(self.table))
 
     def leaving_often(self, users: DataFrame) -> DataFrame:
-        """Like `leaving`, for loops of many passes over all users, whose broadcasts would add up."""
-        return self.leaving(users) if estimated_bytes(self.table) <= _TINY_BYTES else self._joined(users)
+        """Like `leaving`, for loops of many passes over all users, whose broadcasts would add up on the driver.
+
+        So would the reports of their tasks, of which there are only as many as the size of the links calls for.
+        """
+        return self.leaving(users) if is_tiny(self.table) else self._joined(users, task_count(self.table))
 
-    def _joined(self, users: DataFrame) -> DataFrame:
-        copied = copy_out(users, self._hubs, _SOURCE).hint("shuffle_hash")
-        return self._partitioned.join(copied, [*_SOURCE, SALT]).drop(SALT)
+    def _joined(self, users: DataFrame, tasks: int) -> DataFrame:
+        hubs, partitioned = self._layout(tasks)
+        copied = copy_out(users, hubs, _SOURCE).hint("shuffle_hash")
+        return partitioned.join(copied, [*_SOURCE, SALT]).drop(SALT)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txlens.plans.sizing import fits_broadcast, shuffle_width, splits_skewed_joins
+from txlens.plans.sizing import fits_broadcast, is_tiny, shuffle_width, splits_skewed_joins
 
 SALT = "_salt"
 
@@ -32,6 +32,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return left.join(right, [SALT, *on], how).drop(SALT)
 
 
+def lookup_often(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `lookup`, for jobs of many joins. Broadcasts would add up on the driver, so only tiny ones are made."""
+    if is_tiny(dimension):
+        return lookup(facts, dimension, on, how)
+    if splits_skewed_joins(facts):
+        left, right = (side.withColumn(SALT, F.xxhash64(*on)) for side in (facts, dimension))
+    else:
+        hot = hot_keys(facts, on)
+        left, right = deal_out(facts, hot, on, by=F.spark_partition_id()), copy_out(dimension, hot, on)
+    return left.join(right.hint("merge"), [SALT, *on], how).drop(SALT)
+
+
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", source: DataFrame | None = None
 ) -> DataFrame:
@@ -77,14 +89,14 @@ def among(rows: DataFrame, column: str) -> Column:
     return F.expr(" OR ".join(f"{column} IN ({listed})" for listed in lists) or "false")
 
 
-def hot_keys(facts: DataFrame, on: Sequence[str], partitions: int | None = None, min_rows: int = 0) -> DataFrame:
+def hot_keys(facts: DataFrame, on: Sequence[str], partitions: int = 0, min_rows: int = 0) -> DataFrame:
     """The keys of at least `min_rows` that would fill over half a partition, with the `_salts` to split each over.
 
-    There are fewer of them than twice the `partitions` (by default the shuffle width), so the result is always safe
-    to fetch and to broadcast.
+    The `partitions` are at least the shuffle width. There are fewer hot keys than twice that, so the result is always
+    safe to fetch and to broadcast.
     """
     total = facts.agg(F.count("*")).scalar()
-    salts = F.ceil(F.col("count") / total * (2 * (partitions or shuffle_width(facts)))).cast("int")
+    salts = F.ceil(F.col("count") / total * (2 * max(partitions, shuffle_width(facts)))).cast("int")
     counted = facts.groupBy(*on).count().where(F.col("count") >= min_rows)
     hot = counted.select(*on, salts.alias("_salts")).where("_salts > 1")
     return facts.sparkSession.createDataFrame(hot.toArrow(), hot.schema)

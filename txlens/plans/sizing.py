@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 # Stored rows take some twenty times their size once they are unpacked, split into sides and sorted.
 _STORED_BYTES_PER_TASK = 8 * 2**20
 _MOST_TASKS = 20_000
+_TINY_BYTES = 256 * 2**10
 
 
 def shuffle_width(frame: DataFrame) -> int:
@@ -52,6 +53,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether the frame's estimated size is so small that even many broadcasts of it add up to little."""
+    return estimated_bytes(frame) <= _TINY_BYTES
+
+
 def splits_skewed_joins(frame: DataFrame) -> bool:
     """Whether adaptive execution splits the oversized partitions of a join in the frame's session."""
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
