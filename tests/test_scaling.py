@@ -176,6 +176,23 @@ def test_a_rebuild_splits_a_busy_user_and_still_gets_their_windows_right(spark,
     assert sent.selectExpr("input_file_name()").distinct().count() > 1
 
 
+def test_lifetime_metrics_and_their_list_of_pairs_share_one_pass_over_the_history(spark, tmp_path):
+    stored_transfers(spark, tmp_path / "pairs", 50).crossJoin(spark.range(200)).write.parquet(str(tmp_path / "history"))
+    history, table = spark.read.parquet(str(tmp_path / "history")), results.LifetimeTable(spark, str(tmp_path))
+    stages = stages_of(spark, lambda: table.rebuild(history, 0))
+    assert sum(stage.inputRecords() for stage in stages) < 1.5 * 10_000
+    assert_same_rows(table.read().drop("processed_at"), results.lifetime_metrics(history))
+    assert table._pairs.read().count() == 50
+
+
+def test_the_history_stores_a_transfer_in_fewer_bytes_than_its_id_has_digits(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).crossJoin(frame(spark, [transfer("a", "b")])).coalesce(1)
+    rows = rows.selectExpr("* EXCEPT (tx_id)", "md5(string(id)) AS tx_id")
+    stored = results.history_table(spark, str(tmp_path)).append(rows, 0)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 24 * 20_000
+    assert_same_rows(stored, rows.select(*stored.columns))
+
+
 def test_looking_up_a_few_windows_leaves_the_others_out(spark, tmp_path):
     sliding = results.SlidingWindows(spark, str(tmp_path), [THREE_HOURS])
     sliding.advance(frame(spark, [transfer("a", "b", time=at(days=3 * n)) for n in range(100)]), 0)

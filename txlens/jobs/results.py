@@ -27,7 +27,7 @@ from txlens.operators.panes import (
 from txlens.operators.windows import WINDOW_KEY, WINDOW_SCHEMA
 from txlens.plans.concurrent import run_together
 from txlens.plans.lookup import among, lookup
-from txlens.plans.scratch import stage
+from txlens.plans.scratch import on_disk, stage
 from txlens.plans.sizing import dealt_by, task_count
 from txlens.sources.folders import Folder
 from txlens.sources.tables import FEW_CHANGES, AppendTable, VersionedTable
@@ -118,8 +118,10 @@ class LifetimeTable(MetricTable, Metrics):
         )
 
     def rebuild(self, history: DataFrame, batch_id: int) -> None:
-        self.list_pairs(history, batch_id)
-        self.replace(stamped(lifetime_metrics(history)), batch_id)
+        # The metrics begin with the same totals, which Spark then takes from the disk. So the history is shuffled once.
+        with on_disk(pair_totals(history)) as pairs:
+            self.list_pairs(pairs, batch_id)
+            self.replace(stamped(lifetime_metrics(history)), batch_id)
 
     def list_pairs(self, history: DataFrame, batch_id: int) -> None:
         """Replace the list of pairs by that of a history."""

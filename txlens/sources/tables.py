@@ -55,7 +55,8 @@ class AppendTable:
         if not target.exists():
             # Readers skip names that begin with an underscore, so the batch appears whole or not at all.
             pending = self._folder / f"_pending-{uuid.uuid4().hex}"
-            rows.select(*columns.names).write.parquet(pending.path)
+            # Most of a row's bytes are ids in hexadecimal, which Zstandard halves and Snappy leaves as they are.
+            rows.select(*columns.names).write.parquet(pending.path, compression="zstd")
             pending.move_to(target)
         return self._spark.read.schema(columns).parquet(target.path)
 
